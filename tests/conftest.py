@@ -1,10 +1,15 @@
-"""The Spark session and the sample studies."""
+"""The Spark session, the studies, and job runs that are shared between tests."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.support.runs import AWKWARD, SAMPLE, Run
+from tests.support.studies import awkward_study
+from windtally.catalog import all_jobs
 from windtally.runtime.session import create_session
 
 
@@ -12,9 +17,14 @@ from windtally.runtime.session import create_session
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        # Many short queries spend their time in the JVM's compilers, not in compiled code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Results must not depend on the session's time zone, so the tests run in an odd one.
+        "spark.sql.session.timeZone": "Australia/Adelaide",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -23,20 +33,37 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_study(samples) -> str:
-    return str(samples / "sf0.001")
+def awkward(spark, tmp_path_factory) -> str:
+    return awkward_study(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "out")
 
 
 @pytest.fixture(scope="session")
-def study(samples) -> str:
-    return str(samples / "sf0.01")
+def job_runs(request, spark, sample, awkward, tmp_path_factory):
+    """The runs that the selected tests ask for. Small jobs leave cores idle, so they overlap."""
+    folders, root = {SAMPLE: sample, AWKWARD: awkward}, tmp_path_factory.mktemp("runs")
+
+    def execute(name: str, study: str) -> Run:
+        job, out_dir = all_jobs()[name], str(root / study / name)
+        options = {"out_dir": out_dir} if "out_dir" in inspect.signature(job).parameters else {}
+        return Run(name, folders[study], out_dir, job(spark, folders[study], **options).toArrow())
+
+    tests = [item for item in request.session.items if "run" in item.fixturenames]
+    cases = dict.fromkeys(test.callspec.params["run"] for test in tests)
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(execute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def out_dir(tmp_path) -> str:
-    return str(tmp_path / "out")
+def run(request, job_runs) -> Run:
+    return job_runs[request.param].result()

@@ -2,11 +2,15 @@
 
 import csv
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.dataset as ds
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from windtally.sources.schemas import TABLES
 from windtally.sql import job_sql
@@ -21,7 +25,9 @@ def connect(data_dir: str, **replacements: pa.Table) -> duckdb.DuckDBPyConnectio
             connection.register(name, replacements[name])
         elif path.exists():
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{pattern}'")
+            # Parquet statistics leave NaN out, and DuckDB would conclude that there is none.
+            source = f"read_parquet('{pattern}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {source}")
     return connection
 
 
@@ -31,6 +37,13 @@ def sql_result(name: str, data_dir: str, **replacements: pa.Table) -> pa.Table:
         return connection.sql(job_sql(name)).to_arrow_table()
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a DataFrame that needs no Python worker to be read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+
 def rows_of(table) -> list[tuple]:
     """The rows of a Spark or Arrow table, or of a list."""
     if isinstance(table, DataFrame):
@@ -48,9 +61,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(left) == len(right)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """``assert_same_rows``, and the same column names and types in the same order."""
-    found = actual.toArrow()
+    found = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert _columns(found) == _columns(expected)
     assert_same_rows(found, expected)
 
@@ -68,6 +81,15 @@ def read_report(out_dir: str, name: str) -> list[dict[str, str]]:
     return [dict(zip(header, line)) for line in lines]
 
 
+def read_stored(out_dir: str, name: str) -> pa.Table:
+    """A stored Parquet table as another tool sees it, with the scenario labels as text."""
+    path = Path(out_dir, name)
+    if not any(path.glob("scenario=*")):
+        return ds.dataset(path).to_table()
+    labels = ds.partitioning(pa.schema({"scenario": pa.string()}), flavor="hive")
+    return ds.dataset(path, partitioning=labels).to_table()
+
+
 def data_files(folder) -> set[Path]:
     """The files that hold a table's rows. Spark names them anew with every write."""
     return {path for path in Path(folder).rglob("part-*") if "_merging" not in path.parts}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from windtally.plans.actuals import jobs as actuals
 from windtally.plans.audit import jobs as audit
 from windtally.plans.deliveries import jobs as deliveries
+from windtally.plans.imports import jobs as imports
 from windtally.plans.model_output import evaluation
 from windtally.plans.model_output import jobs as model_output
 from windtally.plans.prices import jobs as prices
@@ -20,6 +21,7 @@ from windtally.plans.workbooks import jobs as workbooks
 from windtally.streaming import jobs as streaming
 
 JOB_MODULES = (
+    imports,
     deliveries,
     profiles,
     weather,

@@ -7,6 +7,8 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from windtally.catalog import all_jobs
 from windtally.runtime.session import create_session
 from windtally.sinks.tables import writer_for
@@ -31,13 +33,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, and print or store the table that it returns."""
     options = vars(build_parser().parse_args(argv))
     job, master, save, fmt, show = map(options.pop, ("job", "master", "save", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("windtally").setLevel(logging.INFO)
-    result = all_jobs()[job](create_session(master), **options)
+    result = all_jobs()[job](spark or create_session(master), **options)
     if save:
         writer_for(result, fmt).mode("errorifexists").save(save)
     else:
@@ -46,13 +48,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            command.add_argument(
-                "--" + name.replace("_", "-"),
-                default=parameter.default,
-                help=None if parameter.default is None else "default: %(default)s",
-                **_value_format(parameter.annotation),
-            )
+        if parameter.kind is not parameter.KEYWORD_ONLY:
+            continue
+        if parameter.default is parameter.empty:
+            presence = {"required": True}
+        elif parameter.default is None:
+            presence = {}
+        else:
+            presence = {"default": parameter.default, "help": "default: %(default)s"}
+        option = "--" + name.replace("_", "-")
+        command.add_argument(option, **presence, **_value_format(parameter.annotation))
 
 
 def _value_format(annotation) -> dict:

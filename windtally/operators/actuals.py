@@ -24,6 +24,16 @@ ENSEMBLE_METRICS = (
     "actual_variance",
     "model_variance",
 )
+SCENARIO_METRICS = (
+    "model_sum",
+    "actual_sum",
+    "sum_diff",
+    "model_variance",
+    "actual_variance",
+    "model_hours",
+    "actual_hours",
+    "hours_diff",
+)
 
 _COMPARED = ("scenario", "tech", "series", "code", "zone_name")
 _MOMENTS = ("sum", "mean", "variance")
@@ -100,14 +110,19 @@ def compare_to_ensemble(actuals: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def full_load_hours(comparison: DataFrame) -> DataFrame:
+def full_load_columns() -> dict[str, Column]:
     """The year's hours less the summed unavailability, so a missing hour counts as available."""
-    return comparison.select(
-        *_COMPARED,
-        (HOURS_PER_YEAR - F.col("model_sum")).alias("model_hours"),
-        (HOURS_PER_YEAR - F.col("actual_sum")).alias("actual_hours"),
-        (F.col("actual_sum") - F.col("model_sum")).alias("hours_diff"),
-    )
+    return {
+        "model_hours": HOURS_PER_YEAR - F.col("model_sum"),
+        "actual_hours": HOURS_PER_YEAR - F.col("actual_sum"),
+        "hours_diff": F.col("actual_sum") - F.col("model_sum"),
+    }
+
+
+def full_load_hours(comparison: DataFrame) -> DataFrame:
+    """A comparison in terms of full-load hours."""
+    hours = full_load_columns()
+    return comparison.withColumns(hours).select(*_COMPARED, *hours)
 
 
 def hourly_residuals(actuals: DataFrame, zones: DataFrame) -> DataFrame:
@@ -123,7 +138,7 @@ def hourly_residuals(actuals: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def summary_matrix(comparison: DataFrame, metrics: Sequence[str] = ENSEMBLE_METRICS) -> DataFrame:
+def summary_matrix(comparison: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The cells of a report per scenario and technology: a row per metric, a column per series."""
     left_to_right = Window.partitionBy("scenario", "tech").orderBy("code", "series")
     columns = comparison.withColumn("column_no", F.row_number().over(left_to_right))

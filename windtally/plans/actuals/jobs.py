@@ -93,11 +93,23 @@ def comparison_matrix(
     Returns the cells of the sheets.
     """
     sides = _both_sides(spark, data_dir, target_year, _chosen(tech))
-    cells = staged(actuals.summary_matrix(actuals.compare_to_ensemble(*sides)))
-    with Output(spark, out_dir) as out:
-        lines, folders = actuals.matrix_lines(cells), ["scenario", "tech"]
-        write_lines(lines, out.path("comparison_matrices"), folders, "summary_{tech}")
-    return cells
+    cells = actuals.summary_matrix(actuals.compare_to_ensemble(*sides), actuals.ENSEMBLE_METRICS)
+    return _write_sheets(cells, out_dir, "ensemble_matrices")
+
+
+def scenario_comparison_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    tech: str | None = None,
+    target_year: int = MEASURED_TARGET_YEAR,
+) -> DataFrame:
+    """Write the same sheets for the comparison within a weather year, with full-load hours."""
+    sides = _both_sides(spark, data_dir, target_year, _chosen(tech))
+    comparison = actuals.compare_to_scenario(*sides).withColumns(actuals.full_load_columns())
+    cells = actuals.summary_matrix(comparison, actuals.SCENARIO_METRICS)
+    return _write_sheets(cells, out_dir, "scenario_matrices")
 
 
 def actuals_hourly_residuals(
@@ -148,6 +160,14 @@ def learned_transfer_curve(
     return curve
 
 
+def _write_sheets(cells: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    cells = staged(cells)
+    with Output(cells.sparkSession, out_dir) as out:
+        lines = actuals.matrix_lines(cells)
+        write_lines(lines, out.path(name), ["scenario", "tech"], "summary_{tech}")
+    return cells
+
+
 def _chosen(tech: str | None) -> Sequence[str]:
     if tech is None:
         return _MEASURED_TECHS

@@ -53,7 +53,7 @@ def profile_file_cells(
     recognised = staged(recognised.select("file_path", "delivery"))
     with Output(spark, out_dir) as out:
         out.report("unusable_files", profile_files.unusable_files(lines, recognised))
-        cells = profile_files.read_profiles(lines, recognised)
+        cells = profile_files.read_profiles(lines, recognised).drop("cell")
         return out.table("profile_cells", cells, _DELIVERY, covering=recognised).drop("delivery")
 
 

@@ -26,6 +26,15 @@ def hourly_prices(
         return out.table("hourly_prices", sheet, partitions, prices.PRICE_ORDER, covering=modelled)
 
 
+def hourly_price_preview(
+    spark: SparkSession, data_dir: str, *, scenarios: Scenarios = None, rows: int = 100
+) -> DataFrame:
+    """Show the first hourly prices by variant, year, region and hour, to look over a fresh run."""
+    study = StudyData(spark, data_dir, scenarios)
+    sheet = prices.price_sheet(study.final_prices(), study.table("market_regions"))
+    return prices.order_prices(sheet, rows)
+
+
 def yearly_prices(
     spark: SparkSession,
     data_dir: str,

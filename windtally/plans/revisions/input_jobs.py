@@ -25,6 +25,15 @@ def shape_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.shape_pairs(StudyData(spark, data_dir).table("plants"))
 
 
+def model_input_key_sets(
+    spark: SparkSession, data_dir: str, *, scenarios: Scenarios = None
+) -> DataFrame:
+    """Tell which plants the old and the new input have, without reading their hourly values."""
+    study = StudyData(spark, data_dir, scenarios)
+    present = reconcile.key_sets(*reconcile.old_and_new(study.table("model_inputs")), PLANT_SERIES)
+    return reconcile.with_plant_name(present, study.table("plants"))
+
+
 def model_input_diff(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, scenarios: Scenarios = None
 ) -> DataFrame:

@@ -15,9 +15,6 @@ from windtally.sources.folders import study_files, with_scenario
 from windtally.sources.workbooks import FIRST_SHEET, read_workbooks
 from windtally.study import MEASURED_SHEETS, Scenarios
 
-# The header and a row of remarks precede hour 1 in a sheet of measurements.
-_ROWS_BEFORE_HOURS = 2
-
 
 def workbook_cells(
     spark: SparkSession,
@@ -68,7 +65,7 @@ def actuals_from_workbooks(
     found = _named(study_files(spark, data_dir, files_dir, scenarios), file_name)
     workbooks = read_workbooks(found, list(MEASURED_SHEETS))
     cells = with_scenario(sheets.sheet_series(workbooks.cells))
-    actuals = clean_actuals(cells, F.col("row_no") - _ROWS_BEFORE_HOURS, F.col("value"))
+    actuals = clean_actuals(cells, F.col("row_no") - sheets.ROWS_BEFORE_HOURS, F.col("value"))
     with Output(spark, out_dir) as out:
         out.report("unreadable_workbooks", workbooks.unreadable)
         return out.table("actuals", actuals, ["tech", "scenario"], ["series", "hour_no"])

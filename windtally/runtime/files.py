@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file. It has to exist."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside ``folder``; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

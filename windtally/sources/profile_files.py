@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windtally.functions.labels import scenario_label
-from windtally.functions.text import is_blank, to_number, trim
+from windtally.functions.text import is_blank, trim
 from windtally.operators.ordering import number_rows
+from windtally.operators.tidy import coerce_numeric
 from windtally.runtime.scratch import broadcast_if_small, summary_lookup
 
 PREAMBLE_LINES = 10
@@ -100,7 +101,7 @@ def read_profiles(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per scenario and hour of each file in ``catalog``, whose columns are carried along.
 
     An hour is the position of its line after the header, blank lines aside. Of equal scenario
-    labels the leftmost counts. A cell that is absent or no number has a null ``capacity_factor``.
+    labels the leftmost counts. ``capacity_factor`` is null if the ``cell`` is absent or no number.
     """
     filled = lines.where(~is_blank(F.col("line_text")))
     filled = filled.join(broadcast_if_small(catalog.select("file_path")), "file_path", "semi")
@@ -111,20 +112,16 @@ def read_profiles(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .where(F.col("hour_no") > 0)
     )
     layouts = summary_lookup(_scenario_fields(filled).join(catalog, "file_path"))
-    return (
+    cell = F.get("fields", F.col("field_no"))
+    cells = (
         hours.join(layouts, "file_path")
         .withColumn("fields", F.split("line_text", ","))
         .withColumns({"id1": trim(F.get("fields", 0)), "id2": trim(F.get("fields", 1))})
         .select("*", F.inline("scenarios"))
-        .select(
-            *catalog.columns,
-            "scenario",
-            "hour_no",
-            "id1",
-            "id2",
-            to_number(F.get("fields", F.col("field_no"))).alias("capacity_factor"),
-        )
+        .withColumns({"cell": cell, "capacity_factor": cell})
+        .select(*catalog.columns, "scenario", "hour_no", "id1", "id2", "cell", "capacity_factor")
     )
+    return coerce_numeric(cells, ["capacity_factor"])
 
 
 def unusable_files(lines: DataFrame, catalog: DataFrame) -> DataFrame:

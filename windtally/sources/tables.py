@@ -43,8 +43,11 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """``load_table`` as a stream of the files that arrive in the table's folder."""
     reader = file_stream(spark, files_per_batch).schema(ddl(TABLES[name]))
-    # As a pattern, the path may also name a single file, which a file stream otherwise refuses.
-    return _without_nan(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), name)
+    path = f"{data_dir}/{name}.parquet"
+    if not files.is_folder(spark, path):
+        # A file stream takes a single file only in the form of a pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return _without_nan(reader.parquet(path), name)
 
 
 def check_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str]) -> None:
