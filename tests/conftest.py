@@ -59,9 +59,8 @@ def job_runs(request, spark, sample, awkward, tmp_path_factory):
 
     tests = [item for item in request.session.items if "run" in item.fixturenames]
     cases = dict.fromkeys(test.callspec.params["run"] for test in tests)
-    pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(execute, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(execute, *case) for case in cases}
 
 
 @pytest.fixture

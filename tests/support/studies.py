@@ -279,6 +279,7 @@ def _model_inputs(rng: random.Random) -> Iterable[tuple]:
         for vintage, plants in content.items():
             for plant, hours in plants.items():
                 yield from ((vintage, scenario, 1003, plant, *hour) for hour in hours)
+    yield "new", "007", None, None, None, None, None
 
 
 def _profile_lines(rng: random.Random) -> Iterable[tuple]:

@@ -1,12 +1,12 @@
 """Jobs that are stopped, started again and given new data end where an undisturbed run would."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force
 from tests.support.compare import (
@@ -17,52 +17,64 @@ from tests.support.compare import (
     read_stored,
     sql_result,
 )
-from tests.support.runs import AWKWARD, runs
+from tests.support.runs import AWKWARD, Run, runs
 from tests.support.studies import write_study
 from windtally.catalog import all_jobs
 from windtally.plans.model_output import evaluation
 from windtally.plans.prices.jobs import hourly_prices
 from windtally.plans.profit.jobs import fleet_profitability
+from windtally.plans.revisions.input_jobs import model_input_merge
 from windtally.plans.revisions.rerun_jobs import plant_profit_refresh
-from windtally.streaming import jobs as streaming
 
 LOOKUPS = ("low_cut_factors", "plants", "market_regions")
+STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
 
 
 def _rows(data_dir: str, *names: str) -> dict[str, list[dict]]:
     return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in names}
 
 
-@runs(*(name for name in all_jobs() if name.startswith("stream_")), on=[AWKWARD])
-def test_a_stream_that_fails_after_its_writes_and_resumes(run, spark, tmp_path, monkeypatch):
-    """Rows arrive in random order, and the second batch is handled twice."""
-    data_dir, out_dir = write_study(tmp_path, **_rows(run.data_dir, *LOOKUPS)), f"{tmp_path}/out"
-    job, run_stream = getattr(streaming, run.job), streaming.run_stream
-
-    def deliver(half: int) -> None:
-        for name in ("plant_results", "region_results", "study_files"):
-            table = pq.read_table(f"{run.data_dir}/{name}.parquet")
-            order = random.Random(0).sample(range(table.num_rows), table.num_rows)
-            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(table.take(order[half::2]), tmp_path / f"{name}.parquet/{half}.parquet")
-
-    def failing_stream(stream, checkpoint, handle_batch, *options):
-        def handle_and_fail(batch, batch_id):
-            handle_batch(batch, batch_id)
-            raise OSError("made-up failure")
-
-        run_stream(stream, checkpoint, handle_and_fail, *options)
-
-    deliver(0)
-    job(spark, data_dir, out_dir=out_dir)
-    deliver(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(streaming, "run_stream", failing_stream)
-        job(spark, data_dir, out_dir=out_dir)
-    assert_same_table(job(spark, data_dir, out_dir=out_dir), run.result)
-    for quarantine in ("rejected_dispatch", "quarantined_archives"):
-        if Path(run.out_dir, quarantine).exists():
-            assert_same_rows(read_stored(out_dir, quarantine), read_stored(run.out_dir, quarantine))
+@pytest.fixture(scope="module")
+def resumed_streams(spark, awkward, tmp_path_factory):
+    """Every stream after two deliveries of shuffled rows, with a stop at the end of the second."""
+    root = tmp_path_factory.mktemp("streams")
+
+    def stop_and_resume(name: str) -> Run:
+        folder, out_dir = root / name, f"{root}/{name}/out"
+        data_dir = write_study(folder, **_rows(awkward, *LOOKUPS))
+        for half in (0, 1):
+            for source in ("plant_results", "region_results", "study_files"):
+                table = pq.read_table(f"{awkward}/{source}.parquet")
+                order = random.Random(0).sample(range(table.num_rows), table.num_rows)
+                pq.write_to_dataset(table.take(order[half::2]), folder / f"{source}.parquet")
+            all_jobs()[name](spark, data_dir, out_dir=out_dir)
+        # Without its commit the last batch counts as unfinished, although its rows are written.
+        (commit,) = Path(out_dir).glob("checkpoints/*/commits/1")
+        for path in commit.parent.glob("*1*"):
+            path.unlink()
+        result = all_jobs()[name](spark, data_dir, out_dir=out_dir).toArrow()
+        assert commit.exists()
+        return Run(name, data_dir, out_dir, result)
+
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        return {name: pool.submit(stop_and_resume, name) for name in STREAMS}
+
+
+@runs(*STREAMS, on=[AWKWARD])
+def test_a_resumed_stream_neither_loses_nor_doubles_rows(run, resumed_streams):
+    resumed = resumed_streams[run.job].result()
+    assert_same_table(resumed.result, run.result)
+    for name in ("rejected_dispatch", "quarantined_archives"):
+        if Path(run.out_dir, name).exists():
+            assert_same_rows(read_stored(resumed.out_dir, name), read_stored(run.out_dir, name))
+
+
+def test_a_regenerated_vintage_replaces_its_stored_values(spark, tmp_path, out_dir):
+    for rows in ([("old", 2, 0.9), ("new", 1, 0.8)], [("new", 1, 0.1), ("old", 1, 0.5)]):
+        inputs = [(vintage, "s", 1003, 7, hour, value, None) for vintage, hour, value in rows]
+        data_dir = write_study(tmp_path, model_inputs=inputs)
+        merged = model_input_merge(spark, data_dir, out_dir=out_dir)
+    assert_same_rows(merged.select("hour_no", "unavailability"), [(1, 0.1), (2, 0.9)])
 
 
 def test_evaluation_keeps_finished_work_and_redoes_the_rest(spark, awkward, out_dir, monkeypatch):

@@ -27,6 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_options(command, job)
         result = command.add_argument_group("session and result")
         result.add_argument("--master", help="Spark master, unless spark-submit names one")
+        result.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[])
         result.add_argument("--save", metavar="NEW_FOLDER", help="store the returned table here")
         result.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         result.add_argument("--show", type=int, default=20, help="rows to print if not saving")
@@ -37,11 +38,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one job, and print or store the table that it returns."""
     options = vars(build_parser().parse_args(argv))
     job, master, save, fmt, show = map(options.pop, ("job", "master", "save", "format", "show"))
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("windtally").setLevel(logging.INFO)
-    result = all_jobs()[job](spark or create_session(master), **options)
+    result = all_jobs()[job](spark or create_session(master, settings), **options)
     if save:
-        writer_for(result, fmt).mode("errorifexists").save(save)
+        writer_for(result, fmt).save(save)
     else:
         result.show(show, truncate=40)
 

@@ -21,7 +21,7 @@ def trim(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether nothing is left after trimming."""
-    return trim(text) == ""
+    return F.ltrim(text, F.lit(PADDING)) == ""
 
 
 def to_number(text: Column, decimal_comma: bool = False) -> Column:
@@ -61,7 +61,8 @@ def plain_number(value: Column) -> Column:
 
 def fixed_decimals(value: Column, places: int) -> Column:
     """Text with exactly ``places`` decimals; null stays null."""
-    return F.when(value.isNotNull(), F.format_string(f"%.{places}f", value))
+    beyond_decimals = F.when(value.isNotNull(), F.format_string(f"%.{places}f", value))
+    return F.coalesce(value.try_cast(f"decimal(18,{places})").cast("string"), beyond_decimals)
 
 
 def csv_field(text: Column) -> Column:

@@ -7,19 +7,30 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from windtally.functions.calendar import is_test_day
 from windtally.functions.numbers import clamp, per_positive
 from windtally.functions.text import plain_number
 from windtally.operators.actuals import MEASURED_SERIES, MODELLED_SERIES
 from windtally.operators.similarity import hour_block, hour_matrix
-from windtally.operators.tidy import without_nulls
 
 _ENERGY_SLACK = 1e-9
 _GRADIENT_SLACK = 1e-13
 
+_ERROR_PRODUCTS = pa.schema(
+    {
+        "tech": pa.string(),
+        "series": pa.string(),
+        "n_zones": pa.int32(),
+        "n_points": pa.int64(),
+        "products": pa.list_(pa.float64()),
+    }
+)
+
 
 def bias_correction(residuals: DataFrame) -> DataFrame:
     """Per series, the least-squares line from modelled to measured values and its held-out error.
@@ -111,18 +122,15 @@ def blend_weights(actuals: DataFrame, zones: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(*MODELLED_SERIES))).alias("roster")
     )
 
-    def by_block(df: DataFrame, *members: str):
+    def by_block(df: DataFrame, *members: str) -> GroupedData:
         values = df.withColumn("block", hour_block())
         keys = ["tech", "scenario", "block"]
         return values.select(*keys, *members, "hour_no", "unavailability").groupBy(*keys)
 
     blocks = (
-        by_block(without_nulls(actuals, "unavailability"), "series")
+        by_block(actuals, "series")
         .cogroup(by_block(zones, *MODELLED_SERIES))
-        .applyInPandas(
-            _error_products,
-            "tech string, series string, n_zones int, n_points bigint, products array<double>",
-        )
+        .applyInArrow(_error_products, from_arrow_schema(_ERROR_PRODUCTS))
     )
     # A block from which a zone is wholly absent has no complete hour.
     complete = rosters.select("tech", F.size("roster").alias("n_zones"))
@@ -141,17 +149,18 @@ def blend_weights(actuals: DataFrame, zones: DataFrame) -> DataFrame:
     return named.select(*MEASURED_SERIES, "zone.*", "n_points", "weight", "rmse")
 
 
-def _error_products(measured: pd.DataFrame, modelled: pd.DataFrame) -> pd.DataFrame:
+def _error_products(measured: pa.Table, modelled: pa.Table) -> pa.Table:
     rows = []
     if len(measured) and len(modelled):
-        zones = hour_matrix(modelled, MODELLED_SERIES, "unavailability").dropna()
-        for (tech, series), hours in measured.groupby(MEASURED_SERIES):
-            actual = hours.set_index("hour_no")["unavailability"]
-            errors = zones.sub(actual, axis="index").dropna().to_numpy()
-            n_points, n_zones = errors.shape
-            if n_points:
-                rows.append((tech, series, n_zones, n_points, (errors.T @ errors).ravel()))
-    return pd.DataFrame(rows, columns=[*MEASURED_SERIES, "n_zones", "n_points", "products"])
+        _, zones = hour_matrix(modelled, MODELLED_SERIES, "unavailability")
+        labels, actuals = hour_matrix(measured, MEASURED_SERIES, "unavailability")
+        for label, actual in zip(labels.to_pylist(), actuals):
+            errors = zones - actual
+            errors = errors[:, ~np.isnan(errors).any(axis=0)]
+            if errors.size:
+                sizes = dict(zip(("n_zones", "n_points"), errors.shape))
+                rows.append({**label, **sizes, "products": (errors @ errors.T).ravel()})
+    return pa.Table.from_pylist(rows, _ERROR_PRODUCTS)
 
 
 def _fit_weights(cells: pd.DataFrame) -> pd.DataFrame:

@@ -1,22 +1,47 @@
 """Row numbers, ranks and exact quantiles for groups of any size.
 
-A window over a whole group sorts that group in one task. Here a group is cut into blocks along its
-order. Each block is sorted by itself, and only the blocks' sizes meet in one place. Key columns
-must not be null.
+A window over a whole group sorts that group in one task. Here a large group is cut into blocks
+along its order. Each block is sorted by itself, and only the blocks' sizes meet in one place. Key
+columns must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BANDS_PER_LOG_UNIT = 128
+MAX_GROUP_ROWS = 50_000
+
+_MAX_LISTED_GROUPS = 10_000
+_BANDS_PER_LOG_UNIT = 256
 _COPIES_PER_CHUNK = 4096
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def by_group_size(
+    df: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform
+) -> DataFrame:
+    """Apply ``ordinary`` to the groups that suit one task, and the costlier ``hot`` to the others.
+
+    The groups are counted right away. If too many are hot to list them, all are treated as hot.
+    """
+    oversized = df.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS)
+    hot_keys = oversized.select(*keys).limit(_MAX_LISTED_GROUPS + 1).toArrow()
+    if not hot_keys.num_rows:
+        return ordinary(df)
+    if hot_keys.num_rows > _MAX_LISTED_GROUPS:
+        return hot(df)
+    listed = F.broadcast(df.sparkSession.createDataFrame(hot_keys))
+    return ordinary(df.join(listed, list(keys), "anti")).unionByName(
+        hot(df.join(listed, list(keys), "semi"))
+    )
+
 
 def value_band(value: Column) -> Column:
-    """A block number that never falls as the value rises; a band is under one percent wide."""
+    """A block number that never falls as the value rises, on a logarithmic scale."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
 
 
@@ -49,29 +74,56 @@ def rank_values(
     ``block_start``, ``block_size`` and ``group_size``; the other blocks are never sorted.
     """
     ascending = -F.col(value) if descending else F.col(value)
-    band = value_band(F.coalesce(ascending, F.lit(float("inf"))))
+    band = value_band(F.coalesce(ascending, F.lit(math.inf)))
     order = [ascending.asc_nulls_last()]
     return _count_preceding(counts, keys, order, band, F.col("ties"), only_blocks)
 
 
+def number_descending(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's values with their ``position``, from 1 for the greatest; nulls come last."""
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value)))
+        return rows.select(*keys, position.alias("position"), value)
+
+    def hot(rows: DataFrame) -> DataFrame:
+        ranked = rank_values(count_values(rows, keys, value), keys, value, descending=True)
+        position = (F.col("preceding") + F.col("copy_no") + 1).cast("int")
+        return repeat_rows(ranked, "ties").select(*keys, position.alias("position"), value)
+
+    return by_group_size(df, keys, ordinary, hot)
+
+
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
 ) -> DataFrame:
     """Per group with values, ``n_values`` and a linearly interpolated quantile for each level."""
     places = {name: (F.col("group_size") - 1) * level for name, level in levels.items()}
-    start, end = F.col("block_start"), F.col("block_start") + F.col("block_size")
-    nearby = reduce(Column.__or__, ((at > start - 1) & (at < end) for at in places.values()))
-    counts = count_values(df.where(F.col(value).isNotNull()), keys, value)
-    ranked = rank_values(counts, keys, value, only_blocks=nearby)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys).orderBy(value)
+        size = F.count("*").over(_whole(group))
+        return rows.withColumns({"preceding": F.row_number().over(group) - 1, "group_size": size})
+
+    def hot(rows: DataFrame) -> DataFrame:
+        start, end = F.col("block_start"), F.col("block_start") + F.col("block_size")
+        nearby = reduce(Column.__or__, ((at > start - 1) & (at < end) for at in places.values()))
+        counts = count_values(rows, keys, value)
+        return rank_values(counts, keys, value, only_blocks=nearby).drop("ties")
 
     def interpolated(place: Column) -> Column:
         low = F.max(F.when(F.col("preceding") <= F.floor(place), F.col(value)))
         high = F.max(F.when(F.col("preceding") <= F.ceil(place), F.col(value)))
         return low + (high - low) * F.max(place - F.floor(place))
 
-    return ranked.groupBy(*keys).agg(
-        F.max("group_size").alias("n_values"),
-        *(interpolated(place).alias(name) for name, place in places.items()),
+    values = df.select(*keys, value).where(F.col(value).isNotNull())
+    return (
+        by_group_size(values, keys, ordinary, hot)
+        .groupBy(*keys)
+        .agg(
+            F.max("group_size").alias("n_values"),
+            *(interpolated(place).alias(name) for name, place in places.items()),
+        )
     )
 
 
@@ -99,16 +151,17 @@ def _count_preceding(
     weight: Column,
     only_blocks: Column | None = None,
 ) -> DataFrame:
-    blocked = df.withColumn("block", block)
+    # For a block that might be null Spark would add a filter to one side of the join below, and
+    # the two sides could no longer share the shuffles that lead to ``df``.
+    blocked = df.withColumn("block", F.coalesce(block, F.lit(0)))
     group = Window.partitionBy(*keys).orderBy("block")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = (
         blocked.groupBy(*keys, "block")
         .agg(F.sum(weight).alias("block_size"))
         .withColumns(
             {
                 "block_start": _sum_before(F.col("block_size"), group),
-                "group_size": F.sum("block_size").over(whole_group),
+                "group_size": F.sum("block_size").over(_whole(group)),
             }
         )
     )
@@ -120,6 +173,10 @@ def _count_preceding(
     )
 
 
-def _sum_before(weight: Column, window) -> Column:
+def _sum_before(weight: Column, window: WindowSpec) -> Column:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(weight).over(so_far) - weight
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windtally.functions.calendar import day_of_hour, hour_date, hour_timestamp
-from windtally.operators.ordering import count_values, exact_quantiles, rank_values, repeat_rows
+from windtally.operators.ordering import exact_quantiles, number_descending
 from windtally.operators.tidy import label, valid_hours, without_nulls
 from windtally.runtime.scratch import broadcast_if_small
 from windtally.study import CALENDAR_YEARS, STUDY_YEARS, YearRange
@@ -151,10 +151,7 @@ def daily_price_stats(prices: DataFrame) -> DataFrame:
 
 def duration_curve(prices: DataFrame) -> DataFrame:
     """The final prices of each scenario, region and year, numbered from the highest; nulls last."""
-    counts = count_values(prices, REGION_YEAR, "final_price")
-    ranked = rank_values(counts, REGION_YEAR, "final_price", descending=True).drop("group_size")
-    position = (F.col("preceding") + F.col("copy_no") + 1).cast("int").alias("position")
-    return repeat_rows(ranked, "ties").select(*REGION_YEAR, position, "final_price")
+    return number_descending(prices, REGION_YEAR, "final_price")
 
 
 def sketched_duration_curve(prices: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from windtally.functions.numbers import round_even
 from windtally.functions.text import fixed_decimals
 from windtally.operators.ordering import number_rows
 from windtally.operators.tidy import checklist
-from windtally.runtime.scratch import broadcast_if_small, summary_lookup
+from windtally.runtime.scratch import broadcast_if_small, staged, summary_lookup
 
 DECIMALS = 4
 ZONE_SERIES = ("zone_name", "technology", "target_year")
@@ -64,7 +64,7 @@ def blend_zones(zones: DataFrame, weights: DataFrame, within: Sequence[str] = ()
         "term", F.col("unavailability") * F.col("weight")
     )
     hour = (
-        Window.partitionBy(*region, *POINT)
+        Window.partitionBy("hour_no", "scenario", *region)
         .orderBy("zone_order")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
@@ -119,9 +119,10 @@ def wide_lines(profiles: DataFrame) -> DataFrame:
     group is larger than the line that it becomes.
     """
     series = [*REGION_SERIES, "series_name"]
-    headers = profiles.groupBy(*series).agg(F.sort_array(F.collect_set("scenario")).alias("labels"))
+    columns = profiles.select(*series, "scenario").distinct().groupBy(*series)
+    headers = staged(columns.agg(F.sort_array(F.collect_list("scenario")).alias("labels")))
     text = F.coalesce(fixed_decimals(F.col("unavailability"), DECIMALS), F.lit(""))
-    hours = profiles.groupBy(*series, "hour_no").agg(
+    hours = profiles.groupBy("hour_no", *series).agg(
         F.collect_list(F.struct("scenario", text.alias("text"))).alias("cells")
     )
     block = F.floor(F.col("hour_no") / _HOURS_PER_BLOCK)
@@ -132,7 +133,7 @@ def wide_lines(profiles: DataFrame) -> DataFrame:
     fields = F.sort_array(F.concat("cells", absent))["text"]
     body = (
         number_rows(hours, series, [F.col("hour_no")], block)
-        .join(summary_lookup(headers), series)
+        .join(broadcast_if_small(headers), series)
         .select(
             *series,
             (F.col("position") + 1).cast("int").alias("line_no"),

@@ -59,10 +59,13 @@ LATEST_DISPATCH = LatestRun("plant_id", ("dispatch_mw", "capacity_mw", "var_cost
 
 
 def latest_vintage(model_inputs: DataFrame) -> DataFrame:
-    """Per plant and hour, the row of the latest vintage, and in it the greatest unavailability."""
+    """Per plant and hour, the row of the latest vintage, and in it the greatest unavailability.
+
+    A vintage that ``is_incoming`` once more replaces what was stored from it before.
+    """
     age = F.array_position(F.lit(list(VINTAGES)), F.col("vintage"))
     keys = ["scenario", "plant_id", "hour_no"]
-    precedence = ["vintage_no", "unavailability", "variant_id", "vintage"]
+    precedence = ["vintage_no", "is_incoming", "unavailability", "variant_id", "vintage"]
     winners = greatest_rows(model_inputs.withColumn("vintage_no", age), keys, precedence)
     return winners.select(*keys, "vintage", "variant_id", "unavailability")
 
@@ -105,11 +108,12 @@ def content_digest(*tables: DataFrame) -> DataFrame:
 def input_versions(
     results: Sequence[DataFrame], lookups: Sequence[DataFrame], years: YearRange = STUDY_YEARS
 ) -> DataFrame:
-    """Per scenario and year, digests that change when results are added or a lookup is edited."""
+    """Per scenario and year, an ``input_version`` that changes with new results or lookups."""
     origin = ["run_id", "written_at"]
     rows = union_all(*(valid_hours(df, years).select(*SCENARIO_YEAR, *origin) for df in results))
-    versions = rows.groupBy(*SCENARIO_YEAR).agg(row_digest(*origin).alias("results"))
-    return versions.withColumn("lookups", content_digest(*lookups).scalar())
+    digests = rows.groupBy(*SCENARIO_YEAR).agg(row_digest(*origin).alias("own"))
+    version = F.concat_ws("/", "own", content_digest(*lookups).scalar())
+    return digests.select(*SCENARIO_YEAR, version.alias("input_version"))
 
 
 def rerun_shifts(region_results: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """How alike the hourly series of zones, regions and weather scenarios are.
 
 Comparing every series with every other by a self-join would multiply the hourly rows. Here Spark
-cuts the data into matrices of bounded size, and NumPy compares the columns of each in one task.
+cuts the data into matrices of bounded size, and NumPy compares the series of each in one task.
 """
 
 import math
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from windtally.operators.actuals import MODELLED_SERIES
 from windtally.operators.profiles import DECIMALS
 from windtally.operators.tidy import valid_hours, without_nulls
 from windtally.runtime.scratch import staged
+from windtally.study import HOURS_PER_YEAR
 
 _HOURS_PER_BLOCK = 2200
 _SCENARIOS_PER_TILE = 128
@@ -32,9 +34,18 @@ def hour_block() -> Column:
     return F.floor(F.col("hour_no") / _HOURS_PER_BLOCK)
 
 
-def hour_matrix(rows: pd.DataFrame, series: Sequence[str], value: str) -> pd.DataFrame:
-    """A task's rows with a row per hour and a sorted column per series; NaN where absent."""
-    return rows.pivot(index="hour_no", columns=series, values=value).sort_index(axis="columns")
+def hour_matrix(
+    rows: pa.Table, series: Sequence[str], value: str, n_hours: int = _HOURS_PER_BLOCK
+) -> tuple[pa.Table, np.ndarray]:
+    """The sorted series of a block of hours, and their values a row each, with NaN where absent."""
+    by_series = rows.group_by(series, use_threads=False)
+    lists = by_series.aggregate([("hour_no", "list"), (value, "list")])
+    lists = lists.sort_by([(name, "ascending") for name in series])
+    hours, values = (lists[f"{name}_list"].combine_chunks() for name in ("hour_no", value))
+    matrix = np.full((len(lists), n_hours), np.nan)
+    places = hours.value_parent_indices().to_numpy(), hours.flatten().to_numpy() % n_hours
+    matrix[places] = values.flatten().to_numpy(zero_copy_only=False)
+    return lists.select(series), matrix
 
 
 def profile_correlation(zones: DataFrame) -> DataFrame:
@@ -45,7 +56,7 @@ def profile_correlation(zones: DataFrame) -> DataFrame:
     blocks = (
         zones.select("scenario", hour_block().alias("block"), *MODELLED_SERIES, "hour_no", units)
         .groupBy("scenario", "block")
-        .applyInPandas(_pair_sums, schema)
+        .applyInArrow(_pair_sums, schema)
     )
 
     def varies(side: str) -> Column:
@@ -75,7 +86,7 @@ def coupling_groups(region_results: DataFrame) -> DataFrame:
     usable = without_nulls(valid_hours(region_results), "region_id", "model_year", "price")
     prices = usable.groupBy(*year, "region_id", "hour_no").agg(F.min("price").alias("price"))
     schema = "scenario string, model_year int, region_id bigint, group_id bigint, group_size bigint"
-    return prices.groupBy(*year).applyInPandas(_linked_regions, schema)
+    return prices.groupBy(*year).applyInArrow(_linked_regions, schema)
 
 
 def representative_scenarios(
@@ -114,19 +125,19 @@ def representative_scenarios(
     )
 
 
-def _pair_sums(block: pd.DataFrame) -> pd.DataFrame:
-    matrix = hour_matrix(block, MODELLED_SERIES, "units")
-    present, values = matrix.notna().to_numpy(float), matrix.fillna(0).to_numpy(float)
-    counts, sums, squares = present.T @ present, values.T @ present, (values**2).T @ present
+def _pair_sums(block: pa.Table) -> pa.Table:
+    zones, matrix = hour_matrix(block, MODELLED_SERIES, "units")
+    present, values = 1.0 - np.isnan(matrix), np.nan_to_num(matrix)
+    counts, sums, squares = present @ present.T, values @ present.T, values**2 @ present.T
     a, b = np.nonzero(np.triu(counts, 1))
-    names = matrix.columns.to_frame().to_numpy()
-    figures = [m[a, b] for m in (counts, sums, sums.T, squares, squares.T, values.T @ values)]
-    return pd.DataFrame(dict(zip(_ZONE_PAIR + _PAIR_SUMS, [*names[a].T, *names[b].T, *figures])))
+    names = zones.take(a).columns + zones.take(b).columns
+    figures = [m[a, b] for m in (counts, sums, sums.T, squares, squares.T, values @ values.T)]
+    return pa.table(names + figures, _ZONE_PAIR + _PAIR_SUMS)
 
 
-def _linked_regions(year: pd.DataFrame) -> pd.DataFrame:
-    matrix = hour_matrix(year, ["region_id"], "price")
-    regions, prices = matrix.columns.to_numpy(), matrix.to_numpy().T
+def _linked_regions(year: pa.Table) -> pa.Table:
+    series = ["scenario", "model_year", "region_id"]
+    regions, prices = hour_matrix(year, series, "price", HOURS_PER_YEAR)
     founder = np.full(len(regions), -1)
     for first in range(len(regions)):
         if founder[first] >= 0:
@@ -139,9 +150,8 @@ def _linked_regions(year: pd.DataFrame) -> pd.DataFrame:
             linked = others[(common > 0) & (2 * equal >= common)]
             founder[linked] = first
             frontier.extend(linked)
-    groups = year[["scenario", "model_year"]].head(len(regions))
-    sizes = np.bincount(founder)[founder]
-    return groups.assign(region_id=regions, group_id=regions[founder], group_size=sizes)
+    grouped = regions.append_column("group_id", regions["region_id"].take(founder))
+    return grouped.append_column("group_size", pa.array(np.bincount(founder)[founder]))
 
 
 def _distance_rows(zones: DataFrame, tile_size: int) -> DataFrame:

@@ -1,10 +1,9 @@
 """Jobs that each write one input table into the data folder, and return it.
 
-A lookup table is replaced as a whole. An hourly table grows: importing replaces only the scenarios,
-target year or vintage that the files belong to.
+A lookup table must not exist yet. The other tables grow: an import writes only the scenarios,
+target year, technology or vintage that its files belong to.
 """
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from windtally.operators.tidy import status_counts, union_all, union_distinct, w
 from windtally.plans.model_output.steps import expected_scenarios
 from windtally.runtime.scratch import staged, summary_lookup
 from windtally.sinks.output import Output
-from windtally.sinks.tables import write_folder, write_table
+from windtally.sinks.tables import write_table
 from windtally.sources import profile_files, sheets
 from windtally.sources.archives import ARCHIVE_PREFIX, read_archives
 from windtally.sources.folders import profile_lines, read_folder, study_files
@@ -144,11 +143,11 @@ def _store(
             for column, kind in TABLES[name].items()
         )
     )
-    path = posixpath.join(data_dir, f"{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
     if partition_by:
         write_table(table, path, partition_by, order_by)
     else:
-        write_folder(table.hint("rebalance"), path)
+        table.hint("rebalance").write.parquet(path)
     return load_table(rows.sparkSession, data_dir, name)
 
 

@@ -64,11 +64,11 @@ def study_evaluation_run(
     expected = steps.expected_scenarios(found, scenarios)
     versions = _input_versions(result_archives(found, archive_prefix), expected, study, years)
     labels = sorted(versions)
+    run = _Evaluation(study, found, Output(spark, out_dir), versions, years, archive_prefix)
     outcomes = []
-    with Output(spark, out_dir) as out:
-        run = _Evaluation(study, found, out, versions, years, archive_prefix)
-        for start in range(0, len(labels), scenarios_per_step):
-            outcomes += run.advance(labels[start : start + scenarios_per_step], stages)
+    for start in range(0, len(labels), scenarios_per_step):
+        outcomes += run.advance(labels[start : start + scenarios_per_step], stages)
+    with run.out as out:
         out.report("stage_status", text_table(spark, ["scenario", "stage", "outcome"], outcomes))
     return run.stored(FLEETS, [label for label in labels if run.is_finished(FLEETS, label)])
 
@@ -107,8 +107,8 @@ class _Evaluation:
             if stage in stages
         }
         outcomes = []
-        with Output(self.study.spark, self.out.root) as writes:
-            archives = self._unpack(open_work, writes)
+        with self.out:
+            archives = self._unpack(open_work)
             for stage, unfinished in open_work.items():
                 ready = [scenario for scenario in unfinished if self._has_input(stage, scenario)]
                 if ready:
@@ -135,7 +135,7 @@ class _Evaluation:
             return self.versions[scenario] is not None
         return self.is_finished(_PREVIOUS[stage], scenario)
 
-    def _unpack(self, open_work: dict[str, list[str]], writes: Output) -> UnpackedArchives | None:
+    def _unpack(self, open_work: dict[str, list[str]]) -> UnpackedArchives | None:
         """Open the archives once for both stages that read them."""
         stages = [stage for stage in _LAYOUTS if open_work.get(stage)]
         if not stages:
@@ -145,8 +145,13 @@ class _Evaluation:
         found = only_scenarios(self.found, scenarios)
         archives = read_archives(found, layouts, self.years, self.archive_prefix)
         expected = scenario_table(self.study.spark, scenarios)
-        problems = archives.problems(expected)
-        writes.side_table("archive_problems", problems, ["scenario"], fmt="csv", covering=expected)
+        self.out.side_table(
+            "archive_problems",
+            archives.problems(expected),
+            ["scenario"],
+            fmt="csv",
+            covering=expected,
+        )
         return archives
 
     def _compute(self, stage: str, scenarios: list[str], archives: UnpackedArchives) -> DataFrame:

@@ -12,7 +12,6 @@ from windtally.runtime import files
 from windtally.runtime.scratch import staged
 from windtally.sinks.merge import MergedTable
 from windtally.sinks.output import Output
-from windtally.sinks.tables import write_folder
 from windtally.sources.tables import only_partitions, partition_labels, read_table
 from windtally.study import Scenarios
 
@@ -70,20 +69,19 @@ def plant_profit_refresh(
 
 
 def _refresh(study: StudyData, dispatch: DataFrame, prices: DataFrame, out: Output) -> DataFrame:
-    """Recompute the scenario-years whose inputs differ from those recorded with the profits.
+    """Recompute the scenario-years whose stored profits come from another version of the inputs.
 
-    The record is written last, so a refresh that was stopped is simply done again.
+    The version is stored in the profit rows, so a stop cannot leave the two out of step.
     """
     low_cut, plants = study.table("low_cut_factors"), study.table("plants")
-    record = out.path(f"{_PROFITS}_inputs")
     versions = staged(revisions.input_versions([dispatch, prices], [low_cut, plants]))
-    recorded = read_table(study.spark, record, versions.schema)
+    recorded = read_table(study.spark, out.path(_PROFITS), versions.schema, SCENARIO_YEAR)
     stale = partition_labels(versions.join(recorded, versions.columns, "anti"), SCENARIO_YEAR)
     affected = [only_partitions(table, stale) for table in (dispatch, prices)]
     profits = revisions.current_profits(*affected, low_cut, plants)
-    stored = out.table(_PROFITS, profits, SCENARIO_YEAR, ["variant_id", "plant_id"], covering=stale)
-    write_folder(versions, record)
-    return stored
+    stamped, order = profits.join(versions, list(SCENARIO_YEAR)), ["variant_id", "plant_id"]
+    stored = out.table(_PROFITS, stamped, SCENARIO_YEAR, order, covering=stale)
+    return stored.select(*profits.columns)
 
 
 def _spans_of_writing(results: DataFrame, n_spans: int) -> list[DataFrame]:

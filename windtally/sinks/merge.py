@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windtally.runtime import files
@@ -20,8 +21,8 @@ _PUBLISHED = ".published"
 class MergedTable:
     """A stored table with one winning row per key, for one writer at a time.
 
-    ``winners`` reduces any mix of stored and incoming rows to the rows to keep. If it picks by a
-    total order, neither the order of batches nor repeating a batch changes the outcome.
+    ``winners`` reduces a mix of stored and incoming rows, told apart by ``is_incoming``, to the
+    rows to keep. If it picks by a total order, repeating a batch changes nothing.
 
     Replacing a partition is not atomic. The new content of the touched partitions is therefore
     written aside first, and whoever opens the table next publishes what a stop left unpublished.
@@ -42,7 +43,8 @@ class MergedTable:
         winners: Callable[[DataFrame], DataFrame],
     ) -> Self:
         """The table that holds the winners of rows like ``rows``."""
-        return cls(rows.sparkSession, path, winners(rows).schema, partition_by, winners)
+        schema = winners(_marked(rows, is_incoming=True)).schema
+        return cls(rows.sparkSession, path, schema, partition_by, winners)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been merged yet."""
@@ -51,14 +53,14 @@ class MergedTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Merge a batch, reading and rewriting only the partitions in which it has rows."""
-        batch = batch.select(*self.schema.names)
+        batch = _marked(batch.select(*self.schema.names), is_incoming=True)
         if not files.exists(self.spark, self.path):
             write_table(self.winners(batch), self.path, self.partition_by)
             return
         touched = partition_labels(batch, self.partition_by)
         if touched.isEmpty():
             return
-        stored = only_partitions(self.read(), touched)
+        stored = _marked(only_partitions(self.read(), touched), is_incoming=False)
         aside = files.OwnFolder(self.spark, f"{self._aside_root}/{uuid.uuid4().hex}")
         self.winners(stored.unionByName(batch)).write.mode("append").parquet(aside.path)
         files.touch(self.spark, f"{aside.path}/{_COMPLETE}")
@@ -82,3 +84,7 @@ class MergedTable:
             unpublished = not name.endswith(_PUBLISHED) and name + _PUBLISHED not in names
             if unpublished and files.exists(self.spark, f"{folder}/{_COMPLETE}"):
                 self._publish(folder)
+
+
+def _marked(rows: DataFrame, is_incoming: bool) -> DataFrame:
+    return rows.withColumn("is_incoming", F.lit(is_incoming))

@@ -2,28 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.functions.text import plain_number
 from windtally.runtime import files
 from windtally.sources.tables import CSV_OPTIONS, partition_folders
 
+# How the names of the marks and working folders begin that lie beside a table's data.
+_BOOKKEEPING = ("_", "spark-staging-")
+
 
 def writer_for(df: DataFrame, fmt: str) -> DataFrameWriter:
-    """A replacing writer. CSV gets a header, numbers without exponents and empty missing fields."""
+    """A writer for the format. CSV gets a header, no exponents, and empty fields for null."""
     if fmt != "csv":
-        return df.write.format(fmt).mode("overwrite")
+        return df.write.format(fmt)
     numbers = {name: plain_number(F.col(name)) for name, kind in df.dtypes if kind == "double"}
-    writer = df.withColumns(numbers).write.format(fmt).mode("overwrite")
-    return writer.options(**CSV_OPTIONS, emptyValue="")
+    return df.withColumns(numbers).write.format(fmt).options(**CSV_OPTIONS, emptyValue="")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str) -> None:
     """Write ``df`` as it is distributed, replacing the partitions for which it has rows."""
     if not partition_by:
         raise ValueError("a table needs at least one partition column")
-    writer = writer_for(df, fmt).option("partitionOverwriteMode", "dynamic")
+    _refuse_foreign_content(df.sparkSession, path, f"{partition_by[0]}=")
+    writer = writer_for(df, fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).save(path)
 
 
@@ -58,12 +61,9 @@ def write_table(
 
 
 def write_folder(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
-    """Make ``df`` the content of one folder, unless that holds files which Spark did not write."""
-    names = files.children(df.sparkSession, folder)
-    foreign = [name for name in names if not name.startswith(("part-", ".part-", "_", "._"))]
-    if foreign:
-        raise FileExistsError(f"{folder} holds other files than job output, such as {foreign[0]}")
-    writer_for(df, fmt).save(folder)
+    """Make ``df`` the content of a folder that is new or holds nothing but earlier job output."""
+    _refuse_foreign_content(df.sparkSession, folder, "part-")
+    writer_for(df, fmt).mode("overwrite").save(folder)
 
 
 def write_batch(
@@ -74,11 +74,13 @@ def write_batch(
     order_by: Sequence[str] = (),
 ) -> None:
     """Add a batch of rows to a table. Writing the same batch again replaces the first attempt."""
-    folder = f"{path}/batch={batch_id}"
-    if partition_by:
-        write_table(df, folder, partition_by, order_by)
-    else:
-        write_folder(df.hint("rebalance"), folder)
+    write_table(df.withColumn("batch", F.lit(batch_id)), path, ["batch", *partition_by], order_by)
+
+
+def _refuse_foreign_content(spark: SparkSession, folder: str, data_prefix: str) -> None:
+    for name in files.children(spark, folder):
+        if not name.removeprefix(".").startswith((data_prefix, *_BOOKKEEPING)):
+            raise FileExistsError(f"{folder} holds {name}, which is not output of this kind")
 
 
 def _covered_folders(

@@ -50,12 +50,11 @@ def stream_archive_ingest(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         archives = read_archives(batch, prefix=archive_prefix)
-        with Output(spark, out.root) as writes:
-            quarantine = out.path("quarantined_archives")
-            writes.start(write_batch, archives.unusable(), quarantine, batch_id)
+        with out:
+            out.start(write_batch, archives.unusable(), out.path("quarantined_archives"), batch_id)
             for layout, _ in control_measures:
                 path = out.path(f"landed_{layout.table}")
-                writes.start(write_batch, archives.results(layout), path, batch_id, ["scenario"])
+                out.start(write_batch, archives.results(layout), path, batch_id, ["scenario"])
 
     if files_dir:
         arrivals = stream_folder(spark, files_dir, "*.zip", files_per_batch)
@@ -95,9 +94,9 @@ def stream_latest_dispatch(
     table = MergedTable.of(results, path, SCENARIO_YEAR, LATEST_DISPATCH.winners)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with Output(spark, out.root) as writes:
+        with out:
             rejected = LATEST_DISPATCH.rejected(batch)
-            writes.start(write_batch, rejected, out.path("rejected_dispatch"), batch_id)
+            out.start(write_batch, rejected, out.path("rejected_dispatch"), batch_id)
             table.merge(LATEST_DISPATCH.accepted(batch))
 
     run_stream(results, out.path("checkpoints/latest_dispatch"), upsert, poll_seconds)
