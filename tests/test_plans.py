@@ -7,8 +7,10 @@ import pytest
 
 from windtally.catalog import all_jobs
 from windtally.operators import curves
+from windtally.operators.ordering import count_values, rank_values
 from windtally.plans.study_data import StudyData
 from windtally.runtime import scratch
+from windtally.sources.tables import only_partitions, partition_labels
 
 
 @pytest.fixture
@@ -38,7 +40,7 @@ def test_the_main_workflows_stay_in_the_jvm_and_use_only_equi_joins(large_cluste
             assert operator not in plan
 
 
-def test_profits_read_few_columns_and_shuffle_only_for_one_join(large_cluster, sample, plan_of):
+def test_profits_read_few_columns_and_broadcast_their_lookups(large_cluster, sample, plan_of):
     profits = StudyData(large_cluster, sample, ["2016", "WS1"]).plant_profits()
     details, tree = plan_of(profits), plan_of(profits, "simple")
     assert details.count("In(scenario, [2016,WS1])") == 2
@@ -52,6 +54,21 @@ def test_the_curve_lookup_is_a_broadcast_hash_join(large_cluster, sample, plan_o
     assert "BroadcastHashJoin LeftOuter" in plan and "EqualTo(target_year,2033)" in plan
 
 
+def test_choosing_partitions_never_shuffles_the_table(large_cluster, sample, plan_of):
+    results = StudyData(large_cluster, sample).table("region_results")
+    labels = partition_labels(results.where("run_id > 1"), ["scenario", "model_year"])
+    plan = plan_of(only_partitions(results, labels))
+    assert "hashpartitioning" not in plan and "In(scenario" in plan
+
+
+def test_ranking_a_hot_group_reads_and_shuffles_its_rows_once(large_cluster, sample, plan_of):
+    counts = count_values(StudyData(large_cluster, sample).raw_prices(), ["scenario"], "price")
+    ranked = rank_values(counts, ["scenario"], "price")
+    ranked.collect()
+    final_plan = plan_of(ranked, "simple").partition("== Initial Plan ==")[0]
+    assert final_plan.count("price:double>") == 1
+
+
 def test_only_tables_of_a_known_small_size_are_broadcast(spark, sample, plan_of, monkeypatch):
     def is_marked(df) -> bool:
         return "strategy=broadcast" in plan_of(df, "extended")

@@ -17,6 +17,7 @@ from windtally.functions.numbers import clamp, per_positive
 from windtally.functions.text import plain_number
 from windtally.operators.actuals import MEASURED_SERIES, MODELLED_SERIES
 from windtally.operators.similarity import hour_block, hour_matrix
+from windtally.runtime.scratch import summary_lookup
 
 _ENERGY_SLACK = 1e-9
 _GRADIENT_SLACK = 1e-13
@@ -118,9 +119,8 @@ def blend_weights(actuals: DataFrame, zones: DataFrame) -> DataFrame:
     all that the fit needs.
     """
     candidates = zones.select("tech", *MODELLED_SERIES).distinct()
-    rosters = candidates.groupBy("tech").agg(
-        F.sort_array(F.collect_list(F.struct(*MODELLED_SERIES))).alias("roster")
-    )
+    roster = F.sort_array(F.collect_list(F.struct(*MODELLED_SERIES))).alias("roster")
+    rosters = summary_lookup(candidates.groupBy("tech").agg(roster))
 
     def by_block(df: DataFrame, *members: str) -> GroupedData:
         values = df.withColumn("block", hour_block())

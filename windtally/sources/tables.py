@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from windtally.operators.tidy import only_scenarios, require_columns
 from windtally.runtime import files
+from windtally.runtime.scratch import broadcast_if_small
 from windtally.sources.schemas import TABLES, ddl
 from windtally.study import Scenarios
 
@@ -141,7 +142,9 @@ def only_partitions(table: DataFrame, labels: DataFrame) -> DataFrame:
     wanted = labels.collect()
     for column in labels.columns:
         table = table.where(F.col(column).isin({label[column] for label in wanted}))
-    return table.join(labels, labels.columns, "semi").select(*table.columns)
+    if len(labels.columns) == 1:
+        return table
+    return table.join(broadcast_if_small(labels), labels.columns, "semi").select(*table.columns)
 
 
 def _without_nan(table: DataFrame, name: str) -> DataFrame:
