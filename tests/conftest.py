@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         # Many short queries spend their time in the JVM's compilers, not in compiled code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Results must not depend on the session's time zone, so the tests run in an odd one.
@@ -47,9 +46,17 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
-@pytest.fixture(scope="session")
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a shared run come last, so the others fill the waiting time."""
+    items.sort(key=lambda item: "run" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
 def job_runs(request, spark, sample, awkward, tmp_path_factory):
-    """The runs that the selected tests ask for. Small jobs leave cores idle, so they overlap."""
+    """Start the runs that the selected tests ask for. Small jobs leave cores idle, so they overlap.
+
+    They share the process with the other tests, which therefore must not patch in failures.
+    """
     folders, root = {SAMPLE: sample, AWKWARD: awkward}, tmp_path_factory.mktemp("runs")
 
     def execute(name: str, study: str) -> Run:
@@ -59,8 +66,9 @@ def job_runs(request, spark, sample, awkward, tmp_path_factory):
 
     tests = [item for item in request.session.items if "run" in item.fixturenames]
     cases = dict.fromkeys(test.callspec.params["run"] for test in tests)
-    with ThreadPoolExecutor(6) as pool:
-        return {case: pool.submit(execute, *case) for case in cases}
+    pool = ThreadPoolExecutor(3)
+    yield {case: pool.submit(execute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

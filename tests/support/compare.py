@@ -76,8 +76,8 @@ def read_csv(folder) -> list[list[str]]:
 
 
 def read_report(out_dir: str, name: str) -> list[dict[str, str]]:
-    """The rows of one of a job's reports."""
-    header, *lines = read_csv(Path(out_dir, "reports", name))
+    """The rows of a report on a job's latest run."""
+    header, *lines = read_csv(max(Path(out_dir, "reports", name).iterdir()))
     return [dict(zip(header, line)) for line in lines]
 
 

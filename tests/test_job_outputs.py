@@ -9,7 +9,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, read_csv, read_report, read_stored, rows_of
 from tests.support.runs import AWKWARD, SAMPLE, runs
-from tests.support.studies import write_study
+from tests.support.studies import entry, write_study
 from windtally.catalog import all_jobs
 
 
@@ -68,6 +68,24 @@ def test_wide_files_hold_the_returned_lines(run):
     assert_same_rows(lines, run.result.drop(["region_name", "target_year"]))
 
 
+@pytest.mark.parametrize(
+    ("level", "name", "values"),
+    [("zone", "Z0_shape_a", "1,0.7500,"), ("shape_b", "North_shape_b", "1,0.12345,")],
+)
+def test_zone_and_shape_b_profiles_can_be_exported(spark, tmp_path, out_dir, level, name, values):
+    cells = [("a", 1, ".25"), ("b", 1, "bad")]
+    data_dir = write_study(
+        tmp_path,
+        capacity_factors=[("Z0", "Wind_Onshore", 2033, *cell) for cell in cells],
+        market_regions=[(1, "North", [entry("Wind_Onshore", ["Z0"])])],
+        plant_map=[{"row_no": 1, "region_name": "North", "tech": "wind_on", "shapetype": "a"}],
+        transfer_curves=[("wind_on", 1, "0.12345", "1")],
+    )
+    all_jobs()["wide_profile_export"](spark, data_dir, out_dir=out_dir, level=level)
+    (path,) = Path(out_dir).rglob(f"wind_on_2033_{name}.csv")
+    assert path.read_text().split() == ["Hour,a,b", values]
+
+
 @runs("comparison_matrix", "scenario_comparison_matrix")
 def test_matrix_files_hold_the_returned_cells(run):
     cells = []

@@ -9,7 +9,7 @@ from windtally.catalog import all_jobs
 from windtally.operators import curves
 from windtally.operators.ordering import count_values, rank_values
 from windtally.plans.study_data import StudyData
-from windtally.runtime import scratch
+from windtally.runtime import files, scratch
 from windtally.sources.tables import only_partitions, partition_labels
 
 
@@ -87,6 +87,14 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in scratch.staged(spark.range(3)).inputFiles())
 
 
+def test_a_step_gives_back_only_what_it_staged(spark):
+    earlier = scratch.staged(spark.range(3))
+    with scratch.staging_step():
+        paths = scratch.staged(earlier).inputFiles()
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert earlier.count() == scratch.staged(earlier).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

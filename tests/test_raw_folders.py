@@ -17,6 +17,7 @@ from windtally.plans.imports import jobs as imports
 from windtally.plans.model_output.jobs import archive_inventory
 from windtally.sources import folders
 from windtally.sources.archives import read_archives
+from windtally.sources.model_input import read_model_input
 from windtally.sources.result_files import LINES_PER_BLOCK, REGION_RESULTS, read_region_results
 from windtally.sources.tables import load_table
 
@@ -139,10 +140,11 @@ def test_from_hand_kept_files_to_model_input_on_the_command_line(spark, tmp_path
 
 def test_every_job_has_a_command_with_its_options():
     arguments = ["hourly_prices", "data", "--years", "2030", "2040", "--scenarios", "007", "WS1"]
-    options = cli.build_parser().parse_args(arguments)
+    parser = cli.build_parser()
+    options = parser.parse_args(arguments)
     assert (options.years, options.scenarios) == ([2030, 2040], ["007", "WS1"])
     assert options.out_dir is None
-    assert all(name in cli.build_parser().format_help() for name in all_jobs())
+    assert all_jobs().keys() <= set(parser.format_help().split())
 
 
 def test_imported_results_give_the_profits_of_their_archives(spark, tmp_path):
@@ -189,6 +191,12 @@ def test_measurements_and_earlier_model_input_are_imported(spark, tmp_path):
     )
 
 
+def test_model_input_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    folder = files.write_files(tmp_path, {"1982/a.csv": "VARID,PKTNR,KWID,REVNV,RID\n1,2,3,4,\n"})
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_model_input(spark, folder).collect()
+
+
 def test_faulty_lookup_files_are_refused(spark, tmp_path):
     contents = {
         "plants.csv": "plant_id,plant_name,region_id,selected\n1,a,1,true\n1,b,1,true\n",

@@ -17,6 +17,7 @@ from tests.support.compare import (
     read_stored,
     sql_result,
 )
+from tests.support.files import write_files
 from tests.support.runs import AWKWARD, Run, runs
 from tests.support.studies import write_study
 from windtally.catalog import all_jobs
@@ -77,21 +78,15 @@ def test_a_regenerated_vintage_replaces_its_stored_values(spark, tmp_path, out_d
     assert_same_rows(merged.select("hour_no", "unavailability"), [(1, 0.1), (2, 0.9)])
 
 
-def test_evaluation_keeps_finished_work_and_redoes_the_rest(spark, awkward, out_dir, monkeypatch):
+def test_evaluation_keeps_finished_work_and_redoes_the_rest(spark, awkward, out_dir):
     def outcomes(stage: str) -> dict[str, str]:
         status = read_report(out_dir, "stage_status")
         return {row["scenario"]: row["outcome"] for row in status if row["stage"] == stage}
 
-    def write_half(rows, path, *args, **options):
-        is_plants = path.endswith("plant_profits")
-        write_table(rows.limit(2) if is_plants else rows, path, *args, **options)
-        if is_plants:
-            raise KeyboardInterrupt
-
-    write_table = evaluation.write_table
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(evaluation, "write_table", write_half)
-        evaluation.study_evaluation_run(spark, awkward, out_dir=out_dir, scenarios_per_step=1)
+    # What a stop in the second stage leaves: finished prices, and a made-up half-written file.
+    first_stage = {"out_dir": out_dir, "stages": ["prices"], "scenarios": ["007", "1982"]}
+    evaluation.study_evaluation_run(spark, awkward, **first_stage, scenarios_per_step=1)
+    write_files(Path(out_dir), {"plant_profits/scenario=007/part-00000.parquet": b"PAR1"})
     finished_prices = data_files(f"{out_dir}/evaluated_prices")
 
     fleets = evaluation.study_evaluation_run(spark, awkward, out_dir=out_dir, stages=["fleets"])

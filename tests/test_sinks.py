@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, data_files, frame, read_csv
 from windtally.operators.tidy import greatest_rows
 from windtally.sinks import merge
-from windtally.sinks.exports import write_model_input, write_report
+from windtally.sinks.exports import write_model_input
 from windtally.sinks.output import Output
-from windtally.sinks.tables import write_folder, write_table
+from windtally.sinks.tables import write_table
 from windtally.sources.tables import (
     absent_scenarios,
     partition_folder,
@@ -44,15 +44,19 @@ def test_a_table_that_was_never_written_is_empty(spark, out_dir):
     assert read_scenarios(spark, out_dir, ["any"], SCHEMA).collect() == []
 
 
-def test_an_empty_report_has_its_header(spark, out_dir):
-    write_report(frame(spark, SCHEMA, []), out_dir)
-    assert read_csv(out_dir) == [["scenario", "key", "value"]]
+def test_each_run_keeps_its_report_with_a_header_even_when_empty(spark, out_dir):
+    for rows in ([("a", 1, None)], []):
+        with Output(spark, out_dir) as out:
+            out.report("findings", frame(spark, SCHEMA, rows))
+    header = ["scenario", "key", "value"]
+    assert read_csv(f"{out_dir}/reports/findings/0001") == [header, ["a", "1", ""]]
+    assert read_csv(f"{out_dir}/reports/findings/0002") == [header]
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+def test_a_folder_with_other_files_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
-        write_folder(spark.range(1), str(tmp_path))
+        write_table(frame(spark, SCHEMA, []), str(tmp_path), ["scenario"])
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
@@ -102,15 +106,18 @@ def test_merging_twice_changes_nothing_and_leaves_other_partitions(spark, table)
     assert not list(Path(table.path, "_merging").rglob("part-*"))
 
 
-def test_a_stop_while_a_partition_is_replaced_loses_nothing(spark, table, monkeypatch):
-    def stop_halfway(*_):
-        for path in data_files(f"{table.path}/scenario=a"):
+class StopsHalfway(merge.MergedTable):
+    """A table whose writer dies when the old rows of a partition are gone and the new not there."""
+
+    def _publish(self, folder: str) -> None:
+        for path in data_files(f"{self.path}/scenario=a"):
             path.write_bytes(b"")
         raise KeyboardInterrupt
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(merge, "write_table", stop_halfway)
-        table.merge(frame(spark, SCHEMA, BATCH))
+
+def test_a_stop_while_a_partition_is_replaced_loses_nothing(spark, table):
+    with pytest.raises(KeyboardInterrupt):
+        StopsHalfway(**vars(table)).merge(frame(spark, SCHEMA, BATCH))
     assert_same_rows(table.read(), MERGED)
     table.merge(frame(spark, SCHEMA, [("a", 1, 10.0)]))
     assert_same_rows(table.read(), [("a", 1, 10.0), *MERGED[1:]])

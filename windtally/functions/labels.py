@@ -18,7 +18,8 @@ _OTHER_ZONE = r"[A-Za-z]+"
 
 def look_up(key: Column, table: Mapping[str, str]) -> Column:
     """The entry of a small constant table, null for other keys."""
-    return F.coalesce(*(F.when(key == name, value) for name, value in table.items()))
+    entries = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    return F.try_element_at(entries, key)
 
 
 def tech_code(technology: Column) -> Column:

@@ -21,7 +21,7 @@ def trim(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether nothing is left after trimming."""
-    return F.ltrim(text, F.lit(PADDING)) == ""
+    return ~text.rlike(f"[^{PADDING}]")
 
 
 def to_number(text: Column, decimal_comma: bool = False) -> Column:

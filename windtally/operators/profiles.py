@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from windtally.functions.labels import delivered_shape, series_name, tech_code
 from windtally.functions.numbers import round_even
-from windtally.functions.text import fixed_decimals
 from windtally.operators.ordering import number_rows
 from windtally.operators.tidy import checklist
 from windtally.runtime.scratch import broadcast_if_small, staged, summary_lookup
@@ -112,16 +111,16 @@ def ensemble_mean(zones: DataFrame) -> DataFrame:
     )
 
 
-def wide_lines(profiles: DataFrame) -> DataFrame:
-    """Region profiles as the numbered lines of CSV files with a column per scenario.
+def wide_lines(profiles: DataFrame, identity: Sequence[str], cell_text: Column) -> DataFrame:
+    """Profiles as the numbered lines of a CSV file per series, with a column per scenario.
 
     Series differ in their scenarios, so lines are assembled as text rather than by a pivot. No
     group is larger than the line that it becomes.
     """
-    series = [*REGION_SERIES, "series_name"]
+    series = [*identity, "series_name"]
     columns = profiles.select(*series, "scenario").distinct().groupBy(*series)
     headers = staged(columns.agg(F.sort_array(F.collect_list("scenario")).alias("labels")))
-    text = F.coalesce(fixed_decimals(F.col("unavailability"), DECIMALS), F.lit(""))
+    text = F.coalesce(cell_text, F.lit(""))
     hours = profiles.groupBy("hour_no", *series).agg(
         F.collect_list(F.struct("scenario", text.alias("text"))).alias("cells")
     )

@@ -4,23 +4,20 @@ They read the CSV files below ``files_dir``, a folder per delivery, or else the
 table of the data folder.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windtally.functions.labels import delivered_shape
 from windtally.operators import curves, mapping, model_input, profiles
-from windtally.operators.tidy import checklist, only_scenarios, union_all, without_nulls
+from windtally.operators.tidy import checklist, only_scenarios, without_nulls
 from windtally.plans.study_data import StudyData
 from windtally.runtime.scratch import staged
 from windtally.sinks.exports import write_model_input
 from windtally.sinks.output import Output
 from windtally.sources import profile_files
-from windtally.sources.folders import profile_lines
+from windtally.sources.folders import profile_lines, profile_paths
 from windtally.sources.profile_files import WS_SCHEME, YEAR_SCHEME, NamingScheme
 from windtally.sources.tables import check_table, only_partitions, partition_labels, scenario_table
-from windtally.study import MODEL_VARIANT, SHAPE_B, Scenarios
+from windtally.study import MODEL_VARIANT, Scenarios
 
 _DELIVERY = ["delivery"]
 
@@ -29,7 +26,7 @@ def profile_file_catalog(
     spark: SparkSession, data_dir: str, *, files_dir: str | None = None
 ) -> DataFrame:
     """List the delivered files with what their names say, and mark those that the study uses."""
-    catalog = profile_files.file_catalog(profile_lines(spark, data_dir, files_dir))
+    catalog = profile_files.file_catalog(profile_paths(spark, data_dir, files_dir))
     return profile_files.select_inputs(catalog, _required(StudyData(spark, data_dir)))
 
 
@@ -49,8 +46,8 @@ def profile_file_cells(
     The report ``unusable_files`` lists those without a header or without data lines.
     """
     lines = profile_lines(spark, data_dir, files_dir)
-    recognised = without_nulls(profile_files.file_catalog(lines), "scheme")
-    recognised = staged(recognised.select("file_path", "delivery"))
+    catalog = profile_files.file_catalog(profile_paths(spark, data_dir, files_dir))
+    recognised = staged(without_nulls(catalog, "scheme").select("file_path", "delivery"))
     with Output(spark, out_dir) as out:
         out.report("unusable_files", profile_files.unusable_files(lines, recognised))
         cells = profile_files.read_profiles(lines, recognised).drop("cell")
@@ -73,9 +70,9 @@ def model_input_from_year_files(
     Weather years run up to, but not including, ``end_weather_year``. See ``build_model_input``.
     """
     scenarios = [str(year) for year in range(first_weather_year, end_weather_year)]
-    study, lines = StudyData(spark, data_dir), profile_lines(spark, data_dir, files_dir)
+    study = StudyData(spark, data_dir, scenarios)
     with Output(spark, out_dir) as out:
-        return build_model_input(study, lines, out, YEAR_SCHEME, target_year, scenarios, variant_id)
+        return build_model_input(study, files_dir, out, YEAR_SCHEME, target_year, variant_id)
 
 
 def model_input_from_ws_files(
@@ -95,62 +92,69 @@ def model_input_from_ws_files(
     """
     if scenarios is None:
         scenarios = [f"WS{number}" for number in range(1, scenario_count + 1)]
-    study, lines = StudyData(spark, data_dir), profile_lines(spark, data_dir, files_dir)
+    study = StudyData(spark, data_dir, scenarios)
     with Output(spark, out_dir) as out:
-        return build_model_input(study, lines, out, WS_SCHEME, target_year, scenarios, variant_id)
+        return build_model_input(study, files_dir, out, WS_SCHEME, target_year, variant_id)
 
 
 def build_model_input(
     study: StudyData,
-    lines: DataFrame,
+    files_dir: str | None,
     out: Output,
     scheme: NamingScheme,
     target_year: int,
-    scenarios: Sequence[str],
     variant_id: int,
 ) -> DataFrame:
-    """Take every delivery, each on its own, from raw lines to the model's CSV file per scenario.
+    """Take every delivery, each on its own, from raw files to the model's CSV file per scenario.
 
-    Zone, region and shape B profiles are stored on the way, each read by the next step. Missing
-    and unusable files are skipped, and reports tell what that leaves out. Every step replaces its
-    output, so after a stop the job is simply run again.
+    Zone, region and shape B profiles are stored on the way. Missing and unusable files are skipped,
+    and reports tell what that leaves out. Every step replaces its output, so after a stop the job
+    is simply run again.
     """
-    if not scenarios:
+    spark, data_dir = study.spark, study.data_dir
+    if not study.scenarios:
         raise ValueError("no weather scenarios to prepare")
-    check_table(study.spark, study.data_dir, "plant_map", model_input.PLANT_MAP_COLUMNS)
-    plant_map, weights, required = study.table("plant_map"), study.zone_weights(), _required(study)
+    check_table(spark, data_dir, "plant_map", model_input.PLANT_MAP_COLUMNS)
+    plant_map, knots, required = study.table("plant_map"), study.knots(), _required(study)
 
-    edition = profile_files.file_catalog(lines).where(F.col("scheme") == scheme.name)
+    lines = profile_lines(spark, data_dir, files_dir)
+    delivered = profile_files.file_catalog(profile_paths(spark, data_dir, files_dir))
+    edition = delivered.where(F.col("scheme") == scheme.name)
     catalog = staged(profile_files.select_inputs(edition, required, {scheme.name: target_year}))
     selected = catalog.where("selected")
     out.report("missing_files", mapping.missing_inputs(required, catalog))
     out.report("unusable_files", profile_files.unusable_files(lines, selected))
+
     deliveries = partition_labels(catalog, _DELIVERY)
+    cells = profile_files.read_profiles(lines, selected)
+    regions = _store_region_profiles(cells, study.zone_weights(), deliveries, out)
+    shaped = curves.shape_b(regions, plant_map, knots)
+    out.side_table("delivered_shape_b_profiles", shaped, _DELIVERY, covering=deliveries)
+
+    offered = model_input.both_shapes(regions, knots)
+    expected = checklist(deliveries, scenario_table(spark, study.scenarios))
+    out.report("coverage_gaps", model_input.coverage_gaps(plant_map, offered, expected, _DELIVERY))
+    attached = model_input.attach_profiles(plant_map, only_scenarios(offered, study.scenarios))
+    rows = staged(model_input.model_input(attached, variant_id, _DELIVERY))
+    out.report("scenario_files", model_input.file_status(rows, expected))
+    write_model_input(rows, out.path("delivered_model_input"), ["delivery", "scenario"])
+    return rows
+
+
+def _store_region_profiles(
+    cells: DataFrame, weights: DataFrame, deliveries: DataFrame, out: Output
+) -> DataFrame:
+    """Store the zone profiles, blend the stored ones into regions, and store those."""
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        order = ["series_name", *profiles.POINT]
-        stored = out.table(f"delivered_{name}", rows, _DELIVERY, order, covering=deliveries)
+        stored = out.table(name, rows, _DELIVERY, ["series_name"], covering=deliveries)
         return only_partitions(stored, deliveries)
 
-    cells = profile_files.read_profiles(lines, selected)
     zones = profiles.unavailability(cells, F.col("capacity_factor"), _DELIVERY)
-    zones = store("zone_profiles", zones)
+    zones = store("delivered_zone_profiles", zones)
     status = profiles.build_status(zones, weights, _DELIVERY)
     out.report("incomplete_regions", profiles.incomplete_regions(status))
-    regions = store("region_profiles", profiles.region_profiles(zones, weights, _DELIVERY))
-    shaped = store("shape_b_profiles", curves.shape_b(regions, plant_map, study.knots()))
-
-    offered = union_all(
-        regions.withColumn("shape", delivered_shape(F.col("tech"))),
-        shaped.where(F.col("shape") == SHAPE_B),
-    )
-    expected = checklist(deliveries, scenario_table(study.spark, scenarios))
-    out.report("coverage_gaps", model_input.coverage_gaps(plant_map, offered, expected, _DELIVERY))
-    plant_profiles = model_input.attach_profiles(plant_map, only_scenarios(offered, scenarios))
-    rows = model_input.model_input(plant_profiles, variant_id, _DELIVERY)
-    out.report("scenario_files", model_input.file_status(rows, expected))
-    write_model_input(rows, out.path("delivered_model_input"), ["delivery", "scenario"])
-    return rows
+    return store("delivered_region_profiles", profiles.region_profiles(zones, weights, _DELIVERY))
 
 
 def _required(study: StudyData) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.functions.text import plain_number
+from windtally.operators.profiles import ZONE_SERIES
 from windtally.operators.tidy import status_counts, union_all, union_distinct, without_nulls
 from windtally.plans.model_output.steps import expected_scenarios
 from windtally.runtime.scratch import staged, summary_lookup
@@ -17,7 +18,7 @@ from windtally.sinks.output import Output
 from windtally.sinks.tables import write_table
 from windtally.sources import profile_files, sheets
 from windtally.sources.archives import ARCHIVE_PREFIX, read_archives
-from windtally.sources.folders import profile_lines, read_folder, study_files
+from windtally.sources.folders import profile_lines, profile_paths, read_folder, study_files
 from windtally.sources.lookup_files import read_list, read_zone_mapping
 from windtally.sources.model_input import read_model_input
 from windtally.sources.result_files import PLANT_RESULTS, REGION_RESULTS
@@ -73,11 +74,10 @@ def import_transfer_curve(spark: SparkSession, data_dir: str, *, file: str, tech
 
 def import_capacity_factors(spark: SparkSession, data_dir: str, *, files_dir: str) -> DataFrame:
     """Import all recognised profile files of one delivery."""
-    lines = profile_lines(spark, data_dir, files_dir)
-    series = ["zone_name", "technology", "target_year"]
-    recognised = without_nulls(profile_files.file_catalog(lines), "scheme")
-    latest = staged(recognised.groupBy(*series).agg(F.max("file_path").alias("file_path")))
-    cells = profile_files.read_profiles(lines, latest)
+    catalog = profile_files.file_catalog(profile_paths(spark, data_dir, files_dir))
+    editions = without_nulls(catalog, "scheme").groupBy(*ZONE_SERIES)
+    latest = staged(editions.agg(F.max("file_path").alias("file_path")))
+    cells = profile_files.read_profiles(profile_lines(spark, data_dir, files_dir), latest)
     return _store(cells, data_dir, "capacity_factors", ["target_year"])
 
 

@@ -12,6 +12,7 @@ from windtally.operators.tidy import only_scenarios
 from windtally.plans.model_output import steps
 from windtally.plans.study_data import StudyData
 from windtally.runtime import files
+from windtally.runtime.scratch import staging_step
 from windtally.sinks.output import Output
 from windtally.sinks.tables import write_table
 from windtally.sources.archives import (
@@ -107,7 +108,7 @@ class _Evaluation:
             if stage in stages
         }
         outcomes = []
-        with self.out:
+        with staging_step(), self.out:
             archives = self._unpack(open_work)
             for stage, unfinished in open_work.items():
                 ready = [scenario for scenario in unfinished if self._has_input(stage, scenario)]

@@ -1,7 +1,9 @@
 """Each step from the ``capacity_factors`` table to the market model's input, as a job."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from windtally.functions.text import fixed_decimals, plain_number
 from windtally.operators import curves, mapping, model_input, profiles
 from windtally.plans.study_data import StudyData
 from windtally.runtime.scratch import staged
@@ -135,14 +137,26 @@ def wide_profile_export(
     out_dir: str | None = None,
     scenarios: Scenarios = None,
     target_year: int | None = None,
+    level: str = "region",
 ) -> DataFrame:
-    """Write each region profile as ``<series name>.csv`` with a column per scenario.
+    """Write each profile as ``<series name>.csv`` with a column per scenario.
 
-    Returns the lines that were written.
+    ``level`` is ``zone``, ``region`` or ``shape_b``. Values have four decimals, but shape B keeps
+    all digits of its curve. Returns the lines that were written.
     """
-    regions = staged(StudyData(spark, data_dir, scenarios).region_profiles(target_year))
-    lines = staged(profiles.wide_lines(regions))
+    study, value = StudyData(spark, data_dir, scenarios), F.col("unavailability")
+    identity, cell_text = profiles.REGION_SERIES, fixed_decimals(value, profiles.DECIMALS)
+    if level == "zone":
+        series, identity = study.zone_profiles(target_year), profiles.ZONE_SERIES
+    elif level == "region":
+        series = study.region_profiles(target_year)
+    elif level == "shape_b":
+        regions, cell_text = study.region_profiles(target_year), plain_number(value)
+        series = curves.shape_b(regions, study.table("plant_map"), study.knots())
+    else:
+        raise ValueError(f"unknown level {level!r}; choose from zone, region, shape_b")
+    lines = staged(profiles.wide_lines(staged(series), identity, cell_text))
     with Output(spark, out_dir) as out:
         folders = ["technology", "series_name"]
-        write_lines(lines, out.path("wide_profiles"), folders, "{series_name}")
+        write_lines(lines, out.path(f"wide_{level}_profiles"), folders, "{series_name}")
     return lines

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,8 @@ BROADCAST_LIMIT_BYTES = 10 << 20
 # Small row groups let several tasks share what a single task wrote.
 _ROW_GROUP_BYTES = 8 << 20
 
+_step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -39,16 +44,27 @@ def staged(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder and continue from there.
 
     This cuts the lineage, survives the loss of executors and gives the optimizer the true size.
-    The files are removed when the application ends. ``spark`` is the session to continue in, if
-    not that of ``df``.
+    The files are removed when the application, or the enclosing ``staging_step``, ends. ``spark``
+    is the session to continue in, if not that of ``df``.
     """
     spark = spark or df.sparkSession
     folder = OwnFolder(spark, fresh_path(spark, "stage"))
-    folder.remove_at_exit()
+    if cleanup := _step_cleanup.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     df.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path)
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
+@contextmanager
+def staging_step() -> Iterator[None]:
+    """Remove what the block stages when it ends, so a long job does not pile up scratch data."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
+        yield
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if the data it is read from is within the size limit.
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windtally.functions.text import plain_number
 from windtally.runtime import files
 from windtally.runtime.scratch import summary_lookup
-from windtally.sinks.tables import replace_partitions, write_folder
+from windtally.sinks.tables import replace_partitions, writer_for
 from windtally.sources.model_input import FILE_COLUMNS
 from windtally.sources.tables import partition_folders
 
@@ -15,12 +16,12 @@ MAX_ROWS_PER_FILE = 20_000_000
 
 
 def write_report(df: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:
-    """Write a list as CSV, with a header even when it is empty.
+    """Write a list as CSV into a new folder, with a header even when it is empty.
 
     A short list is one file. A long one is several, whose names follow the order.
     """
     arranged = df.orderBy(*map(F.asc_nulls_last, order_by)) if order_by else df.hint("rebalance")
-    write_folder(arranged, folder, "csv")
+    writer_for(arranged, "csv").save(folder)
 
 
 def write_model_input(
@@ -29,8 +30,13 @@ def write_model_input(
     folders: Sequence[str] = ("scenario",),
     max_rows: int = MAX_ROWS_PER_FILE,
 ) -> None:
-    """Write ``WeatherYear_<scenario>.csv`` for each scenario with rows, by plant and hour."""
+    """Write ``WeatherYear_<scenario>.csv`` for each scenario with rows, by plant and hour.
+
+    Numbers are written without an exponent, and missing values as empty fields. The file of an
+    earlier run stays where this run has no rows for its scenario.
+    """
     arranged = _arrange(model_input, folders, ["plant_id", "hour_no"], max_rows)
+    arranged = arranged.withColumn("unavailability", plain_number(F.col("unavailability")))
     fields = [F.col(column).alias(header) for header, column in FILE_COLUMNS.items()]
     replace_partitions(arranged.select(*folders, *fields), root, folders, "csv")
     _name_files(model_input.sparkSession, root, folders, "WeatherYear_{scenario}")

@@ -13,8 +13,7 @@ from windtally.runtime import files
 from windtally.sinks.tables import write_table
 from windtally.sources.tables import only_partitions, partition_labels, read_table
 
-_COMPLETE = "_COMPLETE"
-_PUBLISHED = ".published"
+_ROWS, _PENDING, _RECOVERED = "rows", "pending", "recovered"
 
 
 @dataclass(frozen=True)
@@ -62,9 +61,11 @@ class MergedTable:
             return
         stored = _marked(only_partitions(self.read(), touched), is_incoming=False)
         aside = files.OwnFolder(self.spark, f"{self._aside_root}/{uuid.uuid4().hex}")
-        self.winners(stored.unionByName(batch)).write.mode("append").parquet(aside.path)
-        files.touch(self.spark, f"{aside.path}/{_COMPLETE}")
+        self.winners(stored.unionByName(batch)).write.parquet(f"{aside.path}/{_ROWS}")
+        # This mark appears when the rows are complete, and goes before any of them are removed.
+        pending = files.OwnFolder(self.spark, f"{aside.path}/{_PENDING}")
         self._publish(aside.path)
+        pending.remove()
         aside.remove()
 
     @property
@@ -72,18 +73,16 @@ class MergedTable:
         return f"{self.path}/_merging"
 
     def _publish(self, folder: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(folder)
+        rows = self.spark.read.schema(self.schema).parquet(f"{folder}/{_ROWS}")
         write_table(rows, self.path, self.partition_by)
-        # The mark lies outside the folder, so a half-removed folder is never published again.
-        files.touch(self.spark, folder + _PUBLISHED)
 
     def _finish_interrupted_merge(self) -> None:
-        names = set(files.children(self.spark, self._aside_root))
-        for name in names:
+        for name in files.children(self.spark, self._aside_root):
             folder = f"{self._aside_root}/{name}"
-            unpublished = not name.endswith(_PUBLISHED) and name + _PUBLISHED not in names
-            if unpublished and files.exists(self.spark, f"{folder}/{_COMPLETE}"):
+            content = files.children(self.spark, folder)
+            if _PENDING in content and _RECOVERED not in content:
                 self._publish(folder)
+                files.touch(self.spark, f"{folder}/{_RECOVERED}")
 
 
 def _marked(rows: DataFrame, is_incoming: bool) -> DataFrame:

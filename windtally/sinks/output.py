@@ -60,26 +60,28 @@ class Output:
         return read_table(self.spark, self.path(name), df.schema, partition_by)
 
     def new_version(self, name: str) -> str:
-        """The path for the next numbered version of a stored model; earlier ones are kept."""
-        numbers = [int(version) for version in files.children(self.spark, self.path(name))]
-        return self.path(f"{name}/{max(numbers, default=0) + 1:04d}")
+        """The path for the next numbered version of a report or model; earlier ones are kept."""
+        return self.path(f"{name}/{self._last_number(name) + 1:04d}")
 
     def latest_version(self, name: str) -> str:
-        """The path of the newest version of a stored model."""
-        versions = files.children(self.spark, self.path(name))
-        if not versions:
+        """The path of the newest version of a report or model."""
+        if not (number := self._last_number(name)):
             raise FileNotFoundError(self.path(name))
-        return self.path(f"{name}/{max(versions, key=int)}")
+        return self.path(f"{name}/{number:04d}")
 
     def side_table(self, name: str, df: DataFrame, partition_by: Sequence[str], **options) -> None:
         """Start storing a table that the job does not read again; see ``write_table``."""
         self.start(write_table, df, self.path(name), partition_by, **options)
 
     def report(self, name: str, df: DataFrame, order_by: Sequence[str] = ()) -> None:
-        """Start writing a CSV report about this run. It replaces that of the previous run."""
-        self.start(write_report, df, self.path(f"reports/{name}"), order_by)
+        """Start writing a CSV report about this run, beside those of earlier runs."""
+        self.start(write_report, df, self.new_version(f"reports/{name}"), order_by)
 
     def start(self, write: Callable[..., None], *args, **kwargs) -> None:
         """Run a write beside the main work, in the caller's Spark job group."""
         in_job_group = inheritable_thread_target(self.spark)(write)
         self._started.append(self._pool.submit(in_job_group, *args, **kwargs))
+
+    def _last_number(self, name: str) -> int:
+        versions = filter(str.isdecimal, files.children(self.spark, self.path(name)))
+        return max(map(int, versions), default=0)

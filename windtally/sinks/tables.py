@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from windtally.functions.text import plain_number
 from windtally.runtime import files
 from windtally.sources.tables import CSV_OPTIONS, partition_folders
 
@@ -14,11 +13,9 @@ _BOOKKEEPING = ("_", "spark-staging-")
 
 
 def writer_for(df: DataFrame, fmt: str) -> DataFrameWriter:
-    """A writer for the format. CSV gets a header, no exponents, and empty fields for null."""
-    if fmt != "csv":
-        return df.write.format(fmt)
-    numbers = {name: plain_number(F.col(name)) for name, kind in df.dtypes if kind == "double"}
-    return df.withColumns(numbers).write.format(fmt).options(**CSV_OPTIONS, emptyValue="")
+    """A writer for the format. CSV gets a header, and empty fields for null and empty text."""
+    options = {**CSV_OPTIONS, "emptyValue": ""} if fmt == "csv" else {}
+    return df.write.format(fmt).options(**options)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str) -> None:
@@ -57,13 +54,8 @@ def write_table(
     replace_partitions(arranged, path, partition_by, fmt)
     for folder, names in earlier_files.items():
         if files.children(spark, folder) == names:
-            write_folder(df.drop(*partition_by).limit(0), folder, fmt)
-
-
-def write_folder(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
-    """Make ``df`` the content of a folder that is new or holds nothing but earlier job output."""
-    _refuse_foreign_content(df.sparkSession, folder, "part-")
-    writer_for(df, fmt).mode("overwrite").save(folder)
+            _refuse_foreign_content(spark, folder, "part-")
+            writer_for(df.drop(*partition_by).limit(0), fmt).mode("overwrite").save(folder)
 
 
 def write_batch(

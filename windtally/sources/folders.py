@@ -13,6 +13,8 @@ from windtally.study import Scenarios
 # A larger archive is not loaded into a row; the task that unpacks it streams it from storage.
 MAX_LOADED_ARCHIVE_BYTES = 256 << 20
 
+_CSV_NAMES = "*.[cC][sS][vV]"
+
 
 def read_folder(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
     """One row per file below ``root``, in the layout of the ``study_files`` table.
@@ -49,11 +51,18 @@ def with_scenario(found: DataFrame) -> DataFrame:
     return found.withColumn("scenario", F.substring_index("file_path", "/", 1))
 
 
+def profile_paths(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """The ``file_path`` of each file in ``profile_lines``, without reading any content."""
+    if files_dir:
+        return read_folder(spark, files_dir, _CSV_NAMES).select("file_path")
+    return load_table(spark, data_dir, "profile_lines").select("file_path").distinct()
+
+
 def profile_lines(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """The lines of the CSV files below ``files_dir``, or else the ``profile_lines`` table."""
     if not files_dir:
         return load_table(spark, data_dir, "profile_lines")
-    found = read_folder(spark, files_dir, "*.[cC][sS][vV]")
+    found = read_folder(spark, files_dir, _CSV_NAMES)
     lines = found.select("file_path", F.posexplode(text_lines(F.col("file_bytes"))))
     return lines.select(
         "file_path", (F.col("pos") + 1).alias("line_no"), F.col("col").alias("line_text")

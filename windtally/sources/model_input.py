@@ -10,7 +10,7 @@ from windtally.functions.text import uri_to_path
 from windtally.operators.tidy import only_scenarios
 from windtally.runtime import files
 from windtally.sources.schemas import TABLES, ddl
-from windtally.sources.tables import CSV_OPTIONS, read_table
+from windtally.sources.tables import CSV_READ_OPTIONS, read_table
 from windtally.study import Scenarios
 
 # The header that the market model expects, and the column behind each field.
@@ -32,15 +32,16 @@ def read_model_input(
     """Read CSV files that lie in one folder level per name in ``folders``.
 
     Folders may be named as this package writes them (``scenario=1982``) or by the bare label
-    (``1982``). Labels are always text. A requested scenario without a folder adds no rows.
+    (``1982``). Labels are always text. A requested scenario without a folder adds no rows, but a
+    file with another header is an error.
     """
-    fields = {name: TABLES["model_inputs"][name] for name in FILE_COLUMNS.values()}
+    fields = {header: TABLES["model_inputs"][name] for header, name in FILE_COLUMNS.items()}
     names = [name for name in files.children(spark, root) if not name.startswith(("_", "."))]
     if all(name.startswith(f"{folders[0]}=") for name in names):
         schema = ddl({**dict.fromkeys(folders, "string"), **fields})
         rows = read_table(spark, root, schema, folders, "csv")
     else:
-        reader = spark.read.schema(ddl(fields)).options(**CSV_OPTIONS, multiLine=True)
+        reader = spark.read.schema(ddl(fields)).options(**CSV_READ_OPTIONS)
         found = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").csv(root)
         path = uri_to_path(F.col("_metadata.file_path"))
         labels = [
@@ -48,5 +49,5 @@ def read_model_input(
             for level, name in enumerate(folders)
         ]
         rows = found.select(*labels, *fields)
-    rows = rows.withColumn("unavailability", nan_to_null(F.col("unavailability")))
-    return only_scenarios(rows, scenarios)
+    named = only_scenarios(rows, scenarios).withColumnsRenamed(FILE_COLUMNS)
+    return named.withColumn("unavailability", nan_to_null(F.col("unavailability")))

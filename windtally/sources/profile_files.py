@@ -65,13 +65,12 @@ WS_SCHEME = NamingScheme(
 SCHEMES = (YEAR_SCHEME, WS_SCHEME)
 
 
-def file_catalog(lines: DataFrame) -> DataFrame:
-    """One row per file with its delivery and identity; the identity of a foreign file is null."""
+def file_catalog(paths: DataFrame) -> DataFrame:
+    """Add each file's delivery and identity; the identity of a foreign file is null."""
     name = F.substring_index("file_path", "/", -1)
     identity = F.coalesce(*(scheme.identify(name) for scheme in SCHEMES))
     delivery = F.regexp_extract("file_path", r"(?s)^(.*)/", 1)
-    paths = lines.select("file_path").distinct()
-    # As a generator the identity stays above the distinct, whatever is later filtered on it.
+    # As a generator, the identity is worked out once per file whatever is later filtered on it.
     return paths.select("file_path", delivery.alias("delivery"), F.inline(F.array(identity)))
 
 

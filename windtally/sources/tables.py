@@ -22,6 +22,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "enforceSchema": False}
 
 # How Spark names partition folders: the name for an empty label, and the characters it escapes.
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
@@ -71,7 +72,7 @@ def read_table(
         schema = StructType.fromDDL(schema)
     if not files.exists(spark, path):
         return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-    options = {**CSV_OPTIONS, "multiLine": True} if fmt == "csv" else {}
+    options = CSV_READ_OPTIONS if fmt == "csv" else {}
     table = spark.read.load(path, fmt, schema, **options).select(*schema.names)
     return table.fillna("", list(partition_by)) if partition_by else table
 

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from windtally.runtime.scratch import staging_step
+
 
 def run_stream(
     stream: DataFrame,
@@ -17,7 +19,12 @@ def run_stream(
     Started again on the same ``checkpoint``, the stream repeats an unfinished batch with the same
     rows and id. ``handle_batch`` must therefore leave the same result when it runs twice.
     """
-    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with staging_step():
+            handle_batch(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     if poll_seconds:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     else:
