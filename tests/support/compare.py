@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 from windtally.sources.schemas import TABLES
 from windtally.sql import job_sql
 
+_RELATIVE_NOISE = 1e-9
+_NOISE = 1e-8
+
 
 def connect(data_dir: str, **replacements: pa.Table) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of a data folder as views, some of them replaced."""
@@ -62,10 +66,21 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
-    """``assert_same_rows``, and the same column names and types in the same order."""
+    """``assert_same_rows`` for whole results, whose column names and types must agree as well."""
     found = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert _columns(found) == _columns(expected)
-    assert_same_rows(found, expected)
+    assert found.num_rows == expected.num_rows
+    doubles_last = sorted(found.schema, key=lambda field: field.type == pa.float64())
+    order = [(field.name, "ascending") for field in doubles_last]
+    found, expected = found.sort_by(order), expected.sort_by(order)
+    for field in doubles_last:
+        left, right = found[field.name], expected[field.name].cast(field.type)
+        if field.type == pa.float64():
+            assert left.is_null().equals(right.is_null()), field.name
+            numbers = left.drop_null().to_numpy(), right.drop_null().to_numpy()
+            np.testing.assert_allclose(*numbers, _RELATIVE_NOISE, _NOISE, False, field.name)
+        else:
+            assert left.equals(right), field.name
 
 
 def read_csv(folder) -> list[list[str]]:
@@ -108,5 +123,5 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, (int, float)):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-8)
+        return math.isclose(found, wanted, rel_tol=_RELATIVE_NOISE, abs_tol=_NOISE)
     return found == wanted
