@@ -71,6 +71,13 @@ def test_very_large_archives_are_streamed_from_storage(run, spark, raw_folders,
     assert_same_table(read_archives(found, layouts=()).inventory(), run.result)
 
 
+def test_files_of_other_scenarios_are_never_opened(spark, tmp_path):
+    folder = files.write_files(tmp_path, {"wanted/a.dat": "a", "other/b.dat": "b"})
+    found = folders.study_files(spark, "", folder, scenarios=["wanted"])
+    (tmp_path / "other/b.dat").unlink()
+    assert_same_rows(found.select("file_path", "file_bytes"), [("wanted/a.dat", b"a")])
+
+
 def test_long_files_are_numbered_across_blocks(spark, tmp_path):
     hours = range(1, 2 * LINES_PER_BLOCK + 2)
     content = files.result_file([files.region_line(1, 2023, hour, 1) + "\n" for hour in hours])

@@ -145,3 +145,8 @@ def test_fleets_are_built_from_stored_profits_despite_a_missing_scenario(run, sp
     expected = run.sql("fleet_profitability").query("scenario == '007'")
     assert fleet_profitability(spark, "no data needed", **options).count() == len(expected) > 0
     assert read_report(out_dir, "missing_plant_profits") == [{"scenario": "1999"}]
+
+
+def test_a_folder_without_stored_profits_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="run plant_profitability first"):
+        fleet_profitability(spark, "no data needed", profits_dir=str(tmp_path))

@@ -7,7 +7,7 @@ A missing profit stays in the pool and earns nothing.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windtally.functions.numbers import present_value
@@ -107,6 +107,6 @@ def npv_risk(pool: DataFrame, key: str, sampling: Sampling, rate: float) -> Data
     return expected.join(ecdf(values, key, sampling.n_paths).groupBy(key).agg(*points), key)
 
 
-def _plain_total():
+def _plain_total() -> Column:
     total = F.coalesce(F.sum(tenths(F.col("profit_per_kw"))), F.lit(0.0)) / 10
     return total.alias("total")

@@ -1,11 +1,13 @@
 """Profit jobs on the ``plant_results`` and ``region_results`` tables."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windtally.operators import margins, profit, reconcile
 from windtally.plans.study_data import StudyData
+from windtally.runtime import files
 from windtally.runtime.scratch import staged
 from windtally.sinks.output import Output
 from windtally.sources.tables import absent_scenarios, read_scenarios
@@ -54,7 +56,7 @@ def fleet_profitability(
     computed and stored first.
     """
     with Output(spark, out_dir) as out:
-        plants = stored_plant_profits(StudyData(spark, data_dir, scenarios), profits_dir, out)
+        plants = PLANT_PROFITS.obtain(StudyData(spark, data_dir, scenarios), profits_dir, out)
         fleets, order = profit.fleet_profits(plants), ["model_year", "fleet"]
         return out.table("fleet_profits", fleets, ["scenario"], order, covering=plants)
 
@@ -95,30 +97,31 @@ def shape_b_uplift(spark: SparkSession, data_dir: str, *, scenarios: Scenarios =
     return profit.shape_uplift(study.plant_profits(), reconcile.shape_pairs(study.table("plants")))
 
 
-def stored_plant_profits(study: StudyData, profits_dir: str | None, out: Output) -> DataFrame:
-    """The plant profits stored in ``profits_dir``, or else those computed now into ``out``."""
-    schema = profit.PLANT_PROFIT_SCHEMA
-    return _stored("plant_profits", schema, plant_profitability, study, profits_dir, out)
+@dataclass(frozen=True)
+class StoredProfits:
+    """A profit table that one job stores per scenario and later jobs start from."""
 
+    name: str
+    schema: str
+    job: Callable[..., DataFrame]
 
-def stored_fleet_profits(study: StudyData, profits_dir: str | None, out: Output) -> DataFrame:
-    """The fleet profits stored in ``profits_dir``, or else those computed now into ``out``."""
-    schema = profit.FLEET_PROFIT_SCHEMA
-    return _stored("fleet_profits", schema, fleet_profitability, study, profits_dir, out)
+    def read(self, study: StudyData, profits_dir: str) -> DataFrame:
+        """The study's scenarios as far as they are stored. The table itself has to exist."""
+        path = f"{profits_dir}/{self.name}"
+        if not files.exists(study.spark, path):
+            raise FileNotFoundError(f"{path} does not exist; run {self.job.__name__} first")
+        return read_scenarios(study.spark, path, study.scenarios, self.schema)
 
+    def obtain(self, study: StudyData, profits_dir: str | None, out: Output) -> DataFrame:
+        """``read``, reporting absent scenarios. Without a folder, the job is run first."""
+        if profits_dir is None:
+            self.job(study.spark, study.data_dir, out_dir=out.root, scenarios=study.scenarios)
+            profits_dir = out.root
+        if study.scenarios is not None:
+            absent = absent_scenarios(study.spark, f"{profits_dir}/{self.name}", study.scenarios)
+            out.report(f"missing_{self.name}", absent)
+        return self.read(study, profits_dir)
 
-def _stored(
-    name: str,
-    schema: str,
-    job: Callable[..., DataFrame],
-    study: StudyData,
-    profits_dir: str | None,
-    out: Output,
-) -> DataFrame:
-    """Requested scenarios that are not stored are reported, and the others are used."""
-    if profits_dir is None:
-        job(study.spark, study.data_dir, out_dir=out.root, scenarios=study.scenarios)
-    path = f"{profits_dir or out.root}/{name}"
-    if study.scenarios is not None:
-        out.report(f"missing_{name}", absent_scenarios(study.spark, path, study.scenarios))
-    return read_scenarios(study.spark, path, study.scenarios, schema)
+
+PLANT_PROFITS = StoredProfits("plant_profits", profit.PLANT_PROFIT_SCHEMA, plant_profitability)
+FLEET_PROFITS = StoredProfits("fleet_profits", profit.FLEET_PROFIT_SCHEMA, fleet_profitability)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from windtally.functions.labels import fleet_key
 from windtally.operators import distributions, lifetime, profit
 from windtally.operators.lifetime import Sampling
-from windtally.plans.profit.jobs import stored_fleet_profits, stored_plant_profits
+from windtally.plans.profit.jobs import FLEET_PROFITS, PLANT_PROFITS
 from windtally.plans.study_data import StudyData
 from windtally.runtime.scratch import staged
 from windtally.sinks.output import Output
-from windtally.sources.tables import read_scenarios
+from windtally.sources.tables import text_table
 from windtally.study import DISCOUNT_RATE, LIFE_TIME, N_PATHS, START_YEARS, Scenarios
 
 
@@ -67,11 +67,9 @@ def plant_lifetime_distribution(
     """
     sampling = Sampling(start_year, life_time, n_paths, seed)
     with Output(spark, out_dir) as out:
-        pool = stored_plant_profits(StudyData(spark, data_dir, scenarios), profits_dir, out)
-        yearly = profit.discount(profit.shape_by_year(pool, "technology"), [start_year], rate)
-        out.side_table("discounted_plant_profits", yearly, ["start_year"])
-        curves = lifetime.ecdf(_totals(pool, "plant_id", sampling), "plant_id", n_paths)
-        return out.table("plant_lifetime_distribution", curves, ["plant_id"], ["position"])
+        pool = PLANT_PROFITS.obtain(StudyData(spark, data_dir, scenarios), profits_dir, out)
+        relabelled = profit.shape_by_year(pool, "technology")
+        return _store_distribution(relabelled, "plant", "plant_id", sampling, rate, out)
 
 
 def fleet_lifetime_distribution(
@@ -93,11 +91,9 @@ def fleet_lifetime_distribution(
     """
     sampling = Sampling(start_year, life_time, n_paths, seed)
     with Output(spark, out_dir) as out:
-        pool = stored_fleet_profits(StudyData(spark, data_dir, scenarios), profits_dir, out)
-        yearly = profit.discount(profit.shape_by_year(pool, "tech"), [start_year], rate)
-        out.side_table("discounted_fleet_profits", yearly, ["start_year"])
-        curves = lifetime.ecdf(_totals(pool, "fleet", sampling), "fleet", n_paths)
-        return out.table("fleet_lifetime_distribution", curves, ["fleet"], ["position"])
+        pool = FLEET_PROFITS.obtain(StudyData(spark, data_dir, scenarios), profits_dir, out)
+        relabelled = profit.shape_by_year(pool, "tech")
+        return _store_distribution(relabelled, "fleet", "fleet", sampling, rate, out)
 
 
 def bootstrap_paths(
@@ -219,10 +215,27 @@ def scenario_npv(
     return profit.scenario_npv(profits, start_years, life_time, rate)
 
 
+def _store_distribution(
+    pool: DataFrame, subject: str, key: str, sampling: Sampling, rate: float, out: Output
+) -> DataFrame:
+    """Store the discounted pool and the distribution under the start year; return the latter."""
+    start_year = sampling.start_year
+    yearly = profit.discount(pool, [start_year], rate)
+    out.side_table(f"discounted_{subject}_profits", yearly, ["start_year"])
+    curves = lifetime.ecdf(_totals(pool, key, sampling), key, sampling.n_paths)
+    stored = out.table(
+        f"{subject}_lifetime_distribution",
+        curves.withColumn("start_year", F.lit(start_year)),
+        ["start_year"],
+        [key, "position"],
+        covering=text_table(out.spark, ["start_year"], [[str(start_year)]]),
+    )
+    return stored.where(F.col("start_year") == start_year).drop("start_year")
+
+
 def _plant_profits(study: StudyData, profits_dir: str | None, described: bool = True) -> DataFrame:
     if profits_dir:
-        path = f"{profits_dir}/plant_profits"
-        return read_scenarios(study.spark, path, study.scenarios, profit.PLANT_PROFIT_SCHEMA)
+        return PLANT_PROFITS.read(study, profits_dir)
     profits = study.plant_profits()
     return study.described(profits) if described else profits
 

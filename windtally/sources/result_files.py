@@ -56,7 +56,9 @@ def parse_blocks(
     fields = list(fields or layout.positions)
     carried = [name for name in blocks.columns if name not in ("first_row", "lines")]
     last_position = max(layout.positions[name] for name in fields)
-    lines = blocks.select(*carried, "first_row", F.posexplode("lines").alias("offset", "line"))
+    # For an inner explode Spark would add a test for emptiness, which cuts the text up once more.
+    numbered = F.posexplode_outer("lines").alias("offset", "line")
+    lines = blocks.select(*carried, "first_row", numbered).where(F.isnotnull("line"))
     split = lines.select(
         *carried,
         (F.col("first_row") + F.col("offset")).cast("int").alias("row_no"),
