@@ -10,7 +10,7 @@ import pytest
 from tests.support import brute_force, files
 from tests.support.compare import assert_same_rows, assert_same_table, read_csv, sql_result
 from tests.support.runs import AWKWARD, runs
-from tests.support.studies import arrow_table, study_file_contents
+from tests.support.studies import START, arrow_table, study_file_contents, write_study
 from windtally import cli
 from windtally.catalog import all_jobs
 from windtally.plans.imports import jobs as imports
@@ -100,6 +100,20 @@ def test_nothing_is_taken_from_an_archive_with_a_damaged_member(spark, tmp_path)
     assert_same_rows(inventory, [("s/run_a_s.zip", "", "s", "unreadable", None, None, None)])
 
 
+def test_no_damage_to_an_archive_stops_the_others(spark, tmp_path):
+    rng, rows = random.Random(0), []
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    for number in range(400):
+        member = files.member_name(str(number), "a", "KWResults", 2023)
+        content = bytearray(files.archive({member: files.result_file(["1"])}, methods[number % 4]))
+        # One byte of each archive is overwritten on purpose.
+        content[rng.randrange(len(content))] = rng.randrange(256)
+        rows.append((f"{number}/run_a_{number}.zip", START, bytes(content)))
+    inventory = archive_inventory(spark, write_study(tmp_path, study_files=rows)).collect()
+    assert len(inventory) == len(rows)
+    assert {row.data_lines for row in inventory if row.status == "read"} == {1}
+
+
 def test_from_hand_kept_files_to_model_input_on_the_command_line(spark, tmp_path):
     def profile(*factors) -> str:
         hours = [f"01.01.,{hour},{factor}" for hour, factor in enumerate(factors)]

@@ -78,7 +78,7 @@ def test_kinds_of_cell(spark, tmp_path, out_dir):
     rows = (
         '<row r="2"><c r="AB2" t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="AE2" s="1"/></row>'
         '<row><c><f>1+1</f><v>2</v></c><c t="str"><f>A1</f><v>result</v></c><c><f>A1</f></c>'
-        '<c t="b"><v>1</v></c><c t="e"><v>#REF!</v></c></row>'
+        '<c t="b"><v>1</v></c><c t="e"><v>#REF!</v></c></row><row><c r="B9"><v>7</v></c></row>'
     )
     # The second workbook is damaged on purpose, after a sheet that can be read.
     contents = {
@@ -97,6 +97,7 @@ def test_kinds_of_cell(spark, tmp_path, out_dir):
             (3, 2, "result", None),
             (3, 4, None, None),
             (3, 5, None, None),
+            (9, 2, None, 7.0),
         ],
     )
     assert [r["file_path"] for r in read_report(out_dir, "unreadable_workbooks")] == ["bad.xlsx"]
