@@ -1,6 +1,7 @@
 """Properties of the query plans that matter on a large cluster."""
 
 import inspect
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +9,16 @@ import pytest
 from windtally.catalog import all_jobs
 from windtally.operators import curves
 from windtally.operators.ordering import count_values, rank_values
+from windtally.plans.model_output.steps import archive_dispatch, archive_prices
 from windtally.plans.study_data import StudyData
 from windtally.runtime import files, scratch
+from windtally.sources.archives import read_archives
+from windtally.sources.folders import study_files
+from windtally.sources.result_files import PLANT_RESULTS
 from windtally.sources.tables import only_partitions, partition_labels
+from windtally.study import STUDY_YEARS
+
+JIT_LIMIT_BYTES = 8000
 
 
 @pytest.fixture
@@ -54,6 +62,16 @@ def test_the_curve_lookup_is_a_broadcast_hash_join(large_cluster, sample, plan_o
     assert "BroadcastHashJoin LeftOuter" in plan and "EqualTo(target_year,2033)" in plan
 
 
+def test_the_code_that_parses_results_is_small_enough_for_the_jit(large_cluster, sample, plan_of):
+    large_cluster.conf.set("spark.sql.adaptive.enabled", False)
+    study = StudyData(large_cluster, sample)
+    archives = read_archives(study_files(large_cluster, sample))
+    parsed = [step(archives, study, STUDY_YEARS) for step in (archive_prices, archive_dispatch)]
+    for df in [*parsed, archives.results(PLANT_RESULTS)]:
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen"))
+        assert max(map(int, sizes)) < JIT_LIMIT_BYTES
+
+
 def test_choosing_partitions_never_shuffles_the_table(large_cluster, sample, plan_of):
     results = StudyData(large_cluster, sample).table("region_results")
     labels = partition_labels(results.where("run_id > 1"), ["scenario", "model_year"])

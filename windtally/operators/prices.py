@@ -9,6 +9,7 @@ from windtally.operators.tidy import label, valid_hours, without_nulls
 from windtally.runtime.scratch import broadcast_if_small
 from windtally.study import CALENDAR_YEARS, STUDY_YEARS, YearRange
 
+PRICE_FIELDS = ("region_id", "model_year", "hour_no", "price", "markup", "start_cost")
 PRICE_ORDER = ("variant_id", "model_year", "region_id", "hour_no")
 REGION_YEAR = ("scenario", "region_name", "model_year")
 

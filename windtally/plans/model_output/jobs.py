@@ -151,7 +151,8 @@ def yearly_price_report_from_files(
     The matrix is written as CSV per scenario, beside the duration curve of each region and year.
     """
     study = StudyData(spark, data_dir)
-    results = read_region_results(study_files(spark, data_dir, files_dir, scenarios), years)
+    found = study_files(spark, data_dir, files_dir, scenarios)
+    results = read_region_results(found, years, prices.PRICE_FIELDS)
     priced = prices.final_prices(results, study.table("low_cut_factors"), years=None)
     named = prices.in_known_regions(priced, study.table("market_regions"))
     named = staged(named.select(*prices.REGION_YEAR, "final_price"))

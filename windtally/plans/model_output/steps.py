@@ -23,7 +23,7 @@ ARCHIVE_PRICE_COLUMNS = {
 
 def archive_prices(archives: UnpackedArchives, study: StudyData, years: YearRange) -> DataFrame:
     """Final prices from the region result files that are named for one of ``years``."""
-    results = archives.results(REGION_RESULTS, years=years)
+    results = archives.results(REGION_RESULTS, ["variant_id", *prices.PRICE_FIELDS], years)
     priced = prices.final_prices(results, study.table("low_cut_factors"), years=None)
     return priced.select(*ARCHIVE_PRICE_COLUMNS)
 

@@ -14,6 +14,10 @@ from windtally.study import STUDY_YEARS, YearRange
 PREAMBLE_LINES = 10
 LINES_PER_BLOCK = 2000
 
+# An expression per field beats a loop over the fields, until the generated method is too large for
+# the JVM to compile.
+_MAX_COMPILED_FIELDS = 7
+
 
 @dataclass(frozen=True)
 class ResultLayout:
@@ -66,10 +70,13 @@ def parse_blocks(
     )
     texts = F.array(*(F.get("parts", layout.positions[name]) for name in fields))
     picked = split.select(*carried, "row_no", texts.alias("texts"))
+    if len(fields) <= _MAX_COMPILED_FIELDS:
+        numbers = F.array(*(to_number(F.get("texts", place)) for place in range(len(fields))))
+    else:
+        numbers = F.transform("texts", lambda text: to_number(text))
     # Filters are not pushed through a generator, which keeps later conditions on the columns from
     # parsing each line again.
-    numbers = F.explode(F.array(F.transform("texts", lambda text: to_number(text))))
-    converted = picked.withColumn("numbers", numbers)
+    converted = picked.withColumn("numbers", F.explode(F.array(numbers)))
 
     typed = []
     for place, name in enumerate(fields):
