@@ -165,6 +165,11 @@ def test_unpriced_hours_are_written(run):
     assert len(read_report(run.out_dir, "unpriced_hours")) == run.result.num_rows
 
 
+def test_years_without_result_files_give_an_empty_report(spark, awkward):
+    report = all_jobs()["yearly_price_report_from_files"](spark, awkward, years=(2040, 2041))
+    assert report.columns == ["scenario", "region_name", "y2040", "y2041"] and report.isEmpty()
+
+
 def test_a_scenario_without_a_folder_is_reported(spark, awkward, out_dir):
     round_trip = all_jobs()["model_input_csv_round_trip"]
     rows = round_trip(spark, awkward, out_dir=out_dir, scenarios=["007", "1999"])

@@ -1,6 +1,7 @@
 """Jobs that are stopped, started again and given new data end where an undisturbed run would."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from tests.support.compare import (
 )
 from tests.support.files import write_files
 from tests.support.runs import AWKWARD, Run, runs
-from tests.support.studies import write_study
+from tests.support.studies import START, write_study
 from windtally.catalog import all_jobs
 from windtally.plans.model_output import evaluation
 from windtally.plans.prices.jobs import hourly_prices
@@ -70,6 +71,35 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(run, resumed_streams):
             assert_same_rows(read_stored(resumed.out_dir, name), read_stored(run.out_dir, name))
 
 
+def test_a_polling_stream_takes_in_later_files_until_it_is_stopped(spark, tmp_path, out_dir):
+    session, rows = spark.newSession(), [{"scenario": "s", "written_at": START}]
+
+    def deliver() -> None:
+        write_study(tmp_path / "upload", plant_results=rows)
+        (tmp_path / "plant_results.parquet").mkdir(exist_ok=True)
+        arrived = tmp_path / "plant_results.parquet" / f"{time.time_ns()}.parquet"
+        (tmp_path / "upload" / "plant_results.parquet").rename(arrived)
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 300
+        while not Path(out_dir, f"checkpoints/run_progress/commits/{number}").exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    deliver()
+    with ThreadPoolExecutor(1) as pool:
+        job = all_jobs()["stream_run_progress"]
+        running = pool.submit(job, session, str(tmp_path), out_dir=out_dir, poll_seconds=1)
+        try:
+            wait_for_batch(0)
+            deliver()
+            wait_for_batch(1)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert_same_rows(running.result().select("scenario", "n_rows", "n_bad"), [("s", 2, 2)])
+
+
 def test_a_regenerated_vintage_replaces_its_stored_values(spark, tmp_path, out_dir):
     for rows in ([("old", 2, 0.9), ("new", 1, 0.8)], [("new", 1, 0.1), ("old", 1, 0.5)]):
         inputs = [(vintage, "s", 1003, 7, hour, value, None) for vintage, hour, value in rows]
