@@ -18,7 +18,7 @@ Q = 8
 
 # Fewer shared q-grams occur by chance so often that the filter would not filter.
 _MIN_SHARED = 12
-_SPACE, _FENCE = ord(" "), "￿"
+_SPACE, _FENCE = ord(" "), "\uffff"
 _CHARS_PER_STEP, _HITS_PER_STEP, _REGIONS_PER_STEP = 1 << 16, 1 << 20, 1 << 14
 
 

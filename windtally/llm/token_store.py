@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windtally.llm.arrays import binary_rows, bounded_slices, offsets_of, run_starts
@@ -34,7 +34,8 @@ from windtally.runtime import files
 from windtally.runtime.scratch import staged
 
 _SIGNATURE = b"PFORTOK1"
-_FOOTER = struct.Struct("<qq8s")
+_FOOTER = "<qq8s"
+_FOOTER_BYTES = struct.calcsize(_FOOTER)
 _BLOCK_START = np.dtype("<i8")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("no_id", "?")])
 _TOKENS_PER_READ = 1 << 20
@@ -101,10 +102,10 @@ class TokenFile:
 
     def __init__(self, source: pa.NativeFile):
         self._source = source
-        end = source.size() - _FOOTER.size
-        if end < 0 or not (footer := source.read_at(_FOOTER.size, end)).endswith(_SIGNATURE):
+        end = source.size() - _FOOTER_BYTES
+        if end < 0 or not (footer := source.read_at(_FOOTER_BYTES, end)).endswith(_SIGNATURE):
             raise ValueError("not a complete token file")
-        n_blocks, n_documents, _ = _FOOTER.unpack(footer)
+        n_blocks, n_documents, _ = struct.unpack(_FOOTER, footer)
         documents_at = end - n_documents * _DOCUMENT.itemsize
         index_at = documents_at - (n_blocks + 1) * _BLOCK_START.itemsize
         self._block_starts = self._array(_BLOCK_START, index_at, n_blocks + 1)
@@ -124,7 +125,7 @@ class TokenFile:
         return np.frombuffer(self._source.read_at(count * dtype.itemsize, position), dtype)
 
 
-def _tokens_in(window):
+def _tokens_in(window: WindowSpec) -> Column:
     return F.coalesce(F.sum("n_tokens").over(window), F.lit(0))
 
 
@@ -186,7 +187,7 @@ def _write_file(
     block_index, document_index = np.concatenate(block_starts), np.concatenate(documents)
     sink.write(block_index.astype(_BLOCK_START).tobytes())
     sink.write(document_index.tobytes())
-    sink.write(_FOOTER.pack(len(block_index) - 1, len(document_index), _SIGNATURE))
+    sink.write(struct.pack(_FOOTER, len(block_index) - 1, len(document_index), _SIGNATURE))
     return len(document_index), n_tokens, sink.tell()
 
 
