@@ -4,7 +4,7 @@ Everything here is a Spark SQL expression, so no text leaves the JVM.
 """
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -138,27 +138,41 @@ def _seconds(sample: DataFrame, condition: Column) -> float:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a run of three that occurs twice. Sorting keeps this O(n log n)."""
+    """How many words lie in a run of three that occurs twice.
 
-    def window(_: Column, at: Column) -> Column:
-        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+    Sorting keeps this O(n log n). Runs are first sorted as numbers that hold a hash and a position,
+    and only those whose hashes collide are then sorted and compared by their words.
+    """
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(item: Column, rank: Column) -> Column:
-            neighbours = (F.get(ordered, rank + step)["window"] for step in (-1, 1))
-            return item["window"].isin(*neighbours)
+    def hashed_runs(hashes: Column) -> Column:
+        def run(first: Column, at: Column) -> Column:
+            return F.shiftleft((first * 8191 + hashes[at + 1]) * 8191 + hashes[at + 2], 32) + at
+
+        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), run)
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        run = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(run.alias("run"), at.alias("at"))
 
-        repeated = F.filter(ordered, has_twin)
-        places = F.transform(repeated, lambda item: F.sequence(item["at"], item["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    runs = let(F.transform(words, lambda word: F.hash(word).cast("long")), hashed_runs)
+    colliding = _with_twins(runs, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(colliding, spelled), lambda item: item["run"])
+    places = F.transform(repeated, lambda item: F.sequence(item["at"], item["at"] + 2))
+    return F.size(F.array_distinct(F.flatten(places))).cast("long")
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key occurs more than once. The key must lead the items' sort order."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda it, at: F.struct(it.alias("window"), at.alias("at")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
+        return F.filter(ordered, has_twin)
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.transform(firsts, window), count).cast("long")
+    return let(F.sort_array(items), among)
 
 
 def _chars_matching(text: Column, pattern: str) -> Column:
