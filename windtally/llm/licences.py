@@ -200,7 +200,10 @@ def _templates(spark: SparkSession) -> dict[str, list[list[str]]]:
 
 
 def _bundled_examples(spark: SparkSession) -> DataFrame:
-    """Each bundled sentence as it is (``wording``), and variants of it that lack some words."""
+    """Each bundled sentence as it is (``wording``), and variants of it that lack some words.
+
+    Half of a sentence's words, without their order and without legal terms, make an example of prose.
+    """
 
     def row(name: str, text: str, variants: int, unseen: bool = False) -> dict:
         return {"label": CLASSES.index(name), "text": text, "variants": variants, "unseen": unseen}
@@ -221,12 +224,18 @@ def _bundled_examples(spark: SparkSession) -> DataFrame:
         lambda _, at: as_written | (unit_hash("text", "variant", at) > _DROPPED_WORDS),
     )
     held_out = F.col("unseen") | ~as_written & (unit_hash("text", "variant") < _HELD_OUT)
-    return varied.select(
+    notices = varied.select(
         "label",
         let(words, _ngrams).alias("ngrams"),
         held_out.alias("held_out"),
         (as_written & ~held_out & (F.col("label") != CLASSES.index(NONE))).alias("wording"),
     )
+    scattered = F.filter(
+        F.array_distinct(_words(F.col("text"))),
+        lambda word: ~word.rlike(_LEGAL_WORDING) & (unit_hash("text", word) < 0.5),
+    )
+    prose = (F.lit(CLASSES.index(NONE)), scattered, unit_hash("text") < _HELD_OUT, F.lit(False))
+    return notices.union(sentences.select(*prose))
 
 
 def _fit(examples: DataFrame) -> LicenceClassifier:
