@@ -25,7 +25,9 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed: int, n_words: int, words_per_line: int = 0) -> str:
     """Random words, the same for the same seed."""
     draw = random.Random(seed)
-    made = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8))) for _ in range(n_words)]
+    made = [
+        "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8))) for _ in range(n_words)
+    ]
     step = words_per_line or n_words
     return "\n".join(" ".join(made[at : at + step]) for at in range(0, n_words, step))
 

@@ -94,7 +94,9 @@ def test_disguised_and_partial_leaks_are_found_in_any_block(spark):
 def test_odd_rows_on_both_sides(spark):
     docs = documents(spark, ODD_ROWS, clashing=True)
     ending, unnamed = ODD_ROWS[-1][1][-100:], prose(7, 60)
-    items = benchmark(spark, [(1, None), (2, ""), (3, "one"), (4, ending), (4, ending), (None, unnamed)])
+    items = benchmark(
+        spark, [(1, None), (2, ""), (3, "one"), (4, ending), (4, ending), (None, unnamed)]
+    )
     assert Counter(row[:2] for row in find_leaks(docs, items).collect()) == {
         (2**63 - 1, 4): 1,
         (None, None): 1,

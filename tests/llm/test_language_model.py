@@ -88,7 +88,9 @@ def test_context_helps_on_held_out_text(scores):
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark):
     rows = ODD_ROWS + [(10 + n, prose(n % 5, 40 + n)) for n in range(30)]
     docs = documents(spark, rows, clashing=True)
-    model = train_language_model(docs.where("doc_id < 30"), Smoothing(order=3), text_bytes_per_slice=20)
+    model = train_language_model(
+        docs.where("doc_id < 30"), Smoothing(order=3), text_bytes_per_slice=20
+    )
     sent = Counter(score_texts(docs, model).collect())
     assert sent == Counter(score_texts(docs, model, max_broadcast_bytes=0).collect())
     assert sent.total() == len(rows)

@@ -57,7 +57,9 @@ def test_every_notice_is_found_wherever_it_stands(spark, classifier):
 
 
 def test_wrapped_notices_are_read_as_one_paragraph(spark, classifier):
-    docs = documents(spark, [(1, "Intro\n\nLicensed under the GNU Lesser\nGeneral Public License.")])
+    docs = documents(
+        spark, [(1, "Intro\n\nLicensed under the GNU Lesser\nGeneral Public License.")]
+    )
     (row,) = scan_licences(docs, classifier, paragraph_break=r"\n\s*\n").collect()
     assert (row.paragraph, row.licence) == (1, "lgpl")
 

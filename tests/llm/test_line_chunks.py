@@ -20,7 +20,9 @@ def signed(value: int) -> int:
 def chunks_by_hand(lines, hashes):
     turned = [0, *(signed(value << 7 | value % 2**64 >> 57) for value in hashes)]
     rolled = [value ^ before for value, before in zip(hashes, turned)]
-    minima = [at + 1 for at in range(1, len(lines) - 2) if rolled[at - 1] > rolled[at] < rolled[at + 1]]
+    minima = [
+        at + 1 for at in range(1, len(lines) - 2) if rolled[at - 1] > rolled[at] < rolled[at + 1]
+    ]
     ranges = [range(first, end) for first, end in zip([0, *minima], [*minima, len(lines)])]
     long_lines = [range(at, at + 1) for at, line in enumerate(lines) if line.count(" ") >= 50]
     return [chunk for chunk in ranges if len(chunk) > 1] + long_lines
@@ -28,7 +30,9 @@ def chunks_by_hand(lines, hashes):
 
 def test_the_job_equals_a_single_pass_with_a_set(spark, sample):
     lines = F.split("text", "\n")
-    hashed = corpus_table(spark, sample).select("doc_id", lines, F.transform(lines, lambda it: F.xxhash64(it)))
+    hashed = corpus_table(spark, sample).select(
+        "doc_id", lines, F.transform(lines, lambda it: F.xxhash64(it))
+    )
     seen, expected = set(), []
     for doc_id, rows, hashes in sorted(hashed.collect()):
         removed = set()
@@ -85,7 +89,9 @@ def test_repeats_within_a_document_keep_their_first_place(spark):
 def test_odd_rows_pass_unchanged(spark):
     docs = documents(spark, ODD_ROWS, clashing=True)
     result = remove_repeated_chunks(docs)
-    assert Counter(result.drop("n_lines", "n_removed_lines").collect()) == Counter(docs.drop("n_lines").collect())
+    assert Counter(result.drop("n_lines", "n_removed_lines").collect()) == Counter(
+        docs.drop("n_lines").collect()
+    )
     assert Counter(drop_repeated_chunks(docs).collect()) == Counter(docs.collect())
     assert drop_repeated_chunks(documents(spark, [])).count() == 0
 

@@ -50,7 +50,9 @@ def test_the_threshold_and_the_definition_of_words(spark):
     rows = [(1, first(100, 1)), (2, first(85, 1)), (3, first(100, 2)), (4, first(84, 2))]
     rows += [(5, "a b"), (6, " A\tB\n"), (7, "b a"), (8, "Ä"), (9, "ä"), (10, ""), (11, "")]
     result = near_duplicate_groups(documents(spark, rows), Similarity(85))
-    assert {row.doc_id: row.component_id for row in result.collect() if not row.kept} == {2: 1, 6: 5}
+    assert {
+        row.doc_id: row.component_id for row in result.collect() if not row.kept
+    } == {2: 1, 6: 5}
 
 
 def test_odd_rows(spark):

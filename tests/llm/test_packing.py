@@ -41,7 +41,9 @@ def pack(spark, lengths, capacity, **options):
 
 def test_the_job_packs_every_token_almost_without_waste(spark, sample):
     rows = packed_sequences(spark, sample).collect()
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces_by_hand(stored_rows(sample), 4096)]
+    expected = [
+        (*piece, zlib.crc32(ids)) for *piece, ids in pieces_by_hand(stored_rows(sample), 4096)
+    ]
     assert sorted(row[:5] for row in rows) == sorted(expected)
     lengths = fills(rows, 4096)
     assert len(lengths) <= math.ceil(sum(lengths) / 4096) + 1
@@ -71,9 +73,13 @@ def test_an_oversized_piece_is_an_error(spark):
 def test_odd_rows_can_be_read_back_from_their_sequences(spark):
     docs = documents(spark, ODD_ROWS, clashing=True)
     pieces = cut_pieces(docs, vocabulary_file(WORD_BPE), capacity=256, end_id=1)
-    packed = pack_pieces(pieces.selectExpr("*", "7 AS item", "8 AS offset"), capacity=256, group_size=64)
+    packed = pack_pieces(
+        pieces.selectExpr("*", "7 AS item", "8 AS offset"), capacity=256, group_size=64
+    )
     rows = packed.collect()
-    assert Counter((*row[:4], bytes(row.ids)) for row in rows) == Counter(pieces_by_hand(ODD_ROWS, 256))
+    assert Counter((*row[:4], bytes(row.ids)) for row in rows) == Counter(
+        pieces_by_hand(ODD_ROWS, 256)
+    )
     assert {row["item"] for row in rows} == {7}
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert sorted(row.length for row in sequences.values()) == fills(rows, 256)

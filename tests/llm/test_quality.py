@@ -63,10 +63,19 @@ def test_verdicts_agree_with_the_labels(verdicts, sample):
 
 
 def test_statistics_of_odd_texts(spark):
-    texts = ["a a a", "a a a a", "a b c x a b c", "A b c a b c", "x\n\n \n \nx\nx \n#|", "ab " * 50_000]
+    texts = [
+        "a a a",
+        "a a a a",
+        "a b c x a b c",
+        "A b c a b c",
+        "x\n\n \n \nx\nx \n#|",
+        "ab " * 50_000,
+    ]
     rows = ODD_ROWS + list(enumerate(texts))
     counted = documents(spark, rows).select("text", quality.text_statistics(whole_text())).collect()
-    assert [tuple(counts) for _, counts in counted] == [counted_by_hand(text) for text, _ in counted]
+    assert [tuple(counts) for _, counts in counted] == [
+        counted_by_hand(text) for text, _ in counted
+    ]
 
 
 def test_each_rule_rejects_its_fault_and_spares_prose(spark):

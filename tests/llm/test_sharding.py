@@ -51,7 +51,9 @@ def test_a_new_shard_takes_rows_only_into_itself(spark, n_shards):
 
 def test_shares_are_the_products_of_weights_and_weight_zero_drains(spark):
     tree = [
-        Branch("east", [Branch("a", [Shard(0, 3), Shard(1), Shard(9, 0)]), Branch("b", [Shard(2)])], 4),
+        Branch(
+            "east", [Branch("a", [Shard(0, 3), Shard(1), Shard(9, 0)]), Branch("b", [Shard(2)])], 4
+        ),
         Branch("west", [Branch("a", [Shard(7)])]),
     ]
     shares = {shard: n / N_KEYS for (shard, _), n in moves(spark, tree, even_tree(1)).items()}
@@ -69,7 +71,9 @@ def test_a_heavier_rack_draws_only_from_its_own_region(spark):
 
 def test_slots_are_gapless_and_do_not_depend_on_the_partitioning(spark):
     def placed(n_partitions):
-        return sorted(assign_shards(spark.range(0, N_KEYS, 1, n_partitions), even_tree(4), "id").collect())
+        return sorted(
+            assign_shards(spark.range(0, N_KEYS, 1, n_partitions), even_tree(4), "id").collect()
+        )
 
     rows = placed(1)
     assert_gapless(rows)
@@ -88,7 +92,12 @@ def test_odd_rows_keep_their_columns(spark):
 
 @pytest.mark.parametrize(
     "tree",
-    [[], [Branch("a", [])], [Branch("a", [Shard(1), Shard(1)])], [Branch("a", [Shard(1)]), Shard(2)]],
+    [
+        [],
+        [Branch("a", [])],
+        [Branch("a", [Shard(1), Shard(1)])],
+        [Branch("a", [Shard(1)]), Shard(2)],
+    ],
 )
 def test_malformed_trees_are_refused(spark, tree):
     with pytest.raises(ValueError):

@@ -51,7 +51,8 @@ def test_markup_removes_what_differs_on_every_page(spark):
         <article><header><h1>The headline</h1></header><p>First <a href="/x?a>b">li</a>nked part.
         <div class="ad-slot-3">Buy now</div><p hidden>Unseen</p><table><tr><td>a<td>b</table>
         <p>STORY</p><section id="comments"><article><p>Nice post</p></article></section></article>
-        <aside>More stories</aside></div><form><label>Search</label></form><footer>Imprint</footer>"""
+        <aside>More stories</aside></div><form><label>Search</label></form>
+        <footer>Imprint</footer>"""
     (row,) = extracted(spark, [(1, "http://a.example", page.replace("STORY", prose(1, 40)))])
     assert row.text == f"The headline First linked part. a b {prose(1, 40)}"
 
@@ -75,7 +76,9 @@ def test_odd_pages(spark):
         (7, "http://d.example", "<div>" * 5000 + "deep", "deep"),
     ]
     found = extracted(spark, [case[:3] for case in cases])
-    assert Counter(map(tuple, found)) == Counter((n, url, text, len(text)) for n, url, _, text in cases)
+    assert Counter(map(tuple, found)) == Counter(
+        (n, url, text, len(text)) for n, url, _, text in cases
+    )
     assert extracted(spark, []) == []
 
 

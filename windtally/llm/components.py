@@ -11,7 +11,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves have no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
     until the graph is a set of stars, which takes about as many steps as the logarithm of the
-    longest path. Neighbours are only reduced to their minimum, never gathered, so hubs are harmless.
+    longest path. Neighbours are only reduced to their minimum, never gathered, so hubs are
+    harmless.
     """
     links = links.toDF("a", "b").where("a != b")
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
@@ -31,7 +32,8 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether no node that points to a root has any other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    return ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def _lowest(edges: DataFrame) -> DataFrame:

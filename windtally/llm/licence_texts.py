@@ -9,7 +9,13 @@ NAMES = {
         "Apache-2.0",
         "Apache Software License",
     ),
-    "bsd": ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
+    "bsd": (
+        "BSD License",
+        "BSD 3-Clause License",
+        "BSD-2-Clause",
+        "BSD-3-Clause",
+        "BSD-style license",
+    ),
     "cc-by": ("CC BY 4.0", "CC BY 3.0", "CC BY license", "Creative Commons Attribution 4.0"),
     "cc-by-nc": (
         "CC BY-NC",

@@ -24,7 +24,8 @@ CLASSES = (NONE, UNKNOWN, *FAMILIES)
 
 # An n-gram of nothing but these words and numbers says nothing about licences.
 _EMPTY_WORD = (
-    r"(?:\d+|a|an|and|any|are|as|at|be|by|for|if|in|is|it|no|of|on|one|or|that|the|this|to|was|with)"
+    r"(?:\d+|a|an|and|any|are|as|at|be|by|for|if|in|is|it|no|of|on|one|or"
+    r"|that|the|this|to|was|with)"
 )
 # Sampled paragraphs with such wording may be notices, so they do not serve as examples of prose.
 _LEGAL_WORDING = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|warrant|redistr"
@@ -124,7 +125,9 @@ def scan_licences(
         names = constant(FAMILIES, "array<string>")
         family = F.element_at(names, F.array_position(of_families, best).cast("int"))
         shares = F.transform(
-            templates[family], lambda wanted: F.size(F.array_intersect(wanted, ngrams)) / F.size(wanted)
+            templates[family], lambda wanted: F.size(
+                F.array_intersect(wanted, ngrams)
+            ) / F.size(wanted)
         )
         finding = F.struct(
             number.alias("paragraph"),
@@ -202,7 +205,8 @@ def _templates(spark: SparkSession) -> dict[str, list[list[str]]]:
 def _bundled_examples(spark: SparkSession) -> DataFrame:
     """Each bundled sentence as it is (``wording``), and variants of it that lack some words.
 
-    Half of a sentence's words, without their order and without legal terms, make an example of prose.
+    Half of a sentence's words, without their order and without legal terms, make an example of
+    prose.
     """
 
     def row(name: str, text: str, variants: int, unseen: bool = False) -> dict:

@@ -95,7 +95,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, its ``length``, and the ``doc_ids`` at their ``offsets``."""
+    """One row per sequence: its ``ids`` and ``length``, and ``doc_ids`` at their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     nothing = F.lit(b"")
     return packed.groupBy("sequence_id").agg(

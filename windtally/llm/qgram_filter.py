@@ -98,7 +98,7 @@ class PassageIndex:
         }
 
     def _normalise(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Lower-case letters and digits with single spaces between, and their places in ``text``."""
+        """Lower-case letters and digits between single spaces, and their places in ``text``."""
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
         chars = self._folded.take(codes)
         if not chars.all():
@@ -152,7 +152,7 @@ class PassageIndex:
         return np.stack([passages, bands * width - shift])[:, shared >= self._needed[passages]]
 
     def _align(self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align each passage within its band. Gives passage, edits, start and end of those that fit.
+        """Align each passage within its band. Gives passage, edits, start and end of each match.
 
         A cell holds its edits times the band's width plus the diagonal on which its path began.
         """

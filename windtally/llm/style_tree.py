@@ -5,7 +5,7 @@ looks and reads the same on all its pages is template, and one that varies is co
 over the node's ``m`` pages, to base ``m``, measure this:
 
 - presentation: the entropy of its styles, which are the sequences of its children;
-- content: one minus the mean entropy of its blocks of text, each spread over the pages that have it.
+- content: one minus the mean entropy of its blocks of text, each spread over the pages with it.
 
 The tree is never held in one place. It is a table of nodes that Spark aggregates, so a host may
 have any number of pages.
@@ -80,7 +80,7 @@ def extract_main_text(
 
 
 def _site_nodes(described: DataFrame) -> DataFrame:
-    """The style trees: ``presentation``, ``content`` and ``n_chars`` of every node of every host."""
+    """The style trees: ``presentation``, ``content`` and ``n_chars`` of every host's nodes."""
     pages, n_chars, is_style = F.col("pages"), F.col("n_chars"), F.col("is_style")
     totals = (
         described.select(F.inline("features"))
@@ -177,10 +177,13 @@ def _priors(elements: Sequence[Element]) -> list[float]:
         # Whatever its name, an element with the headline and most of the text wraps the page.
         wraps_page = has_headline and 2 * size > chars[0]
         furniture.append(furniture[element.parent] or element.is_furniture and not wraps_page)
-    has_article = any(it.in_article and it.n_chars and not out for it, out in zip(elements, furniture))
+    has_article = any(
+        it.in_article and it.n_chars and not out for it, out in zip(elements, furniture)
+    )
 
     def prior(element: Element, is_furniture: bool) -> float:
-        if is_furniture or element.n_link_chars > 0.7 * element.n_chars and not element.has_headline:
+        is_menu = element.n_link_chars > 0.7 * element.n_chars and not element.has_headline
+        if is_furniture or is_menu:
             return _FURNITURE_PRIOR
         return _BESIDE_ARTICLE_PRIOR if has_article and not element.in_article else 1.0
 
