@@ -17,7 +17,7 @@ from windtally.runtime.scratch import staged
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive, garbled and abusive documents, and those with a null or empty text."""
+    """Drop short, repetitive, garbled and abusive documents, and those without text."""
     return drop_low_quality(docs)
 
 
