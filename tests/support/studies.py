@@ -56,6 +56,7 @@ def awkward_study(folder: Path) -> str:
         model_inputs=_model_inputs(rng),
         profile_lines=_profile_lines(rng),
         study_files=[(path, START, content) for path, content in study_file_contents(rng).items()],
+        setup_files=[(path, START, content) for path, content in _setup_file_contents().items()],
     )
 
 
@@ -307,3 +308,48 @@ def _profile_lines(rng: random.Random) -> Iterable[tuple]:
     contents["d1/CF_CSP_noStorage_2033_ZX_edition 1.csv"] = ["too short"]
     for path, lines in contents.items():
         yield from ((path, 1 + 1000 * place, line) for place, line in enumerate(lines))
+
+
+def _setup_file_contents() -> dict[str, bytes]:
+    mapping = """
+region_zone_mapping:
+  Empty:
+  North:
+    LFSolarPV: {kwid: 1}
+    LFSolarPV: {kwid: '3', source_zones: &own [Z0, Z0]}
+    CSP_noStorage:
+    Wind_Onshore:
+      kwid_shape_a: 6000000000
+      source_zones: *own
+      zones: {Z1: {capacity: 5, weight: '0.5'}, Z0: {weight: open}, Z2: }
+"""
+    headers = ["LOW_CUT_TERM", "VARID", "REGID", "JAHR", "PKTNR"]
+    factors = files.workbook(
+        {"S": [headers, [0.5, 1, "2", 2030.5, 1], [], ["0,5", *[None] * 4, "x"]]}
+    )
+    curve = files.workbook(
+        {"S": [[1, 2], [None, 1], [0.7, 1], ["0,4", "0,5"], [0.2, "?"], [0, 0.6]]}
+    )
+    contents = {
+        "first/config.yaml": "target_year: 2033\nweather_years: {start: 1982, end: 1984}" + mapping,
+        "2nd/config.yaml": "target_year: 2033\nweather_years: {count: 1, list: [x]}" + mapping,
+        "idle/config.yaml": "target_year: 2033",
+        "idle/helping_files/lowcut.xlsx": files.workbook({"S": [[*map(str.lower, headers)], [1]]}),
+        "broken/config.yaml": "target_year: [2033",
+        "broken/helping_files/lowcut.xlsx": factors[:50],
+        "broken/Weather_Year_Files/1/WeatherYear_1.csv": "VARID,KWID\n1,2\n",
+        "2nd/shape_b_files/wind_on_2033_North_shape_a.csv": "",
+    }
+    for setup in ("first", "2nd"):
+        inputs = f"{setup}/Weather_Year_Files/007/WeatherYear_007"
+        contents |= {
+            f"{setup}/helping_files/lowcut.xlsx": factors,
+            f"{setup}/helping_files/shpab_offshore.xlsx": curve,
+            f"{inputs}.csv": "\ufeffKWID,VARID,PKTNR,REVNV,RID,KWID\r\n7.0,1,1,.5,,8\r\n\n7,1,2\n",
+            f"{inputs}_beta.csv": "\nVARID, KWID ,PKTNR,REVNV,RID\n1,7,1,0.5,\nx,7,2.5,nan, r ,9\n",
+            f"{setup}/shape_b_files/wind_on_2033_North_shape_b.csv": "d,h,WS1,1982\n1,1,0.3,0.4",
+            f"{setup}/unavailability_files_plus_special/wind_on_2033_North_shape_a.csv": (
+                "\nd,h, 1982.0 ,WS1,1982\r\n1,1,0.12345,bad,9\r\n \n1,2\n"
+            ),
+        }
+    return {path: it.encode() if isinstance(it, str) else it for path, it in contents.items()}

@@ -17,7 +17,7 @@ def _label(folder: Path) -> str:
     return unquote(folder.name.partition("=")[2])
 
 
-@runs("plant_model_input", "model_input_from_year_files", "model_input_from_ws_files")
+@runs("plant_model_input", *(f"model_input_from_{it}_files" for it in ("year", "ws", "region")))
 def test_model_input_is_one_ordered_file_per_scenario(run):
     written = []
     for folder in Path(run.out_dir).glob("*model_input/**/scenario=*"):
@@ -167,7 +167,8 @@ def test_unpriced_hours_are_written(run):
 
 def test_years_without_result_files_give_an_empty_report(spark, awkward):
     report = all_jobs()["yearly_price_report_from_files"](spark, awkward, years=(2040, 2041))
-    assert report.columns == ["scenario", "region_name", "y2040", "y2041"] and report.isEmpty()
+    years = [f"y{year}" for year in range(2023, 2051)]
+    assert report.columns == ["scenario", "region_name", *years] and report.isEmpty()
 
 
 def test_a_scenario_without_a_folder_is_reported(spark, awkward, out_dir):

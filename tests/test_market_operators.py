@@ -6,8 +6,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.brute_force import LifetimeLaw
 from tests.support.compare import assert_same_rows, frame, rows_of
-from windtally.operators import distributions, lifetime, prices, profit, reconcile, similarity
+from windtally.operators import (
+    convolution,
+    distributions,
+    lifetime,
+    prices,
+    profit,
+    reconcile,
+    similarity,
+)
 
 HOUR = "scenario string, region_id bigint, model_year int, hour_no int"
 POOL = "plant_id bigint, scenario string, model_year int, profit_per_kw double"
@@ -136,7 +145,7 @@ def test_box_statistics(spark, values, box):
 
 def test_exact_percentiles_cope_with_a_far_outlier(spark):
     pool = frame(spark, POOL, [(1, "s", 1, 5.0), (2, "s", 1, -0.1), (2, "t", 1, 1e9)])
-    found = distributions.exact_lifetime_percentiles(pool, "plant_id", 21)
+    found = convolution.exact_lifetime_percentiles(pool, "plant_id", 21)
     expected = [(1, percent, 105.0) for percent in range(1, 100)]
     for percent in range(1, 100):
         reached = (sum(math.comb(21, k) for k in range(n + 1)) / 2**21 for n in range(22))
@@ -156,3 +165,28 @@ def test_swapping_twice_restores_and_a_table_matches_itself(spark):
         reconcile.swap_outcomes(old, new, pairs).drop("scenario"),
         [(1, "Different", "Match"), (2, "Different", "Match"), (3, "Match", "Match")],
     )
+
+
+def _exact_percentiles(spark, pools: dict, **options):
+    rows = [(plant, "s", 1, value) for plant, values in pools.items() for value in values]
+    return convolution.exact_lifetime_percentiles(
+        frame(spark, POOL, rows), "plant_id", 21, **options
+    )
+
+
+def _percentile_rows(plant: int, pool: list[float], scale: float = 1) -> list[tuple]:
+    law = LifetimeLaw(pool)
+    reached = law.at_most(law.totals)
+    return [(plant, p, law.totals[reached >= p / 100 - 1e-9][0] * scale) for p in range(1, 100)]
+
+
+def test_a_widely_spread_pool_gets_its_percentiles_beside_an_ordinary_one(spark):
+    found = _exact_percentiles(spark, {1: [5.0], 2: [1500.0 * n for n in range(230)]})
+    wide = _percentile_rows(2, [n / 10 for n in range(230)], scale=15_000)
+    assert_same_rows(found, _percentile_rows(1, [5.0]) + wide)
+
+
+def test_pools_too_wide_for_a_task_give_the_same_percentiles_in_blocks(spark):
+    pools = {1: [5.0, 5.1], 2: [-20.3, 0.0, 0.0, 0.1, 17.7, 40.0], 3: [1.0, 1.2, 90.0]}
+    expected = [row for plant, pool in pools.items() for row in _percentile_rows(plant, pool)]
+    assert_same_rows(_exact_percentiles(spark, pools, outcomes_per_task=2048), expected)

@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from windtally.catalog import all_jobs
-from windtally.operators import curves
-from windtally.operators.ordering import count_values, rank_values
+from windtally.operators import curves, margins, profit
+from windtally.operators.ordering import in_bands
 from windtally.plans.model_output.steps import archive_dispatch, archive_prices
 from windtally.plans.study_data import StudyData
 from windtally.runtime import files, scratch
@@ -49,11 +49,35 @@ def test_the_main_workflows_stay_in_the_jvm_and_use_only_equi_joins(large_cluste
 
 
 def test_profits_read_few_columns_and_broadcast_their_lookups(large_cluster, sample, plan_of):
-    profits = StudyData(large_cluster, sample, ["2016", "WS1"]).plant_profits()
-    details, tree = plan_of(profits), plan_of(profits, "simple")
-    assert details.count("In(scenario, [2016,WS1])") == 2
-    assert "merit_rank" not in details and "written_at" not in details
-    assert tree.count("BroadcastHashJoin") == 2
+    study = StudyData(large_cluster, sample, ["2016", "WS1"])
+    for side in (study.plant_profits(), margins.price_sums(study.final_prices())):
+        details, tree = plan_of(side), plan_of(side, "simple")
+        assert "In(scenario, [2016,WS1])" in details
+        assert "merit_rank" not in details and "written_at" not in details
+        assert tree.count("BroadcastHashJoin") == 1
+
+
+def test_hourly_dispatch_is_shuffled_once(large_cluster, sample, plan_of):
+    study = StudyData(large_cluster, sample)
+    both_sides_of_the_join = 2
+    listed = margins.hourly_margins(study.dispatch(), study.final_prices())
+    for df, yearly in ((study.plant_profits(), 1), (listed, 0)):
+        exchanges = re.findall(r"Exchange hashpartitioning\(.*", plan_of(df, "simple"))
+        assert sum("hour_no" in keys for keys in exchanges) == both_sides_of_the_join
+        assert len(exchanges) == both_sides_of_the_join + yearly
+
+
+def test_a_hot_hour_of_dispatch_is_split(large_cluster, plan_of):
+    large_cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    large_cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    measures = [f"double(id) AS {name}" for name in (*margins.DISPATCH_FIELDS[3:], "final_price")]
+    keys = ["'s' AS scenario", "id % 1 AS region_id", "1 AS model_year", "1 AS plant_id"]
+    rows = large_cluster.range(60_000).selectExpr(
+        *keys, "if(id % 50 = 0, id, 1) AS hour_no", *measures
+    )
+    profits = profit.plant_profits(rows, rows)
+    profits.collect()
+    assert "skew=true" in plan_of(profits, "simple")
 
 
 def test_the_curve_lookup_is_a_broadcast_hash_join(large_cluster, sample, plan_of):
@@ -79,12 +103,18 @@ def test_choosing_partitions_never_shuffles_the_table(large_cluster, sample, pla
     assert "hashpartitioning" not in plan and "In(scenario" in plan
 
 
-def test_ranking_a_hot_group_reads_and_shuffles_its_rows_once(large_cluster, sample, plan_of):
-    counts = count_values(StudyData(large_cluster, sample).raw_prices(), ["scenario"], "price")
-    ranked = rank_values(counts, ["scenario"], "price")
-    ranked.collect()
-    final_plan = plan_of(ranked, "simple").partition("== Initial Plan ==")[0]
-    assert final_plan.count("price:double>") == 1
+@pytest.mark.parametrize("name", ["price_summary", "price_duration_curve"])
+def test_ranking_reads_the_prices_once(spark, sample, name):
+    assert not any(
+        "region_results" in path for path in all_jobs()[name](spark, sample).inputFiles()
+    )
+
+
+def test_a_hot_group_in_a_narrow_range_is_cut_into_even_bands(large_cluster):
+    large_cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = large_cluster.range(40_000).selectExpr("'hot' AS key", "50 + id * 1e-12D AS value")
+    bands = in_bands(rows, ["key"], [rows["value"]]).groupBy("band").count().collect()
+    assert len(bands) == 8 and max(size for _, size in bands) < 10_000
 
 
 def test_only_tables_of_a_known_small_size_are_broadcast(spark, sample, plan_of, monkeypatch):

@@ -3,19 +3,27 @@
 import random
 import zipfile
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import brute_force, files
-from tests.support.compare import assert_same_rows, assert_same_table, read_csv, sql_result
+from tests.support.compare import (
+    assert_same_rows,
+    assert_same_table,
+    read_csv,
+    read_stored,
+    sql_result,
+)
 from tests.support.runs import AWKWARD, runs
-from tests.support.studies import START, arrow_table, study_file_contents, write_study
+from tests.support.studies import arrow_table, study_file_contents
 from windtally import cli
 from windtally.catalog import all_jobs
 from windtally.plans.imports import jobs as imports
 from windtally.plans.model_output.jobs import archive_inventory
-from windtally.sources import folders
+from windtally.sources import archives, folders
 from windtally.sources.archives import read_archives
 from windtally.sources.model_input import read_model_input
 from windtally.sources.result_files import LINES_PER_BLOCK, REGION_RESULTS, read_region_results
@@ -79,7 +87,7 @@ def test_files_of_other_scenarios_are_never_opened(spark, tmp_path):
 
 
 def test_long_files_are_numbered_across_blocks(spark, tmp_path):
-    hours = range(1, 2 * LINES_PER_BLOCK + 2)
+    hours = range(1, 3 * LINES_PER_BLOCK + 2)
     content = files.result_file([files.region_line(1, 2023, hour, 1) + "\n" for hour in hours])
     packed = files.archive({files.member_name("s", "a", "RegResults", 2023): content})
     contents = {"s/regresults/RegResults_2023_.dat": content, "s/run_a_s.zip": packed}
@@ -100,18 +108,43 @@ def test_nothing_is_taken_from_an_archive_with_a_damaged_member(spark, tmp_path)
     assert_same_rows(inventory, [("s/run_a_s.zip", "", "s", "unreadable", None, None, None)])
 
 
-def test_no_damage_to_an_archive_stops_the_others(spark, tmp_path):
-    rng, rows = random.Random(0), []
+@pytest.mark.parametrize("from_storage", [False, True])
+def test_no_damage_to_an_archive_stops_the_others(spark, tmp_path, from_storage):
+    rng, contents = random.Random(0), {"empty/run_a_empty.zip": b"", "tiny/run_a_tiny.zip": b"PK"}
     methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
     for number in range(400):
         member = files.member_name(str(number), "a", "KWResults", 2023)
         content = bytearray(files.archive({member: files.result_file(["1"])}, methods[number % 4]))
         # One byte of each archive is overwritten on purpose.
         content[rng.randrange(len(content))] = rng.randrange(256)
-        rows.append((f"{number}/run_a_{number}.zip", START, bytes(content)))
-    inventory = archive_inventory(spark, write_study(tmp_path, study_files=rows)).collect()
-    assert len(inventory) == len(rows)
+        contents[f"{number}/run_a_{number}.zip"] = bytes(content)
+    found = folders.study_files(spark, "", files.write_files(tmp_path, contents))
+    if from_storage:
+        found = found.withColumn("file_bytes", F.when(F.isnull("file_uri"), F.col("file_bytes")))
+    inventory = read_archives(found, layouts=()).inventory().collect()
+    assert len(inventory) == len(contents)
     assert {row.data_lines for row in inventory if row.status == "read"} == {1}
+    assert {row.status for row in inventory if not row.scenario.isdigit()} == {"unreadable"}
+
+
+def test_a_failure_of_the_storage_is_not_taken_for_damage():
+    def fail(*_):
+        raise OSError("made-up outage")
+
+    source = SimpleNamespace(size=lambda: 100, read_at=fail, close=lambda: None)
+    with pytest.raises(archives.StorageError):
+        zipfile.ZipFile(archives._StoredFile(source))
+
+
+def test_an_empty_archive_in_a_stream_is_quarantined(spark, tmp_path, out_dir):
+    folder = files.write_files(tmp_path / "in", {"t/run_a_t.zip": b""})
+    all_jobs()["stream_archive_ingest"](spark, "", files_dir=folder, out_dir=out_dir)
+    quarantined = read_stored(out_dir, "quarantined_archives")
+    assert_same_rows(quarantined, [("t", "t/run_a_t.zip", "unreadable")])
+
+
+def test_archives_are_unpacked_by_several_tasks(spark, sample):
+    assert len(read_archives(folders.study_files(spark, sample)).intact.inputFiles()) > 2
 
 
 def test_from_hand_kept_files_to_model_input_on_the_command_line(spark, tmp_path):
@@ -174,12 +207,12 @@ def test_imported_results_give_the_profits_of_their_archives(spark, tmp_path):
     plants = "kwid,plant_name,regid,selected\n1,wind_on_2033_Z,1,true\n2,pv_2033_Z,2,1\n3,x,1,\n"
     lookups = {"cut.xlsx": files.workbook({"S": factors}), "plants.csv": plants}
     raw, data_dir = files.write_files(tmp_path / "raw", lookups), f"{tmp_path}/data"
-    archives = files.write_files(tmp_path / "archives", study_file_contents(random.Random(1)))
+    runs_dir = files.write_files(tmp_path / "archives", study_file_contents(random.Random(1)))
 
     assert imports.import_low_cut_factors(spark, data_dir, file=f"{raw}/cut.xlsx").count() == 8
     listed = imports.import_plants(spark, data_dir, file=f"{raw}/plants.csv")
     assert_same_rows(listed.select("plant_id", "selected"), [(1, True), (2, True), (3, False)])
-    counts = imports.import_results(spark, data_dir, files_dir=archives, scenarios=["007"])
+    counts = imports.import_results(spark, data_dir, files_dir=runs_dir, scenarios=["007"])
     assert_same_rows(counts, [("007", 4 * 72, "KWResults"), ("007", 4 * 41, "RegResults")])
 
     names = ("plant_results", "region_results")

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tests.support.brute_force import LifetimeLaw
-from tests.support.compare import assert_same_rows, read_stored, sql_result
-from tests.support.runs import runs
+from tests.support.compare import assert_same_rows, read_report, read_stored, sql_result
+from tests.support.runs import AWKWARD, runs
+from windtally.catalog import all_jobs
 
 N_PATHS = 10_000
 
@@ -99,3 +100,45 @@ def test_present_values_agree_with_a_larger_independent_sample(run):
         for level, point in ((0.05, fleet.npv_p05), (0.5, fleet.npv_p50), (0.95, fleet.npv_p95)):
             assert (values < point - 1e-9).mean() <= level + 0.03
             assert (values <= point + 1e-9).mean() >= level - 0.03
+
+
+@runs("target_lifetime_report")
+def test_every_listed_target_is_reported(run):
+    pools = defaultdict(list)
+    for kind, key in (("plant", "plant_id"), ("fleet", "fleet")):
+        for row in sql_result(f"{kind}_profitability", run.data_dir).to_pylist():
+            pools[kind, str(row[key])].append(row["profit_per_kw"])
+    listings = read_stored(run.data_dir, "plant_map.parquet").to_pylist()
+    targets = {("plant", str(row["plant_id"])) for row in listings if row["plant_id"] is not None}
+    names = [(row["region_name"], row["tech"]) for row in listings]
+    targets |= {("fleet", "_".join(pair)) for pair in names if None not in pair}
+    expected = [(*it, "ok" if pools[it] else "no_data", len(pools[it])) for it in targets]
+    assert_same_rows(run.result.select(range(4)), expected)
+    for row in run.result.to_pylist():
+        points = {level: row[f"total_p{level:02d}"] for level in (5, 50, 95)}
+        if pool := pools[row["kind"], row["target"]]:
+            law = LifetimeLaw(pool)
+            assert all(
+                law.below(x) - 0.03 <= p / 100 <= law.at_most(x) + 0.03 for p, x in points.items()
+            )
+        else:
+            assert set(points.values()) == {None}
+    lacking = {tuple(row.values()) for row in read_report(run.out_dir, "targets_without_data")}
+    stored = read_stored(run.out_dir, "target_lifetime_distribution").to_pandas()
+    assert lacking == {it for it in targets if not pools[it]}
+    assert stored.value_counts(["kind", "target"]).to_dict() == dict.fromkeys(
+        targets - lacking, N_PATHS
+    )
+
+
+@runs("plant_lifetime_distribution", "fleet_lifetime_distribution", on=[AWKWARD])
+def test_a_chosen_target_gets_the_draws_of_a_full_run(run, spark):
+    key = run.result.column_names[0]
+    target = max(run.result[key].to_pylist())
+    own = run.frame[run.frame[key] == target].sort_values("position")
+    chosen = {"fleets" if key == "fleet" else "plants": [target]}
+    assert_same_rows(
+        all_jobs()[run.job](spark, run.data_dir, **chosen), own.itertuples(index=False)
+    )
+    (row,) = all_jobs()["target_lifetime_report"](spark, run.data_dir, **chosen).collect()
+    assert row[4:] == tuple(own["total"].iloc[[499, 4999, 9499]])

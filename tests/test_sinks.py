@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,10 +12,12 @@ from windtally.sinks import merge
 from windtally.sinks.exports import write_model_input
 from windtally.sinks.output import Output
 from windtally.sinks.tables import write_table
+from windtally.sources.schemas import TABLES, ddl
 from windtally.sources.tables import (
     absent_scenarios,
     partition_folder,
     partition_folders,
+    read_partitions,
     read_scenarios,
 )
 
@@ -24,7 +27,7 @@ SCHEMA = "scenario string, key int, value double"
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
 def test_a_rerun_replaces_only_what_it_covers(spark, out_dir, fmt):
     first = frame(spark, SCHEMA, [(name, 1, 1e-7) for name in ("007", "redone", "now empty")])
-    write_table(first, out_dir, ["scenario"], fmt=fmt)
+    write_table(first, out_dir, ["scenario"], fmt=fmt, covering=True)
     rerun = frame(spark, SCHEMA, [("redone", 2, None)])
     write_table(rerun, out_dir, ["scenario"], fmt=fmt, covering=first.where("scenario != '007'"))
     stored = read_scenarios(spark, out_dir, None, SCHEMA, fmt)
@@ -33,7 +36,9 @@ def test_a_rerun_replaces_only_what_it_covers(spark, out_dir, fmt):
 
 def test_odd_labels_are_found_in_their_folders(spark, out_dir):
     labels = ["", "a/b=c", "50% [x]", "Süd+1", "it's: {so}^"]
-    write_table(frame(spark, SCHEMA, [(label, 1, 1.0) for label in labels]), out_dir, ["scenario"])
+    rows = frame(spark, SCHEMA, [(label, 1, 1.0) for label in labels])
+    write_table(rows, out_dir, ["scenario"], covering=True)
+    assert_same_rows(read_partitions(out_dir, rows.schema, rows.select("scenario")), rows)
     expected = {(label,): partition_folder(out_dir, "scenario", label) for label in labels}
     assert partition_folders(spark, out_dir, ["scenario"]) == expected
     assert_same_rows(absent_scenarios(spark, out_dir, [*labels, "gone"]), [("gone",)])
@@ -56,7 +61,7 @@ def test_each_run_keeps_its_report_with_a_header_even_when_empty(spark, out_dir)
 def test_a_folder_with_other_files_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
-        write_table(frame(spark, SCHEMA, []), str(tmp_path), ["scenario"])
+        write_table(frame(spark, SCHEMA, []), str(tmp_path), ["scenario"], covering=True)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
@@ -65,8 +70,26 @@ def test_a_failed_side_write_fails_the_job(spark, out_dir):
         out.report("broken", spark.range(1).select(F.raise_error("made-up failure").cast("int")))
 
 
-def test_an_oversized_scenario_is_cut_into_ordered_files(spark, out_dir):
-    rows = spark.range(900, numPartitions=4).selectExpr(
+@pytest.fixture
+def small_tasks(spark):
+    """A session in which, as with large tables, a partition's rows are written by many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+def test_the_files_of_a_split_partition_are_in_row_order(small_tasks, out_dir):
+    key = "if(id % 50 = 0, NULL, if(id % 2 = 0, 500, id * 7 % 1000)) AS key"
+    rows = small_tasks.range(4000, numPartitions=4).selectExpr("'hot' AS scenario", key)
+    write_table(rows, out_dir, ["scenario"], ["key"], covering=True)
+    parts = [pq.ParquetFile(path).read()["key"].to_pylist() for path in sorted(data_files(out_dir))]
+    keys = [key for part in parts for key in part]
+    assert len(keys) == 4000 and max(map(len, parts)) < 1500
+    assert keys == sorted(keys, key=lambda key: (key is None, key))
+
+
+def test_a_scenario_written_by_many_tasks_ends_as_one_ordered_file(small_tasks, out_dir):
+    rows = small_tasks.range(900, numPartitions=4).selectExpr(
         "if(id % 10 = 0, 'small', 'hot') AS scenario",
         "1003 AS variant_id",
         "id % 3 AS plant_id",
@@ -74,12 +97,23 @@ def test_an_oversized_scenario_is_cut_into_ordered_files(spark, out_dir):
         "0.0001D AS unavailability",
         "'' AS rid",
     )
-    write_model_input(rows, out_dir, max_rows=200)
+    write_model_input(rows, out_dir, covering=True)
     assert len(read_csv(Path(out_dir, "scenario=small"))) == 91
-    pieces = sorted(Path(out_dir, "scenario=hot").glob("WeatherYear_hot.*.csv"))
-    lines = [line.split(",") for piece in pieces for line in piece.read_text().splitlines()[1:]]
+    assert [
+        path.name for path in Path(out_dir, "scenario=hot").iterdir()
+    ] == ["WeatherYear_hot.csv"]
+    _, *lines = read_csv(Path(out_dir, "scenario=hot"))
     keys = [(int(plant), int(hour)) for _, plant, hour, *_ in lines]
-    assert len(pieces) >= 4 and len(keys) == 810 and keys == sorted(keys)
+    assert len(keys) == 810 and keys == sorted(keys)
+
+
+def test_a_scenario_folder_with_other_files_is_refused(spark, out_dir):
+    rows = frame(spark, ddl(TABLES["model_inputs"]), [("new", "s", None, 1, 1, None, 'a,"b"')])
+    write_model_input(rows, out_dir, covering=True)
+    Path(out_dir, "scenario=s", "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_model_input(rows.limit(0), out_dir, covering=True)
+    assert read_csv(Path(out_dir, "scenario=s"))[1:] == [["", "1", "1", "", 'a,"b"']]
 
 
 @pytest.fixture
@@ -106,6 +140,16 @@ def test_merging_twice_changes_nothing_and_leaves_other_partitions(spark, table)
     assert not list(Path(table.path, "_merging").rglob("part-*"))
 
 
+def test_a_merge_does_not_list_the_partitions_that_it_does_not_touch(spark, table):
+    # Made up for the test: a folder that would break any listing of the whole table.
+    stray = Path(table.path, "scenario=b", "other=1")
+    stray.mkdir()
+    (stray / "part-0.parquet").write_bytes(b"PAR1")
+    batch = frame(spark, SCHEMA, BATCH)
+    table.merge(batch)
+    assert_same_rows(table.read_touched_by(batch), [row for row in MERGED if row[0] != "b"])
+
+
 class StopsHalfway(merge.MergedTable):
     """A table whose writer dies when the old rows of a partition are gone and the new not there."""
 

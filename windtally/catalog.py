@@ -16,12 +16,14 @@ from windtally.plans.profiles import jobs as profiles
 from windtally.plans.profit import jobs as profit
 from windtally.plans.revisions import input_jobs, rerun_jobs
 from windtally.plans.risk import jobs as risk
+from windtally.plans.setups import jobs as setups
 from windtally.plans.weather import jobs as weather
 from windtally.plans.workbooks import jobs as workbooks
 from windtally.streaming import jobs as streaming
 
 JOB_MODULES = (
     imports,
+    setups,
     deliveries,
     profiles,
     weather,

@@ -180,8 +180,10 @@ def _least_error_mix(products: np.ndarray) -> np.ndarray:
     the active-set method of Lawson and Hanson finds.
     """
     system = products / (products.diagonal().min() or 1.0) + 1.0
-    mix = np.zeros(len(system))
-    for _ in range(10 * len(system)):
+    mix, best = np.zeros(len(system)), math.inf
+    # Each step lowers the objective, until the minimum is reached to the precision of doubles.
+    while (objective := mix @ system @ mix - 2 * mix.sum()) < best:
+        best = objective
         gain = np.where(mix > 0, 0.0, 1.0 - system @ mix)
         if gain.max() <= _GRADIENT_SLACK:
             break

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from windtally.functions.calendar import day_of_hour, hour_of_day
 from windtally.operators.actuals import MODELLED_SERIES
-from windtally.operators.ordering import number_rows, value_band
+from windtally.operators.ordering import in_bands, number_rows
 from windtally.runtime.scratch import staged, summary_lookup
 from windtally.study import HOURS_PER_DAY
 
 _BUNDLES_PER_SERIES = 1024
-_MAX_ITERATIONS = 100
 _TIE = 1e-12
 
 
@@ -43,7 +42,8 @@ def typical_days(
     nearest = F.array_min("options")["cluster_no"].alias("cluster_no")
     own = F.filter("options", lambda option: option["cluster_no"] == F.col("cluster_no"))[0]
     is_unsettled = F.col("distance") > F.array_min("options.distance") + _TIE
-    for _ in range(_MAX_ITERATIONS):
+    # Every pass that moves a day lowers the summed squared distance, so this ends.
+    while True:
         assigned = staged(_with_options(days, clusters).select(*days.columns, nearest))
         clusters = staged(_mean_days(assigned, "cluster_no"))
         measured = _with_options(assigned, clusters).withColumn("distance", own["distance"])
@@ -89,9 +89,8 @@ def _with_options(days: DataFrame, clusters: DataFrame) -> DataFrame:
 def _cluster_bundles(days: DataFrame, n_clusters: int, n_bundles: int) -> DataFrame:
     total = F.aggregate("hours", F.lit(0.0), lambda so_far, value: so_far + value)
     order = [F.col("total"), F.col("scenario"), F.col("day_no")]
-    ranked = number_rows(
-        days.withColumn("total", total), MODELLED_SERIES, order, value_band(F.col("total"))
-    )
+    banded = in_bands(days.withColumn("total", total), MODELLED_SERIES, order)
+    ranked = number_rows(banded, MODELLED_SERIES, order, F.col("band"))
     place, size = F.col("position") - 1, F.col("group_size")
     # Equally large groups, of which the first ones take the remaining days.
     share, remainder = F.floor(size / n_clusters), size % n_clusters
@@ -108,13 +107,14 @@ def _weighted_k_means(bundles: pd.DataFrame) -> pd.DataFrame:
     bundles = bundles.sort_values(["cluster_no", "bundle"])
     points, weights = np.stack(bundles["mean_day"].tolist()), bundles["n_days"].to_numpy()
     cluster = bundles["cluster_no"].to_numpy()
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         numbers = np.unique(cluster)
         membership = (cluster == numbers[:, None]) * weights
         centres = membership @ points / membership.sum(axis=1, keepdims=True)
-        nearest = numbers[((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)]
-        if (nearest == cluster).all():
+        squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+        moves = squares[membership.T > 0] > squares.min(axis=1) + _TIE * (1 + squares.max())
+        if not moves.any():
             break
-        cluster = nearest
+        cluster = np.where(moves, numbers[squares.argmin(axis=1)], cluster)
     series = bundles[MODELLED_SERIES].head(len(numbers))
     return series.assign(cluster_no=numbers, mean_day=list(centres))

@@ -1,6 +1,7 @@
 """Transfer curves, which turn shape A wind profiles into shape B."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,18 +16,19 @@ from windtally.study import SHAPE_B
 _BUCKETS = 1024
 
 
-def monotone_curve(curves: DataFrame) -> DataFrame:
+def monotone_curve(curves: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Clean hand-kept curve sheets into knots ``a``, ``b`` with strictly descending ``a``.
 
     Row 0 is the header. A repeated ``a`` keeps its first ``b``, and a rising one is dropped.
     """
     numbers = curves.where(F.col("row_no") != 0).select(
+        *within,
         "tech",
         "row_no",
         to_number(F.col("a_text"), decimal_comma=True).alias("a"),
         to_number(F.col("b_text"), decimal_comma=True).alias("b"),
     )
-    sheet = Window.partitionBy("tech").orderBy("row_no")
+    sheet = Window.partitionBy(*within, "tech").orderBy("row_no")
     earlier = sheet.rowsBetween(Window.unboundedPreceding, -1)
     descends = F.col("a") < F.coalesce(F.min("a").over(earlier), F.lit(math.inf))
     return without_nulls(numbers, "a").withColumn("keep", descends).where("keep").drop("keep")

@@ -1,11 +1,9 @@
-"""The numbers behind histograms and box plots of profits, and exact lifetime percentiles."""
+"""The numbers behind histograms and box plots of profits."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windtally.operators.ordering import count_values, exact_quantiles, repeat_rows
+from windtally.operators.ordering import exact_quantiles, repeat_rows
 from windtally.operators.profit import tenths
 from windtally.operators.tidy import without_nulls
 from windtally.runtime.scratch import summary_lookup
@@ -13,13 +11,6 @@ from windtally.runtime.scratch import summary_lookup
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _WHISKER_REACH = 1.5
 
-_PROBABILITY_SLACK = 1e-9
-_STRETCH_GAP = 1 << 14
-_MAX_OUTCOMES = 1 << 26
-
-# A distribution on whole numbers, as stretches of a first value and the probabilities from there.
-_Distribution = list[tuple[int, np.ndarray]]
-
 
 def histogram(totals: DataFrame, key: str, width: int = 10, align: int = 100) -> DataFrame:
     """Count each key's totals in bins of equal width, empty bins included.
@@ -65,31 +56,6 @@ def path_box_stats(totals: DataFrame, key: str) -> DataFrame:
     return _with_whiskers(boxed, key, "n_paths")
 
 
-def exact_lifetime_percentiles(pool: DataFrame, key: str, n_draws: int) -> DataFrame:
-    """Percentiles 1 to 99 of the sum of ``n_draws`` draws from each pool, without sampling.
-
-    Spark reduces a pool to the counts of its distinct profits, and a task convolves those.
-    """
-    percents = np.arange(1, 100)
-
-    def percentiles(counts: pd.DataFrame) -> pd.DataFrame:
-        shares = counts["ties"] / counts["ties"].sum()
-        one_draw = _merged([(int(v), np.array([p])) for v, p in zip(counts["value"], shares)])
-        stretches = _sum_of_draws(one_draw, n_draws)
-        totals = np.concatenate([first + np.arange(len(p)) for first, p in stretches])
-        cumulative = np.concatenate([p for _, p in stretches]).cumsum()
-        reached = cumulative.searchsorted(percents / 100 - _PROBABILITY_SLACK)
-        return pd.DataFrame(
-            {key: counts[key].iloc[0], "percent": percents, "total": totals[reached] / 10}
-        )
-
-    values = pool.withColumn("value", F.coalesce(tenths(F.col("profit_per_kw")), F.lit(0.0)))
-    tasks = pool.sparkSession.sparkContext.defaultParallelism
-    schema = f"{key} {dict(pool.dtypes)[key]}, percent int, total double"
-    counts = count_values(values, [key], "value").repartition(tasks, key)
-    return counts.groupBy(key).applyInPandas(percentiles, schema)
-
-
 def _with_whiskers(boxed: DataFrame, key: str, count_name: str) -> DataFrame:
     """Values and quartiles are in tenths, so a value exactly on a limit is seen to be inside."""
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
@@ -102,44 +68,3 @@ def _with_whiskers(boxed: DataFrame, key: str, count_name: str) -> DataFrame:
         (F.max(F.greatest(F.when(inside, value), q3)) / 10).alias("whisker_high"),
         F.count_if(~inside).alias("n_outliers"),
     )
-
-
-def _sum_of_draws(one_draw: _Distribution, n_draws: int) -> _Distribution:
-    if n_draws == 1:
-        return one_draw
-    half = _sum_of_draws(one_draw, n_draws // 2)
-    doubled = _convolved(half, half)
-    return _convolved(doubled, one_draw) if n_draws % 2 else doubled
-
-
-def _convolved(left: _Distribution, right: _Distribution) -> _Distribution:
-    total: _Distribution = []
-    for first, p in right:
-        total = _merged(total + [(first + other, _fft_convolve(p, q)) for other, q in left])
-    return total
-
-
-def _fft_convolve(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    length = len(p) + len(q) - 1
-    if min(len(p), len(q)) == 1:
-        return p * q
-    padded = 1 << length.bit_length()
-    return np.fft.irfft(np.fft.rfft(p, padded) * np.fft.rfft(q, padded))[:length].clip(min=0)
-
-
-def _merged(pieces: _Distribution) -> _Distribution:
-    """Add up pieces that overlap or lie close. A far outlier stays apart and costs no memory."""
-    spans: list[list] = []
-    for first, p in sorted(pieces, key=lambda piece: piece[0]):
-        if not spans or first > spans[-1][1] + _STRETCH_GAP:
-            spans.append([first, first, []])
-        spans[-1][1] = max(spans[-1][1], first + len(p))
-        spans[-1][2].append((first, p))
-    if sum(end - start for start, end, _ in spans) > _MAX_OUTCOMES:
-        raise ValueError("profits spread too widely for an exact lifetime distribution")
-    stretches = []
-    for start, end, members in spans:
-        stretches.append((start, np.zeros(end - start)))
-        for first, p in members:
-            stretches[-1][1][first - start : first - start + len(p)] += p
-    return stretches

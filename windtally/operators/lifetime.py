@@ -5,6 +5,7 @@ one independent draw from that pool for the start year and for each of ``life_ti
 A missing profit stays in the pool and earns nothing.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,13 +99,18 @@ def npv_risk(pool: DataFrame, key: str, sampling: Sampling, rate: float) -> Data
         (F.avg(F.coalesce("profit_per_kw", F.lit(0.0))) * annuity).alias("expected_npv"),
     )
     values = lifetime_values(bootstrap_draws(pool, key, sampling), key, sampling.start_year, rate)
+    return expected.join(risk_points(ecdf(values, key, sampling.n_paths), [key], "npv"), key)
+
+
+def risk_points(curves: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+    """The least totals at which each ``ecdf`` reaches 5, 50 and 95 percent."""
     points = [
         F.min(F.when(F.col("probability") >= percent / 100, F.col("total"))).alias(
-            f"npv_p{percent:02d}"
+            f"{prefix}_p{percent:02d}"
         )
         for percent in (5, 50, 95)
     ]
-    return expected.join(ecdf(values, key, sampling.n_paths).groupBy(key).agg(*points), key)
+    return curves.groupBy(*keys).agg(*points)
 
 
 def _plain_total() -> Column:

@@ -2,21 +2,26 @@
 
 A dispatch row pairs with every price row of its scenario, region, year and hour, whatever their
 variant and run, so repeats on either side multiply. Only the hourly listings need those pairs. All
-totals are formed from per-hour sums of each side, which no amount of repeats can blow up.
+totals join dispatch to one row of sums per hour, which no amount of repeats can blow up.
+
+The price side is staged before the join. Dispatch is then shuffled once at most, and Spark can
+split a hot hour of it, which it cannot do against the output of an aggregate.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windtally.functions.numbers import per_positive
-from windtally.operators.ordering import count_values, rank_values, repeat_rows
+from windtally.operators.ordering import COPIES_PER_CHUNK, count_values, rank_values, repeat_rows
 from windtally.operators.tidy import valid_hours, without_nulls
-from windtally.runtime.scratch import broadcast_if_small
+from windtally.runtime.scratch import broadcast_if_small, staged
 
 MARKET_HOUR = ["scenario", "region_id", "model_year", "hour_no"]
 PLANT_YEAR = ["scenario", "model_year", "plant_id"]
 
 DISPATCH_FIELDS = ("plant_id", "model_year", "hour_no", "capacity_mw", "dispatch_mw", "var_cost")
+DISPATCH_TERMS = ("n_capacities", "capacity_sum", "energy_sum", "cost_sum")
+PRICE_TERMS = ("n_price_rows", "n_prices", "price_sum")
 _LISTED = ("scenario", "plant_id", "region_id", *DISPATCH_FIELDS[1:])
 
 
@@ -41,45 +46,35 @@ def attach_prices(dispatch: DataFrame, prices: DataFrame) -> DataFrame:
     An unpriced row stays once, with ``has_price_row`` false. Copies of a price are collapsed before
     the shuffle, and a hot hour of dispatch is left to Spark's skew join.
     """
-    quotes = count_values(prices, MARKET_HOUR, "final_price")
-    return dispatch.join(quotes, MARKET_HOUR, "left").select(
-        *_LISTED,
-        "final_price",
-        F.coalesce("ties", F.lit(1)).alias("n_pairs"),
-        F.col("ties").isNotNull().alias("has_price_row"),
-    )
+    return _with_quotes(dispatch, _quotes(prices), "left")
 
 
 def hourly_margins(dispatch: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per pair of dispatch and price, with its ``margin``."""
-    pairs = repeat_rows(attach_prices(dispatch, prices).drop("has_price_row"), "n_pairs")
-    return pairs.select(*_LISTED, "final_price", hourly_margin().alias("margin"))
+    return _pairs(dispatch, prices).select(*_LISTED, "final_price", hourly_margin().alias("margin"))
 
 
 def unpriced_hours(dispatch: DataFrame, prices: DataFrame) -> DataFrame:
     """The dispatch that earns nothing because it has ``no_price_row`` or a ``null_price``."""
     reason = F.when(F.col("has_price_row"), "null_price").otherwise("no_price_row")
-    unpriced = attach_prices(dispatch, prices).where(F.col("final_price").isNull())
-    listed = unpriced.select(*_LISTED, reason.alias("reason"), "n_pairs")
-    return repeat_rows(listed, "n_pairs").drop("copy_no")
+    unpriced = _pairs(dispatch, prices).where(F.col("final_price").isNull())
+    return unpriced.select(*_LISTED, reason.alias("reason"))
 
 
-def dispatch_sums(dispatch: DataFrame) -> DataFrame:
-    """Per plant and hour, the sums that profit needs. Sums of separate batches add up."""
-    return (
-        without_nulls(dispatch, "model_year")
-        .groupBy(*MARKET_HOUR, "plant_id")
-        .agg(
-            F.count("capacity_mw").alias("n_capacities"),
-            F.sum("capacity_mw").alias("capacity_sum"),
-            F.sum(F.when(F.col("var_cost").isNotNull(), F.col("dispatch_mw"))).alias("energy_sum"),
-            F.sum(F.col("var_cost") * F.col("dispatch_mw")).alias("cost_sum"),
-        )
+def dispatch_terms(dispatch: DataFrame) -> DataFrame:
+    """Per dispatch row, the ``DISPATCH_TERMS`` that profit needs. Those of an hour may be added."""
+    terms = (
+        F.isnotnull("capacity_mw").cast("bigint"),
+        F.col("capacity_mw"),
+        F.when(F.isnotnull("var_cost"), F.col("dispatch_mw")),
+        F.col("var_cost") * F.col("dispatch_mw"),
     )
+    named = (term.alias(name) for name, term in zip(DISPATCH_TERMS, terms))
+    return without_nulls(dispatch, "model_year").select(*MARKET_HOUR, "plant_id", *named)
 
 
 def price_sums(prices: DataFrame) -> DataFrame:
-    """Per region and hour, the sums that profit needs. Sums of separate batches add up."""
+    """Per region and hour, the ``PRICE_TERMS`` that profit needs. Those of batches add up."""
     return prices.groupBy(*MARKET_HOUR).agg(
         F.count("*").alias("n_price_rows"),
         F.count("final_price").alias("n_prices"),
@@ -87,16 +82,10 @@ def price_sums(prices: DataFrame) -> DataFrame:
     )
 
 
-def merge_price_sums(parts: DataFrame) -> DataFrame:
-    """Add up the ``price_sums`` of several batches."""
-    sums = [F.sum(name).alias(name) for name in ("n_price_rows", "n_prices", "price_sum")]
-    return parts.groupBy(*MARKET_HOUR).agg(*sums)
-
-
 def yearly_margins(dispatch_hours: DataFrame, price_hours: DataFrame) -> DataFrame:
     """``margin_sum`` and ``mean_capacity_mw`` of each plant and year, over all pairs of rows.
 
-    Takes ``dispatch_sums`` and ``price_sums``. Unpriced hours earn nothing but count in capacity.
+    Takes ``dispatch_terms`` and ``price_sums``. Unpriced hours earn nothing but count in capacity.
     """
     margin = F.col("price_sum") * F.col("energy_sum") + F.col("n_prices") * F.col("cost_sum")
     partners = F.coalesce("n_price_rows", F.lit(1)).cast("double")
@@ -115,17 +104,15 @@ def yearly_margins(dispatch_hours: DataFrame, price_hours: DataFrame) -> DataFra
 
 def capture_prices(dispatch: DataFrame, prices: DataFrame) -> DataFrame:
     """The mean price that a plant's energy fetches, against the plain mean of its region."""
-    price_hours = price_sums(without_nulls(prices, "final_price"))
+    price_hours = staged(price_sums(without_nulls(prices, "final_price")))
     region_year = ["scenario", "region_id", "model_year"]
     base = price_hours.groupBy(*region_year).agg(
         (F.sum("price_sum") / F.sum("n_prices")).alias("base_price")
     )
-    energy = F.sum(F.col("dispatched") * F.col("n_prices"))
-    revenue = F.sum(F.col("dispatched") * F.col("price_sum"))
+    energy = F.sum(F.col("dispatch_mw") * F.col("n_prices"))
+    revenue = F.sum(F.col("dispatch_mw") * F.col("price_sum"))
     captured = (
         without_nulls(dispatch, "dispatch_mw")
-        .groupBy(*MARKET_HOUR, "plant_id")
-        .agg(F.sum("dispatch_mw").alias("dispatched"))
         .join(price_hours, MARKET_HOUR)
         .groupBy(*region_year, "plant_id")
         .agg(energy.alias("energy_mwh"), per_positive(revenue, energy).alias("capture_price"))
@@ -140,25 +127,17 @@ def peak_share(dispatch: DataFrame, prices: DataFrame, percent: int = 1) -> Data
     """How much of a plant's margin, over all scenarios and years, its best hours bring."""
     margins = attach_prices(dispatch, prices).withColumn("margin", hourly_margin())
     counts = count_values(without_nulls(margins, "margin"), ["plant_id"], "margin", "n_pairs")
-    totals = counts.groupBy("plant_id").agg(
-        F.sum("ties").alias("n_rows"), F.sum(F.col("margin") * F.col("ties")).alias("margin_sum")
-    )
     n_peak = F.ceil(F.col("group_size") * percent / 100)
-    best_bands = F.col("block_start") < n_peak
-    taken = F.least("ties", n_peak - F.col("preceding"))
-    peaks = (
-        rank_values(counts, ["plant_id"], "margin", descending=True, only_blocks=best_bands)
-        .where(taken > 0)
-        .groupBy("plant_id")
-        .agg(
-            F.sum(taken).alias("n_peak"),
-            F.sum(F.col("margin") * taken).alias("peak_margin"),
-            F.min("margin").alias("peak_threshold"),
-        )
-    )
-    share = per_positive(F.col("peak_margin"), F.col("margin_sum")).alias("peak_share")
-    return totals.join(peaks, "plant_id").select(
-        "plant_id", "n_rows", "n_peak", "margin_sum", "peak_margin", "peak_threshold", share
+    taken = F.when(n_peak > F.col("preceding"), F.least("ties", n_peak - F.col("preceding")))
+    total, peak = F.sum(F.col("margin") * F.col("ties")), F.sum(F.col("margin") * taken)
+    plants = rank_values(counts, ["plant_id"], "margin", descending=True).groupBy("plant_id")
+    return plants.agg(
+        F.sum("ties").alias("n_rows"),
+        F.sum(taken).alias("n_peak"),
+        total.alias("margin_sum"),
+        peak.alias("peak_margin"),
+        F.min(F.when(taken > 0, F.col("margin"))).alias("peak_threshold"),
+        per_positive(peak, total).alias("peak_share"),
     )
 
 
@@ -185,3 +164,29 @@ def curtailment(
             per_positive(F.sum("unused"), F.sum("available")).alias("unused_share"),
         )
     )
+
+
+def _quotes(prices: DataFrame) -> DataFrame:
+    return staged(count_values(prices, MARKET_HOUR, "final_price"))
+
+
+def _with_quotes(dispatch: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
+    return dispatch.join(quotes, MARKET_HOUR, how).select(
+        *_LISTED,
+        "final_price",
+        F.coalesce("ties", F.lit(1)).alias("n_pairs"),
+        F.col("ties").isNotNull().alias("has_price_row"),
+    )
+
+
+def _pairs(dispatch: DataFrame, prices: DataFrame) -> DataFrame:
+    """``attach_prices`` with a row per pair. Only very many copies are spread over other tasks."""
+    quotes, n_pairs = _quotes(prices), F.col("n_pairs")
+    ordinary = _with_quotes(dispatch, quotes, "left").where(n_pairs <= COPIES_PER_CHUNK)
+    copies = F.explode(F.sequence(F.lit(0), n_pairs - 1))
+    pairs = ordinary.withColumn("copy_no", copies).drop("n_pairs")
+    if (hot := quotes.where(F.col("ties") > COPIES_PER_CHUNK)).count():
+        pairs = pairs.unionByName(
+            repeat_rows(_with_quotes(dispatch, staged(hot), "inner"), "n_pairs")
+        )
+    return pairs

@@ -28,6 +28,12 @@ def both_shapes(profiles: DataFrame, knots: DataFrame) -> DataFrame:
     return nearest_lookup(profiles, knots).select(*keys, F.inline(shapes))
 
 
+def stored_shapes(profiles: DataFrame, shape_b_profiles: DataFrame) -> DataFrame:
+    """``both_shapes`` without a second lookup, where shape B and solar are already a table."""
+    wind = profiles.where(is_wind(F.col("tech"))).withColumn("shape", F.lit(SHAPE_A))
+    return wind.unionByName(shape_b_profiles).drop("series_name")
+
+
 def attach_profiles(plant_map: DataFrame, offered: DataFrame) -> DataFrame:
     """Give each listing of a plant the hours of the series of its region, technology and shape."""
     return _with_shape_key(offered).join(broadcast_if_small(_listings(plant_map)), _SERIES)

@@ -5,18 +5,17 @@ along its order. Each block is sorted by itself, and only the blocks' sizes meet
 columns must not be null.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-MAX_GROUP_ROWS = 50_000
+from windtally.runtime.scratch import staged
+
+MAX_GROUP_ROWS = 500_000
+COPIES_PER_CHUNK = 4096
 
 _MAX_LISTED_GROUPS = 10_000
-_BANDS_PER_LOG_UNIT = 256
-_COPIES_PER_CHUNK = 4096
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -26,8 +25,10 @@ def by_group_size(
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that suit one task, and the costlier ``hot`` to the others.
 
-    The groups are counted right away. If too many are hot to list them, all are treated as hot.
+    ``df`` is computed once and staged, and its groups are counted there. If too many are hot to
+    list them, all are treated as hot.
     """
+    df = staged(df)
     oversized = df.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS)
     hot_keys = oversized.select(*keys).limit(_MAX_LISTED_GROUPS + 1).toArrow()
     if not hot_keys.num_rows:
@@ -40,9 +41,13 @@ def by_group_size(
     )
 
 
-def value_band(value: Column) -> Column:
-    """A block number that never falls as the value rises, on a logarithmic scale."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+def in_bands(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add a ``band`` number that never falls along a group's order.
+
+    The edges are quantiles of Spark's sample of the rows, so the bands are about equally large
+    however narrow the range of values is. Staging fixes them once for all later steps.
+    """
+    return staged(df.repartitionByRange(*keys, *order).withColumn("band", F.spark_partition_id()))
 
 
 def number_rows(
@@ -62,69 +67,54 @@ def count_values(
 
 
 def rank_values(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    descending: bool = False,
-    only_blocks: Column | None = None,
+    counts: DataFrame, keys: Sequence[str], value: str, descending: bool = False
 ) -> DataFrame:
     """Add to ``count_values`` how many rows are ``preceding`` each value, and the ``group_size``.
 
-    Nulls come last. A caller that needs only some ranks names their blocks with a condition on
-    ``block_start``, ``block_size`` and ``group_size``; the other blocks are never sorted.
+    Nulls come last.
     """
-    ascending = -F.col(value) if descending else F.col(value)
-    band = value_band(F.coalesce(ascending, F.lit(math.inf)))
-    order = [ascending.asc_nulls_last()]
-    return _count_preceding(counts, keys, order, band, F.col("ties"), only_blocks)
+    order, ties = (F.desc_nulls_last if descending else F.asc_nulls_last)(value), F.col("ties")
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys).orderBy(order)
+        size = F.sum(ties).over(_whole(group))
+        return rows.withColumns({"preceding": _sum_before(ties, group), "group_size": size})
+
+    return by_group_size(counts, keys, ordinary, lambda rows: _rank_in_bands(rows, keys, order))
 
 
 def number_descending(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's values with their ``position``, from 1 for the greatest; nulls come last."""
+    order = F.desc_nulls_last(value)
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value)))
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
         return rows.select(*keys, position.alias("position"), value)
 
     def hot(rows: DataFrame) -> DataFrame:
-        ranked = rank_values(count_values(rows, keys, value), keys, value, descending=True)
+        ranked = _rank_in_bands(count_values(rows, keys, value), keys, order)
         position = (F.col("preceding") + F.col("copy_no") + 1).cast("int")
         return repeat_rows(ranked, "ties").select(*keys, position.alias("position"), value)
 
-    return by_group_size(df, keys, ordinary, hot)
+    return by_group_size(df.select(*keys, value), keys, ordinary, hot)
+
+
+def quantile(value: str, level: float, n_values: Column) -> Column:
+    """An aggregate over ``rank_values``: the interpolated quantile of a group's ``n_values``."""
+    place = (n_values - 1) * level
+    low = F.max(F.when(F.col("preceding") <= F.floor(place), F.col(value)))
+    high = F.max(F.when(F.col("preceding") <= F.ceil(place), F.col(value)))
+    return low + (high - low) * F.max(place - F.floor(place))
 
 
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
 ) -> DataFrame:
     """Per group with values, ``n_values`` and a linearly interpolated quantile for each level."""
-    places = {name: (F.col("group_size") - 1) * level for name, level in levels.items()}
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        group = Window.partitionBy(*keys).orderBy(value)
-        size = F.count("*").over(_whole(group))
-        return rows.withColumns({"preceding": F.row_number().over(group) - 1, "group_size": size})
-
-    def hot(rows: DataFrame) -> DataFrame:
-        start, end = F.col("block_start"), F.col("block_start") + F.col("block_size")
-        nearby = reduce(Column.__or__, ((at > start - 1) & (at < end) for at in places.values()))
-        counts = count_values(rows, keys, value)
-        return rank_values(counts, keys, value, only_blocks=nearby).drop("ties")
-
-    def interpolated(place: Column) -> Column:
-        low = F.max(F.when(F.col("preceding") <= F.floor(place), F.col(value)))
-        high = F.max(F.when(F.col("preceding") <= F.ceil(place), F.col(value)))
-        return low + (high - low) * F.max(place - F.floor(place))
-
-    values = df.select(*keys, value).where(F.col(value).isNotNull())
-    return (
-        by_group_size(values, keys, ordinary, hot)
-        .groupBy(*keys)
-        .agg(
-            F.max("group_size").alias("n_values"),
-            *(interpolated(place).alias(name) for name, place in places.items()),
-        )
-    )
+    counts, size = count_values(df.where(F.isnotnull(value)), keys, value), F.col("group_size")
+    quantiles = [quantile(value, level, size).alias(name) for name, level in levels.items()]
+    groups = rank_values(counts, keys, value).groupBy(*keys)
+    return groups.agg(F.max(size).alias("n_values"), *quantiles)
 
 
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
@@ -133,9 +123,9 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     The copies of one row are produced in chunks by many tasks.
     """
     last = F.col(copies) - 1
-    starts = F.sequence(F.lit(0).cast("bigint"), last, F.lit(_COPIES_PER_CHUNK))
+    starts = F.sequence(F.lit(0).cast("bigint"), last, F.lit(COPIES_PER_CHUNK))
     chunks = df.withColumn("chunk_start", F.explode(starts))
-    chunk_end = F.least(F.col("chunk_start") + _COPIES_PER_CHUNK - 1, last)
+    chunk_end = F.least(F.col("chunk_start") + COPIES_PER_CHUNK - 1, last)
     return (
         chunks.repartition(*chunks.columns)
         .withColumn("copy_no", F.explode(F.sequence("chunk_start", chunk_end)))
@@ -143,13 +133,13 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     )
 
 
+def _rank_in_bands(counts: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    banded = in_bands(counts, keys, [order])
+    return _count_preceding(banded, keys, [order], F.col("band"), F.col("ties")).drop("band")
+
+
 def _count_preceding(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    block: Column,
-    weight: Column,
-    only_blocks: Column | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column, weight: Column
 ) -> DataFrame:
     # For a block that might be null Spark would add a filter to one side of the join below, and
     # the two sides could no longer share the shuffles that lead to ``df``.
@@ -165,8 +155,6 @@ def _count_preceding(
             }
         )
     )
-    if only_blocks is not None:
-        blocks = blocks.where(only_blocks)
     in_block = _sum_before(weight, Window.partitionBy(*keys, "block").orderBy(*order))
     return blocked.join(blocks, [*keys, "block"]).select(
         *df.columns, (F.col("block_start") + in_block).alias("preceding"), "group_size"

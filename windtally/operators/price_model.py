@@ -4,7 +4,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,17 +61,22 @@ def price_examples(region_results: DataFrame, regions: DataFrame, features: Data
     return hours.agg(F.avg("price").alias("price")).join(features, [*POINT, "region_name"])
 
 
-def fit_price_model(training: DataFrame) -> PipelineModel:
-    """Fit a ridge regression whose ``transform`` adds ``predicted_price``; 0 without examples.
+def without_spikes(examples: DataFrame) -> DataFrame:
+    """Limit each region's prices to its 1st and 99th percentile.
 
-    Scarcity spikes are not caused by weather alone and would dominate a least-squares fit, so each
-    region's prices are first limited to its 1st and 99th percentile.
+    Scarcity spikes are not caused by weather alone and would dominate a least-squares fit of the
+    typical hour. They do belong in a mean price, so a model for means must not be fitted on this.
     """
-    limits = exact_quantiles(training, ["region_name"], "price", {"low": 0.01, "high": 0.99})
-    label = F.least(F.greatest("price", "low"), "high").alias("label")
-    limited = training.join(summary_lookup(limits), "region_name")
-    limited = staged(limited.select(*_CATEGORIES, *_WEATHER, *_SEASON, label))
-    if limited.isEmpty():
+    limits = exact_quantiles(examples, ["region_name"], "price", {"low": 0.01, "high": 0.99})
+    limited = examples.join(summary_lookup(limits), "region_name")
+    return limited.withColumn("price", F.least(F.greatest("price", "low"), "high"))
+
+
+def fit_price_model(training: DataFrame) -> PipelineModel:
+    """Fit a ridge regression whose ``transform`` adds ``predicted_price``; 0 without examples."""
+    label = F.col("price").alias("label")
+    labelled = staged(training.select(*_CATEGORIES, *_WEATHER, *_SEASON, label))
+    if labelled.isEmpty():
         untrained = SQLTransformer(statement="SELECT *, 0D AS predicted_price FROM __THIS__")
         return PipelineModel([untrained])
     indexes = [f"{name}_index" for name in _CATEGORIES]
@@ -81,14 +92,18 @@ def fit_price_model(training: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=[*flags, *_WEATHER, *_SEASON], outputCol="features"),
         LinearRegression(solver="normal", regParam=_RIDGE, predictionCol="predicted_price"),
     ]
-    return Pipeline(stages=stages).fit(limited)
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def yearly_estimates(
-    model: PipelineModel, features: DataFrame, model_years: Sequence[int]
+    model: PipelineModel, features: DataFrame, model_years: Sequence[int] | None = None
 ) -> DataFrame:
-    """The mean predicted price of each scenario and region in the given model years."""
-    years = F.explode(F.lit(sorted(set(model_years))))
+    """The mean predicted price of each scenario and region, by default in all years it learned."""
+    if model_years is None:
+        indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
+        place = _CATEGORIES.index("model_year")
+        model_years = [int(year) for indexer in indexers for year in indexer.labelsArray[place]]
+    years = F.explode(F.lit(sorted(set(model_years))).cast("array<int>"))
     hours = model.transform(valid_hours(features).withColumn("model_year", years))
     return hours.groupBy("scenario", "region_name", "model_year").agg(
         F.count("*").alias("n_hours"), F.avg("predicted_price").alias("predicted_mean_price")

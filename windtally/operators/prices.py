@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windtally.functions.calendar import day_of_hour, hour_date, hour_timestamp
-from windtally.operators.ordering import exact_quantiles, number_descending
+from windtally.operators.ordering import count_values, number_descending, quantile, rank_values
 from windtally.operators.tidy import label, valid_hours, without_nulls
-from windtally.runtime.scratch import broadcast_if_small
+from windtally.runtime.scratch import broadcast_if_small, summary_lookup
 from windtally.study import CALENDAR_YEARS, STUDY_YEARS, YearRange
 
 PRICE_FIELDS = ("region_id", "model_year", "hour_no", "price", "markup", "start_cost")
@@ -80,8 +80,11 @@ def yearly_prices(prices: DataFrame) -> DataFrame:
 
 
 def yearly_price_matrix(prices: DataFrame, years: YearRange = STUDY_YEARS) -> DataFrame:
-    """Mean final prices with a row per scenario and region, and a column ``y<year>`` per year."""
-    columns = list(range(years[0], years[1] + 1))
+    """Mean final prices with a row per scenario and region, and a column ``y<year>`` per year.
+
+    The study's years always have their columns, so reports for different ``years`` fit together.
+    """
+    columns = sorted({year for a, b in (years, STUDY_YEARS) for year in range(a, b + 1)})
     matrix = prices.groupBy("scenario", "region_name").pivot("model_year", columns)
     return matrix.avg("final_price").toDF("scenario", "region_name", *(f"y{y}" for y in columns))
 
@@ -120,18 +123,24 @@ def resample_prices(prices: DataFrame, column: str = "price") -> DataFrame:
 
 
 def price_summary(prices: DataFrame, column: str = "price") -> DataFrame:
-    """Count, mean, sample variance, exact median and range per scenario and region."""
-    keys = ["scenario", "region_name"]
-    moments = prices.groupBy(*keys).agg(
-        F.count(column).alias("n_prices"),
-        F.avg(column).alias("mean_price"),
-        F.var_samp(column).alias("variance_price"),
-        F.max(column).alias("max_price"),
-        F.min(column).alias("min_price"),
+    """Count, mean, sample variance, exact median and range per scenario and region.
+
+    The prices are read once. Moments and ranks both come from the counts of distinct values.
+    """
+    keys, value, n_prices = ["scenario", "region_name"], F.col(column), F.col("n_prices")
+    ties = F.when(value.isNotNull(), F.col("ties")).otherwise(0)
+    ranked = rank_values(count_values(prices, keys, column), keys, column)
+    means = ranked.groupBy(*keys).agg(
+        F.sum(ties).alias("n_prices"),
+        F.try_divide(F.sum(value * ties), F.sum(ties)).alias("mean_price"),
     )
-    medians = exact_quantiles(prices, keys, column, {"median_price": 0.5})
-    return moments.join(medians, keys, "left").select(
-        *keys, "n_prices", "mean_price", "variance_price", "median_price", "max_price", "min_price"
+    squares = F.sum(ties * (value - F.col("mean_price")) ** 2)
+    groups = ranked.join(summary_lookup(means), keys).groupBy(*keys, "n_prices", "mean_price")
+    return groups.agg(
+        F.try_divide(squares, n_prices - 1).alias("variance_price"),
+        quantile(column, 0.5, n_prices).alias("median_price"),
+        F.max(value).alias("max_price"),
+        F.min(value).alias("min_price"),
     )
 
 

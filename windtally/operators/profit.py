@@ -13,9 +13,9 @@ from windtally.functions.labels import (
     wind_shape_of_year,
 )
 from windtally.functions.numbers import per_positive, present_value, round_total
-from windtally.operators.margins import PLANT_YEAR, dispatch_sums, price_sums, yearly_margins
+from windtally.operators.margins import PLANT_YEAR, dispatch_terms, price_sums, yearly_margins
 from windtally.operators.tidy import label, without_nulls
-from windtally.runtime.scratch import broadcast_if_small
+from windtally.runtime.scratch import broadcast_if_small, staged
 from windtally.study import KW_PER_MW, STUDY_YEARS, YearRange
 
 YEARLY_PROFIT_SCHEMA = (
@@ -46,7 +46,7 @@ def with_profit_per_kw(margins: DataFrame) -> DataFrame:
 
 def plant_profits(dispatch: DataFrame, prices: DataFrame) -> DataFrame:
     """Margin, mean capacity and profit per kW of each plant, year and scenario."""
-    return with_profit_per_kw(yearly_margins(dispatch_sums(dispatch), price_sums(prices)))
+    return with_profit_per_kw(yearly_margins(dispatch_terms(dispatch), staged(price_sums(prices))))
 
 
 def describe_plants(profits: DataFrame, plants: DataFrame, regions: DataFrame) -> DataFrame:

@@ -106,12 +106,21 @@ def content_digest(*tables: DataFrame) -> DataFrame:
 
 
 def input_versions(
-    results: Sequence[DataFrame], lookups: Sequence[DataFrame], years: YearRange = STUDY_YEARS
+    plant_results: DataFrame,
+    region_results: DataFrame,
+    lookups: Sequence[DataFrame],
+    years: YearRange = STUDY_YEARS,
 ) -> DataFrame:
-    """Per scenario and year, an ``input_version`` that changes with new results or lookups."""
-    origin = ["run_id", "written_at"]
-    rows = union_all(*(valid_hours(df, years).select(*SCENARIO_YEAR, *origin) for df in results))
-    digests = rows.groupBy(*SCENARIO_YEAR).agg(row_digest(*origin).alias("own"))
+    """Per scenario and year, an ``input_version`` that changes with any value that profits use."""
+
+    def hashed(rule: LatestRun, results: DataFrame) -> DataFrame:
+        rows = rule.accepted(valid_hours(results, years))
+        # The hash skips nulls, so a value could otherwise move to its empty neighbour unnoticed.
+        row = F.xxhash64(F.lit(rule.subject), *rows.columns, *map(F.isnull, rows.columns))
+        return rows.select(*SCENARIO_YEAR, row.alias("row"))
+
+    rows = union_all(hashed(LATEST_DISPATCH, plant_results), hashed(LATEST_PRICES, region_results))
+    digests = rows.groupBy(*SCENARIO_YEAR).agg(row_digest("row").alias("own"))
     version = F.concat_ws("/", "own", content_digest(*lookups).scalar())
     return digests.select(*SCENARIO_YEAR, version.alias("input_version"))
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windtally.functions.calendar import day_of_hour
@@ -18,11 +18,11 @@ from windtally.functions.numbers import clamp, per_positive
 from windtally.operators.actuals import MODELLED_SERIES
 from windtally.operators.profiles import DECIMALS
 from windtally.operators.tidy import valid_hours, without_nulls
-from windtally.runtime.scratch import staged
+from windtally.runtime.scratch import broadcast_if_small, staged
 from windtally.study import HOURS_PER_YEAR
 
 _HOURS_PER_BLOCK = 2200
-_SCENARIOS_PER_TILE = 128
+_SCENARIOS_PER_TILE, _VALUES_PER_TILE = 2048, 8 << 20
 _TIE = 1e-9
 
 _ZONE_PAIR = ["zone_a", "technology_a", "zone_b", "technology_b"]
@@ -160,14 +160,23 @@ def _distance_rows(zones: DataFrame, tile_size: int) -> DataFrame:
     The exact choice needs every distance. Tiles keep the work of a task the same for any number
     of scenarios, and the result is stored once for all picks.
     """
-    feature = F.xxhash64(*MODELLED_SERIES, day_of_hour(F.col("hour_no"))).alias("feature")
-    daily = zones.groupBy("scenario", feature).agg(F.avg("unavailability").alias("mean"))
-    vectors = staged(
-        without_nulls(daily, "mean")
-        .groupBy("scenario")
-        .agg(F.collect_list(F.struct("feature", "mean")).alias("days"))
-        .select("scenario", "days.feature", "days.mean")
-    )
+    day = [*MODELLED_SERIES, day_of_hour(F.col("hour_no")).alias("day_no")]
+    daily = zones.groupBy("scenario", *day).agg(F.avg("unavailability").alias("mean"))
+    daily = staged(without_nulls(daily, "mean"))
+    # Zones and days do not grow with a study, so one task can number them.
+    feature = [*MODELLED_SERIES, "day_no"]
+    place = F.row_number().over(Window.orderBy(*feature)) - 1
+    places = staged(daily.select(*feature).distinct().withColumn("place", place))
+    n_features = places.count()
+
+    def dense(days: pd.DataFrame) -> pd.DataFrame:
+        vector = np.full(n_features, np.nan)
+        vector[days["place"]] = days["mean"]
+        return days[["scenario"]].head(1).assign(vector=[vector.tobytes()])
+
+    by_scenario = daily.join(broadcast_if_small(places), feature).drop(*feature).groupBy("scenario")
+    vectors = staged(by_scenario.applyInPandas(dense, "scenario string, vector binary"))
+    tile_size = min(tile_size, _VALUES_PER_TILE // (n_features + 1) + 1)
     n_tiles = max(1, math.ceil(vectors.count() / tile_size))
     home = F.pmod(F.hash("scenario"), n_tiles)
     every = F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))
@@ -182,20 +191,27 @@ def _distance_rows(zones: DataFrame, tile_size: int) -> DataFrame:
 def _tile_distances(candidates: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     rows = []
     if len(candidates) and len(members):
-        both = pd.concat([candidates, members])
-        features = np.unique(np.concatenate(both["feature"].tolist()))
-        vectors = np.full((len(both), len(features)), np.nan)
-        for vector, own_features, means in zip(vectors, both["feature"], both["mean"]):
-            vector[features.searchsorted(own_features)] = means
+        left, right = (
+            np.stack(list(map(np.frombuffer, it["vector"]))) for it in (candidates, members)
+        )
         tile, labels = members["tile"].iloc[0], members["scenario"].tolist()
-        for candidate, vector in zip(candidates["scenario"], vectors):
-            squares = (vectors[len(candidates) :] - vector) ** 2
-            common = (~np.isnan(squares)).sum(axis=1)
-            distance = np.sqrt(np.nansum(squares, axis=1) / np.maximum(common, 1))
-            rows.append((candidate, tile, labels, np.where(common > 0, distance, 1.0)))
+        distances = zip(candidates["scenario"], _root_mean_squares(left, right))
+        rows = [(candidate, tile, labels, row) for candidate, row in distances]
     return pd.DataFrame(rows, columns=["candidate", "tile", "scenarios", "distances"])
 
 
+def _root_mean_squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The distance of every left to every right row over the values both have; 1 without any."""
+    in_left, in_right = 1.0 - np.isnan(left), 1.0 - np.isnan(right)
+    x, y = np.nan_to_num(left), np.nan_to_num(right)
+    common, sizes = in_left @ in_right.T, x**2 @ in_right.T + in_left @ (y**2).T
+    squares = sizes - 2 * x @ y.T
+    # For nearly equal rows the products cancel, so those few pairs are subtracted directly.
+    for a, b in zip(*np.nonzero(squares < 1e-4 * sizes)):
+        squares[a, b] = np.nansum((left[a] - right[b]) ** 2)
+    return np.where(common > 0, np.sqrt(squares / np.maximum(common, 1)), 1.0)
+
+
 def _best_addition(distances: DataFrame, picks: list[str]) -> str | None:
     """The unpicked scenario that leaves the least summed distance to the nearest pick."""
 

@@ -47,6 +47,11 @@ def valid_hours(df: DataFrame, years: YearRange | None = None) -> DataFrame:
     return valid.where(F.col("model_year").between(*years)) if years else valid
 
 
+def in_years(df: DataFrame, column: str, years: YearRange) -> DataFrame:
+    """Repeat a few rows, such as scenario labels, for every year of a range."""
+    return df.withColumn(column, F.explode(F.sequence(*map(F.lit, years))))
+
+
 def without_nulls(df: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows that have all the columns. Unlike ``dropna`` this reaches the file scan."""
     return df.where(reduce(Column.__and__, (F.col(name).isNotNull() for name in columns)))

@@ -47,9 +47,8 @@ def actuals_vs_scenario(
     sides = _both_sides(spark, data_dir, target_year, _chosen(tech))
     comparison = staged(actuals.compare_to_scenario(*sides))
     with Output(spark, out_dir) as out:
-        out.side_table("unavailability_summary", comparison, ["tech"], **_SUMMARY_FILES)
-        hours = actuals.full_load_hours(comparison)
-        out.side_table("full_load_hour_summary", hours, ["tech"], **_SUMMARY_FILES)
+        _write_summary(out, "unavailability_summary", comparison, tech)
+        _write_summary(out, "full_load_hour_summary", actuals.full_load_hours(comparison), tech)
     return comparison
 
 
@@ -68,7 +67,7 @@ def actuals_vs_ensemble(
     sides = _both_sides(spark, data_dir, target_year, _chosen(tech))
     comparison = staged(actuals.compare_to_ensemble(*sides))
     with Output(spark, out_dir) as out:
-        out.side_table("ensemble_summary", comparison, ["tech"], **_SUMMARY_FILES)
+        _write_summary(out, "ensemble_summary", comparison, tech)
     return comparison
 
 
@@ -94,7 +93,7 @@ def comparison_matrix(
     """
     sides = _both_sides(spark, data_dir, target_year, _chosen(tech))
     cells = actuals.summary_matrix(actuals.compare_to_ensemble(*sides), actuals.ENSEMBLE_METRICS)
-    return _write_sheets(cells, out_dir, "ensemble_matrices")
+    return _write_sheets(cells, out_dir, "ensemble_matrices", tech)
 
 
 def scenario_comparison_matrix(
@@ -109,7 +108,7 @@ def scenario_comparison_matrix(
     sides = _both_sides(spark, data_dir, target_year, _chosen(tech))
     comparison = actuals.compare_to_scenario(*sides).withColumns(actuals.full_load_columns())
     cells = actuals.summary_matrix(comparison, actuals.SCENARIO_METRICS)
-    return _write_sheets(cells, out_dir, "scenario_matrices")
+    return _write_sheets(cells, out_dir, "scenario_matrices", tech)
 
 
 def actuals_hourly_residuals(
@@ -156,15 +155,21 @@ def learned_transfer_curve(
     residuals = actuals.hourly_residuals(*_both_sides(spark, data_dir, target_year, WIND_TECHS))
     curve = staged(calibration.learned_curve(residuals))
     with Output(spark, out_dir) as out:
-        out.side_table("transfer_curves.parquet", calibration.as_curve_sheet(curve), ["tech"])
+        sheet = calibration.as_curve_sheet(curve)
+        out.side_table("transfer_curves.parquet", sheet, ["tech"], covering=True)
     return curve
 
 
-def _write_sheets(cells: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+def _write_summary(out: Output, name: str, rows: DataFrame, tech: str | None) -> None:
+    covered = F.col("tech").isin(*_chosen(tech))
+    out.side_table(name, rows, ["tech"], covering=covered, **_SUMMARY_FILES)
+
+
+def _write_sheets(cells: DataFrame, out_dir: str | None, name: str, tech: str | None) -> DataFrame:
     cells = staged(cells)
     with Output(cells.sparkSession, out_dir) as out:
-        lines = actuals.matrix_lines(cells)
-        write_lines(lines, out.path(name), ["scenario", "tech"], "summary_{tech}")
+        lines, covered = staged(actuals.matrix_lines(cells)), F.col("tech").isin(*_chosen(tech))
+        write_lines(lines, out.path(name), ["scenario", "tech"], "summary_{tech}", covering=covered)
     return cells
 
 

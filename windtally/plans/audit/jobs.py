@@ -29,13 +29,12 @@ def plant_result_validation(
     """Store usable and quarantined plant results apart, and count the verdicts per scenario."""
     check_table(spark, data_dir, "plant_results", ["scenario", *margins.DISPATCH_FIELDS])
     study = StudyData(spark, data_dir, scenarios)
-    results = study.table("plant_results")
-    judged = audit.with_verdict(results, study.table("plants"), years)
-    is_usable = F.col("verdict") == audit.USABLE
+    judged = audit.with_verdict(study.table("plant_results"), study.table("plants"), years)
+    is_usable, covered = F.col("verdict") == audit.USABLE, study.requested("plant_results")
     usable, quarantined = judged.where(is_usable).drop("verdict"), judged.where(~is_usable)
     with Output(spark, out_dir) as out:
-        out.side_table("usable_plant_results", usable, ["scenario"], covering=results)
-        out.side_table("quarantined_plant_results", quarantined, ["scenario"], covering=results)
+        out.side_table("usable_plant_results", usable, ["scenario"], covering=covered)
+        out.side_table("quarantined_plant_results", quarantined, ["scenario"], covering=covered)
     return status_counts(judged, "scenario", "verdict")
 
 

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.operators import curves, mapping, model_input, profiles
-from windtally.operators.tidy import checklist, only_scenarios, without_nulls
+from windtally.operators.tidy import only_scenarios, without_nulls
 from windtally.plans.study_data import StudyData
 from windtally.runtime.scratch import staged
 from windtally.sinks.exports import write_model_input
 from windtally.sinks.output import Output
+from windtally.sinks.tables import write_table
 from windtally.sources import profile_files
 from windtally.sources.folders import profile_lines, profile_paths
-from windtally.sources.profile_files import WS_SCHEME, YEAR_SCHEME, NamingScheme
-from windtally.sources.tables import check_table, only_partitions, partition_labels, scenario_table
+from windtally.sources.profile_files import PREAMBLE_LINES, WS_SCHEME, YEAR_SCHEME, NamingScheme
+from windtally.sources.tables import check_table, partition_labels, read_partitions
+from windtally.sources.text_files import SUMMARY_COLUMNS, read_text_files
 from windtally.study import MODEL_VARIANT, Scenarios
 
 _DELIVERY = ["delivery"]
@@ -45,13 +47,13 @@ def profile_file_cells(
 
     The report ``unusable_files`` lists those without a header or without data lines.
     """
-    lines = profile_lines(spark, data_dir, files_dir)
-    catalog = profile_files.file_catalog(profile_paths(spark, data_dir, files_dir))
-    recognised = staged(without_nulls(catalog, "scheme").select("file_path", "delivery"))
+    texts = read_text_files(profile_lines(spark, data_dir, files_dir), PREAMBLE_LINES)
+    catalog = staged(profile_files.file_catalog(texts.summaries()))
+    recognised = without_nulls(catalog, "scheme").select("file_path", "delivery", *SUMMARY_COLUMNS)
     with Output(spark, out_dir) as out:
-        out.report("unusable_files", profile_files.unusable_files(lines, recognised))
-        cells = profile_files.read_profiles(lines, recognised).drop("cell")
-        return out.table("profile_cells", cells, _DELIVERY, covering=recognised).drop("delivery")
+        out.report("unusable_files", profile_files.unusable_files(recognised))
+        cells = profile_files.profile_cells(texts, recognised).drop("cell")
+        return out.table("profile_cells", cells, _DELIVERY, covering=catalog).drop("delivery")
 
 
 def model_input_from_year_files(
@@ -117,44 +119,39 @@ def build_model_input(
     check_table(spark, data_dir, "plant_map", model_input.PLANT_MAP_COLUMNS)
     plant_map, knots, required = study.table("plant_map"), study.knots(), _required(study)
 
+    # The lines are read once. One staged summary per file serves the catalog and its reports.
     lines = profile_lines(spark, data_dir, files_dir)
-    delivered = profile_files.file_catalog(profile_paths(spark, data_dir, files_dir))
-    edition = delivered.where(F.col("scheme") == scheme.name)
+    texts = read_text_files(lines.where(scheme.names(F.col("file_path"))), PREAMBLE_LINES)
+    edition = profile_files.file_catalog(texts.summaries()).where(F.col("scheme") == scheme.name)
     catalog = staged(profile_files.select_inputs(edition, required, {scheme.name: target_year}))
     selected = catalog.where("selected")
     out.report("missing_files", mapping.missing_inputs(required, catalog))
-    out.report("unusable_files", profile_files.unusable_files(lines, selected))
-
+    out.report("unusable_files", profile_files.unusable_files(selected))
     deliveries = partition_labels(catalog, _DELIVERY)
-    cells = profile_files.read_profiles(lines, selected)
-    regions = _store_region_profiles(cells, study.zone_weights(), deliveries, out)
-    shaped = curves.shape_b(regions, plant_map, knots)
-    out.side_table("delivered_shape_b_profiles", shaped, _DELIVERY, covering=deliveries)
-
-    offered = model_input.both_shapes(regions, knots)
-    expected = checklist(deliveries, scenario_table(spark, study.scenarios))
-    out.report("coverage_gaps", model_input.coverage_gaps(plant_map, offered, expected, _DELIVERY))
-    attached = model_input.attach_profiles(plant_map, only_scenarios(offered, study.scenarios))
-    rows = staged(model_input.model_input(attached, variant_id, _DELIVERY))
-    out.report("scenario_files", model_input.file_status(rows, expected))
-    write_model_input(rows, out.path("delivered_model_input"), ["delivery", "scenario"])
-    return rows
-
-
-def _store_region_profiles(
-    cells: DataFrame, weights: DataFrame, deliveries: DataFrame, out: Output
-) -> DataFrame:
-    """Store the zone profiles, blend the stored ones into regions, and store those."""
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        stored = out.table(name, rows, _DELIVERY, ["series_name"], covering=deliveries)
-        return only_partitions(stored, deliveries)
+        write_table(rows, out.path(name), _DELIVERY, covering=deliveries)
+        return read_partitions(out.path(name), rows.schema, deliveries)
 
+    cells, weights = profile_files.profile_cells(texts, selected), study.zone_weights()
     zones = profiles.unavailability(cells, F.col("capacity_factor"), _DELIVERY)
     zones = store("delivered_zone_profiles", zones)
     status = profiles.build_status(zones, weights, _DELIVERY)
     out.report("incomplete_regions", profiles.incomplete_regions(status))
-    return store("delivered_region_profiles", profiles.region_profiles(zones, weights, _DELIVERY))
+    regions = store(
+        "delivered_region_profiles", profiles.region_profiles(zones, weights, _DELIVERY)
+    )
+    shaped = store("delivered_shape_b_profiles", curves.shape_b(regions, plant_map, knots))
+
+    offered = model_input.stored_shapes(regions, shaped)
+    expected = deliveries.withColumn("scenario", F.explode(F.lit(sorted(set(study.scenarios)))))
+    out.report("coverage_gaps", model_input.coverage_gaps(plant_map, offered, expected, _DELIVERY))
+    attached = model_input.attach_profiles(plant_map, only_scenarios(offered, study.scenarios))
+    rows = staged(model_input.model_input(attached, variant_id, _DELIVERY))
+    out.report("scenario_files", model_input.file_status(rows, expected))
+    root = out.path("delivered_model_input")
+    write_model_input(rows, root, ["delivery", "scenario"], covering=deliveries)
+    return rows
 
 
 def _required(study: StudyData) -> DataFrame:

@@ -15,7 +15,7 @@ from windtally.operators.tidy import status_counts, union_all, union_distinct, w
 from windtally.plans.model_output.steps import expected_scenarios
 from windtally.runtime.scratch import staged, summary_lookup
 from windtally.sinks.output import Output
-from windtally.sinks.tables import write_table
+from windtally.sinks.tables import Covering, requested, write_table
 from windtally.sources import profile_files, sheets
 from windtally.sources.archives import ARCHIVE_PREFIX, read_archives
 from windtally.sources.folders import profile_lines, profile_paths, read_folder, study_files
@@ -68,8 +68,8 @@ def import_transfer_curve(spark: SparkSession, data_dir: str, *, file: str, tech
         raise ValueError(f"unknown technology {tech!r}; choose from {', '.join(WIND_TECHS)}")
     workbooks = read_workbooks(read_folder(spark, file), FIRST_SHEET)
     _refuse(workbooks.unreadable)
-    curve = sheets.transfer_curve_rows(workbooks.cells, tech)
-    return _store(curve, data_dir, "transfer_curves", ["tech"])
+    curve = sheets.transfer_curve_rows(workbooks.cells, F.lit(tech))
+    return _store(curve, data_dir, "transfer_curves", ["tech"], covering=F.col("tech") == tech)
 
 
 def import_capacity_factors(spark: SparkSession, data_dir: str, *, files_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def import_capacity_factors(spark: SparkSession, data_dir: str, *, files_dir: st
     editions = without_nulls(catalog, "scheme").groupBy(*ZONE_SERIES)
     latest = staged(editions.agg(F.max("file_path").alias("file_path")))
     cells = profile_files.read_profiles(profile_lines(spark, data_dir, files_dir), latest)
-    return _store(cells, data_dir, "capacity_factors", ["target_year"])
+    return _store(cells, data_dir, "capacity_factors", ["target_year"], covering=latest)
 
 
 def import_results(
@@ -96,12 +96,13 @@ def import_results(
     found = study_files(spark, data_dir, files_dir, scenarios)
     archives = read_archives(found, prefix=archive_prefix)
     times = summary_lookup(found.select("file_path", F.col("modified_at").alias("written_at")))
-    counts = []
+    counts, expected = [], expected_scenarios(found, scenarios)
     with Output(spark, data_dir) as out:
-        out.report("archive_problems", archives.problems(expected_scenarios(found, scenarios)))
+        out.report("archive_problems", archives.problems(expected))
         for layout in (PLANT_RESULTS, REGION_RESULTS):
             rows = archives.results(layout).join(times, "file_path")
-            stored = _store(rows, data_dir, layout.table, ["scenario"], ["model_year", "hour_no"])
+            order = ["model_year", "hour_no"]
+            stored = _store(rows, data_dir, layout.table, ["scenario"], order, expected)
             counts.append(status_counts(stored, "scenario").withColumn("kind", F.lit(layout.kind)))
     return union_all(*counts)
 
@@ -117,7 +118,7 @@ def import_actuals(spark: SparkSession, data_dir: str, *, file: str, scenario: s
             "cell": plain_number(F.col("value")),
         }
     )
-    return _store(vectors, data_dir, "actual_vectors", ["scenario"])
+    return _store(vectors, data_dir, "actual_vectors", ["scenario"], covering=requested([scenario]))
 
 
 def import_model_input(
@@ -126,7 +127,8 @@ def import_model_input(
     """Import model input files, in a subfolder per scenario, as one version without repeats."""
     rows = union_distinct(*(read_model_input(spark, folder) for folder in folders))
     versioned = rows.withColumn("vintage", F.lit(vintage))
-    return _store(versioned, data_dir, "model_inputs", ["vintage", "scenario"])
+    covered = F.col("vintage") == vintage
+    return _store(versioned, data_dir, "model_inputs", ["vintage", "scenario"], covering=covered)
 
 
 def _store(
@@ -135,6 +137,7 @@ def _store(
     name: str,
     partition_by: Sequence[str] = (),
     order_by: Sequence[str] = (),
+    covering: Covering = False,
 ) -> DataFrame:
     """Write rows in the declared schema of an input table; columns that they lack are null."""
     table = rows.select(
@@ -145,7 +148,7 @@ def _store(
     )
     path = f"{data_dir}/{name}.parquet"
     if partition_by:
-        write_table(table, path, partition_by, order_by)
+        write_table(table, path, partition_by, order_by, covering=covering)
     else:
         table.hint("rebalance").write.parquet(path)
     return load_table(rows.sparkSession, data_dir, name)

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +73,7 @@ def study_evaluation_run(
         outcomes += run.advance(labels[start : start + scenarios_per_step], stages)
     with run.out as out:
         out.report("stage_status", text_table(spark, ["scenario", "stage", "outcome"], outcomes))
-    return run.stored(FLEETS, [label for label in labels if run.is_finished(FLEETS, label)])
+    return run.stored(FLEETS, run.finished(FLEETS, labels))
 
 
 def _input_versions(
@@ -103,7 +105,7 @@ class _Evaluation:
     def advance(self, scenarios: list[str], stages: Sequence[str]) -> list[tuple[str, str, str]]:
         """Do what is still to do for some scenarios, all of them in one Spark job per stage."""
         open_work = {
-            stage: [scenario for scenario in scenarios if not self.is_finished(stage, scenario)]
+            stage: sorted(set(scenarios) - set(self.finished(stage, scenarios)))
             for stage in STAGES
             if stage in stages
         }
@@ -111,7 +113,7 @@ class _Evaluation:
         with staging_step(), self.out:
             archives = self._unpack(open_work)
             for stage, unfinished in open_work.items():
-                ready = [scenario for scenario in unfinished if self._has_input(stage, scenario)]
+                ready = self._with_input(stage, unfinished)
                 if ready:
                     self._store(stage, ready, self._compute(stage, ready, archives))
                 outcome = (
@@ -122,19 +124,21 @@ class _Evaluation:
                 outcomes += [(scenario, stage, outcome[scenario]) for scenario in scenarios]
         return outcomes
 
-    def is_finished(self, stage: str, scenario: str) -> bool:
-        """Whether the stage has stored the scenario for its present inputs."""
-        return files.exists(self.study.spark, self._mark(stage, scenario))
+    def finished(self, stage: str, scenarios: list[str]) -> list[str]:
+        """Those of the scenarios that the stage has stored for their present inputs."""
+        marks = [self._mark(stage, scenario) for scenario in scenarios]
+        present = files.in_parallel(partial(files.exists, self.study.spark), marks)
+        return list(compress(scenarios, present))
 
     def stored(self, stage: str, scenarios: list[str]) -> DataFrame:
         """The stored output of a stage for some scenarios."""
         path = self.out.path(_TABLES[stage])
         return read_scenarios(self.study.spark, path, scenarios, _SCHEMAS[stage])
 
-    def _has_input(self, stage: str, scenario: str) -> bool:
+    def _with_input(self, stage: str, scenarios: list[str]) -> list[str]:
         if stage == PRICES:
-            return self.versions[scenario] is not None
-        return self.is_finished(_PREVIOUS[stage], scenario)
+            return [scenario for scenario in scenarios if self.versions[scenario] is not None]
+        return self.finished(_PREVIOUS[stage], scenarios)
 
     def _unpack(self, open_work: dict[str, list[str]]) -> UnpackedArchives | None:
         """Open the archives once for both stages that read them."""
@@ -169,8 +173,8 @@ class _Evaluation:
         order = [name for name in prices.PRICE_ORDER if name in rows.columns]
         path, covered = self.out.path(_TABLES[stage]), scenario_table(spark, scenarios)
         write_table(only_scenarios(rows, scenarios), path, ["scenario"], order, covering=covered)
-        for scenario in scenarios:
-            files.touch(spark, self._mark(stage, scenario))
+        marks = [self._mark(stage, scenario) for scenario in scenarios]
+        files.in_parallel(partial(files.touch, spark), marks)
 
     def _mark(self, stage: str, scenario: str) -> str:
         folder = partition_folder(self.out.path(_TABLES[stage]), "scenario", scenario)

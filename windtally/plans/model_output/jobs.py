@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from windtally.operators import margins, prices, profit
+from windtally.operators.tidy import in_years
 from windtally.plans.model_output.steps import archive_dispatch, archive_prices, expected_scenarios
 from windtally.plans.study_data import StudyData
 from windtally.runtime.scratch import staged
@@ -49,10 +50,11 @@ def region_result_scan(
 ) -> DataFrame:
     """Parse the loose region result files into one typed table, stored per scenario."""
     found = study_files(spark, data_dir, files_dir, scenarios)
+    expected = expected_scenarios(found, scenarios)
     origin = ["file_path", "row_no"]
     rows = read_region_results(found, years).select(*origin, "scenario", *REGION_RESULTS.positions)
     with Output(spark, out_dir) as out:
-        return out.table("region_result_rows", rows, ["scenario"], origin, covering=found)
+        return out.table("region_result_rows", rows, ["scenario"], origin, covering=expected)
 
 
 def plant_result_scan(
@@ -66,12 +68,13 @@ def plant_result_scan(
 ) -> DataFrame:
     """Parse all fields of the archived plant result files into one table, stored per scenario."""
     found = study_files(spark, data_dir, files_dir, scenarios)
+    expected = expected_scenarios(found, scenarios)
     archives = read_archives(found, [PLANT_RESULTS], prefix=archive_prefix)
     origin = ["file_path", "member", "row_no"]
     rows = archives.results(PLANT_RESULTS).select(*origin, "scenario", *PLANT_RESULTS.positions)
     with Output(spark, out_dir) as out:
-        out.report("archive_problems", archives.problems(expected_scenarios(found, scenarios)))
-        return out.table("plant_result_rows", rows, ["scenario"], origin, covering=archives.blocks)
+        out.report("archive_problems", archives.problems(expected))
+        return out.table("plant_result_rows", rows, ["scenario"], origin, covering=expected)
 
 
 def hourly_prices_from_archives(
@@ -90,15 +93,16 @@ def hourly_prices_from_archives(
     another year with a stray line.
     """
     found = study_files(spark, data_dir, files_dir, scenarios)
+    expected = expected_scenarios(found, scenarios)
     archives = read_archives(found, [REGION_RESULTS], years, archive_prefix)
     with Output(spark, out_dir) as out:
-        out.report("archive_problems", archives.problems(expected_scenarios(found, scenarios)))
+        out.report("archive_problems", archives.problems(expected))
         stored = out.table(
             "archive_prices",
             archive_prices(archives, StudyData(spark, data_dir), years),
             ["scenario", "file_year"],
             prices.PRICE_ORDER,
-            covering=archives.members(REGION_RESULTS, years),
+            covering=in_years(expected, "file_year", years),
         )
     return stored.drop("file_year", "variant_id")
 
@@ -122,19 +126,19 @@ def plant_profit_from_archives(
     """
     study = StudyData(spark, data_dir)
     found = study_files(spark, data_dir, files_dir, scenarios)
+    expected = expected_scenarios(found, scenarios)
     archives = read_archives(found, years=years, prefix=archive_prefix)
-    opened = archives.blocks
     with Output(spark, out_dir) as out:
-        out.report("archive_problems", archives.problems(expected_scenarios(found, scenarios)))
+        out.report("archive_problems", archives.problems(expected))
         parsed = archive_dispatch(archives, study, years)
         parsed = result_archives(parsed, archive_prefix, dispatch_halves)
         # Both the profits and the list need the rows, which are parsed only once.
         dispatch = staged(parsed.select("scenario", "region_id", *margins.DISPATCH_FIELDS))
         priced = staged(archive_prices(archives, study, years or STUDY_YEARS))
         unpriced = margins.unpriced_hours(dispatch, priced)
-        out.side_table("unpriced_hours", unpriced, ["scenario"], fmt="csv", covering=opened)
+        out.side_table("unpriced_hours", unpriced, ["scenario"], fmt="csv", covering=expected)
         profits = study.described(profit.plant_profits(dispatch, priced))
-        return out.table("plant_profits", profits, ["scenario"], covering=opened)
+        return out.table("plant_profits", profits, ["scenario"], covering=expected)
 
 
 def yearly_price_report_from_files(
@@ -149,18 +153,21 @@ def yearly_price_report_from_files(
     """From loose result files to mean final prices with a row per region and a column per year.
 
     The matrix is written as CSV per scenario, beside the duration curve of each region and year.
+    ``years`` chooses the files; the columns of the study's years are always there.
     """
     study = StudyData(spark, data_dir)
     found = study_files(spark, data_dir, files_dir, scenarios)
+    expected = expected_scenarios(found, scenarios)
     results = read_region_results(found, years, prices.PRICE_FIELDS)
     priced = prices.final_prices(results, study.table("low_cut_factors"), years=None)
     named = prices.in_known_regions(priced, study.table("market_regions"))
     named = staged(named.select(*prices.REGION_YEAR, "final_price"))
     with Output(spark, out_dir) as out:
         curves, order = prices.duration_curve(named), ["region_name", "model_year", "position"]
-        out.side_table("price_duration_curves", curves, ["scenario"], order_by=order)
+        per_scenario = {"partition_by": ["scenario"], "covering": expected}
+        out.side_table("price_duration_curves", curves, order_by=order, **per_scenario)
         matrix = prices.yearly_price_matrix(named, years)
-        out.side_table("yearly_prices", matrix, ["scenario"], order_by=["region_name"], fmt="csv")
+        out.side_table("yearly_prices", matrix, order_by=["region_name"], fmt="csv", **per_scenario)
     return matrix
 
 
@@ -178,10 +185,13 @@ def price_analysis_from_files(
     Daily, weekly and monthly means are stored beside the summary, both per scenario.
     """
     found = study_files(spark, data_dir, files_dir, scenarios)
+    expected = expected_scenarios(found, scenarios)
     results = read_region_results(found, years, ["region_id", "model_year", "hour_no", "price"])
     raw = prices.raw_prices(results, StudyData(spark, data_dir).table("market_regions"))
     raw = staged(raw.select(*prices.REGION_YEAR, "hour_no", "price"))
     with Output(spark, out_dir) as out:
         order = ["region_name", "model_year", "grain", "period_no"]
-        out.side_table("period_prices", prices.resample_prices(raw), ["scenario"], order_by=order)
-        return out.table("price_summary", prices.price_summary(raw), ["scenario"], ["region_name"])
+        per_scenario = {"partition_by": ["scenario"], "covering": expected}
+        out.side_table("period_prices", prices.resample_prices(raw), order_by=order, **per_scenario)
+        summary = prices.price_summary(raw)
+        return out.table("price_summary", summary, order_by=["region_name"], **per_scenario)

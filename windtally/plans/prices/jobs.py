@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from windtally.operators import prices, similarity
-from windtally.operators.tidy import valid_hours
+from windtally.operators.tidy import in_years
 from windtally.plans.study_data import StudyData
 from windtally.sinks.output import Output
 from windtally.study import STUDY_YEARS, Scenarios, YearRange
@@ -20,7 +20,7 @@ def hourly_prices(
     """Compute every region's final hourly price and store it per scenario and year."""
     study = StudyData(spark, data_dir, scenarios)
     sheet = prices.price_sheet(study.final_prices(years), study.table("market_regions"))
-    modelled = valid_hours(study.table("region_results"), years)
+    modelled = in_years(study.requested("region_results"), "model_year", years)
     with Output(spark, out_dir) as out:
         partitions = ["scenario", "model_year"]
         return out.table("hourly_prices", sheet, partitions, prices.PRICE_ORDER, covering=modelled)

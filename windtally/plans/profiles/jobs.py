@@ -9,6 +9,7 @@ from windtally.plans.study_data import StudyData
 from windtally.runtime.scratch import staged
 from windtally.sinks.exports import write_lines, write_model_input
 from windtally.sinks.output import Output
+from windtally.sinks.tables import Covering, requested
 from windtally.study import MODEL_TARGET_YEAR, MODEL_VARIANT, Scenarios
 
 
@@ -44,7 +45,7 @@ def zone_unavailability(
     """Turn capacity factors into hourly unavailability and store it per zone series."""
     zones = StudyData(spark, data_dir).zone_profiles(target_year)
     with Output(spark, out_dir) as out:
-        return out.table("zone_profiles", zones, ["series_name"], profiles.POINT)
+        return _store_series(out, "zone_profiles", zones, target_year)
 
 
 def region_unavailability(
@@ -63,7 +64,7 @@ def region_unavailability(
     with Output(spark, out_dir) as out:
         out.report("incomplete_regions", profiles.incomplete_regions(status))
         regions = study.region_profiles(target_year)
-        return out.table("region_profiles", regions, ["series_name"], profiles.POINT)
+        return _store_series(out, "region_profiles", regions, target_year)
 
 
 def region_build_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def shape_b_profiles(
     with Output(spark, out_dir) as out:
         out.report("missing_shape_a", curves.missing_shape_a(plant_map, status))
         shaped = curves.shape_b(study.region_profiles(target_year), plant_map, knots)
-        stored = out.table("shape_b_profiles", shaped, ["series_name"], profiles.POINT)
+        stored = _store_series(out, "shape_b_profiles", shaped, target_year)
     return stored.drop("series_name")
 
 
@@ -109,7 +110,7 @@ def plant_model_input(
     plant_profiles = StudyData(spark, data_dir, scenarios).plant_profiles(target_year)
     rows = staged(model_input.model_input(plant_profiles, variant_id))
     with Output(spark, out_dir) as out:
-        write_model_input(rows, out.path("model_input"))
+        write_model_input(rows, out.path("model_input"), covering=requested(scenarios))
     return rows
 
 
@@ -157,6 +158,17 @@ def wide_profile_export(
         raise ValueError(f"unknown level {level!r}; choose from zone, region, shape_b")
     lines = staged(profiles.wide_lines(staged(series), identity, cell_text))
     with Output(spark, out_dir) as out:
-        folders = ["technology", "series_name"]
-        write_lines(lines, out.path(f"wide_{level}_profiles"), folders, "{series_name}")
+        root, folders = out.path(f"wide_{level}_profiles"), ["technology", "series_name"]
+        write_lines(lines, root, folders, "{series_name}", covering=_series_of(target_year))
     return lines
+
+
+def _store_series(out: Output, name: str, rows: DataFrame, target_year: int | None) -> DataFrame:
+    return out.table(name, rows, ["series_name"], profiles.POINT, covering=_series_of(target_year))
+
+
+def _series_of(target_year: int | None) -> Covering:
+    """A run answers for all series of its target year, which is the first number in their names."""
+    if target_year is None:
+        return True
+    return F.regexp_extract("series_name", r"_(-?[0-9]+)_", 1) == str(target_year)

@@ -10,7 +10,12 @@ from windtally.plans.study_data import StudyData
 from windtally.runtime import files
 from windtally.runtime.scratch import staged
 from windtally.sinks.output import Output
-from windtally.sources.tables import absent_scenarios, read_scenarios
+from windtally.sources.tables import (
+    absent_scenarios,
+    read_scenarios,
+    scenario_table,
+    stored_scenarios,
+)
 from windtally.study import Scenarios
 
 
@@ -38,7 +43,7 @@ def plant_profitability(
     study = StudyData(spark, data_dir, scenarios)
     profits = study.described(study.plant_profits())
     with Output(spark, out_dir) as out:
-        order, modelled = ["model_year", "plant_id"], study.table("plant_results")
+        order, modelled = ["model_year", "plant_id"], study.requested("plant_results")
         return out.table("plant_profits", profits, ["scenario"], order, covering=modelled)
 
 
@@ -58,7 +63,10 @@ def fleet_profitability(
     with Output(spark, out_dir) as out:
         plants = PLANT_PROFITS.obtain(StudyData(spark, data_dir, scenarios), profits_dir, out)
         fleets, order = profit.fleet_profits(plants), ["model_year", "fleet"]
-        return out.table("fleet_profits", fleets, ["scenario"], order, covering=plants)
+        if scenarios is None:
+            scenarios = stored_scenarios(spark, f"{profits_dir or out.root}/{PLANT_PROFITS.name}")
+        covered = scenario_table(spark, scenarios)
+        return out.table("fleet_profits", fleets, ["scenario"], order, covering=covered)
 
 
 def profit_rollup(spark: SparkSession, data_dir: str, *, scenarios: Scenarios = None) -> DataFrame:

@@ -13,6 +13,7 @@ from windtally.runtime.scratch import staged
 from windtally.sinks.exports import write_model_input
 from windtally.sinks.merge import MergedTable
 from windtally.sinks.output import Output
+from windtally.sinks.tables import requested
 from windtally.sources.model_input import read_model_input
 from windtally.sources.tables import absent_scenarios
 from windtally.study import Scenarios
@@ -101,8 +102,8 @@ def model_input_merge(
     inputs = inputs.where(F.col("vintage").isin(*revisions.VINTAGES))
     has_key = F.col("plant_id").isNotNull() & F.col("hour_no").isNotNull()
     with Output(spark, out_dir) as out:
-        rejected = inputs.where(~has_key)
-        out.side_table("rejected_model_inputs", rejected, ["scenario"], covering=inputs)
+        rejected, covered = inputs.where(~has_key), requested(scenarios, inputs)
+        out.side_table("rejected_model_inputs", rejected, ["scenario"], covering=covered)
         path = out.path("current_model_input")
         table = MergedTable.of(inputs, path, ["scenario"], revisions.latest_vintage)
         for vintage in revisions.VINTAGES:
@@ -121,7 +122,7 @@ def model_input_csv_round_trip(
     folders = ["vintage", "scenario"]
     with Output(spark, out_dir) as out:
         root = out.path("model_input_versions")
-        write_model_input(inputs, root, folders)
+        write_model_input(inputs, root, folders, covering=requested(scenarios))
         if scenarios is not None:
             out.report("missing_scenarios", absent_scenarios(spark, root, scenarios, folders))
         return read_model_input(spark, root, scenarios, folders)

@@ -12,6 +12,7 @@ from windtally.runtime import files
 from windtally.runtime.scratch import staged
 from windtally.sinks.merge import MergedTable
 from windtally.sinks.output import Output
+from windtally.sinks.tables import requested
 from windtally.sources.tables import only_partitions, partition_labels, read_table
 from windtally.study import Scenarios
 
@@ -42,8 +43,8 @@ def region_results_upsert(
         raise ValueError("n_batches must be at least 1")
     results = StudyData(spark, data_dir, scenarios).table("region_results")
     with Output(spark, out_dir) as out:
-        rejected = LATEST_PRICES.rejected(results)
-        out.side_table("rejected_region_results", rejected, ["scenario"], covering=results)
+        rejected, covered = LATEST_PRICES.rejected(results), requested(scenarios, results)
+        out.side_table("rejected_region_results", rejected, ["scenario"], covering=covered)
         path = out.path("current_region_results")
         table = MergedTable.of(results, path, SCENARIO_YEAR, LATEST_PRICES.winners)
         for batch in _spans_of_writing(results, n_batches):
@@ -54,7 +55,7 @@ def region_results_upsert(
 def plant_profit_refresh(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, first_run_id: int = 1
 ) -> DataFrame:
-    """Bring stored plant profits up to date, recomputing only the scenario-years with new rows.
+    """Bring stored plant profits up to date, recomputing only the scenario-years that changed.
 
     If ``out_dir`` holds no profits yet, those of the first runs are stored first and the reruns are
     applied to them. Unlike ``plant_profitability``, only the current row of each hour counts.
@@ -72,15 +73,17 @@ def _refresh(study: StudyData, dispatch: DataFrame, prices: DataFrame, out: Outp
     """Recompute the scenario-years whose stored profits come from another version of the inputs.
 
     The version is stored in the profit rows, so a stop cannot leave the two out of step.
+    Scenario-years that have left the input lose their profits.
     """
     low_cut, plants = study.table("low_cut_factors"), study.table("plants")
-    versions = staged(revisions.input_versions([dispatch, prices], [low_cut, plants]))
+    versions = staged(revisions.input_versions(dispatch, prices, [low_cut, plants]))
     recorded = read_table(study.spark, out.path(_PROFITS), versions.schema, SCENARIO_YEAR)
     stale = partition_labels(versions.join(recorded, versions.columns, "anti"), SCENARIO_YEAR)
     affected = [only_partitions(table, stale) for table in (dispatch, prices)]
     profits = revisions.current_profits(*affected, low_cut, plants)
     stamped, order = profits.join(versions, list(SCENARIO_YEAR)), ["variant_id", "plant_id"]
-    stored = out.table(_PROFITS, stamped, SCENARIO_YEAR, order, covering=stale)
+    departed = recorded.join(versions, list(SCENARIO_YEAR), "anti").select(*SCENARIO_YEAR)
+    stored = out.table(_PROFITS, stamped, SCENARIO_YEAR, order, covering=stale.union(departed))
     return stored.select(*profits.columns)
 
 

@@ -1,7 +1,8 @@
 """Risk jobs. ``windtally.operators.lifetime`` explains how lifetimes are drawn.
 
 ``profits_dir`` is the ``out_dir`` of a job that stored the profits. Giving it saves computing them
-from the hourly results again.
+from the hourly results again. ``plants`` or ``fleets`` limit a job to some targets, each of which
+gets the same draws as in a run for all.
 """
 
 from collections.abc import Sequence
@@ -10,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.functions.labels import fleet_key
-from windtally.operators import distributions, lifetime, profit
+from windtally.operators import convolution, distributions, lifetime, profit
 from windtally.operators.lifetime import Sampling
+from windtally.operators.tidy import status_counts, union_all, without_nulls
 from windtally.plans.profit.jobs import FLEET_PROFITS, PLANT_PROFITS
 from windtally.plans.study_data import StudyData
-from windtally.runtime.scratch import staged
+from windtally.runtime.scratch import broadcast_if_small, staged
 from windtally.sinks.output import Output
 from windtally.sources.tables import text_table
 from windtally.study import DISCOUNT_RATE, LIFE_TIME, N_PATHS, START_YEARS, Scenarios
 
+Plants = Sequence[int] | None
+Fleets = Sequence[str] | None
+
 
 def discounted_profits(
     spark: SparkSession,
@@ -27,11 +32,12 @@ def discounted_profits(
     profits_dir: str | None = None,
     out_dir: str | None = None,
     scenarios: Scenarios = None,
+    plants: Plants = None,
     start_years: Sequence[int] = START_YEARS,
     rate: float = DISCOUNT_RATE,
 ) -> DataFrame:
     """Store the plant profits of all scenarios as one table, discounted to each start year."""
-    profits = _plant_profits(StudyData(spark, data_dir, scenarios), profits_dir)
+    profits = _plant_profits(StudyData(spark, data_dir, scenarios), profits_dir, plants)
     relabelled = profit.shape_by_year(profits, "technology")
     combined = profit.discount(relabelled, start_years, rate).select(
         "start_year",
@@ -45,7 +51,8 @@ def discounted_profits(
     )
     with Output(spark, out_dir) as out:
         order = ["scenario", "model_year", "plant_id"]
-        return out.table("discounted_profits", combined, ["start_year"], order)
+        covered = F.col("start_year").isin(list(map(str, start_years)))
+        return out.table("discounted_profits", combined, ["start_year"], order, covering=covered)
 
 
 def plant_lifetime_distribution(
@@ -55,6 +62,7 @@ def plant_lifetime_distribution(
     profits_dir: str | None = None,
     out_dir: str | None = None,
     scenarios: Scenarios = None,
+    plants: Plants = None,
     start_year: int = START_YEARS[0],
     life_time: int = LIFE_TIME,
     rate: float = DISCOUNT_RATE,
@@ -68,7 +76,7 @@ def plant_lifetime_distribution(
     sampling = Sampling(start_year, life_time, n_paths, seed)
     with Output(spark, out_dir) as out:
         pool = PLANT_PROFITS.obtain(StudyData(spark, data_dir, scenarios), profits_dir, out)
-        relabelled = profit.shape_by_year(pool, "technology")
+        relabelled = profit.shape_by_year(_only(pool, "plant_id", plants), "technology")
         return _store_distribution(relabelled, "plant", "plant_id", sampling, rate, out)
 
 
@@ -79,6 +87,7 @@ def fleet_lifetime_distribution(
     profits_dir: str | None = None,
     out_dir: str | None = None,
     scenarios: Scenarios = None,
+    fleets: Fleets = None,
     start_year: int = START_YEARS[0],
     life_time: int = LIFE_TIME,
     rate: float = DISCOUNT_RATE,
@@ -92,23 +101,70 @@ def fleet_lifetime_distribution(
     sampling = Sampling(start_year, life_time, n_paths, seed)
     with Output(spark, out_dir) as out:
         pool = FLEET_PROFITS.obtain(StudyData(spark, data_dir, scenarios), profits_dir, out)
-        relabelled = profit.shape_by_year(pool, "tech")
+        relabelled = profit.shape_by_year(_only(pool, "fleet", fleets), "tech")
         return _store_distribution(relabelled, "fleet", "fleet", sampling, rate, out)
 
 
+def target_lifetime_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profits_dir: str | None = None,
+    out_dir: str | None = None,
+    scenarios: Scenarios = None,
+    plants: Plants = None,
+    fleets: Fleets = None,
+    start_year: int = START_YEARS[0],
+    life_time: int = LIFE_TIME,
+    n_paths: int = N_PATHS,
+    seed: int = 0,
+) -> DataFrame:
+    """Give low, median and high lifetime earnings of chosen plants and fleets.
+
+    Without either list, the targets are the plants and fleets of the plant map. A fleet keeps all
+    its plants, chosen or not. The distribution of each target is stored, and targets without any
+    profit have the status ``no_data`` and are listed in the report ``targets_without_data``.
+    """
+    study, keys = StudyData(spark, data_dir, scenarios), ["kind", "target"]
+    sampling = Sampling(start_year, life_time, n_paths, seed)
+    targets = _targets(study, plants, fleets)
+    profits = staged(_plant_profits(study, profits_dir, plants=None))
+    sizes, curves = [], []
+    for kind, key, pool in (
+        ("plant", "plant_id", profits),
+        ("fleet", "fleet", staged(profit.fleet_profits(profits))),
+    ):
+        names = {"kind": F.lit(kind), "target": F.col(key).cast("string")}
+        pool = pool.withColumns(names).join(broadcast_if_small(targets), keys, "semi")
+        sizes.append(status_counts(pool, *keys, name="pool_size"))
+        curve = lifetime.ecdf(_totals(pool, key, sampling), key, n_paths)
+        curves.append(curve.withColumns(names | {"start_year": F.lit(start_year)}).drop(key))
+
+    sized = targets.join(union_all(*sizes), keys, "left").fillna(0)
+    has_data, is_own = F.col("pool_size") > 0, F.col("start_year") == start_year
+    with Output(spark, out_dir) as out:
+        out.report("targets_without_data", sized.where(~has_data).select(*keys))
+        name, order = "target_lifetime_distribution", [*keys, "position"]
+        stored = out.table(name, union_all(*curves), ["start_year"], order, covering=is_own)
+    status = F.when(has_data, "ok").otherwise("no_data").alias("status")
+    points = lifetime.risk_points(stored.where(is_own), keys, "total")
+    return sized.select(*keys, status, "pool_size").join(points, keys, "left")
+
+
 def bootstrap_paths(
     spark: SparkSession,
     data_dir: str,
     *,
     profits_dir: str | None = None,
     scenarios: Scenarios = None,
+    plants: Plants = None,
     life_time: int = LIFE_TIME,
     n_paths: int = N_PATHS,
     seed: int = 0,
 ) -> DataFrame:
     """Draw year-by-year profit paths over the life of every plant."""
     sampling = Sampling(life_time=life_time, n_paths=n_paths, seed=seed)
-    pool = _plant_pool(StudyData(spark, data_dir, scenarios), profits_dir)
+    pool = _plant_pool(StudyData(spark, data_dir, scenarios), profits_dir, plants)
     draws = lifetime.bootstrap_draws(pool, "plant_id", sampling)
     return lifetime.lifetime_paths(draws, "plant_id", sampling)
 
@@ -119,13 +175,14 @@ def lifetime_histogram(
     *,
     profits_dir: str | None = None,
     scenarios: Scenarios = None,
+    plants: Plants = None,
     life_time: int = LIFE_TIME,
     n_paths: int = N_PATHS,
     seed: int = 0,
 ) -> DataFrame:
     """Count each plant's resampled lifetime earnings in bins of 10 per kW."""
     sampling = Sampling(life_time=life_time, n_paths=n_paths, seed=seed)
-    pool = _plant_pool(StudyData(spark, data_dir, scenarios), profits_dir)
+    pool = _plant_pool(StudyData(spark, data_dir, scenarios), profits_dir, plants)
     return distributions.histogram(_totals(pool, "plant_id", sampling), "plant_id")
 
 
@@ -135,13 +192,14 @@ def lifetime_box_stats(
     *,
     profits_dir: str | None = None,
     scenarios: Scenarios = None,
+    plants: Plants = None,
     life_time: int = LIFE_TIME,
     n_paths: int = N_PATHS,
     seed: int = 0,
 ) -> DataFrame:
     """Give quartiles, whiskers and outliers of each plant's resampled lifetime earnings."""
     sampling = Sampling(life_time=life_time, n_paths=n_paths, seed=seed)
-    pool = _plant_pool(StudyData(spark, data_dir, scenarios), profits_dir)
+    pool = _plant_pool(StudyData(spark, data_dir, scenarios), profits_dir, plants)
     return distributions.path_box_stats(_totals(pool, "plant_id", sampling), "plant_id")
 
 
@@ -151,12 +209,14 @@ def lifetime_exact_percentiles(
     *,
     profits_dir: str | None = None,
     scenarios: Scenarios = None,
+    plants: Plants = None,
     life_time: int = LIFE_TIME,
 ) -> DataFrame:
     """Give percentiles of lifetime earnings without sampling noise, to judge the sampled ones."""
-    pool = _plant_profits(StudyData(spark, data_dir, scenarios), profits_dir, described=False)
+    study = StudyData(spark, data_dir, scenarios)
+    pool = _plant_profits(study, profits_dir, plants, described=False)
     n_draws = len(Sampling(life_time=life_time).years)
-    return distributions.exact_lifetime_percentiles(pool, "plant_id", n_draws)
+    return convolution.exact_lifetime_percentiles(pool, "plant_id", n_draws)
 
 
 def lifetime_npv_risk(
@@ -165,6 +225,7 @@ def lifetime_npv_risk(
     *,
     profits_dir: str | None = None,
     scenarios: Scenarios = None,
+    fleets: Fleets = None,
     life_time: int = LIFE_TIME,
     rate: float = DISCOUNT_RATE,
     n_paths: int = N_PATHS,
@@ -172,8 +233,9 @@ def lifetime_npv_risk(
 ) -> DataFrame:
     """Give the expected, low, median and high present value of each fleet's lifetime earnings."""
     sampling = Sampling(life_time=life_time, n_paths=n_paths, seed=seed)
-    plants = _plant_profits(StudyData(spark, data_dir, scenarios), profits_dir)
-    return lifetime.npv_risk(staged(profit.fleet_profits(plants)), "fleet", sampling, rate)
+    plants = _plant_profits(StudyData(spark, data_dir, scenarios), profits_dir, plants=None)
+    pool = staged(_only(profit.fleet_profits(plants), "fleet", fleets))
+    return lifetime.npv_risk(pool, "fleet", sampling, rate)
 
 
 def annual_profit_box_stats(
@@ -182,9 +244,10 @@ def annual_profit_box_stats(
     *,
     profits_dir: str | None = None,
     scenarios: Scenarios = None,
+    plants: Plants = None,
 ) -> DataFrame:
     """Give quartiles, whiskers and outliers of each plant's yearly profits, without resampling."""
-    pool = _plant_pool(StudyData(spark, data_dir, scenarios), profits_dir)
+    pool = _plant_pool(StudyData(spark, data_dir, scenarios), profits_dir, plants)
     return distributions.box_stats(pool, "plant_id", "profit_per_kw")
 
 
@@ -194,10 +257,11 @@ def profit_weather_ranking(
     *,
     profits_dir: str | None = None,
     scenarios: Scenarios = None,
+    plants: Plants = None,
 ) -> DataFrame:
     """Rank the weather scenarios from worst to best for each plant and year."""
     study = StudyData(spark, data_dir, scenarios)
-    return profit.weather_ranking(_plant_profits(study, profits_dir, described=False))
+    return profit.weather_ranking(_plant_profits(study, profits_dir, plants, described=False))
 
 
 def scenario_npv(
@@ -206,12 +270,14 @@ def scenario_npv(
     *,
     profits_dir: str | None = None,
     scenarios: Scenarios = None,
+    plants: Plants = None,
     start_years: Sequence[int] = START_YEARS,
     life_time: int = LIFE_TIME,
     rate: float = DISCOUNT_RATE,
 ) -> DataFrame:
     """Give each plant's present value if a single weather scenario held for its whole life."""
-    profits = _plant_profits(StudyData(spark, data_dir, scenarios), profits_dir, described=False)
+    study = StudyData(spark, data_dir, scenarios)
+    profits = _plant_profits(study, profits_dir, plants, described=False)
     return profit.scenario_npv(profits, start_years, life_time, rate)
 
 
@@ -220,29 +286,47 @@ def _store_distribution(
 ) -> DataFrame:
     """Store the discounted pool and the distribution under the start year; return the latter."""
     start_year = sampling.start_year
-    yearly = profit.discount(pool, [start_year], rate)
-    out.side_table(f"discounted_{subject}_profits", yearly, ["start_year"])
+    yearly, covered = profit.discount(pool, [start_year], rate), F.col("start_year") == start_year
+    out.side_table(f"discounted_{subject}_profits", yearly, ["start_year"], covering=covered)
     curves = lifetime.ecdf(_totals(pool, key, sampling), key, sampling.n_paths)
     stored = out.table(
         f"{subject}_lifetime_distribution",
         curves.withColumn("start_year", F.lit(start_year)),
         ["start_year"],
         [key, "position"],
-        covering=text_table(out.spark, ["start_year"], [[str(start_year)]]),
+        covering=covered,
     )
     return stored.where(F.col("start_year") == start_year).drop("start_year")
 
 
-def _plant_profits(study: StudyData, profits_dir: str | None, described: bool = True) -> DataFrame:
+def _only(profits: DataFrame, key: str, targets: Plants | Fleets) -> DataFrame:
+    return profits if targets is None else profits.where(F.col(key).isin(list(targets)))
+
+
+def _targets(study: StudyData, plants: Plants, fleets: Fleets) -> DataFrame:
+    """The ``kind`` and ``target`` of those named, or else of all that the plant map lists."""
+    if plants is None and fleets is None:
+        fleet = fleet_key(F.col("region_name"), F.col("tech"))
+        both = F.create_map(F.lit("plant"), F.col("plant_id").cast("string"), F.lit("fleet"), fleet)
+        listed = study.table("plant_map").select(F.explode(both).alias("kind", "target"))
+    else:
+        names = [("plant", str(it)) for it in plants or ()] + [("fleet", it) for it in fleets or ()]
+        listed = text_table(study.spark, ["kind", "target"], names)
+    return without_nulls(listed, "target").distinct()
+
+
+def _plant_profits(
+    study: StudyData, profits_dir: str | None, plants: Plants, described: bool = True
+) -> DataFrame:
     if profits_dir:
-        return PLANT_PROFITS.read(study, profits_dir)
-    profits = study.plant_profits()
+        return _only(PLANT_PROFITS.read(study, profits_dir), "plant_id", plants)
+    profits = _only(study.plant_profits(), "plant_id", plants)
     return study.described(profits) if described else profits
 
 
-def _plant_pool(study: StudyData, profits_dir: str | None) -> DataFrame:
+def _plant_pool(study: StudyData, profits_dir: str | None, plants: Plants) -> DataFrame:
     """Plant profits as a stored table, for operators that read them more than once."""
-    profits = _plant_profits(study, profits_dir, described=False)
+    profits = _plant_profits(study, profits_dir, plants, described=False)
     return profits if profits_dir else staged(profits)
 
 

@@ -1,6 +1,6 @@
 """The input tables of a study and the derived tables that several jobs start from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from windtally.operators import (
 )
 from windtally.operators.tidy import only_scenarios
 from windtally.sources.schemas import TABLES
-from windtally.sources.tables import load_table
+from windtally.sources.tables import load_table, scenario_table
 from windtally.study import STUDY_YEARS, Scenarios, YearRange
 
 
@@ -29,12 +29,19 @@ class StudyData:
     spark: SparkSession
     data_dir: str
     scenarios: Scenarios = None
+    factor_table: str = "capacity_factors"
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables."""
         scenarios = self.scenarios if "scenario" in TABLES[name] else None
         return load_table(self.spark, self.data_dir, name, scenarios)
 
+    def requested(self, name: str) -> DataFrame:
+        """The scenarios that were asked for, or else those of the named table."""
+        if self.scenarios is not None:
+            return scenario_table(self.spark, self.scenarios)
+        return self.table(name).select("scenario").distinct()
+
     def zone_weights(self) -> DataFrame:
         """The flattened mapping from zones to regions."""
         return mapping.flatten_mapping(self.table("market_regions"))
@@ -45,14 +52,14 @@ class StudyData:
 
     def zone_profiles(self, target_year: int | None = None) -> DataFrame:
         """Zone unavailability, for one target year or all."""
-        cells = self.table("capacity_factors")
+        cells = self.table(self.factor_table)
         if target_year is not None:
             cells = cells.where(F.col("target_year") == target_year)
         return profiles.unavailability(cells, to_number(F.col("cell")))
 
     def region_profiles(self, target_year: int | None = None) -> DataFrame:
         """Region unavailability. Which zones are available is judged from all scenarios."""
-        delivered = StudyData(self.spark, self.data_dir).zone_profiles(target_year)
+        delivered = replace(self, scenarios=None).zone_profiles(target_year)
         regions = profiles.region_profiles(delivered, self.zone_weights())
         return only_scenarios(regions, self.scenarios)
 

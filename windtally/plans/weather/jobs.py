@@ -1,14 +1,15 @@
 """Jobs that explore the wind and solar profiles across weather scenarios."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.functions.calendar import is_test_day
 from windtally.operators import clustering, price_model, sequences, similarity
 from windtally.plans.study_data import StudyData
+from windtally.runtime import files
 from windtally.runtime.scratch import staged
 from windtally.sinks.output import Output
 from windtally.study import MODEL_TARGET_YEAR, Scenarios
@@ -69,7 +70,8 @@ def typical_day_clusters(
     with Output(spark, out_dir) as out:
         clusters = typical.clusters.withColumn("target_year", F.lit(target_year))
         order = ["zone_name", "technology", "cluster_no"]
-        out.side_table("typical_days", clusters, ["target_year"], order_by=order)
+        covered = F.col("target_year") == target_year
+        out.side_table("typical_days", clusters, ["target_year"], covering=covered, order_by=order)
     return typical.days
 
 
@@ -99,7 +101,7 @@ def price_from_weather_model(
     """
     examples = _price_examples(StudyData(spark, data_dir, scenarios), target_year)
     is_test = is_test_day(F.col("hour_no"))
-    model = price_model.fit_price_model(examples.where(~is_test))
+    model = price_model.fit_price_model(price_model.without_spikes(examples.where(~is_test)))
     with Output(spark, out_dir) as out:
         model.save(out.new_version(_PRICE_MODEL))
     predicted = model.transform(examples.where(is_test))
@@ -110,22 +112,22 @@ def predicted_yearly_prices(
     spark: SparkSession,
     data_dir: str,
     *,
-    model_dir: str | None = None,
     scenarios: Scenarios = None,
     target_year: int = MODEL_TARGET_YEAR,
-    model_years: Sequence[int] = (MODEL_TARGET_YEAR,),
+    model_years: Sequence[int] | None = None,
 ) -> DataFrame:
     """Estimate each region's mean price under every weather scenario, modelled or not.
 
-    ``model_dir`` is the ``out_dir`` of ``price_from_weather_model``. Without it, a model is fitted
-    to all hours that the market model has priced.
+    A model is fitted to all hours that the market model has priced, spikes included. It scores the
+    scenarios of ``capacity_factors`` and, if the data folder has that table, of ``unrun_factors``,
+    by default in every modelled year.
     """
-    if model_dir:
-        model = PipelineModel.load(Output(spark, model_dir).latest_version(_PRICE_MODEL))
-    else:
-        examples = _price_examples(StudyData(spark, data_dir), target_year)
-        model = price_model.fit_price_model(examples)
-    profiles = StudyData(spark, data_dir, scenarios).region_profiles(target_year)
+    model = price_model.fit_price_model(_price_examples(StudyData(spark, data_dir), target_year))
+    study = StudyData(spark, data_dir, scenarios)
+    profiles = study.region_profiles(target_year)
+    if files.exists(spark, f"{data_dir}/unrun_factors.parquet"):
+        unrun = replace(study, factor_table="unrun_factors")
+        profiles = profiles.unionByName(unrun.region_profiles(target_year))
     return price_model.yearly_estimates(model, price_model.weather_features(profiles), model_years)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from windtally.functions.labels import shape_label
 from windtally.operators.actuals import clean_actuals
+from windtally.plans.model_output.steps import expected_scenarios
 from windtally.sinks.output import Output
 from windtally.sources import sheets
 from windtally.sources.folders import study_files, with_scenario
@@ -62,13 +63,14 @@ def actuals_from_workbooks(
     file_name: str = "actuals.xlsx",
 ) -> DataFrame:
     """Import the measured wind and solar vectors as one hourly table, stored per technology."""
-    found = _named(study_files(spark, data_dir, files_dir, scenarios), file_name)
-    workbooks = read_workbooks(found, list(MEASURED_SHEETS))
+    found = study_files(spark, data_dir, files_dir, scenarios)
+    workbooks = read_workbooks(_named(found, file_name), list(MEASURED_SHEETS))
     cells = with_scenario(sheets.sheet_series(workbooks.cells))
     actuals = clean_actuals(cells, F.col("row_no") - sheets.ROWS_BEFORE_HOURS, F.col("value"))
     with Output(spark, out_dir) as out:
         out.report("unreadable_workbooks", workbooks.unreadable)
-        return out.table("actuals", actuals, ["tech", "scenario"], ["series", "hour_no"])
+        order, covered = ["series", "hour_no"], expected_scenarios(found, scenarios)
+        return out.table("actuals", actuals, ["tech", "scenario"], order, covering=covered)
 
 
 def _named(found: DataFrame, file_name: str) -> DataFrame:

@@ -1,7 +1,16 @@
 """File metadata operations on any file system that Spark can reach."""
 
+import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+_PARALLEL_CALLS = 16
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -46,12 +55,33 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a name that is still free."""
-    file_system, location = _resolve(spark, source)
-    new_location = _hadoop_path(spark, target)
-    if file_system.exists(new_location) or not file_system.rename(location, new_location):
-        raise OSError(f"cannot rename {source} to {target}")
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full name of a path, with its scheme. It need not exist."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def empty_files(spark: SparkSession, root: str, pattern: str) -> list[tuple[str, int]]:
+    """The full name and the time, in milliseconds, of each empty file that fits a glob pattern."""
+    literal_root = _GLOB_CHARACTERS.sub(r"\\\g<0>", root)
+    file_system, location = _resolve(spark, f"{literal_root}/{pattern}")
+    return [
+        (status.getPath().toString(), status.getModificationTime())
+        for status in file_system.globStatus(location) or ()
+        if status.getLen() == 0 and status.isFile()
+    ]
+
+
+def in_parallel(call: Callable, items: Iterable) -> list:
+    """The results of one file-system call per item. Object stores answer each one slowly."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return list(pool.map(call, items))
+
+
+def in_task(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a full name, since a Python task has no Hadoop."""
+    # Arrow wants a URI in plain ASCII, and knows S3 under another scheme than Hadoop.
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
 
 
 class OwnFolder:

@@ -1,18 +1,26 @@
-"""Ordered, properly named CSV files for the market model and for people."""
+"""Ordered, properly named CSV files for the market model and for people.
 
-from collections.abc import Sequence
+However large a file is, many tasks sort and format it, each a range of its lines. An executor then
+only copies the bytes of those pieces, in order, into the one named file.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import shutil
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windtally.functions.text import plain_number
+from windtally.functions.text import csv_field, plain_number
 from windtally.runtime import files
-from windtally.runtime.scratch import summary_lookup
-from windtally.sinks.tables import replace_partitions, writer_for
+from windtally.runtime.scratch import fresh_path
+from windtally.sinks.tables import Covering, data_file_name, in_file_order, replacing, writer_for
 from windtally.sources.model_input import FILE_COLUMNS
-from windtally.sources.tables import partition_folders
+from windtally.sources.tables import partition_path
 
-MAX_ROWS_PER_FILE = 20_000_000
+_COPY_BYTES = 8 << 20
 
 
 def write_report(df: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:
@@ -25,66 +33,71 @@ def write_report(df: DataFrame, folder: str, order_by: Sequence[str] = ()) -> No
 
 
 def write_model_input(
-    model_input: DataFrame,
-    root: str,
-    folders: Sequence[str] = ("scenario",),
-    max_rows: int = MAX_ROWS_PER_FILE,
+    model_input: DataFrame, root: str, folders: Sequence[str] = ("scenario",), *, covering: Covering
 ) -> None:
     """Write ``WeatherYear_<scenario>.csv`` for each scenario with rows, by plant and hour.
 
-    Numbers are written without an exponent, and missing values as empty fields. The file of an
-    earlier run stays where this run has no rows for its scenario.
+    Numbers are written without an exponent, and missing values as empty fields. A covered scenario
+    without rows is left without a file.
     """
-    arranged = _arrange(model_input, folders, ["plant_id", "hour_no"], max_rows)
-    arranged = arranged.withColumn("unavailability", plain_number(F.col("unavailability")))
-    fields = [F.col(column).alias(header) for header, column in FILE_COLUMNS.items()]
-    replace_partitions(arranged.select(*folders, *fields), root, folders, "csv")
-    _name_files(model_input.sparkSession, root, folders, "WeatherYear_{scenario}")
+    fields = {name: F.col(name).cast("string") for name in FILE_COLUMNS.values()} | {
+        "unavailability": plain_number(F.col("unavailability")),
+        "rid": csv_field(F.col("rid")),
+    }
+    line = F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields.values()))
+    lines = in_file_order(model_input, folders, ["plant_id", "hour_no"]).select(*folders, line)
+    header, targets = ",".join(FILE_COLUMNS) + "\n", model_input.select(*folders)
+    _write_files(lines, targets, root, "WeatherYear_{scenario}", header, covering)
 
 
 def write_lines(
-    lines: DataFrame,
-    root: str,
-    folders: Sequence[str],
-    file_name: str,
-    max_rows: int = MAX_ROWS_PER_FILE,
+    lines: DataFrame, root: str, folders: Sequence[str], file_name: str, *, covering: Covering
 ) -> None:
     """Write ``line_text`` in ``line_no`` order, as one CSV file for each value of ``folders``.
 
     ``file_name`` is a format string over the folder columns, without the extension.
     """
-    arranged = _arrange(lines, folders, ["line_no"], max_rows)
-    replace_partitions(arranged.select(*folders, "line_text"), root, folders, "text")
-    _name_files(lines.sparkSession, root, folders, file_name)
-
+    ordered = in_file_order(lines, folders, ["line_no"]).select(*folders, "line_text")
+    _write_files(ordered, lines.select(*folders), root, file_name, "", covering)
 
-def _arrange(
-    df: DataFrame, folders: Sequence[str], order_by: Sequence[str], max_rows: int
-) -> DataFrame:
-    """Bring each file's rows into one task, in order.
 
-    A file of more than ``max_rows`` rows is cut into consecutive ranges for separate tasks.
-    """
-    order = [*folders, *map(F.asc_nulls_last, order_by)]
-    sizes = df.groupBy(*folders).agg(F.count("*").alias("file_rows"))
-    oversized = sizes.where(F.col("file_rows") > max_rows)
-    if oversized.isEmpty():
-        return df.repartition(*folders).sortWithinPartitions(*order)
-    is_cut = F.col("file_rows").isNotNull()
-    cuts = [F.when(is_cut, F.col(name)).asc_nulls_last() for name in [*order_by, "input_split"]]
-    return (
-        df.withColumn("input_split", F.spark_partition_id())
-        .join(summary_lookup(oversized), list(folders), "left")
-        .repartitionByRange(df.count() // max_rows + 1, *folders, *cuts)
-        .sortWithinPartitions(*order)
-    )
-
-
-def _name_files(spark: SparkSession, root: str, folders: Sequence[str], file_name: str) -> None:
-    """Name the freshly written part files. The pieces of a cut file are numbered in order."""
-    for labels, folder in partition_folders(spark, root, folders).items():
-        stem = file_name.format(**dict(zip(folders, labels))).translate(str.maketrans("/:", "__"))
-        parts = [name for name in files.children(spark, folder) if name.startswith("part-")]
-        for number, part in enumerate(parts, start=1):
-            piece = f".{number:05d}" if len(parts) > 1 else ""
-            files.rename(spark, f"{folder}/{part}", f"{folder}/{stem}{piece}.csv")
+def _write_files(
+    lines: DataFrame, targets: DataFrame, root: str, file_name: str, header: str, covering: Covering
+) -> None:
+    """Write ordered lines as one file for each distinct row of ``targets``, their folder labels."""
+    spark, folders = lines.sparkSession, targets.columns
+    root = files.qualified(spark, root)
+    scratch = files.OwnFolder(spark, fresh_path(spark, "pieces"))
+    pieces = files.qualified(spark, scratch.path)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for labels in batch.to_pylist():
+                source, target = (partition_path(path, labels) for path in (pieces, root))
+                _join_pieces(source, target, f"{data_file_name(file_name, labels)}.csv", header)
+                yield pa.record_batch({"folder": [target]})
+
+    tasks = spark.sparkContext.defaultParallelism
+    joined = targets.distinct().repartition(tasks, *folders).mapInArrow(join, "folder string")
+    try:
+        with replacing(spark, root, folders, covering, file_name) as written:
+            lines.write.mode("append").partitionBy(*folders).text(pieces)
+            written.update(joined.toArrow()["folder"].to_pylist())
+    finally:
+        scratch.remove()
+
+
+def _join_pieces(source: str, target: str, name: str, header: str) -> None:
+    """The file gets its name only when it is complete, so a lost task leaves none half-written."""
+    (reading, source), (writing, target) = map(files.in_task, (source, target))
+    found = reading.get_file_info(FileSelector(source))
+    parts = [info for info in found if info.base_name.startswith("part-")]
+    parts.sort(key=lambda info: (int(info.base_name.split("-")[1]), info.base_name))
+    writing.create_dir(target)
+    unfinished = f"{target}/_writing_{TaskContext.get().taskAttemptId()}"
+    with writing.open_output_stream(unfinished) as whole:
+        whole.write(header.encode())
+        for part in parts:
+            with reading.open_input_stream(part.path) as piece:
+                shutil.copyfileobj(piece, whole, _COPY_BYTES)
+    writing.move(unfinished, f"{target}/{name}")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from windtally.runtime import files
 from windtally.sinks.tables import write_table
-from windtally.sources.tables import only_partitions, partition_labels, read_table
+from windtally.sources.tables import partition_labels, read_partitions, read_table
 
 _ROWS, _PENDING, _RECOVERED = "rows", "pending", "recovered"
 
@@ -50,16 +50,20 @@ class MergedTable:
         self._finish_interrupted_merge()
         return read_table(self.spark, self.path, self.schema, self.partition_by)
 
+    def read_touched_by(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the partitions in which ``batch`` has rows."""
+        return self._read_partitions(self._labels(batch))
+
     def merge(self, batch: DataFrame) -> None:
-        """Merge a batch, reading and rewriting only the partitions in which it has rows."""
+        """Merge a batch. Only the partitions in which it has rows are listed and rewritten."""
         batch = _marked(batch.select(*self.schema.names), is_incoming=True)
         if not files.exists(self.spark, self.path):
-            write_table(self.winners(batch), self.path, self.partition_by)
+            write_table(self.winners(batch), self.path, self.partition_by, covering=False)
             return
-        touched = partition_labels(batch, self.partition_by)
+        touched = self._labels(batch)
         if touched.isEmpty():
             return
-        stored = _marked(only_partitions(self.read(), touched), is_incoming=False)
+        stored = _marked(self._read_partitions(touched), is_incoming=False)
         aside = files.OwnFolder(self.spark, f"{self._aside_root}/{uuid.uuid4().hex}")
         self.winners(stored.unionByName(batch)).write.parquet(f"{aside.path}/{_ROWS}")
         # This mark appears when the rows are complete, and goes before any of them are removed.
@@ -72,9 +76,16 @@ class MergedTable:
     def _aside_root(self) -> str:
         return f"{self.path}/_merging"
 
+    def _labels(self, batch: DataFrame) -> DataFrame:
+        return partition_labels(batch, self.partition_by, self.spark)
+
+    def _read_partitions(self, labels: DataFrame) -> DataFrame:
+        self._finish_interrupted_merge()
+        return read_partitions(self.path, self.schema, labels)
+
     def _publish(self, folder: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{folder}/{_ROWS}")
-        write_table(rows, self.path, self.partition_by)
+        write_table(rows, self.path, self.partition_by, covering=False)
 
     def _finish_interrupted_merge(self) -> None:
         for name in files.children(self.spark, self._aside_root):

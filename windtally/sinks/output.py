@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windtally.runtime import files
 from windtally.runtime.scratch import fresh_path
 from windtally.sinks.exports import write_report
-from windtally.sinks.tables import write_table
+from windtally.sinks.tables import Covering, write_table
 from windtally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,8 @@ class Output:
         df: DataFrame,
         partition_by: Sequence[str],
         order_by: Sequence[str] = (),
-        covering: DataFrame | None = None,
+        *,
+        covering: Covering,
     ) -> DataFrame:
         """Store a Parquet table and return all of it, with the partitions of earlier runs."""
         write_table(df, self.path(name), partition_by, order_by, covering=covering)
@@ -69,9 +70,17 @@ class Output:
             raise FileNotFoundError(self.path(name))
         return self.path(f"{name}/{number:04d}")
 
-    def side_table(self, name: str, df: DataFrame, partition_by: Sequence[str], **options) -> None:
+    def side_table(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str],
+        *,
+        covering: Covering,
+        **options,
+    ) -> None:
         """Start storing a table that the job does not read again; see ``write_table``."""
-        self.start(write_table, df, self.path(name), partition_by, **options)
+        self.start(write_table, df, self.path(name), partition_by, covering=covering, **options)
 
     def report(self, name: str, df: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Start writing a CSV report about this run, beside those of earlier runs."""

@@ -1,30 +1,46 @@
-"""Partitioned tables in which a rerun replaces only the partitions that it covers."""
+"""Partitioned tables in which a rerun replaces exactly the partitions that it covers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.runtime import files
-from windtally.sources.tables import CSV_OPTIONS, partition_folders
+from windtally.sources.tables import CSV_OPTIONS, partition_folders, text_table
+from windtally.study import Scenarios
+
+Covering = DataFrame | Column | bool
+"""The partitions that a run answers for, derived from its request and never from its results.
+
+It is a table with some of the partition columns, a condition on those columns as text, or whether
+the run answers for all partitions (``True``) or only for those in which it has rows (``False``).
+"""
 
 # How the names of the marks and working folders begin that lie beside a table's data.
 _BOOKKEEPING = ("_", "spark-staging-")
 
 
+def requested(scenarios: Scenarios, otherwise: Covering = True) -> Covering:
+    """Cover the scenarios that a run was asked for, even those that have left its input."""
+    return otherwise if scenarios is None else F.col("scenario").isin(list(scenarios))
+
+
 def writer_for(df: DataFrame, fmt: str) -> DataFrameWriter:
     """A writer for the format. CSV gets a header, and empty fields for null and empty text."""
     options = {**CSV_OPTIONS, "emptyValue": ""} if fmt == "csv" else {}
     return df.write.format(fmt).options(**options)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str) -> None:
-    """Write ``df`` as it is distributed, replacing the partitions for which it has rows."""
-    if not partition_by:
-        raise ValueError("a table needs at least one partition column")
-    _refuse_foreign_content(df.sparkSession, path, f"{partition_by[0]}=")
-    writer = writer_for(df, fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).save(path)
+def in_file_order(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Spread rows so that the files of a partition, in the order of their names, are sorted.
+
+    Nulls come last. Even rows that tie are spread, by the task that they came from.
+    """
+    order = [*partition_by, *map(F.asc_nulls_last, order_by)]
+    spread = df.withColumn("input_split", F.spark_partition_id())
+    ranges = spread.repartitionByRange(*order, "input_split")
+    return ranges.drop("input_split").sortWithinPartitions(*order)
 
 
 def write_table(
@@ -33,55 +49,94 @@ def write_table(
     partition_by: Sequence[str],
     order_by: Sequence[str] = (),
     fmt: str = "parquet",
-    covering: DataFrame | None = None,
+    *,
+    covering: Covering,
 ) -> None:
-    """Store ``df`` with a folder per partition, leaving the other stored partitions alone.
+    """Store ``df`` with a folder per partition, leaving partitions outside ``covering`` alone.
 
     Small partitions share a task and oversized ones are split over several, so a hot partition
-    yields more files rather than a slow task. Each file is sorted by ``order_by``, nulls last.
-
-    ``covering`` has the partition columns of everything the run is responsible for. A stored
-    partition that it lists but for which ``df`` has no rows gets the run's empty result, instead
-    of keeping rows that no longer hold. It is only evaluated on a rerun.
+    yields more files rather than a slow task. See ``in_file_order`` for ``order_by``. A stored
+    partition that is covered but has no rows in ``df`` gets the run's empty result.
     """
-    spark = df.sparkSession
-    earlier_files = {
-        folder: files.children(spark, folder)
-        for folder in _covered_folders(path, partition_by, covering)
-    }
-    order = [*partition_by, *map(F.asc_nulls_last, order_by)]
-    arranged = df.hint("rebalance", *partition_by).sortWithinPartitions(*order)
-    replace_partitions(arranged, path, partition_by, fmt)
-    for folder, names in earlier_files.items():
-        if files.children(spark, folder) == names:
-            _refuse_foreign_content(spark, folder, "part-")
-            writer_for(df.drop(*partition_by).limit(0), fmt).mode("overwrite").save(folder)
+    if not partition_by:
+        raise ValueError("a table needs at least one partition column")
+    if order_by:
+        arranged = in_file_order(df, partition_by, order_by)
+    else:
+        arranged = df.hint("rebalance", *partition_by)
+    writer = writer_for(arranged, fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with replacing(df.sparkSession, path, partition_by, covering):
+        writer.partitionBy(*partition_by).save(path)
 
 
 def write_batch(
-    df: DataFrame,
-    path: str,
-    batch_id: int,
-    partition_by: Sequence[str] = (),
-    order_by: Sequence[str] = (),
+    df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
 ) -> None:
     """Add a batch of rows to a table. Writing the same batch again replaces the first attempt."""
-    write_table(df.withColumn("batch", F.lit(batch_id)), path, ["batch", *partition_by], order_by)
+    rows = df.withColumn("batch", F.lit(batch_id))
+    write_table(rows, path, ["batch", *partition_by], covering=False)
+
+
+@contextmanager
+def replacing(
+    spark: SparkSession,
+    path: str,
+    partition_by: Sequence[str],
+    covering: Covering,
+    file_name: str = "part-",
+) -> Iterator[set[str]]:
+    """Around a write: give the covered partitions that it did not write an empty result.
+
+    A folder counts as written if its file names changed, or if the block adds it to the yielded
+    set. ``file_name`` is how the names of data files begin, as a format string over the partition
+    columns. Folders that hold anything else are refused.
+    """
+    _refuse_foreign_content(path, files.children(spark, path), f"{partition_by[0]}=")
+    covered = _covered_folders(spark, path, partition_by, covering)
+
+    def data_files(folder: str) -> list[str]:
+        names = files.children(spark, folder)
+        _refuse_foreign_content(folder, names, data_file_name(file_name, covered[folder]))
+        return [name for name in names if not name.startswith((".", *_BOOKKEEPING))]
+
+    earlier = dict(zip(covered, files.in_parallel(data_files, covered)))
+    written: set[str] = set()
+    yield written
+
+    def empty_if_stale(folder: str) -> None:
+        if folder not in written and earlier[folder] and data_files(folder) == earlier[folder]:
+            # Written in partitions, a result without rows has no data file.
+            nothing = spark.range(0).withColumn("part", F.lit(0))
+            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("part").parquet(folder)
+
+    files.in_parallel(empty_if_stale, covered)
+
+
+def data_file_name(pattern: str, labels: dict[str, str]) -> str:
+    """A format string filled in with partition labels, without characters that paths reserve."""
+    return pattern.format(**labels).translate(str.maketrans("/:", "__"))
 
 
-def _refuse_foreign_content(spark: SparkSession, folder: str, data_prefix: str) -> None:
-    for name in files.children(spark, folder):
+def _refuse_foreign_content(folder: str, names: Sequence[str], data_prefix: str) -> None:
+    for name in names:
         if not name.removeprefix(".").startswith((data_prefix, *_BOOKKEEPING)):
             raise FileExistsError(f"{folder} holds {name}, which is not output of this kind")
 
 
 def _covered_folders(
-    path: str, partition_by: Sequence[str], covering: DataFrame | None
-) -> list[str]:
-    if covering is None:
-        return []
-    stored = partition_folders(covering.sparkSession, path, partition_by)
-    if not stored:
-        return []
-    labels = covering.select(*(F.col(name).cast("string") for name in partition_by)).distinct()
-    return [stored[label] for label in map(tuple, labels.collect()) if label in stored]
+    spark: SparkSession, path: str, partition_by: Sequence[str], covering: Covering
+) -> dict[str, dict[str, str]]:
+    """The stored folders that are covered, with their labels. A first run evaluates nothing."""
+    if covering is False or not (folders := partition_folders(spark, path, partition_by)):
+        return {}
+    if covering is not True:
+        stored = text_table(spark, partition_by, folders)
+        if isinstance(covering, DataFrame):
+            shared = [name for name in partition_by if name in covering.columns]
+            wanted = covering.select(*(F.col(name).cast("string") for name in shared)).distinct()
+            stored = stored.join(wanted, shared, "semi").select(*partition_by)
+        else:
+            stored = stored.where(covering)
+        folders = {tuple(labels): folders[tuple(labels)] for labels in stored.collect()}
+    return {folder: dict(zip(partition_by, labels)) for labels, folder in folders.items()}

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from windtally.functions.text import uri_to_path
 from windtally.operators.tidy import only_scenarios
 from windtally.runtime import files
-from windtally.sources.tables import file_stream, load_table
+from windtally.sources.tables import file_stream, load_table, text_table
 from windtally.study import Scenarios
 
 # A larger archive is not loaded into a row; the task that unpacks it streams it from storage.
@@ -20,11 +20,24 @@ def read_folder(spark: SparkSession, root: str, name_pattern: str = "*") -> Data
     """One row per file below ``root``, in the layout of the ``study_files`` table.
 
     ``file_path`` is relative to the root. Very large ZIP archives come with null ``file_bytes``
-    and are opened through ``file_uri`` instead. Spark passes over empty files.
+    and are opened through ``file_uri`` instead. Spark passes over empty files; see
+    ``empty_file_rows``.
     """
     return _file_rows(spark, spark.read, root, name_pattern)
 
 
+def empty_file_rows(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Rows like those of ``read_folder`` for the empty files whose paths fit a glob pattern."""
+    start = len(files.folder_of(spark, root).rstrip("/")) + 1
+    found = [(path[start:], str(time)) for path, time in files.empty_files(spark, root, pattern)]
+    return text_table(spark, ["file_path", "time"], found).select(
+        "file_path",
+        F.timestamp_millis(F.col("time").cast("bigint")).alias("modified_at"),
+        F.lit(None).cast("string").alias("file_uri"),
+        F.lit(b"").alias("file_bytes"),
+    )
+
+
 def stream_folder(
     spark: SparkSession, root: str, name_pattern: str, files_per_batch: int
 ) -> DataFrame:
@@ -40,12 +53,26 @@ def study_files(
     The scenario is a file's top folder.
     """
     if files_dir:
-        found = read_folder(spark, files_dir)
+        empty = empty_file_rows(spark, files_dir, "*/*.{zip,xlsx}")
+        found = read_folder(spark, files_dir).unionByName(empty)
     else:
         found = load_table(spark, data_dir, "study_files")
     return only_scenarios(with_scenario(found), scenarios)
 
 
+def setup_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """The files below ``files_dir``, a folder per setup, or else the ``setup_files`` table."""
+    if not files_dir:
+        return load_table(spark, data_dir, "setup_files")
+    empty = empty_file_rows(spark, files_dir, "*/{*.yaml,*/*.xlsx,*/*.csv,*/*/*.csv}")
+    return read_folder(spark, files_dir).unionByName(empty)
+
+
+def with_setup(found: DataFrame) -> DataFrame:
+    """Put first the ``setup`` that the top folder of ``file_path`` names."""
+    return found.select(F.substring_index("file_path", "/", 1).alias("setup"), "*")
+
+
 def with_scenario(found: DataFrame) -> DataFrame:
     """Add the scenario that the top folder of ``file_path`` names."""
     return found.withColumn("scenario", F.substring_index("file_path", "/", 1))
@@ -62,7 +89,11 @@ def profile_lines(spark: SparkSession, data_dir: str, files_dir: str | None = No
     """The lines of the CSV files below ``files_dir``, or else the ``profile_lines`` table."""
     if not files_dir:
         return load_table(spark, data_dir, "profile_lines")
-    found = read_folder(spark, files_dir, _CSV_NAMES)
+    return file_lines(read_folder(spark, files_dir, _CSV_NAMES))
+
+
+def file_lines(found: DataFrame) -> DataFrame:
+    """Text files as ``file_path``, ``line_no`` and ``line_text``. An empty one has one line."""
     lines = found.select("file_path", F.posexplode(text_lines(F.col("file_bytes"))))
     return lines.select(
         "file_path", (F.col("pos") + 1).alias("line_no"), F.col("col").alias("line_text")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,8 @@ def read_zone_mapping(spark: SparkSession, path: str) -> DataFrame:
     """The section ``region_zone_mapping`` of a YAML file, as ``region_name`` and ``entries``.
 
     The section maps a region to its technologies, and a technology to its plant ids, its
-    ``source_zones`` and, for a blend, its weighted ``zones``. Needs PyYAML.
+    ``source_zones`` and, for a blend, its weighted ``zones``.
     """
-    import yaml
-
     settings = yaml.safe_load(spark.read.text(path, wholetext=True).first()["value"])
     regions = [
         (name, [_entry(*item) for item in (technologies or {}).items()])

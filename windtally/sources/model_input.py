@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.functions.numbers import nan_to_null
-from windtally.functions.text import uri_to_path
+from windtally.functions.text import to_number, to_whole, trim, uri_to_path
 from windtally.operators.tidy import only_scenarios
 from windtally.runtime import files
+from windtally.runtime.scratch import staged
+from windtally.sources.folders import file_lines
 from windtally.sources.schemas import TABLES, ddl
+from windtally.sources.sheets import SheetTable
 from windtally.sources.tables import CSV_READ_OPTIONS, read_table
+from windtally.sources.text_files import read_text_files
 from windtally.study import Scenarios
 
 # The header that the market model expects, and the column behind each field.
@@ -51,3 +55,35 @@ def read_model_input(
         rows = found.select(*labels, *fields)
     named = only_scenarios(rows, scenarios).withColumnsRenamed(FILE_COLUMNS)
     return named.withColumn("unavailability", nan_to_null(F.col("unavailability")))
+
+
+def parse_model_input(found: DataFrame) -> SheetTable:
+    """Type the rows of hand-edited files, whose columns may stand in any order.
+
+    A field that is absent or no number is null. A file that lacks a column is rejected as a whole.
+    """
+    content = F.regexp_replace(F.col("file_bytes").cast("string"), "^\ufeff", "")
+    texts = read_text_files(file_lines(found.withColumn("file_bytes", content)))
+    names = F.transform(F.split(F.coalesce("header", F.lit("")), ","), lambda name: trim(name))
+    wanted = F.lit(list(FILE_COLUMNS))
+    places = F.transform(wanted, lambda header: F.array_position(names, header).cast("int") - 1)
+    summaries = texts.summaries().withColumns(
+        {"places": places, "lacking": F.array_except(wanted, names)}
+    )
+    summaries, is_whole = staged(summaries), F.size("lacking") == 0
+
+    def typed(number: int, name: str) -> Column:
+        text = trim(F.get("fields", F.col("places")[number]))
+        value, data_type = to_number(text), TABLES["model_inputs"][name]
+        if data_type == "string":
+            return F.nullif(text, F.lit(""))
+        return value if data_type == "double" else to_whole(value, text, data_type)
+
+    lines = texts.data_lines(summaries.where(is_whole)).withColumn(
+        "fields", F.split("line_text", ",")
+    )
+    columns = [typed(*column).alias(column[1]) for column in enumerate(FILE_COLUMNS.values())]
+    problem = F.concat(F.lit("lacks columns: "), F.array_join("lacking", ", ")).alias("problem")
+    return SheetTable(
+        lines.select("file_path", *columns), summaries.where(~is_whole).select("file_path", problem)
+    )

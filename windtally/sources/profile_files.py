@@ -1,7 +1,7 @@
 """Delivered capacity-factor files: what their names say, and the hourly cells inside.
 
-A file has a preamble, a header and then a line per hour, with two id fields and a field per
-weather scenario. Each delivery folder is a data set of its own.
+A delivered file has a preamble, a header and then a line per hour, with two id fields and a field
+per weather scenario. Each delivery folder is a data set of its own.
 """
 
 from collections.abc import Mapping
@@ -11,16 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windtally.functions.labels import scenario_label
-from windtally.functions.text import is_blank, trim
-from windtally.operators.ordering import number_rows
+from windtally.functions.text import trim
 from windtally.operators.tidy import coerce_numeric
-from windtally.runtime.scratch import broadcast_if_small, summary_lookup
+from windtally.runtime.scratch import broadcast_if_small
+from windtally.sources.text_files import SUMMARY_COLUMNS, TextFiles, read_text_files
 
 PREAMBLE_LINES = 10
 
-_HEADER_LINE = PREAMBLE_LINES + 1
-_LINES_PER_BLOCK = 4096
-
 
 @dataclass(frozen=True)
 class NamingScheme:
@@ -31,6 +28,10 @@ class NamingScheme:
     groups: tuple[str, str, str]
     target_year: int
 
+    def names(self, file_path: Column) -> Column:
+        """Whether a path ends in a name of this scheme."""
+        return F.substring_index(file_path, "/", -1).rlike(rf"^{self.stem}\.(?i:csv)\z")
+
     def identify(self, file_name: Column) -> Column:
         """Scheme, technology, target year and zone of a file; null if the name does not fit."""
         pattern = rf"^{self.stem}\.(?i:csv)\z"
@@ -71,7 +72,7 @@ def file_catalog(paths: DataFrame) -> DataFrame:
     identity = F.coalesce(*(scheme.identify(name) for scheme in SCHEMES))
     delivery = F.regexp_extract("file_path", r"(?s)^(.*)/", 1)
     # As a generator, the identity is worked out once per file whatever is later filtered on it.
-    return paths.select("file_path", delivery.alias("delivery"), F.inline(F.array(identity)))
+    return paths.select("*", delivery.alias("delivery"), F.inline(F.array(identity)))
 
 
 def select_inputs(
@@ -96,48 +97,44 @@ def select_inputs(
     )
 
 
-def read_profiles(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per scenario and hour of each file in ``catalog``, whose columns are carried along.
+def read_profiles(
+    lines: DataFrame, catalog: DataFrame, preamble: int = PREAMBLE_LINES
+) -> DataFrame:
+    """The ``profile_cells`` of the files in ``catalog``. Stored profiles have ``preamble=0``."""
+    wanted = lines.join(broadcast_if_small(catalog.select("file_path")), "file_path", "semi")
+    texts = read_text_files(wanted, preamble)
+    return profile_cells(texts, catalog.join(texts.summaries(), "file_path"))
+
+
+def profile_cells(texts: TextFiles, chosen: DataFrame) -> DataFrame:
+    """One row per scenario and hour of the ``chosen`` summaries, whose columns are carried along.
 
     An hour is the position of its line after the header, blank lines aside. Of equal scenario
     labels the leftmost counts. ``capacity_factor`` is null if the ``cell`` is absent or no number.
     """
-    filled = lines.where(~is_blank(F.col("line_text")))
-    filled = filled.join(broadcast_if_small(catalog.select("file_path")), "file_path", "semi")
-    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
-    hours = (
-        number_rows(filled, ["file_path"], [F.col("line_no")], block)
-        .withColumn("hour_no", (F.col("position") - _HEADER_LINE).cast("int"))
-        .where(F.col("hour_no") > 0)
-    )
-    layouts = summary_lookup(_scenario_fields(filled).join(catalog, "file_path"))
     cell = F.get("fields", F.col("field_no"))
     cells = (
-        hours.join(layouts, "file_path")
-        .withColumn("fields", F.split("line_text", ","))
+        texts.data_lines(with_scenario_fields(chosen))
+        .withColumns({"fields": F.split("line_text", ","), "hour_no": F.col("position")})
         .withColumns({"id1": trim(F.get("fields", 0)), "id2": trim(F.get("fields", 1))})
         .select("*", F.inline("scenarios"))
         .withColumns({"cell": cell, "capacity_factor": cell})
-        .select(*catalog.columns, "scenario", "hour_no", "id1", "id2", "cell", "capacity_factor")
     )
+    carried = chosen.drop(*SUMMARY_COLUMNS).columns
+    cells = cells.select(*carried, "scenario", "hour_no", "id1", "id2", "cell", "capacity_factor")
     return coerce_numeric(cells, ["capacity_factor"])
 
 
-def unusable_files(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The files of ``catalog`` that end before their header or right after it."""
-    counts = lines.groupBy("file_path").agg(F.count_if(~is_blank(F.col("line_text"))).alias("n"))
-    problem = F.when(F.col("n") < _HEADER_LINE, "no_header").otherwise("no_data_lines")
-    short = counts.where(F.col("n") <= _HEADER_LINE).join(catalog, "file_path", "semi")
-    return short.select("file_path", problem.alias("problem"))
+def unusable_files(summaries: DataFrame) -> DataFrame:
+    """The files that end before their header or right after it."""
+    problem = F.when(F.isnull("header"), "no_header").otherwise("no_data_lines")
+    return summaries.where(F.col("n_data_lines") == 0).select("file_path", problem.alias("problem"))
 
 
-def _scenario_fields(filled: DataFrame) -> DataFrame:
-    """Per file, the scenarios of its header and the field, from 0, that each stands in."""
-    # Spark cuts a limited row number off before the shuffle, so only leading lines are moved.
-    place = F.row_number().over(Window.partitionBy("file_path").orderBy("line_no"))
-    headers = filled.withColumn("place", place).where(F.col("place") == _HEADER_LINE)
+def with_scenario_fields(summaries: DataFrame) -> DataFrame:
+    """Add the ``scenarios`` of each file's header, with the field, from 0, that each stands in."""
     labels = F.transform(
-        F.split("line_text", ","),
+        F.split("header", ","),
         lambda text, field_no: F.when(field_no >= 2, scenario_label(text)).otherwise(""),
     )
     scenarios = F.transform(
@@ -147,4 +144,4 @@ def _scenario_fields(filled: DataFrame) -> DataFrame:
             (F.array_position("labels", label) - 1).cast("int").alias("field_no"),
         ),
     )
-    return headers.withColumn("labels", labels).select("file_path", scenarios.alias("scenarios"))
+    return summaries.withColumn("labels", labels).withColumn("scenarios", scenarios).drop("labels")

@@ -76,6 +76,7 @@ TABLES: dict[str, dict[str, str]] = {
     },
     "profile_lines": {"file_path": "string", "line_no": "int", "line_text": "string"},
     "study_files": {"file_path": "string", "modified_at": "timestamp", "file_bytes": "binary"},
+    "setup_files": {"file_path": "string", "modified_at": "timestamp", "file_bytes": "binary"},
     "market_regions": {"region_id": "bigint", "region_name": "string", "entries": _MAPPING_ENTRIES},
     "plants": {
         "plant_id": "bigint",
@@ -102,6 +103,7 @@ TABLES: dict[str, dict[str, str]] = {
         "low_cut": "double",
     },
 }
+TABLES["unrun_factors"] = TABLES["capacity_factors"]
 
 
 def ddl(columns: dict[str, str]) -> str:

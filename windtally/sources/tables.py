@@ -1,7 +1,8 @@
 """Reading the input tables of a study and the tables that jobs have stored."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -71,7 +72,7 @@ def read_table(
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if not files.exists(spark, path):
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return _no_rows(spark, schema)
     options = CSV_READ_OPTIONS if fmt == "csv" else {}
     table = spark.read.load(path, fmt, schema, **options).select(*schema.names)
     return table.fillna("", list(partition_by)) if partition_by else table
@@ -92,11 +93,18 @@ def absent_scenarios(
     spark: SparkSession, root: str, scenarios: Scenarios, folders: Sequence[str] = ("scenario",)
 ) -> DataFrame:
     """The requested scenarios that have no folder in a stored table."""
-    level = folders.index("scenario")
-    stored = {labels[level] for labels in partition_folders(spark, root, folders)}
+    stored = stored_scenarios(spark, root, folders)
     return scenario_table(spark, [name for name in scenarios or () if name not in stored])
 
 
+def stored_scenarios(
+    spark: SparkSession, root: str, folders: Sequence[str] = ("scenario",)
+) -> set[str]:
+    """The scenarios that have a folder in a stored table, even if a rerun left it without rows."""
+    level = folders.index("scenario")
+    return {labels[level] for labels in partition_folders(spark, root, folders)}
+
+
 def text_table(
     spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str]]
 ) -> DataFrame:
@@ -118,10 +126,11 @@ def partition_folders(
     folders = {(): path}
     for column in partition_by:
         prefix = f"{column}="
+        listings = files.in_parallel(partial(files.children, spark), folders.values())
         folders = {
             (*labels, unquote(name.removeprefix(prefix)).replace(_NO_LABEL, "")): f"{folder}/{name}"
-            for labels, folder in folders.items()
-            for name in files.children(spark, folder)
+            for (labels, folder), names in zip(folders.items(), listings)
+            for name in names
             if name.startswith(prefix)
         }
     return folders
@@ -133,9 +142,34 @@ def partition_folder(path: str, column: str, label: str) -> str:
     return f"{path}/{column}={escaped or _NO_LABEL}"
 
 
-def partition_labels(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The partitions that ``rows`` fall in, fetched at once: one small row per folder."""
-    return rows.sparkSession.createDataFrame(rows.select(*partition_by).distinct().toArrow())
+def partition_path(path: str, labels: Mapping[str, object]) -> str:
+    """``partition_folder`` for a table with several partition columns."""
+    for column, label in labels.items():
+        path = partition_folder(path, column, "" if label is None else str(label))
+    return path
+
+
+def read_partitions(path: str, schema: StructType, labels: DataFrame) -> DataFrame:
+    """The stored rows in some ``partition_labels``. No other folder is even listed."""
+    spark = labels.sparkSession
+    folders = [partition_path(path, row.asDict()) for row in labels.collect()]
+    present = files.in_parallel(partial(files.exists, spark), folders)
+    if not any(present):
+        return _no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    table = reader.parquet(*(folder for folder, found in zip(folders, present) if found))
+    return table.select(*schema.names).fillna("", labels.columns)
+
+
+def partition_labels(
+    rows: DataFrame, partition_by: Sequence[str], spark: SparkSession | None = None
+) -> DataFrame:
+    """The partitions that ``rows`` fall in, fetched at once: one small row per folder.
+
+    ``spark`` is the session to continue in, if not that of ``rows``.
+    """
+    labels = rows.select(*partition_by).distinct().toArrow()
+    return (spark or rows.sparkSession).createDataFrame(labels)
 
 
 def only_partitions(table: DataFrame, labels: DataFrame) -> DataFrame:
@@ -148,6 +182,10 @@ def only_partitions(table: DataFrame, labels: DataFrame) -> DataFrame:
     return table.join(broadcast_if_small(labels), labels.columns, "semi").select(*table.columns)
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def _without_nan(table: DataFrame, name: str) -> DataFrame:
     return table.selectExpr(
         *(

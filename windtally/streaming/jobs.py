@@ -8,7 +8,7 @@ state would then pile up in the executors for ever. It is kept in tables instead
 touches only the scenarios and years in which it has rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.functions.calendar import is_valid_hour
@@ -21,9 +21,9 @@ from windtally.sinks.merge import MergedTable
 from windtally.sinks.output import Output
 from windtally.sinks.tables import write_batch, write_table
 from windtally.sources.archives import ARCHIVE_PREFIX, read_archives
-from windtally.sources.folders import stream_folder
+from windtally.sources.folders import empty_file_rows, stream_folder
 from windtally.sources.result_files import PLANT_RESULTS, REGION_RESULTS
-from windtally.sources.tables import only_partitions, partition_labels, read_table, stream_table
+from windtally.sources.tables import read_table, stream_table
 from windtally.streaming.runner import run_stream
 from windtally.study import STUDY_YEARS
 
@@ -55,6 +55,14 @@ def stream_archive_ingest(
             for layout, _ in control_measures:
                 path = out.path(f"landed_{layout.table}")
                 out.start(write_batch, archives.results(layout), path, batch_id, ["scenario"])
+        if files_dir:
+            quarantine_empty_archives()
+
+    def quarantine_empty_archives() -> None:
+        """An empty file is in no batch's rows, so those of the folder get their own batch."""
+        empty = read_archives(empty_file_rows(spark, files_dir, "*/*.zip"), prefix=archive_prefix)
+        rows, is_own = empty.unusable().withColumn("batch", F.lit(-1)), F.col("batch") == "-1"
+        write_table(rows, out.path("quarantined_archives"), ["batch"], covering=is_own)
 
     if files_dir:
         arrivals = stream_folder(spark, files_dir, "*.zip", files_per_batch)
@@ -116,14 +124,20 @@ def stream_daily_prices(
     results = stream_table(spark, data_dir, "region_results", files_per_batch)
 
     def daily(rows: DataFrame) -> DataFrame:
-        priced = prices.final_prices(rows.distinct(), study.table("low_cut_factors"))
+        priced = prices.final_prices(rows, study.table("low_cut_factors"))
         named = prices.in_known_regions(priced, study.table("market_regions"))
         return prices.daily_price_stats(named)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def without_repeats(rows: DataFrame) -> DataFrame:
+        return rows.drop("is_incoming").distinct()
+
+    seen = MergedTable.of(results, out.path("daily_price_rows"), SCENARIO_YEAR, without_repeats)
+
+    def refresh(batch: DataFrame, _: int) -> None:
         rows = valid_hours(batch, STUDY_YEARS)
-        affected = _log_batch(spark, rows, out.path("daily_prices_log"), batch_id)
-        write_table(daily(affected), out.path("daily_prices"), SCENARIO_YEAR, ["price_date"])
+        seen.merge(rows)
+        days = daily(seen.read_touched_by(rows))
+        write_table(days, out.path("daily_prices"), SCENARIO_YEAR, ["price_date"], covering=False)
 
     run_stream(results, out.path("checkpoints/daily_prices"), refresh, poll_seconds)
     stored = read_table(spark, out.path("daily_prices"), daily(results).schema, SCENARIO_YEAR)
@@ -152,15 +166,23 @@ def stream_plant_profit(
     is_dispatch = F.col("plant_id").isNotNull()
     path = out.path("live_plant_profits")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        dispatch_hours = margins.dispatch_sums(batch.where(is_dispatch))
+    def terms(batch: DataFrame, batch_id: int) -> DataFrame:
+        dispatch_rows = margins.dispatch_terms(batch.where(is_dispatch))
         price_hours = margins.price_sums(batch.where(~is_dispatch))
-        sums = _log_batch(spark, union_all(dispatch_hours, price_hours), f"{path}_log", batch_id)
+        return union_all(dispatch_rows, price_hours).withColumn("batch", F.lit(batch_id))
+
+    hours = MergedTable.of(terms(arrivals, 0), f"{path}_hours", SCENARIO_YEAR, _running_sums)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        rows = staged(terms(batch, batch_id), spark)
+        hours.merge(rows)
+        sums = hours.read_touched_by(rows)
         yearly = margins.yearly_margins(
-            sums.where(is_dispatch).select(*dispatch_hours.columns),
-            margins.merge_price_sums(sums.where(~is_dispatch)),
+            sums.where(is_dispatch).drop(*margins.PRICE_TERMS),
+            sums.where(~is_dispatch).select(*margins.MARKET_HOUR, *margins.PRICE_TERMS),
         )
-        write_table(profit.with_profit_per_kw(yearly), path, SCENARIO_YEAR, ["plant_id"])
+        profits = profit.with_profit_per_kw(yearly)
+        write_table(profits, path, SCENARIO_YEAR, ["plant_id"], covering=False)
 
     run_stream(arrivals, out.path("checkpoints/plant_profit"), refresh, poll_seconds)
     return read_table(spark, path, profit.YEARLY_PROFIT_SCHEMA, SCENARIO_YEAR)
@@ -207,9 +229,14 @@ def stream_run_progress(
     return table.read()
 
 
-def _log_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Add a batch to a log, and return all logged rows of the scenario-years that it touches."""
-    write_batch(rows, path, batch_id, ["scenario"], order_by=["model_year"])
-    log = read_table(spark, path, rows.withColumn("batch", F.lit(batch_id)).schema, ["scenario"])
-    touched = partition_labels(log.where(F.col("batch") == batch_id), SCENARIO_YEAR)
-    return only_partitions(log, touched).drop("batch")
+def _running_sums(rows: DataFrame) -> DataFrame:
+    """Add a batch to the stored sums of each hour, unless they already carry its number."""
+    is_incoming, batch = F.col("is_incoming"), F.col("batch")
+    is_replay = F.max(F.when(~is_incoming, batch)) >= F.max(F.when(is_incoming, batch))
+
+    def total(name: str) -> Column:
+        stored = F.sum(F.when(~is_incoming, F.col(name)))
+        return F.when(is_replay, stored).otherwise(F.sum(name)).alias(name)
+
+    sums = map(total, (*margins.DISPATCH_TERMS, *margins.PRICE_TERMS))
+    return rows.groupBy(*margins.MARKET_HOUR, "plant_id").agg(*sums, F.max(batch).alias("batch"))
