@@ -30,9 +30,18 @@ def unavailability(
     return _as_profiles(cells, [*within, *ZONE_SERIES], "zone_name", value)
 
 
-def region_profiles(zones: DataFrame, weights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The profile of every mapped region, blended or copied from the profiles of its zones."""
-    values = alias_zones(zones, weights, within).unionByName(blend_zones(zones, weights, within))
+def region_profiles(
+    zones: DataFrame,
+    weights: DataFrame,
+    within: Sequence[str] = (),
+    available: DataFrame | None = None,
+) -> DataFrame:
+    """The profile of every mapped region, blended or copied from the profiles of its zones.
+
+    ``available`` lists the series of ``zones``, if they are known without reading its rows.
+    """
+    blended = blend_zones(zones, weights, within, available)
+    values = alias_zones(zones, weights, within).unionByName(blended)
     return _as_profiles(values, [*within, *REGION_SERIES], "region_name", F.col("unavailability"))
 
 
@@ -43,7 +52,12 @@ def alias_zones(zones: DataFrame, weights: DataFrame, within: Sequence[str] = ()
     return copies.select(*within, *REGION_SERIES, *POINT, "unavailability")
 
 
-def blend_zones(zones: DataFrame, weights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def blend_zones(
+    zones: DataFrame,
+    weights: DataFrame,
+    within: Sequence[str] = (),
+    available: DataFrame | None = None,
+) -> DataFrame:
     """The weighted sum of a region's zones.
 
     A zone without any row is skipped, and the other weights are not rescaled. The first available
@@ -51,7 +65,7 @@ def blend_zones(zones: DataFrame, weights: DataFrame, within: Sequence[str] = ()
     value. Terms are added in the order of the mapping, because that order decides rounding ties.
     """
     region = [*within, *REGION_SERIES]
-    available = zones.select(*within, *ZONE_SERIES).distinct()
+    available = (zones if available is None else available).select(*within, *ZONE_SERIES).distinct()
     blends = broadcast_if_small(weights.where(F.col("mode") == "blend"))
     feeds = available.join(blends, ["zone_name", "technology"]).withColumns(
         {

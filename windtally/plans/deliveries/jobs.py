@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from windtally.operators import curves, mapping, model_input, profiles
 from windtally.operators.tidy import only_scenarios, without_nulls
 from windtally.plans.study_data import StudyData
-from windtally.runtime.scratch import staged
+from windtally.runtime.scratch import one_task_if_small, staged
 from windtally.sinks.exports import write_model_input
 from windtally.sinks.output import Output
 from windtally.sinks.tables import write_table
@@ -123,7 +123,8 @@ def build_model_input(
     lines = profile_lines(spark, data_dir, files_dir)
     texts = read_text_files(lines.where(scheme.names(F.col("file_path"))), PREAMBLE_LINES)
     edition = profile_files.file_catalog(texts.summaries()).where(F.col("scheme") == scheme.name)
-    catalog = staged(profile_files.select_inputs(edition, required, {scheme.name: target_year}))
+    catalog = profile_files.select_inputs(edition, required, {scheme.name: target_year})
+    catalog = one_task_if_small(staged(catalog))
     selected = catalog.where("selected")
     out.report("missing_files", mapping.missing_inputs(required, catalog))
     out.report("unusable_files", profile_files.unusable_files(selected))
@@ -136,11 +137,11 @@ def build_model_input(
     cells, weights = profile_files.profile_cells(texts, selected), study.zone_weights()
     zones = profiles.unavailability(cells, F.col("capacity_factor"), _DELIVERY)
     zones = store("delivered_zone_profiles", zones)
-    status = profiles.build_status(zones, weights, _DELIVERY)
+    available = profile_files.files_with_cells(selected)
+    status = profiles.build_status(available, weights, _DELIVERY)
     out.report("incomplete_regions", profiles.incomplete_regions(status))
-    regions = store(
-        "delivered_region_profiles", profiles.region_profiles(zones, weights, _DELIVERY)
-    )
+    regions = profiles.region_profiles(zones, weights, _DELIVERY, available)
+    regions = store("delivered_region_profiles", regions)
     shaped = store("delivered_shape_b_profiles", curves.shape_b(regions, plant_map, knots))
 
     offered = model_input.stored_shapes(regions, shaped)

@@ -17,6 +17,7 @@ from windtally.operators import (
     profit,
 )
 from windtally.operators.tidy import only_scenarios
+from windtally.runtime.scratch import one_task_if_small
 from windtally.sources.schemas import TABLES
 from windtally.sources.tables import load_table, scenario_table
 from windtally.study import STUDY_YEARS, Scenarios, YearRange
@@ -32,9 +33,10 @@ class StudyData:
     factor_table: str = "capacity_factors"
 
     def table(self, name: str) -> DataFrame:
-        """One of the input tables."""
-        scenarios = self.scenarios if "scenario" in TABLES[name] else None
-        return load_table(self.spark, self.data_dir, name, scenarios)
+        """One of the input tables. Those without scenarios are lookup lists, which do not grow."""
+        if "scenario" in TABLES[name]:
+            return load_table(self.spark, self.data_dir, name, self.scenarios)
+        return one_task_if_small(load_table(self.spark, self.data_dir, name))
 
     def requested(self, name: str) -> DataFrame:
         """The scenarios that were asked for, or else those of the named table."""

@@ -73,6 +73,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if _source_bytes(df) <= BROADCAST_LIMIT_BYTES else df
 
 
+def one_task_if_small(df: DataFrame) -> DataFrame:
+    """Keep a list in one partition if it is very small, so that grouping it needs no shuffle."""
+    return df.coalesce(1) if _source_bytes(df) <= BROADCAST_LIMIT_BYTES // 10 else df
+
+
 def summary_lookup(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate of a growing table for a join back to hourly rows.
 

@@ -18,7 +18,7 @@ from windtally.runtime import files
 from windtally.runtime.scratch import fresh_path
 from windtally.sinks.tables import Covering, data_file_name, in_file_order, replacing, writer_for
 from windtally.sources.model_input import FILE_COLUMNS
-from windtally.sources.tables import partition_path
+from windtally.sources.tables import partition_folders, partition_path, text_table
 
 _COPY_BYTES = 8 << 20
 
@@ -46,8 +46,8 @@ def write_model_input(
     }
     line = F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields.values()))
     lines = in_file_order(model_input, folders, ["plant_id", "hour_no"]).select(*folders, line)
-    header, targets = ",".join(FILE_COLUMNS) + "\n", model_input.select(*folders)
-    _write_files(lines, targets, root, "WeatherYear_{scenario}", header, covering)
+    header = ",".join(FILE_COLUMNS) + "\n"
+    _write_files(lines, root, folders, "WeatherYear_{scenario}", header, covering)
 
 
 def write_lines(
@@ -58,14 +58,19 @@ def write_lines(
     ``file_name`` is a format string over the folder columns, without the extension.
     """
     ordered = in_file_order(lines, folders, ["line_no"]).select(*folders, "line_text")
-    _write_files(ordered, lines.select(*folders), root, file_name, "", covering)
+    _write_files(ordered, root, folders, file_name, "", covering)
 
 
 def _write_files(
-    lines: DataFrame, targets: DataFrame, root: str, file_name: str, header: str, covering: Covering
+    lines: DataFrame,
+    root: str,
+    folders: Sequence[str],
+    file_name: str,
+    header: str,
+    covering: Covering,
 ) -> None:
-    """Write ordered lines as one file for each distinct row of ``targets``, their folder labels."""
-    spark, folders = lines.sparkSession, targets.columns
+    """Write lines that are ``in_file_order`` as one file for each value of ``folders``."""
+    spark = lines.sparkSession
     root = files.qualified(spark, root)
     scratch = files.OwnFolder(spark, fresh_path(spark, "pieces"))
     pieces = files.qualified(spark, scratch.path)
@@ -77,11 +82,11 @@ def _write_files(
                 _join_pieces(source, target, f"{data_file_name(file_name, labels)}.csv", header)
                 yield pa.record_batch({"folder": [target]})
 
-    tasks = spark.sparkContext.defaultParallelism
-    joined = targets.distinct().repartition(tasks, *folders).mapInArrow(join, "folder string")
     try:
         with replacing(spark, root, folders, covering, file_name) as written:
             lines.write.mode("append").partitionBy(*folders).text(pieces)
+            targets = text_table(spark, folders, partition_folders(spark, pieces, folders))
+            joined = targets.mapInArrow(join, "folder string")
             written.update(joined.toArrow()["folder"].to_pylist())
     finally:
         scratch.remove()

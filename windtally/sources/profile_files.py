@@ -131,6 +131,12 @@ def unusable_files(summaries: DataFrame) -> DataFrame:
     return summaries.where(F.col("n_data_lines") == 0).select("file_path", problem.alias("problem"))
 
 
+def files_with_cells(summaries: DataFrame) -> DataFrame:
+    """The files that have both a scenario and a data line."""
+    has_cells = (F.size("scenarios") > 0) & (F.col("n_data_lines") > 0)
+    return with_scenario_fields(summaries).where(has_cells)
+
+
 def with_scenario_fields(summaries: DataFrame) -> DataFrame:
     """Add the ``scenarios`` of each file's header, with the field, from 0, that each stands in."""
     labels = F.transform(
