@@ -12,16 +12,13 @@ Only the files in the manifest count. Spark commits the manifest, and every atte
 its own file names, so a lost executor cannot leave a half-written file in the store.
 """
 
-import os
 import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -129,12 +126,6 @@ def _tokens_in(window: WindowSpec) -> Column:
     return F.coalesce(F.sum("n_tokens").over(window), F.lit(0))
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if urlparse(uri).scheme == "file":
-        return fs.LocalFileSystem(), os.path.normpath(uri.removeprefix("file:"))
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _write_partition(
     folder: str,
     encode: Encoder,
@@ -143,7 +134,7 @@ def _write_partition(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get()
-    file_system, folder = _locate(folder)
+    file_system, folder = files.in_task(folder)
     file_system.create_dir(folder)
     chunks = (
         (batch["doc_id"], *encode(batch["text"]))
@@ -192,7 +183,7 @@ def _write_file(
 
 
 def _read_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = _locate(folder)
+    file_system, folder = files.in_task(folder)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(f"{folder}/{entry['file']}") as source:
             stored = TokenFile(source)
