@@ -47,8 +47,8 @@ def stored_tokens(
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repeat counts, and whether the quality cascade keeps it."""
     docs = id_and_text(corpus_table(spark, data_dir))
-    counts = F.inline(F.array(quality.text_statistics(F.col("text"))))
-    measured = docs.select("doc_id", "text", counts)
+    counted = docs.withColumn("counts", quality.text_statistics(F.col("text")))
+    measured = counted.select("doc_id", "text", "counts.*")
     base = quality.base_rules(F.col("n_words"), F.col("n_repeat_words"))
     cascade = quality.plan_cascade(measured, base | quality.content_rules())
     verdicts = {

@@ -103,7 +103,7 @@ def content_rules(insults: Sequence[str] = INSULTS) -> dict[str, Column]:
 
 def words_of(text: Column) -> Column:
     """The words of a text, which ASCII white space separates."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def text_statistics(text: Column) -> Column:
