@@ -35,8 +35,8 @@ _HTML_BYTES = 1 << 20
 _ATTENUATION = 0.9
 # What is left to a node that never varies. It lets a site of identical pages keep its article.
 _BASE_IMPORTANCE = 0.3
-# How far the markup scales importance: for furniture and link lists, and beside an article.
-_FURNITURE_PRIOR, _BESIDE_ARTICLE_PRIOR = 0.1, 0.55
+# How far the markup scales importance: for furniture and link lists, beside an article, and in it.
+_FURNITURE_PRIOR, _BESIDE_ARTICLE_PRIOR, _ARTICLE_PRIOR = 0.1, 0.75, 1.6
 
 _FEATURES = (
     "layout long, nodes array<struct<node:long,parent:int,prior:double,has_text:boolean>>,"
@@ -46,7 +46,7 @@ _RUNS = "page_id long, url string, layout long, runs array<struct<element:int,te
 
 
 def extract_main_text(
-    pages: DataFrame, *, min_importance: float = 0.5, markup_priors: bool = True
+    pages: DataFrame, *, min_importance: float = 0.8, markup_priors: bool = True
 ) -> DataFrame:
     """Per row of ``pages`` (``page_id``, ``url``, ``html``): its ids, ``text`` and ``n_chars``.
 
@@ -55,7 +55,7 @@ def extract_main_text(
 
     Entropy cannot expose what differs on every page, such as reader comments and rotating adverts,
     nor anything on a host with a single page. ``markup_priors`` therefore scales importance down
-    where the markup itself declares navigation, adverts, comments and the like.
+    where the markup declares navigation, adverts, comments and the like, and up inside an article.
 
     Null, empty and textless pages give an empty text, and long or deeply nested ones are read
     whole. Pages without a host form one site. Every row is returned and counts in the tree, also if
@@ -125,7 +125,7 @@ def _prune(nodes: Sequence[dict], min_importance: float) -> list[bool]:
     """Whether each element's own text stays. Parents come before their children."""
 
     def weighed(node: dict, variety: float) -> float:
-        return node["prior"] * (_BASE_IMPORTANCE + (1 - _BASE_IMPORTANCE) * variety)
+        return min(node["prior"] * (_BASE_IMPORTANCE + (1 - _BASE_IMPORTANCE) * variety), 1)
 
     own = [weighed(node, node["content"]) * node["has_text"] for node in nodes]
     cut = min_importance * max(*own, _BASE_IMPORTANCE)
@@ -177,15 +177,18 @@ def _priors(elements: Sequence[Element]) -> list[float]:
         # Whatever its name, an element with the headline and most of the text wraps the page.
         wraps_page = has_headline and 2 * size > chars[0]
         furniture.append(furniture[element.parent] or element.is_furniture and not wraps_page)
-    has_article = any(
-        it.in_article and it.n_chars and not out for it, out in zip(elements, furniture)
-    )
+    unmarked = [element for element, is_out in zip(elements, furniture) if not is_out]
+    # Teasers are marked as articles too, so it takes a good part of the text to count as one.
+    article_chars = sum(element.n_chars for element in unmarked if element.in_article)
+    has_article = 4 * article_chars > sum(element.n_chars for element in unmarked)
 
     def prior(element: Element, is_furniture: bool) -> float:
         is_menu = element.n_link_chars > 0.7 * element.n_chars and not element.has_headline
         if is_furniture or is_menu:
             return _FURNITURE_PRIOR
-        return _BESIDE_ARTICLE_PRIOR if has_article and not element.in_article else 1.0
+        if element.in_article:
+            return _ARTICLE_PRIOR
+        return _BESIDE_ARTICLE_PRIOR if has_article else 1.0
 
     return list(map(prior, elements, furniture))
 
