@@ -50,14 +50,18 @@ def _corrected(name: str, row: dict) -> dict | None:
     return row | {"price": 99.0} if name == "region_results" and row["hour_no"] == 2 else row
 
 
+def _current_files(out_dir: Path) -> list[Path]:
+    paths = [path.relative_to(out_dir) for path in out_dir.rglob("[!._]*") if path.is_file()]
+    return [path for path in paths if not {"reports", "_superseded"} & set(path.parts)]
+
+
 def _filled_folders(out_dir: Path) -> set[Path]:
-    paths = (path.relative_to(out_dir) for path in out_dir.rglob("[!._]*") if path.is_file())
-    return {path.parent for path in paths if path.parts[0] != "reports"}
+    return {path.parent for path in _current_files(out_dir)}
 
 
 def _named_files(out_dir: Path) -> dict[Path, list[str]]:
-    paths = [path for path in out_dir.rglob("*.csv") if not path.name.startswith("part-")]
-    return {path.relative_to(out_dir): sorted(path.read_text().splitlines()) for path in paths}
+    paths = [path for path in _current_files(out_dir) if not path.name.startswith("part-")]
+    return {path: sorted((out_dir / path).read_text().splitlines()) for path in paths}
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +106,7 @@ def test_a_rerun_for_some_scenarios_leaves_the_files_of_the_others(spark, tmp_pa
     round_trip("abc")
     assert round_trip("a", scenarios=["a", "b"]).count() == 1
     assert {path.stem for path in _named_files(Path(out_dir))} == {"WeatherYear_a", "WeatherYear_c"}
+    assert len(list(Path(out_dir).glob("*/_superseded/**/WeatherYear_b.csv"))) == 1
 
 
 def test_a_refresh_notices_a_value_that_moves_to_an_empty_column(spark, tmp_path, out_dir):

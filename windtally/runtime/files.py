@@ -55,6 +55,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free, in a folder that is made if need be."""
+    file_system, location = _resolve(spark, source)
+    new_location = _hadoop_path(spark, target)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full name of a path, with its scheme. It need not exist."""
     file_system, location = _resolve(spark, path)

@@ -70,7 +70,7 @@ def _write_files(
     covering: Covering,
 ) -> None:
     """Write lines that are ``in_file_order`` as one file for each value of ``folders``."""
-    spark = lines.sparkSession
+    spark, file_name = lines.sparkSession, f"{file_name}.csv"
     root = files.qualified(spark, root)
     scratch = files.OwnFolder(spark, fresh_path(spark, "pieces"))
     pieces = files.qualified(spark, scratch.path)
@@ -79,7 +79,7 @@ def _write_files(
         for batch in batches:
             for labels in batch.to_pylist():
                 source, target = (partition_path(path, labels) for path in (pieces, root))
-                _join_pieces(source, target, f"{data_file_name(file_name, labels)}.csv", header)
+                _join_pieces(source, target, data_file_name(file_name, labels), header)
                 yield pa.record_batch({"folder": [target]})
 
     try:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def write_table(
 
     Small partitions share a task and oversized ones are split over several, so a hot partition
     yields more files rather than a slow task. See ``in_file_order`` for ``order_by``. A stored
-    partition that is covered but has no rows in ``df`` gets the run's empty result.
+    partition that is covered but has no rows in ``df`` is set aside; see ``replacing``.
     """
     if not partition_by:
         raise ValueError("a table needs at least one partition column")
@@ -69,9 +70,7 @@ def write_table(
         writer.partitionBy(*partition_by).save(path)
 
 
-def write_batch(
-    df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
-) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Add a batch of rows to a table. Writing the same batch again replaces the first attempt."""
     rows = df.withColumn("batch", F.lit(batch_id))
     write_table(rows, path, ["batch", *partition_by], covering=False)
@@ -85,11 +84,12 @@ def replacing(
     covering: Covering,
     file_name: str = "part-",
 ) -> Iterator[set[str]]:
-    """Around a write: give the covered partitions that it did not write an empty result.
+    """Around a write: take the covered partitions that it did not write out of the table.
 
-    A folder counts as written if its file names changed, or if the block adds it to the yielded
-    set. ``file_name`` is how the names of data files begin, as a format string over the partition
-    columns. Folders that hold anything else are refused.
+    Their rows no longer hold, but nothing is deleted: they are kept under ``_superseded``, which
+    readers pass over. A folder counts as written if its file names changed, or if the block adds it
+    to the yielded set. ``file_name`` is how the names of data files begin, as a format string over
+    the partition columns. Folders that hold anything else are refused.
     """
     _refuse_foreign_content(path, files.children(spark, path), f"{partition_by[0]}=")
     covered = _covered_folders(spark, path, partition_by, covering)
@@ -103,14 +103,14 @@ def replacing(
     written: set[str] = set()
     yield written
 
-    def empty_if_stale(folder: str) -> None:
+    superseded = f"{path}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+    def set_aside_if_stale(folder: str) -> None:
         if folder not in written and earlier[folder] and data_files(folder) == earlier[folder]:
-            # Written in partitions, a result without rows has no data file.
-            nothing = spark.range(0).withColumn("part", F.lit(0))
-            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("part").parquet(folder)
+            files.rename(spark, folder, superseded + folder.removeprefix(path))
+            files.touch(spark, f"{folder}/_NO_ROWS")
 
-    files.in_parallel(empty_if_stale, covered)
+    files.in_parallel(set_aside_if_stale, covered)
 
 
 def data_file_name(pattern: str, labels: dict[str, str]) -> str:
