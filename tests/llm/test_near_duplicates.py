@@ -11,7 +11,7 @@ from tests.llm.support import ODD_ROWS, documents, prose, shingles, similar_grou
 from windtally.llm.components import connected_components
 from windtally.llm.jobs import near_duplicates
 from windtally.llm.minhash import Entry, PostingLists, Similarity
-from windtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from windtally.llm.near_duplicates import _linkable, drop_near_duplicates, near_duplicate_groups
 
 
 def assert_matches_all_pairs(result, rows, percent):
@@ -36,13 +36,22 @@ def test_the_job_equals_comparing_all_pairs(spark, sample):
     assert_matches_all_pairs(near_duplicates(spark, sample), stored_rows(sample), 85)
 
 
-def test_no_link_is_lost_when_groups_span_many_cells(spark):
+@pytest.mark.parametrize("cell_size", [10_000, 2000])
+def test_no_link_is_lost_when_groups_span_many_cells(spark, cell_size):
     common = prose(9, 60)
     rows = drifting_copies(500) + [(-n, f"{common} {prose(100 + n, n)}") for n in range(1, 60)]
-    result = near_duplicate_groups(documents(spark, rows), Similarity(85), cell_size=3000)
+    result = near_duplicate_groups(documents(spark, rows), Similarity(85), cell_size)
     assert_matches_all_pairs(result, rows, 85)
 
 
+def test_variants_of_a_template_that_cannot_be_linked_are_told_apart(spark):
+    template = prose(1, 104)
+    rows = [(n, f"{template} {prose(10 + n, n)}") for n in (1, 8, 9, 17, 18)]
+    texts = documents(spark, rows).toDF("node", "text")
+    remote = dict(_linkable(texts, Similarity(85)).select("node", "remote").collect())
+    assert remote == {1: False, 8: False, 9: True, 17: True}
+
+
 def test_the_threshold_and_the_definition_of_words(spark):
     def first(n_shingles, seed):
         return " ".join(prose(seed, 104).split()[: n_shingles + 4])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windtally.runtime.scratch import staged
+from windtally.runtime.scratch import broadcast_if_small, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their roots."""
-    roots = components.toDF(column, "root")
+    roots = broadcast_if_small(components.toDF(column, "root"))
     joined = rows.join(roots, column, "left")
     return joined.withColumn(column, F.coalesce("root", column)).drop("root")
 

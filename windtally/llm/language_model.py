@@ -40,8 +40,9 @@ _Store = dict[str, np.ndarray]
 class Smoothing:
     """How the n-gram orders up to ``order`` are interpolated.
 
-    An order's weight against the shorter ones rises to ``max_weight`` with the count of its context,
-    and is half of that at a count of ``context_count``. Single tokens get a pseudo-count of 0.1.
+    An order's weight against the shorter ones rises to ``max_weight`` with the count of its
+    context, and is half of that at a count of ``context_count``. Single tokens get a pseudo-count
+    of 0.1.
     """
 
     order: int = 2
@@ -101,7 +102,9 @@ def train_language_model(
     totals = slices.agg(*map(F.sum, ("n_tokens", "n_words", "filter_bytes"))).first()
     n_tokens, n_words, filter_bytes = (total or 0 for total in totals)
     n_bytes = filter_bytes + n_words * (8 + np.min_scalar_type(n_tokens).itemsize)
-    return LanguageModel(slices, n_bytes, Description(smoothing, bloom, n_slices, n_tokens, n_words))
+    return LanguageModel(
+        slices, n_bytes, Description(smoothing, bloom, n_slices, n_tokens, n_words)
+    )
 
 
 def score_texts(
@@ -109,9 +112,9 @@ def score_texts(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    ``score`` is the log10 probability of the whole text by the counts in the filter. As a yardstick,
-    ``base_score`` is that of a model of single tokens with exact counts, and ``n_known`` the number
-    of tokens that occurred in training.
+    ``score`` is the log10 probability of the whole text by the counts in the filter. As a
+    yardstick, ``base_score`` is that of a model of single tokens with exact counts, and ``n_known``
+    the number of tokens that occurred in training.
 
     A null or empty text is the end token alone, and long texts are scored whole. Rows with null or
     repeated ids are scored like any other. A model that knows nothing scores 0. An empty table
@@ -173,7 +176,9 @@ def _from_planes(*parts: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def _count(order: int, n_slices: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(
+    order: int, n_slices: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in bounded_slices(batches, _COUNTED_TEXT_BYTES):
         keys = _NGrams(batch["text"], order).keys.ravel()
         keys.sort()

@@ -11,6 +11,9 @@
 4. A node then visits the other cells in which a pair of its prefix is posted, unless it already
    reaches everything there. Every colliding pair has met after this step.
 
+Where an anchor fills many cells, the shingles that occur in one node only are counted first. They
+bound the similarity exactly, so variants of a template that cannot be linked pay no visits.
+
 Tasks emit only links that join two groups, never all pairs.
 """
 
@@ -35,7 +38,10 @@ CELL_SIZE = 500_000
 
 _TEXT_BYTES = 1 << 20
 _LINKS_PER_BATCH = 10_000
-_NO_CORE = -1
+_FEW_CELLS = 8
+
+# The camps outside an anchor's core, which is named by its label.
+_REST, _REMOTE = -1, -2
 
 
 def near_duplicate_groups(
@@ -90,11 +96,11 @@ def _groups(docs: DataFrame, similarity: Similarity, cell_size: int) -> DataFram
         links = ordered.mapInArrow(partial(_join_cells, similarity, inner), "a long, b long")
         return connected_components(links)
 
-    anchors = probes.groupBy("anchor").agg(
-        F.ceil(F.sum("weight")).alias("n_cells"),
-        F.max_by("node", F.struct("centrality", "node")).alias("centre"),
-    )
-    probes = staged(probes.drop("key", "centrality").join(anchors, "anchor"))
+    probes, anchors = probes.withColumn("remote", F.lit(False)), _anchors(probes)
+    if not anchors.where(F.col("n_cells") > _FEW_CELLS).isEmpty():
+        probes = staged(probes.drop("remote").join(_linkable(probe_texts, similarity), "node"))
+        anchors = _anchors(probes)
+    probes = probes.drop("key", "centrality").join(broadcast_if_small(anchors), "anchor")
     at_home = components(_home_cells(probes), inner=True)
     abroad = components(_visited_cells(probes, at_home), inner=False)
 
@@ -106,11 +112,13 @@ def _groups(docs: DataFrame, similarity: Similarity, cell_size: int) -> DataFram
         F.min(doc_id).alias("component_id"),
         F.min(F.struct(doc_id.isNull(), "key"))["key"].alias("winner"),
     )
-    return rows.join(groups, "label").withColumn("kept", doc_id.eqNullSafe(F.col("component_id")))
+    # Against a staged table, Spark can split the join of a very large group.
+    kept = doc_id.eqNullSafe(F.col("component_id"))
+    return rows.join(staged(groups), "label").withColumn("kept", kept)
 
 
 def _prefixes(signatures: DataFrame, min_matches: int) -> DataFrame:
-    """The shared part of each node's ``prefix``, and its ``centrality``: its total of collisions."""
+    """The shared part of each node's ``prefix``, and its ``centrality``: all its collisions."""
     postings = signatures.select("node", F.explode("signature").alias("pair"))
     lists = postings.groupBy("pair").count().where("count > 1")
     shared = (
@@ -136,12 +144,36 @@ def _anchored(prefixes: DataFrame) -> DataFrame:
     return met.agg(F.collect_list("pair").alias("prefix"), anchor.alias("anchor"))
 
 
+def _anchors(probes: DataFrame) -> DataFrame:
+    n_cells, centre = F.ceil(F.sum("weight")), F.max_by("node", F.struct("centrality", "node"))
+    return staged(probes.groupBy("anchor").agg(n_cells.alias("n_cells"), centre.alias("centre")))
+
+
+def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share enough of their shingles with others to have any link.
+
+    A ``remote`` one uses up more than half of the allowed difference with shingles that only it
+    has, so two remote nodes cannot be linked.
+    """
+    owned = texts.mapInArrow(partial(_shingles, similarity), "node long, size long, shingle long")
+    owners = owned.groupBy("shingle").agg(F.count("*"), F.max("node"), F.max("size"))
+    sole_owners = owners.toDF("shingle", "owners", "node", "size").where("owners = 1")
+    size, own = F.col("size"), F.col("count")
+    shared, percent = 100 * (size - own), similarity.percent
+    judged = sole_owners.groupBy("node", "size").count().select(
+        "node",
+        (shared < percent * size).alias("alone"),
+        (shared < percent * (size + own)).alias("remote"),
+    )
+    return texts.select("node").join(judged, "node", "left").fillna(False).where("NOT alone")
+
+
 def _own_cell(n_cells: Column | str) -> Column:
     return F.pmod(F.xxhash64("node"), n_cells)
 
 
 def _home_cells(probes: DataFrame) -> DataFrame:
-    """Each node in one cell of its anchor. The most central one is in all and ties them together."""
+    """Each node in one cell of its anchor. The most central is in all and ties them together."""
     every_cell = F.sequence(F.lit(0), F.col("n_cells") - 1)
     numbers = F.when(F.expr("node = centre"), every_cell).otherwise(F.array(_own_cell("n_cells")))
     return probes.withColumn("number", F.explode(numbers)).withColumns(
@@ -152,25 +184,30 @@ def _home_cells(probes: DataFrame) -> DataFrame:
 def _visited_cells(probes: DataFrame, at_home: DataFrame) -> DataFrame:
     """The visitors and residents of cells in which the remaining colliding pairs meet.
 
-    An anchor's nodes form two camps: the core, which reaches the central node, and the rest. Nobody
-    visits a core that it already reaches, so a large group of copies causes no visits at all.
+    An anchor's nodes form camps: the core, which reaches the central node, the remote nodes, and
+    the rest. Nobody visits a core that it already reaches, so a group of copies causes no visits.
     """
     labelled = relabel(probes.withColumn("label", F.col("node")), "label", at_home)
-    core = F.when(F.expr("label = centre"), F.col("label")).otherwise(_NO_CORE)
+    outside = F.when(F.col("remote"), _REMOTE).otherwise(_REST)
+    core = F.when(F.expr("label = centre"), F.col("label")).otherwise(outside)
     camp = F.struct("anchor", core.alias("core")).alias("camp")
     members = relabel(labelled, "centre", at_home).select(
-        "node", "label", "prefix", "weight", camp, (F.col("n_cells") > 1).alias("was_split")
+        "node", "label", "prefix", "weight", "remote", camp, (
+            F.col("n_cells") > 1
+        ).alias("was_split")
     )
     camps = members.groupBy("camp").agg(F.ceil(F.sum("weight")).alias("n_cells"))
-    members = staged(members.join(staged(camps), "camp"))
+    members = staged(members.join(broadcast_if_small(staged(camps)), "camp"))
 
     # A list of n nodes has only anchors of n nodes or more: at most sqrt(all postings) of them.
     postings = members.withColumn("pair", F.explode("prefix")).drop("prefix")
     hosts = postings.groupBy("pair").agg(F.collect_set(F.struct("camp", "n_cells")).alias("hosts"))
 
     def is_due(host: Column) -> Column:
-        not_met = F.col("was_split") | (host["camp"]["anchor"] != F.col("camp.anchor"))
-        return not_met & (host["camp"] >= F.col("camp")) & (host["camp"]["core"] != F.col("label"))
+        theirs = host["camp"]
+        not_met = F.col("was_split") | (theirs["anchor"] != F.col("camp.anchor"))
+        futile = (theirs["core"] == F.col("label")) | F.col("remote") & (theirs["core"] == _REMOTE)
+        return not_met & ~futile & (theirs >= F.col("camp"))
 
     due = postings.join(hosts, "pair").select("node", F.filter("hosts", is_due).alias("hosts"))
     distinct_hosts = F.array_distinct(F.flatten(F.collect_list("hosts")))
@@ -204,6 +241,21 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
+def _shingles(
+    similarity: Similarity, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_slices(batches, _TEXT_BYTES):
+        sets = similarity.shingle_sets(batch["text"])
+        sizes = list(map(len, sets))
+        yield pa.record_batch(
+            {
+                "node": np.repeat(batch["node"].to_numpy(), sizes),
+                "size": np.repeat(sizes, sizes),
+                "shingle": np.concatenate(sets).view(np.int64),
+            }
+        )
+
+
 def _join_cells(
     similarity: Similarity, inner: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -230,5 +282,7 @@ def _entries(
     for batch in bounded_slices(batches, _TEXT_BYTES):
         sets = similarity.shingle_sets(batch["text"])
         prefixes = batch["prefix"].to_numpy(zero_copy_only=False)
-        entries = map(Entry, batch["label"].to_pylist(), prefixes, similarity.signatures(sets), sets)
+        entries = map(
+            Entry, batch["label"].to_pylist(), prefixes, similarity.signatures(sets), sets
+        )
         yield from zip(batch["cell"].to_pylist(), batch["visits"].to_pylist(), entries)
