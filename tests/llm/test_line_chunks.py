@@ -1,10 +1,11 @@
 """Chunk boundaries resist shifts, and exactly the later copies of a chunk go."""
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, assert_stays_in_the_jvm, documents, prose
+from tests.llm.support import ODD_ROWS, assert_stays_in_the_jvm, documents, plan_of, prose
 from windtally.llm.jobs import corpus_table, deduplicated_lines
 from windtally.llm.line_chunks import chunk_ranges, drop_repeated_chunks, remove_repeated_chunks
 
@@ -49,6 +50,14 @@ def test_the_job_equals_a_single_pass_with_a_set(spark, sample):
     assert any(0 < n_removed < n_lines for _, _, n_lines, n_removed in expected)
 
 
+def test_the_texts_are_shuffled_once_where_nothing_can_be_broadcast(spark, sample):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = deduplicated_lines(session, sample)
+    result.collect()
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", plan_of(result))
+
+
 def test_an_inserted_line_moves_only_nearby_boundaries(spark):
     text = prose(1, 1200, 6)
     docs = documents(spark, [(0, text), (1, f"a new first line\n{text}")]).orderBy("doc_id")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windtally.llm.columns import WORD, free_name, let, row_key
+from windtally.runtime.scratch import staged
 
 
 def remove_repeated_chunks(
@@ -32,21 +33,28 @@ def remove_repeated_chunks(
     """
     key, cuts = free_name(docs, "document"), free_name(docs, "cuts")
     keyed = docs.withColumn(key, row_key())
-    texts = keyed.select("text", F.col(key).alias("document"))
+    texts = keyed.select("doc_id", "text", F.col(key).alias("document"))
     lines = F.split("text", "\n")
 
     found = let(lines, lambda rows: _chunks(rows, window, min_chars, passage_words))
     chunks = texts.select("document", F.inline(found))
-    repeated = chunks.groupBy("fingerprint").count().where("count > 1")
-    nominated = _ranges_per_document(chunks.join(repeated, "fingerprint", "semi"))
+    # Against a staged table, Spark can split the join of a chunk that very many documents have.
+    repeated = staged(chunks.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    nominated = _per_document(chunks.join(repeated, "fingerprint", "semi"), "ranges")
 
-    # Only nominated chunks travel with their bytes. They are grouped before they are shuffled.
+    # Only nominated chunks are compared, and each task sends equal bytes on only once. With the
+    # id, this join has the columns of the last one, so a narrow table is shuffled once for both.
     contents = let(lines, lambda rows: F.transform("ranges", lambda it: _with_content(rows, it)))
-    occurrences = texts.join(nominated, "document").select("document", F.inline(contents))
-    place = F.struct("document", "first")
-    originals = occurrences.groupBy("content").agg(F.min(place).alias("original"))
-    copies = occurrences.join(originals, "content").where(place != F.col("original"))
-    removals = _ranges_per_document(copies).toDF(key, cuts)
+    firsts = (
+        texts.join(nominated, "document")
+        .select("doc_id", "document", F.inline(contents))
+        .groupBy("content")
+        .agg(F.min(F.struct("doc_id", "document", "first", "count")).alias("place"))
+    )
+    originals = _per_document(firsts.select("place.*"), "originals")
+    copies = F.coalesce(F.array_except("ranges", "originals"), "ranges")
+    compared = nominated.join(originals, "document", "left")
+    removals = compared.select("document", copies).toDF(key, cuts)
 
     removed = F.array_distinct(F.flatten(F.transform(cuts, _line_numbers)))
     remaining = let(lines, lambda rows: _without(rows, removed))
@@ -82,7 +90,7 @@ def chunk_ranges(lines: Column, window: int = 2) -> Column:
     n_lines = F.size(lines)
 
     def rolling(hashes: Column) -> Column:
-        """A cyclic polynomial: each line's hash is rotated by its distance from the window's end."""
+        """A cyclic polynomial: a line's hash is rotated by its distance to the window's end."""
 
         def ending_at(newest: Column, at: Column) -> Column:
             older = (_rotated(F.get(hashes, at - age), 7 * age) for age in range(1, window))
@@ -99,7 +107,9 @@ def chunk_ranges(lines: Column, window: int = 2) -> Column:
 
     def ranges(firsts: Column) -> Column:
         return F.transform(
-            firsts, lambda first, n: _range(first, F.coalesce(F.get(firsts, n + 1), n_lines) - first)
+            firsts, lambda first, n: _range(
+                first, F.coalesce(F.get(firsts, n + 1), n_lines) - first
+            )
         )
 
     line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
@@ -148,6 +158,6 @@ def _without(lines: Column, removed: Column) -> Column:
     return _join_lines(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed))
 
 
-def _ranges_per_document(chunks: DataFrame) -> DataFrame:
+def _per_document(chunks: DataFrame, name: str) -> DataFrame:
     ranges = F.collect_set(_range(F.col("first"), F.col("count")))
-    return chunks.groupBy("document").agg(ranges.alias("ranges"))
+    return chunks.groupBy("document").agg(ranges.alias(name))
