@@ -130,6 +130,16 @@ def test_only_tables_of_a_known_small_size_are_broadcast(spark, sample, plan_of,
     assert not is_marked(scratch.summary_lookup(results.distinct()))
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path, plan_of):
+    path = str(tmp_path / "equal rows 100%")
+    spark.range(20_000_000).selectExpr("1L AS id").write.parquet(path)
+    repetitive = spark.read.parquet(path)
+    hours = spark.range(10**9)
+    assert "Broadcast" in plan_of(hours.join(repetitive, "id"))
+    assert "Broadcast" not in plan_of(hours.join(scratch.broadcast_if_small(repetitive), "id"))
+    assert "Coalesce" not in plan_of(scratch.one_task_if_small(repetitive))
+
+
 def test_staged_tables_lie_in_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in scratch.staged(spark.range(3)).inputFiles())

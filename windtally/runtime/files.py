@@ -81,8 +81,22 @@ def empty_files(spark: SparkSession, root: str, pattern: str) -> list[tuple[str,
     ]
 
 
+def unpacked_bytes(spark: SparkSession, uri: str) -> int:
+    """A Parquet file's size as rows, by its footer: its uncompressed pages and 8 bytes a value."""
+    location = _hadoop_path(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    groups = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks()
+    return sum(
+        group.getTotalByteSize() + 8 * group.getRowCount() * group.getColumns().size()
+        for group in map(groups.get, range(groups.size()))
+    )
+
+
 def in_parallel(call: Callable, items: Iterable) -> list:
     """The results of one file-system call per item. Object stores answer each one slowly."""
+    items = list(items)
+    if len(items) == 1:
+        return [call(items[0])]
     with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
         return list(pool.map(call, items))
 

@@ -6,13 +6,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windtally.runtime.files import OwnFolder
+from windtally.runtime.files import OwnFolder, in_parallel, unpacked_bytes
 
 BROADCAST_LIMIT_BYTES = 10 << 20
+UNPACKED_LIMIT_BYTES = 128 << 20
 
 # Small row groups let several tasks share what a single task wrote.
 _ROW_GROUP_BYTES = 8 << 20
@@ -68,14 +70,17 @@ def staging_step() -> Iterator[None]:
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if the data it is read from is within the size limit.
 
-    A larger table, or one of unknown size, is returned as it is and joins by shuffle.
+    A larger table, or one of unknown size, is returned as it is and joins by shuffle. One that is
+    small only because it compresses well would mislead Spark too, so it is marked for a shuffle.
     """
-    return F.broadcast(df) if _source_bytes(df) <= BROADCAST_LIMIT_BYTES else df
+    if _source_bytes(df) > BROADCAST_LIMIT_BYTES:
+        return df
+    return F.broadcast(df) if _unpacked_bytes(df) <= UNPACKED_LIMIT_BYTES else df.hint("merge")
 
 
 def one_task_if_small(df: DataFrame) -> DataFrame:
     """Keep a list in one partition if it is very small, so that grouping it needs no shuffle."""
-    return df.coalesce(1) if _source_bytes(df) <= BROADCAST_LIMIT_BYTES // 10 else df
+    return df.coalesce(1) if _within_limits(df, share=0.1) else df
 
 
 def summary_lookup(summary: DataFrame) -> DataFrame:
@@ -84,12 +89,30 @@ def summary_lookup(summary: DataFrame) -> DataFrame:
     The size of its source says little about the aggregate, and Spark would shuffle the hourly rows
     before it finds out. So the aggregate of a large source is staged, and its own size decides.
     """
-    if _source_bytes(summary) <= BROADCAST_LIMIT_BYTES:
+    if _within_limits(summary):
         return F.broadcast(summary)
     return broadcast_if_small(staged(summary))
 
 
+def _within_limits(df: DataFrame, share: float = 1) -> bool:
+    return (
+        _source_bytes(df) <= share * BROADCAST_LIMIT_BYTES
+        and _unpacked_bytes(df) <= share * UNPACKED_LIMIT_BYTES
+    )
+
+
 def _source_bytes(df: DataFrame) -> int:
     """The stored size of everything that ``df`` reads; huge where Spark does not know it."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+    return sum(int(source.computeStats().sizeInBytes()) for source in _sources(df))
+
+
+def _unpacked_bytes(df: DataFrame) -> int:
+    """The size as rows of the Parquet files that ``df`` reads. No Spark job is needed for it."""
+    tables = [it.relation() for it in _sources(df) if it.nodeName() == "LogicalRelation"]
+    uris = {uri for it in tables if it.toString() == "parquet" for uri in it.inputFiles()}
+    return sum(in_parallel(partial(unpacked_bytes, df.sparkSession), uris))
+
+
+def _sources(df: DataFrame) -> list:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
