@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from windtally.llm import quality
 from windtally.llm.columns import id_and_text
 from windtally.llm.decontamination import find_leaks
+from windtally.llm.insults import learn_insult_stems
 from windtally.llm.language_model import score_texts, train_language_model
 from windtally.llm.licences import scan_licences, train_licence_classifier
 from windtally.llm.line_chunks import remove_repeated_chunks
@@ -16,13 +17,14 @@ from windtally.llm.sharding import assign_shards, even_tree, shard_of
 from windtally.llm.style_tree import extract_main_text
 from windtally.llm.token_store import read_token_store, write_token_store
 from windtally.llm.tokenizing import vocabulary_file
+from windtally.runtime import files
 from windtally.runtime.scratch import fresh_path
 
 SEQUENCE_TOKENS = 4096
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``documents``, ``pages`` or ``benchmark`` of a data folder."""
+    """The table ``documents``, ``pages``, ``labels`` or ``benchmark`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -44,13 +46,22 @@ def stored_tokens(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def insult_stems(docs: DataFrame, data_dir: str) -> list[str]:
+    """What the folder's ``labels`` teach about abuse in ``docs``; nothing without that table."""
+    spark = docs.sparkSession
+    if not files.exists(spark, f"{data_dir}/labels.parquet"):
+        return []
+    return learn_insult_stems(docs, corpus_table(spark, data_dir, "labels"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repeat counts, and whether the quality cascade keeps it."""
     docs = id_and_text(corpus_table(spark, data_dir))
     counted = docs.withColumn("counts", quality.text_statistics(F.col("text")))
     measured = counted.select("doc_id", "text", "counts.*")
     base = quality.base_rules(F.col("n_words"), F.col("n_repeat_words"))
-    cascade = quality.plan_cascade(measured, base | quality.content_rules())
+    content = quality.content_rules(insult_stems=insult_stems(docs, data_dir))
+    cascade = quality.plan_cascade(measured, base | content)
     verdicts = {
         "base_failed": F.greatest(*base.values()),
         "kept": quality.first_rejection(cascade).isNull(),

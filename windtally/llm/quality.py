@@ -11,16 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windtally.llm.columns import WORD, bounded_sample, let, whole_text
+from windtally.llm.insults import INSULTS, is_abusive
 from windtally.runtime.scratch import staged, staging_step
 
 Rules = Mapping[str, Column]
 
-# Common English insults. Pass a list of your own for other languages or another policy.
-INSULTS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile",
-    "jerk", "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
-)
-
 # Timings cannot tell costs below this apart.
 _MIN_SECONDS = 1e-3
 
@@ -72,14 +67,19 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with all their columns, whatever their names.
 
-    The default rules are ``base_rules`` and ``content_rules``. They read whole texts of any length
-    and reject null and empty ones. Each row is judged alone, so repeated rows fare alike and nulls
-    in other columns do not matter. An empty table stays empty.
+    The default is ``standard_rules``. These read whole texts of any length and reject null and
+    empty ones. Each row is judged alone, so repeated rows fare alike and nulls in other columns do
+    not matter. An empty table stays empty.
     """
-    if rules is None:
-        words = words_of(whole_text())
-        rules = base_rules(F.size(words), let(words, _repeated_words)) | content_rules()
-    return docs.where(first_rejection(plan_cascade(docs, rules, sample_rows)).isNull())
+    cascade = plan_cascade(docs, standard_rules() if rules is None else rules, sample_rows)
+    return docs.where(first_rejection(cascade).isNull())
+
+
+def standard_rules(insult_stems: Sequence[str] = ()) -> dict[str, Column]:
+    """``base_rules`` and ``content_rules`` on the column ``text``."""
+    words = words_of(whole_text())
+    base = base_rules(F.size(words), let(words, _repeated_words))
+    return base | content_rules(insult_stems=insult_stems)
 
 
 def base_rules(n_words: Column, n_repeat_words: Column) -> dict[str, Column]:
@@ -87,8 +87,10 @@ def base_rules(n_words: Column, n_repeat_words: Column) -> dict[str, Column]:
     return {"too_few_words": n_words < 50, "repeated_phrases": 2 * n_repeat_words > n_words}
 
 
-def content_rules(insults: Sequence[str] = INSULTS) -> dict[str, Column]:
-    """Reject texts that are not running prose, and abusive ones."""
+def content_rules(
+    insults: Sequence[str] = INSULTS, insult_stems: Sequence[str] = ()
+) -> dict[str, Column]:
+    """Reject texts that are not running prose, and abusive ones; see ``is_abusive``."""
     text = whole_text()
     return {
         "symbol_heavy": _share_matching(text, r"[#*$%&|<>]+") > 0.04,
@@ -97,7 +99,7 @@ def content_rules(insults: Sequence[str] = INSULTS) -> dict[str, Column]:
         "repeated_lines": let(F.split(text, "\n"), _repeated_line_share) > 0.3,
         "odd_word_length": ~let(words_of(text), _mean_length).between(2, 15),
         "placeholder_text": text.rlike("(?i)lorem ipsum"),
-        "abusive": let(F.split(F.lower(text), r"\P{L}+"), lambda words: _abusive(words, insults)),
+        "abusive": is_abusive(text, insults, insult_stems),
     }
 
 
@@ -193,9 +195,3 @@ def _mean_length(words: Column) -> Column:
 
 def _repeated_line_share(lines: Column) -> Column:
     return 1 - F.try_divide(_total_length(F.array_distinct(lines)), _total_length(lines))
-
-
-def _abusive(words: Column, insults: Sequence[str]) -> Column:
-    """A listed word may be innocent, so it takes two of them and at least one in 500 words."""
-    found = F.size(F.filter(words, lambda word: word.isin(list(insults))))
-    return found >= F.greatest(F.lit(2), F.size(words) / 500)
