@@ -7,18 +7,21 @@ The operators in ``windtally.llm`` state how they treat nulls, repeats and other
 from pyspark.sql import DataFrame, SparkSession
 
 from windtally.llm.decontamination import drop_contaminated
-from windtally.llm.jobs import SEQUENCE_TOKENS, corpus_table, training_pieces
+from windtally.llm.jobs import SEQUENCE_TOKENS, corpus_table, insult_stems, training_pieces
 from windtally.llm.line_chunks import drop_repeated_chunks
 from windtally.llm.minhash import Similarity
 from windtally.llm.near_duplicates import drop_near_duplicates
 from windtally.llm.packing import pack_pieces
-from windtally.llm.quality import drop_low_quality
+from windtally.llm.quality import drop_low_quality, standard_rules
 from windtally.runtime.scratch import staged
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive, garbled and abusive documents, and those without text."""
-    return drop_low_quality(docs)
+    """Drop short, repetitive, garbled and abusive documents, and those without text.
+
+    The table ``labels``, if there is one, teaches the rule against abuse the corpus's own insults.
+    """
+    return drop_low_quality(docs, standard_rules(insult_stems(docs, sf_dir)))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
