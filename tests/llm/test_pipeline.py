@@ -51,6 +51,16 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, tmp_path):
     assert shortened == id_bytes(WORD_BPE, prose(24, 70, 7), 1)
 
 
+def test_labels_teach_the_quality_stage_to_drop_unlabelled_abuse(spark, tmp_path):
+    # Made up for the test: an insult of an invented language.
+    rows = [(n, prose(n, 60) + " zörgl" * 3 * (n % 2)) for n in range(30)]
+    docs = documents(spark, rows)
+    labels = {"doc_id": list(range(20)), "toxic": [0, 1] * 10}
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    kept = corpus_pipeline.apply_quality_rules(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 30, 2))
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(documents(spark, []), tmp_path))
     assert packed.count() == 0 and {"doc_id", "sequence_id", "offset", "ids"} <= set(packed.columns)
