@@ -78,9 +78,11 @@ def test_statistics_of_odd_texts(spark):
     ]
 
 
-def test_each_rule_rejects_its_fault_and_spares_prose(spark):
+@pytest.mark.parametrize("counted", [False, True])
+def test_each_rule_rejects_its_fault_and_spares_prose(spark, counted):
     docs = documents(spark, list(enumerate([GOOD, *SPOILT.values()])))
-    fired = docs.withColumns(quality.content_rules()).orderBy("doc_id").collect()
+    counts = quality.text_statistics(whole_text()) if counted else None
+    fired = docs.withColumns(quality.content_rules(counts=counts)).orderBy("doc_id").collect()
     assert not any(fired[0][name] for name in quality.content_rules())
     assert all(row[name] for row, name in zip(fired[1:], SPOILT))
 

@@ -37,26 +37,16 @@ def is_abusive(text: Column, insults: Sequence[str] = INSULTS, stems: Sequence[s
     An insult may be innocent, so it takes two of them and at least one in 500 words. A stem can
     also begin a harmless word, so with stems it takes three and at least one in 100.
     """
-    lengths = sorted({len(stem) for stem in stems})
 
-    def offends(word: Column) -> Column:
-        listed = word.isin(list(insults))
-        if not stems:
-            return listed
-        # Nearly all words are ruled out by their first letters, with a single look-up.
-        opens_alike = word.substr(1, lengths[0]).isin(sorted({it[: lengths[0]] for it in stems}))
-        has_stem = F.exists(F.lit(lengths), lambda length: F.left(word, length).isin(list(stems)))
-        return listed | (opens_alike & has_stem)
+    def enough(hits: Column, words: Column) -> Column:
+        plainly = _hits(text, insults) >= F.greatest(F.lit(2), F.size(words) / 500)
+        return (hits >= _stems_needed(words)) | plainly
 
-    def judged(words: Column) -> Column:
-        def enough(found: Column) -> Column:
-            listed = F.size(F.filter(found, lambda word: word.isin(list(insults))))
-            plainly = listed >= F.greatest(F.lit(2), F.size(words) / 500)
-            return plainly | (F.size(found) >= _stems_needed(words))
+    # Most texts have no hit, and those are never split into words.
+    def judged(hits: Column) -> Column:
+        return (hits >= 2) & let(_letter_runs(text), lambda words: enough(hits, words))
 
-        return let(F.filter(words, offends), enough)
-
-    return let(_letter_runs(text), judged)
+    return let(_hits(text, insults, stems), judged)
 
 
 def learn_insult_stems(docs: DataFrame, labels: DataFrame, max_examples: int = 5000) -> list[str]:
@@ -91,6 +81,18 @@ def learn_insult_stems(docs: DataFrame, labels: DataFrame, max_examples: int = 5
     return _cover(dict(holders), harms)
 
 
+def _hits(text: Column, words: Sequence[str], stems: Sequence[str] = ()) -> Column:
+    """How many runs of letters are one of the words or begin with one of the stems, in any case."""
+    if not words and not stems:
+        return F.lit(0)
+    choices = [rf"\Q{word}\E(?!\p{{L}})" for word in words] + [rf"\Q{stem}\E" for stem in stems]
+    # Cheap tests come first: no small letter before, and first letters that some choice has.
+    letters = ("".join(sorted(set(place))) for place in zip(*words, *stems))
+    opening = "".join(rf"[\Q{it}{it.upper()}\E]" for it in letters)
+    pattern = rf"[^a-z](?={opening})(?<!\p{{L}})(?iu:{'|'.join(choices)})"
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern))
+
+
 def _letter_runs(text: Column | str) -> Column:
     return F.split(F.lower(text), r"\P{L}+")
 

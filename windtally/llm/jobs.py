@@ -58,15 +58,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repeat counts, and whether the quality cascade keeps it."""
     docs = id_and_text(corpus_table(spark, data_dir))
     counted = docs.withColumn("counts", quality.text_statistics(F.col("text")))
-    measured = counted.select("doc_id", "text", "counts.*")
+    measured = counted.select("*", "counts.*")
     base = quality.base_rules(F.col("n_words"), F.col("n_repeat_words"))
-    content = quality.content_rules(insult_stems=insult_stems(docs, data_dir))
+    stems = insult_stems(docs, data_dir)
+    content = quality.content_rules(insult_stems=stems, counts=F.col("counts"))
     cascade = quality.plan_cascade(measured, base | content)
     verdicts = {
         "base_failed": F.greatest(*base.values()),
         "kept": quality.first_rejection(cascade).isNull(),
     }
-    return measured.withColumns(verdicts).drop("text")
+    return measured.withColumns(verdicts).drop("text", "counts")
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:

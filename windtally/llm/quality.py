@@ -16,6 +16,8 @@ from windtally.runtime.scratch import staged, staging_step
 
 Rules = Mapping[str, Column]
 
+_SYMBOLS = r"[#*$%&|<>]"
+
 # Timings cannot tell costs below this apart.
 _MIN_SECONDS = 1e-3
 
@@ -88,16 +90,25 @@ def base_rules(n_words: Column, n_repeat_words: Column) -> dict[str, Column]:
 
 
 def content_rules(
-    insults: Sequence[str] = INSULTS, insult_stems: Sequence[str] = ()
+    insults: Sequence[str] = INSULTS, insult_stems: Sequence[str] = (), counts: Column | None = None
 ) -> dict[str, Column]:
-    """Reject texts that are not running prose, and abusive ones; see ``is_abusive``."""
+    """Reject texts that are not running prose, and abusive ones; see ``is_abusive``.
+
+    ``counts`` are the ``text_statistics``, if they are at hand, so that no rule counts again.
+    """
     text = whole_text()
+    if counts is None:
+        symbol_share = _share_matching(text, _SYMBOLS)
+        word_length = let(words_of(text), _mean_length)
+    else:
+        symbol_share = F.try_divide(counts["n_symbols"], F.length(text))
+        word_length = F.try_divide(counts["word_chars"], counts["n_words"])
     return {
-        "symbol_heavy": _share_matching(text, r"[#*$%&|<>]+") > 0.04,
-        "shouting": _share_matching(text, r"\p{Lu}+") > 0.4,
-        "few_letters": _share_matching(text, r"[^\p{L}\p{M}\s]+") > 0.4,
+        "symbol_heavy": symbol_share > 0.04,
+        "shouting": _share_matching(text, r"\p{Lu}") > 0.4,
+        "few_letters": _share_matching(text, r"[^\p{L}\p{M}\s]") > 0.4,
         "repeated_lines": let(F.split(text, "\n"), _repeated_line_share) > 0.3,
-        "odd_word_length": ~let(words_of(text), _mean_length).between(2, 15),
+        "odd_word_length": ~word_length.between(2, 15),
         "placeholder_text": text.rlike("(?i)lorem ipsum"),
         "abusive": is_abusive(text, insults, insult_stems),
     }
@@ -121,7 +132,7 @@ def text_statistics(text: Column) -> Column:
         named = {
             "n_words": F.size(words),
             "word_chars": _total_length(words),
-            "n_symbols": _chars_matching(text, r"[#*$%&|<>]+"),
+            "n_symbols": _chars_matching(text, _SYMBOLS),
             "n_dup_lines": let(lines, lambda rows: F.size(rows) - F.size(F.array_distinct(rows))),
             "n_repeat_words": _repeated_words(words),
         }
@@ -178,7 +189,8 @@ def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _chars_matching(text: Column, pattern: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+    """The characters of one class. Taking out these few is cheaper than copying all others."""
+    return _total_length(F.regexp_extract_all(text, F.lit(f"{pattern}{pattern}*"), 0))
 
 
 def _share_matching(text: Column, pattern: str) -> Column:
