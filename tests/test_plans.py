@@ -103,11 +103,16 @@ def test_choosing_partitions_never_shuffles_the_table(large_cluster, sample, pla
     assert "hashpartitioning" not in plan and "In(scenario" in plan
 
 
-@pytest.mark.parametrize("name", ["price_summary", "price_duration_curve"])
-def test_ranking_reads_the_prices_once(spark, sample, name):
-    assert not any(
-        "region_results" in path for path in all_jobs()[name](spark, sample).inputFiles()
-    )
+def test_ordinary_duration_curves_cost_one_shuffle_and_no_copy(large_cluster, sample, plan_of):
+    curve = all_jobs()["price_duration_curve"](large_cluster, sample)
+    assert not any("windtally-stage" in path for path in curve.inputFiles())
+    assert len(re.findall(r"Exchange \w+partitioning", plan_of(curve, "simple"))) == 1
+
+
+def test_the_price_summary_stages_only_one_row_per_group(spark, sample):
+    summary = all_jobs()["price_summary"](spark, sample)
+    kept = [path for path in summary.inputFiles() if "windtally-stage" in path]
+    assert spark.read.parquet(*kept).count() == summary.count()
 
 
 def test_a_hot_group_in_a_narrow_range_is_cut_into_even_bands(large_cluster):

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windtally.operators.ordering import exact_quantiles, repeat_rows
+from windtally.operators.ordering import repeat_rows
 from windtally.operators.profit import tenths
+from windtally.operators.selection import exact_quantiles
 from windtally.operators.tidy import without_nulls
 from windtally.runtime.scratch import summary_lookup
 

@@ -130,7 +130,8 @@ def peak_share(dispatch: DataFrame, prices: DataFrame, percent: int = 1) -> Data
     n_peak = F.ceil(F.col("group_size") * percent / 100)
     taken = F.when(n_peak > F.col("preceding"), F.least("ties", n_peak - F.col("preceding")))
     total, peak = F.sum(F.col("margin") * F.col("ties")), F.sum(F.col("margin") * taken)
-    plants = rank_values(counts, ["plant_id"], "margin", descending=True).groupBy("plant_id")
+    ranked = rank_values(staged(counts), ["plant_id"], "margin", descending=True)
+    plants = ranked.groupBy("plant_id")
     return plants.agg(
         F.sum("ties").alias("n_rows"),
         F.sum(taken).alias("n_peak"),

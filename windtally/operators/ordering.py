@@ -1,16 +1,16 @@
-"""Row numbers, ranks and exact quantiles for groups of any size.
+"""Row numbers and ranks for groups of any size.
 
 A window over a whole group sorts that group in one task. Here a large group is cut into blocks
 along its order. Each block is sorted by itself, and only the blocks' sizes meet in one place. Key
 columns must not be null.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from windtally.runtime.scratch import staged
+from windtally.runtime.scratch import staged, summary_lookup
 
 MAX_GROUP_ROWS = 500_000
 COPIES_PER_CHUNK = 4096
@@ -21,15 +21,21 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def by_group_size(
-    df: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform
+    df: DataFrame,
+    keys: Sequence[str],
+    ordinary: Transform,
+    hot: Transform,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that suit one task, and the costlier ``hot`` to the others.
 
-    ``df`` is computed once and staged, and its groups are counted there. If too many are hot to
-    list them, all are treated as hot.
+    ``sizes`` bounds the ``count`` of each group's rows. Without it the groups are counted first,
+    in a pass that reads no values and shuffles one row per task and group. Nothing is copied, so
+    stage a ``df`` that is costly to compute. If too many groups are hot to list them, all are
+    treated as hot.
     """
-    df = staged(df)
-    oversized = df.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS)
+    sizes = df.groupBy(*keys).count() if sizes is None else sizes
+    oversized = sizes.where(F.col("count") > MAX_GROUP_ROWS)
     hot_keys = oversized.select(*keys).limit(_MAX_LISTED_GROUPS + 1).toArrow()
     if not hot_keys.num_rows:
         return ordinary(df)
@@ -58,6 +64,39 @@ def number_rows(
     return counted.select(*df.columns, (F.col("preceding") + 1).alias("position"), "group_size")
 
 
+def sort_in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows so that each task holds a range of them.
+
+    Even rows that tie are spread, by the task that they came from.
+    """
+    spread = df.withColumn("input_split", F.spark_partition_id())
+    ranges = spread.repartitionByRange(*order, "input_split")
+    return ranges.drop("input_split").sortWithinPartitions(*order)
+
+
+def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``number_rows`` where no blocks are known beforehand. The rows are shuffled once.
+
+    Each task sorts and numbers a band of the order. Staging fixes those numbers, and each band's
+    offset within its group is then added to them.
+    """
+    numbers = {"band": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    banded = staged(sort_in_ranges(df, [*keys, *order]).withColumns(numbers))
+    bands = banded.groupBy(*keys, "band").agg(
+        F.min("serial").alias("first_serial"), F.count("*").alias("band_size")
+    )
+    group = Window.partitionBy(*keys).orderBy("band")
+    offsets = bands.select(
+        *keys,
+        "band",
+        (_sum_before(F.col("band_size"), group) - F.col("first_serial") + 1).alias("band_offset"),
+        F.sum("band_size").over(_whole(group)).alias("group_size"),
+    )
+    return banded.join(summary_lookup(offsets), [*keys, "band"]).select(
+        *df.columns, (F.col("serial") + F.col("band_offset")).alias("position"), "group_size"
+    )
+
+
 def count_values(
     df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:
@@ -67,11 +106,15 @@ def count_values(
 
 
 def rank_values(
-    counts: DataFrame, keys: Sequence[str], value: str, descending: bool = False
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    descending: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add to ``count_values`` how many rows are ``preceding`` each value, and the ``group_size``.
 
-    Nulls come last.
+    Nulls come last. See ``by_group_size`` for ``sizes``.
     """
     order, ties = (F.desc_nulls_last if descending else F.asc_nulls_last)(value), F.col("ties")
 
@@ -80,7 +123,11 @@ def rank_values(
         size = F.sum(ties).over(_whole(group))
         return rows.withColumns({"preceding": _sum_before(ties, group), "group_size": size})
 
-    return by_group_size(counts, keys, ordinary, lambda rows: _rank_in_bands(rows, keys, order))
+    def hot(rows: DataFrame) -> DataFrame:
+        banded = in_bands(rows, keys, [order])
+        return _count_preceding(banded, keys, [order], F.col("band"), ties).drop("band")
+
+    return by_group_size(counts, keys, ordinary, hot, sizes)
 
 
 def number_descending(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -92,31 +139,12 @@ def number_descending(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
         return rows.select(*keys, position.alias("position"), value)
 
     def hot(rows: DataFrame) -> DataFrame:
-        ranked = _rank_in_bands(count_values(rows, keys, value), keys, order)
-        position = (F.col("preceding") + F.col("copy_no") + 1).cast("int")
-        return repeat_rows(ranked, "ties").select(*keys, position.alias("position"), value)
+        position = F.col("position").cast("int")
+        return number_in_order(rows, keys, [order]).select(*keys, position, value)
 
     return by_group_size(df.select(*keys, value), keys, ordinary, hot)
 
 
-def quantile(value: str, level: float, n_values: Column) -> Column:
-    """An aggregate over ``rank_values``: the interpolated quantile of a group's ``n_values``."""
-    place = (n_values - 1) * level
-    low = F.max(F.when(F.col("preceding") <= F.floor(place), F.col(value)))
-    high = F.max(F.when(F.col("preceding") <= F.ceil(place), F.col(value)))
-    return low + (high - low) * F.max(place - F.floor(place))
-
-
-def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
-) -> DataFrame:
-    """Per group with values, ``n_values`` and a linearly interpolated quantile for each level."""
-    counts, size = count_values(df.where(F.isnotnull(value)), keys, value), F.col("group_size")
-    quantiles = [quantile(value, level, size).alias(name) for name, level in levels.items()]
-    groups = rank_values(counts, keys, value).groupBy(*keys)
-    return groups.agg(F.max(size).alias("n_values"), *quantiles)
-
-
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its positive ``copies`` says, with a ``copy_no`` from 0.
 
@@ -133,11 +161,6 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     )
 
 
-def _rank_in_bands(counts: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    banded = in_bands(counts, keys, [order])
-    return _count_preceding(banded, keys, [order], F.col("band"), F.col("ties")).drop("band")
-
-
 def _count_preceding(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column, weight: Column
 ) -> DataFrame:

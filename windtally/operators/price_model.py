@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from windtally.functions.calendar import hour_of_day
 from windtally.functions.numbers import clamp
-from windtally.operators.ordering import exact_quantiles
 from windtally.operators.prices import in_known_regions
 from windtally.operators.profiles import POINT
+from windtally.operators.selection import exact_quantiles
 from windtally.operators.tidy import valid_hours, without_nulls
 from windtally.runtime.scratch import staged, summary_lookup
 from windtally.study import HOURS_PER_YEAR, TECH_CODES

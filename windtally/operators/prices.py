@@ -4,18 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windtally.functions.calendar import day_of_hour, hour_date, hour_timestamp
-from windtally.operators.ordering import count_values, number_descending, quantile, rank_values
+from windtally.operators.ordering import number_descending
+from windtally.operators.selection import SKETCH_ACCURACY, describe_groups
 from windtally.operators.tidy import label, valid_hours, without_nulls
-from windtally.runtime.scratch import broadcast_if_small, summary_lookup
+from windtally.runtime.scratch import broadcast_if_small
 from windtally.study import CALENDAR_YEARS, STUDY_YEARS, YearRange
 
 PRICE_FIELDS = ("region_id", "model_year", "hour_no", "price", "markup", "start_cost")
 PRICE_ORDER = ("variant_id", "model_year", "region_id", "hour_no")
 REGION_YEAR = ("scenario", "region_name", "model_year")
 
-# The rank error of the quantile sketch is one in this many values.
-SKETCH_ACCURACY = 1000
-
 
 def final_price() -> Column:
     """Price, regional markup and start cost, scaled by the low-cut factor."""
@@ -125,22 +123,16 @@ def resample_prices(prices: DataFrame, column: str = "price") -> DataFrame:
 def price_summary(prices: DataFrame, column: str = "price") -> DataFrame:
     """Count, mean, sample variance, exact median and range per scenario and region.
 
-    The prices are read once. Moments and ranks both come from the counts of distinct values.
+    The scan that gives the moments also brackets the median, and a second one selects it.
     """
-    keys, value, n_prices = ["scenario", "region_name"], F.col(column), F.col("n_prices")
-    ties = F.when(value.isNotNull(), F.col("ties")).otherwise(0)
-    ranked = rank_values(count_values(prices, keys, column), keys, column)
-    means = ranked.groupBy(*keys).agg(
-        F.sum(ties).alias("n_prices"),
-        F.try_divide(F.sum(value * ties), F.sum(ties)).alias("mean_price"),
-    )
-    squares = F.sum(ties * (value - F.col("mean_price")) ** 2)
-    groups = ranked.join(summary_lookup(means), keys).groupBy(*keys, "n_prices", "mean_price")
-    return groups.agg(
-        F.try_divide(squares, n_prices - 1).alias("variance_price"),
-        quantile(column, 0.5, n_prices).alias("median_price"),
-        F.max(value).alias("max_price"),
-        F.min(value).alias("min_price"),
+    keys = ["scenario", "region_name"]
+    moments = [F.avg(column).alias("mean_price"), F.var_samp(column).alias("variance_price")]
+    extremes = [F.max(column).alias("max_price"), F.min(column).alias("min_price")]
+    groups = describe_groups(prices, keys, column, {"median_price": 0.5}, [*moments, *extremes])
+    return groups.select(
+        *keys,
+        F.col("n_values").alias("n_prices"),
+        *(f"{figure}_price" for figure in ("mean", "variance", "median", "max", "min")),
     )
 
 

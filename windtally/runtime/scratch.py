@@ -42,21 +42,26 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/windtally-{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder that goes when the application, or the enclosing step, ends."""
+    folder = OwnFolder(spark, fresh_path(spark, purpose))
+    if cleanup := _step_cleanup.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
+    return folder.path
+
+
 def staged(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` once into the shared folder and continue from there.
+    """Compute ``df`` once into a ``scratch_folder`` and continue from there.
 
     This cuts the lineage, survives the loss of executors and gives the optimizer the true size.
-    The files are removed when the application, or the enclosing ``staging_step``, ends. ``spark``
-    is the session to continue in, if not that of ``df``.
+    ``spark`` is the session to continue in, if not that of ``df``.
     """
     spark = spark or df.sparkSession
-    folder = OwnFolder(spark, fresh_path(spark, "stage"))
-    if cleanup := _step_cleanup.get():
-        cleanup.callback(folder.remove)
-    else:
-        folder.remove_at_exit()
-    df.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path)
+    folder = scratch_folder(spark, "stage")
+    df.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
