@@ -43,6 +43,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_sums(numbers: Column, start: int = 0) -> Column:
+    """``start``, and then the total after each of an array's whole numbers."""
+    first = F.array(F.lit(start).cast("long"))
+    return F.aggregate(
+        numbers, first, lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number)
+    )
+
+
+def slot_array(slot: Column, value: Column, n_slots: int) -> Column:
+    """An aggregate: the values by their distinct slots, from 0, leaving out the empty ones."""
+    slots = F.sequence(F.lit(0), F.lit(n_slots - 1))
+    return let(
+        F.map_from_entries(F.collect_list(F.struct(slot, value))),
+        lambda filled: F.array_compact(F.transform(slots, lambda at: F.try_element_at(filled, at))),
+    )
+
+
 def constant(value: object, data_type: str) -> Column:
     """Nested lists and dicts as a single literal of the given type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

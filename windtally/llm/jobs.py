@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from windtally.llm import quality
 from windtally.llm.columns import id_and_text
 from windtally.llm.decontamination import find_leaks
+from windtally.llm.filter_audit import audit_filters, standard_filters
 from windtally.llm.insults import learn_insult_stems
 from windtally.llm.language_model import score_texts, train_language_model
 from windtally.llm.licences import scan_licences, train_licence_classifier
@@ -24,7 +25,7 @@ SEQUENCE_TOKENS = 4096
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``documents``, ``pages``, ``labels`` or ``benchmark`` of a data folder."""
+    """A data folder's ``documents``, ``pages``, ``conversations``, ``labels`` or ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -142,3 +143,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(corpus_table(spark, data_dir, "pages"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five common filters remove at each step of each of their 120 orders."""
+    labels = corpus_table(spark, data_dir, "labels")
+    return audit_filters(corpus_table(spark, data_dir), labels, standard_filters())
