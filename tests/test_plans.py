@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support.usage import measured
 from windtally.catalog import all_jobs
 from windtally.operators import curves, margins, profit
 from windtally.operators.ordering import in_bands
@@ -115,6 +116,12 @@ def test_the_price_summary_stages_only_one_row_per_group(spark, sample):
     assert spark.read.parquet(*kept).count() == summary.count()
 
 
+def test_preparing_a_delivery_takes_few_spark_jobs(spark, sample):
+    with measured(spark) as usage:
+        all_jobs()["model_input_from_ws_files"](spark, sample)
+    assert usage.n_jobs <= 35
+
+
 def test_a_hot_group_in_a_narrow_range_is_cut_into_even_bands(large_cluster):
     large_cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = large_cluster.range(40_000).selectExpr("'hot' AS key", "50 + id * 1e-12D AS value")

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import brute_force, files
 from tests.support.compare import (
@@ -25,6 +24,7 @@ from windtally.plans.imports import jobs as imports
 from windtally.plans.model_output.jobs import archive_inventory
 from windtally.sources import archives, folders
 from windtally.sources.archives import read_archives
+from windtally.sources.listing import list_files, with_content
 from windtally.sources.model_input import read_model_input
 from windtally.sources.result_files import LINES_PER_BLOCK, REGION_RESULTS, read_region_results
 from windtally.sources.tables import load_table
@@ -72,18 +72,17 @@ def test_a_folder_gives_what_its_table_gives(run, spark, raw_folders):
 
 
 @runs("archive_inventory", on=[AWKWARD])
-def test_very_large_archives_are_streamed_from_storage(run, spark, raw_folders, monkeypatch):
-    monkeypatch.setattr(folders, "MAX_LOADED_ARCHIVE_BYTES", 1000)
-    found = folders.read_folder(spark, raw_folders["results"])
-    assert found.where("file_bytes IS NULL").count() > 2
-    assert_same_table(read_archives(found, layouts=()).inventory(), run.result)
+def test_an_archive_can_be_shared_member_by_member(run, spark, raw_folders):
+    found = list_files(spark, raw_folders["results"])
+    assert_same_table(read_archives(found, layouts=(), split_bytes=1).inventory(), run.result)
 
 
 def test_files_of_other_scenarios_are_never_opened(spark, tmp_path):
     folder = files.write_files(tmp_path, {"wanted/a.dat": "a", "other/b.dat": "b"})
-    found = folders.study_files(spark, "", folder, scenarios=["wanted"])
+    found = folders.study_files(spark, "", folder).where("scenario = 'wanted'")
     (tmp_path / "other/b.dat").unlink()
-    assert_same_rows(found.select("file_path", "file_bytes"), [("wanted/a.dat", b"a")])
+    contents = with_content(found).select("file_path", "file_bytes")
+    assert_same_rows(contents, [("wanted/a.dat", b"a")])
 
 
 def test_long_files_are_numbered_across_blocks(spark, tmp_path):
@@ -119,8 +118,8 @@ def test_no_damage_to_an_archive_stops_the_others(spark, tmp_path, from_storage)
         content[rng.randrange(len(content))] = rng.randrange(256)
         contents[f"{number}/run_a_{number}.zip"] = bytes(content)
     found = folders.study_files(spark, "", files.write_files(tmp_path, contents))
-    if from_storage:
-        found = found.withColumn("file_bytes", F.when(F.isnull("file_uri"), F.col("file_bytes")))
+    if not from_storage:
+        found = with_content(found).drop("location")
     inventory = read_archives(found, layouts=()).inventory().collect()
     assert len(inventory) == len(contents)
     assert {row.data_lines for row in inventory if row.status == "read"} == {1}

@@ -27,6 +27,7 @@ from windtally.plans.prices.jobs import hourly_prices
 from windtally.plans.profit.jobs import fleet_profitability
 from windtally.plans.revisions.input_jobs import model_input_merge
 from windtally.plans.revisions.rerun_jobs import plant_profit_refresh
+from windtally.sources.tables import read_table
 
 LOOKUPS = ("low_cut_factors", "plants", "market_regions")
 STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
@@ -162,8 +163,10 @@ def test_a_refresh_rewrites_only_the_years_with_new_rows(spark, awkward, tmp_pat
 def test_a_price_rerun_replaces_only_its_scenarios_and_years(spark, awkward, out_dir):
     hourly_prices(spark, awkward, out_dir=out_dir)
     before = data_files(out_dir)
-    stored = hourly_prices(spark, awkward, out_dir=out_dir, scenarios=["007"], years=(2024, 2030))
+    redone = hourly_prices(spark, awkward, out_dir=out_dir, scenarios=["007"], years=(2024, 2030))
+    stored = read_table(spark, f"{out_dir}/hourly_prices", redone.schema)
     assert_same_table(stored, sql_result("hourly_prices", awkward))
+    assert_same_table(redone, stored.where("scenario = '007' AND model_year = 2024").toArrow())
     assert {path.parts[-3:-1] for path in before ^ data_files(out_dir)} == {
         ("scenario=007", "model_year=2024")
     }

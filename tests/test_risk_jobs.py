@@ -1,12 +1,13 @@
 """Resampled lifetimes against their exact distribution."""
 
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tests.support.brute_force import LifetimeLaw
-from tests.support.compare import assert_same_rows, read_report, read_stored, sql_result
+from tests.support.compare import assert_same_rows, data_files, read_report, read_stored, sql_result
 from tests.support.runs import AWKWARD, runs
 from windtally.catalog import all_jobs
 
@@ -36,11 +37,11 @@ def test_sampled_distribution_is_near_the_exact_one(run):
 
 
 @runs("plant_lifetime_distribution")
-def test_discounted_profits_are_stored_beside_the_distribution(run):
+def test_discounted_profits_are_stored_beside_the_distribution(run, spark):
     columns = ["scenario", "model_year", "plant_id", "shape", "discounted_profit"]
     expected = sql_result("discounted_profits", run.data_dir).to_pylist()
     assert_same_rows(
-        read_stored(run.out_dir, "discounted_plant_profits").select(columns),
+        spark.read.parquet(f"{run.out_dir}/discounted_plant_profits").select(columns),
         [[row[name] for name in columns] for row in expected if row["start_year"] == 2025],
     )
 
@@ -142,3 +143,59 @@ def test_a_chosen_target_gets_the_draws_of_a_full_run(run, spark):
     )
     (row,) = all_jobs()["target_lifetime_report"](spark, run.data_dir, **chosen).collect()
     assert row[4:] == tuple(own["total"].iloc[[499, 4999, 9499]])
+
+
+@runs(
+    "plant_lifetime_distribution", "fleet_lifetime_distribution", "discounted_profits", on=[AWKWARD]
+)
+def test_a_run_for_one_target_leaves_the_files_of_the_others(run, spark, out_dir):
+    key, option = ("fleet", "fleets") if run.job.startswith("fleet") else ("plant_id", "plants")
+    target = max(run.result[key].to_pylist())
+    shutil.copytree(run.out_dir, out_dir)
+    before, options = data_files(out_dir), {"out_dir": out_dir, option: [target], "rate": 0.5}
+    if run.job != "discounted_profits":
+        options |= {"profits_dir": out_dir, "n_paths": 7}
+    redone = all_jobs()[run.job](spark, run.data_dir, **options)
+    assert_same_rows(redone.select(key).distinct(), [(target,)])
+    assert {path.parent.name for path in before ^ data_files(out_dir)} == {f"{key}={target}"}
+    kept = {path.parent.name for path in before & data_files(out_dir)}
+    assert sum(name.startswith(key) for name in kept) == run.frame[key].nunique() - 1 > 0
+
+
+@runs("lifetime_results_upsert")
+def test_the_store_has_each_target_from_the_last_run_with_data(run):
+    listed = set(read_stored(run.data_dir, "plant_map.parquet")["plant_id"].drop_null().to_pylist())
+    observed = set(map(str, range(1987, 2019)))
+    first, second = defaultdict(list), defaultdict(list)
+    for kind, key in (("plant", "plant_id"), ("fleet", "fleet")):
+        for row in sql_result(f"{kind}_profitability", run.data_dir).to_pylist():
+            for year in (2025, 2030):
+                first[kind, str(row[key]), year].append(row["profit_per_kw"])
+            if row[key] in listed and row["scenario"] in observed:
+                second[kind, str(row[key]), 2030].append(row["profit_per_kw"])
+    pools = first | second
+    expected = [(*it, 1 + (it in second), len(pool), N_PATHS) for it, pool in pools.items()]
+    assert_same_rows(run.result.select(range(6)), expected)
+    for row in run.frame.itertuples(index=False):
+        law = LifetimeLaw(pools[row[:3]])
+        for level, total in zip((0.05, 0.5, 0.95), row[6:], strict=True):
+            assert law.below(total) - 0.03 <= level <= law.at_most(total) + 0.03
+    lacking = {int(row["target"]) for row in read_report(run.out_dir, "targets_without_data")}
+    assert lacking == listed - {int(target) for _, target, _ in second}
+
+
+@runs("lifetime_results_upsert", on=[AWKWARD])
+def test_a_later_run_replaces_only_its_own_distributions_and_can_be_repeated(run, spark, out_dir):
+    plant = run.frame.query("kind == 'plant'")["target"].min()
+    shutil.copytree(run.out_dir, out_dir)
+    store, results = f"{out_dir}/lifetime_results", []
+    before = data_files(store)
+    request = {"plants": [int(plant), -1], "scenarios": ["007"], "life_time": 3, "run_no": 3}
+    for _ in range(2):
+        summary = all_jobs()[run.job](spark, run.data_dir, out_dir=out_dir, **request)
+        results.append(summary.toArrow())
+    assert_same_rows(*results)
+    changed = {path.parts[-4:-1] for path in before ^ data_files(store)}
+    assert changed == {("kind=plant", f"target={plant}", "start_year=2030")}
+    assert results[0]["run_no"].to_pylist().count(3) == 1 and len(results[0]) == len(run.result)
+    assert read_report(out_dir, "targets_without_data") == [{"kind": "plant", "target": "-1"}]

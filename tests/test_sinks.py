@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, data_files, frame, read_csv
+from tests.support.files import write_files
+from tests.support.usage import measured
 from windtally.operators.tidy import greatest_rows
+from windtally.runtime import files
 from windtally.sinks import merge
 from windtally.sinks.exports import write_model_input
 from windtally.sinks.output import Output
@@ -45,6 +48,33 @@ def test_odd_labels_are_found_in_their_folders(spark, out_dir):
     assert read_scenarios(spark, out_dir, ["", "a/b=c", "gone"], SCHEMA).count() == 2
 
 
+@pytest.mark.parametrize("as_table", [False, True])
+def test_a_rerun_for_one_scenario_lists_only_that_scenario(spark, out_dir, monkeypatch, as_table):
+    out, partitions = Output(spark, out_dir), ["scenario", "key"]
+    first = frame(spark, SCHEMA, [(name, key, 1.0) for name in "abc" for key in (1, 2)])
+    out.table("t", first, partitions, covering=True)
+    # Made up for the test: a folder that would break any listing of the whole table.
+    write_files(Path(out.path("t")), {"scenario=b/other=1/part-0.parquet": "PAR1"})
+
+    listed, children = [], files.children
+    monkeypatch.setattr(files, "children", lambda *it: listed.append(it[1]) or children(*it))
+    rerun = frame(spark, SCHEMA, [("a", 2, 5.0), ("a", 3, 5.0)])
+    covered = rerun.select("scenario") if as_table else {"scenario": ["a"]}
+    assert_same_rows(out.table("t", rerun, partitions, covering=covered), rerun)
+    own = [folder for folder in listed if folder.startswith(out_dir)]
+    assert own and all("/scenario=a" in folder for folder in own)
+    assert len(data_files(out.path("t/scenario=c"))) == 2
+
+
+def test_a_table_of_labels_covers_only_its_own_combinations(spark, out_dir):
+    partitions = ["scenario", "key"]
+    first = frame(spark, SCHEMA, [(name, key, 1.0) for name in "ab" for key in (1, 2)])
+    write_table(first, out_dir, partitions, covering=True)
+    labels = [("b", 2, None), *(("a", key, None) for key in range(1, 200, 2))]
+    write_table(first.limit(0), out_dir, partitions, covering=frame(spark, SCHEMA, labels))
+    assert_same_rows(read_scenarios(spark, out_dir, None, SCHEMA), [("a", 2, 1.0), ("b", 1, 1.0)])
+
+
 def test_a_table_that_was_never_written_is_empty(spark, out_dir):
     assert read_scenarios(spark, out_dir, ["any"], SCHEMA).collect() == []
 
@@ -107,6 +137,25 @@ def test_a_scenario_written_by_many_tasks_ends_as_one_ordered_file(small_tasks,
     assert len(keys) == 810 and keys == sorted(keys)
 
 
+def test_model_input_is_computed_once_and_never_stored_to_sort_it(small_tasks, out_dir):
+    rows = small_tasks.range(60_000, numPartitions=4).selectExpr(
+        "if(id % 10 = 0, 'a/ä', 'hot') AS scenario",
+        "1003 AS variant_id",
+        "element_at(array(NULL, -5, 7, 7, 7, 7, 1099511627776), int(id % 7 + 1)) AS plant_id",
+        "CASE WHEN id % 3 = 0 THEN 5 WHEN id % 101 > 0 THEN id * 37 % 9000 - 50 END AS hour_no",
+        "double(id) AS unavailability",
+        "'ü' AS rid",
+    )
+    with measured(small_tasks) as usage:
+        written = write_model_input(rows, out_dir, covering=True)
+    assert (usage.scanned_rows, usage.stored_rows) == (60_000, 0)
+    assert_same_rows(written, [("a/ä", 6000), ("hot", 54_000)])
+    _, *lines = read_csv(Path(out_dir, "scenario=hot"))
+    keys = [[float(field or "inf") for field in line[1:3]] for line in lines]
+    assert keys == sorted(keys) and {line[4] for line in lines} == {"ü"}
+    assert sorted(float(line[3]) for line in lines) == [n for n in range(60_000) if n % 10]
+
+
 def test_a_scenario_folder_with_other_files_is_refused(spark, out_dir):
     rows = frame(spark, ddl(TABLES["model_inputs"]), [("new", "s", None, 1, 1, None, 'a,"b"')])
     write_model_input(rows, out_dir, covering=True)

@@ -24,6 +24,16 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(f"[^{PADDING}]")
 
 
+def text_lines(content: Column) -> Column:
+    """UTF-8 content cut at its line feeds."""
+    return F.split(content.cast("string"), "\n")
+
+
+def filled_lines(content: Column) -> Column:
+    """The ``text_lines`` that are not blank."""
+    return F.filter(text_lines(content), lambda line: ~is_blank(line))
+
+
 def to_number(text: Column, decimal_comma: bool = False) -> Column:
     """The finite double that the text spells in decimal or exponent notation, else null."""
     if decimal_comma:

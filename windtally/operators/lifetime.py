@@ -102,15 +102,15 @@ def npv_risk(pool: DataFrame, key: str, sampling: Sampling, rate: float) -> Data
     return expected.join(risk_points(ecdf(values, key, sampling.n_paths), [key], "npv"), key)
 
 
-def risk_points(curves: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    """The least totals at which each ``ecdf`` reaches 5, 50 and 95 percent."""
+def risk_points(curves: DataFrame, keys: Sequence[str], prefix: str, *others: Column) -> DataFrame:
+    """Some aggregates, and the least totals at which each ``ecdf`` reaches 5, 50 and 95 percent."""
     points = [
         F.min(F.when(F.col("probability") >= percent / 100, F.col("total"))).alias(
             f"{prefix}_p{percent:02d}"
         )
         for percent in (5, 50, 95)
     ]
-    return curves.groupBy(*keys).agg(*points)
+    return curves.groupBy(*keys).agg(*others, *points)
 
 
 def _plain_total() -> Column:

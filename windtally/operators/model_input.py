@@ -9,8 +9,8 @@ from windtally.functions.labels import delivered_shape, is_wind, shape_label
 from windtally.functions.numbers import round_even
 from windtally.operators.curves import nearest_lookup
 from windtally.operators.profiles import DECIMALS
-from windtally.operators.tidy import checklist, status_counts, without_nulls
-from windtally.runtime.scratch import broadcast_if_small
+from windtally.operators.tidy import checklist, union_all, without_nulls
+from windtally.runtime.scratch import broadcast_if_small, one_task_if_small
 from windtally.study import MODEL_VARIANT, SHAPE_A, SHAPE_B
 
 PLANT_MAP_COLUMNS = ("plant_id", "region_name", "region_id", "technology", "tech", "shapetype")
@@ -71,18 +71,18 @@ def coverage_gaps(
         .when(F.col("n") == 0, "no_values")
     )
     judged = (
-        checklist(scenarios, _listings(plant_map))
-        .join(counts, series, "left")
+        checklist(one_task_if_small(scenarios), _listings(plant_map))
+        .join(broadcast_if_small(counts), series, "left")
         .select(*within, "row_no", "scenario", "plant_id", "region_name", "tech", gap.alias("gap"))
     )
     return without_nulls(judged, "gap")
 
 
-def file_status(rows: DataFrame, expected: DataFrame) -> DataFrame:
-    """For each expected input file, its number of rows and whether it is written or empty."""
-    counts = status_counts(rows, *expected.columns)
-    status = F.when(F.col("n_rows") > 0, "written").otherwise("empty")
-    return expected.join(counts, expected.columns, "left").fillna(0).withColumn("status", status)
+def file_status(written: DataFrame, expected: DataFrame) -> DataFrame:
+    """For each expected input file, its ``n_rows`` among the ``written`` ones and its status."""
+    files = one_task_if_small(union_all(expected, written)).groupBy(*expected.columns)
+    counts = files.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
+    return counts.withColumn("status", F.when(F.col("n_rows") > 0, "written").otherwise("empty"))
 
 
 def plant_registry(plant_map: DataFrame, target_year: int) -> DataFrame:

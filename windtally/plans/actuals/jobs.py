@@ -161,14 +161,14 @@ def learned_transfer_curve(
 
 
 def _write_summary(out: Output, name: str, rows: DataFrame, tech: str | None) -> None:
-    covered = F.col("tech").isin(*_chosen(tech))
+    covered = {"tech": _chosen(tech)}
     out.side_table(name, rows, ["tech"], covering=covered, **_SUMMARY_FILES)
 
 
 def _write_sheets(cells: DataFrame, out_dir: str | None, name: str, tech: str | None) -> DataFrame:
     cells = staged(cells)
     with Output(cells.sparkSession, out_dir) as out:
-        lines, covered = staged(actuals.matrix_lines(cells)), F.col("tech").isin(*_chosen(tech))
+        lines, covered = staged(actuals.matrix_lines(cells)), {"tech": _chosen(tech)}
         write_lines(lines, out.path(name), ["scenario", "tech"], "summary_{tech}", covering=covered)
     return cells
 

@@ -1,6 +1,6 @@
 """Jobs on raw profile deliveries.
 
-They read the CSV files below ``files_dir``, a folder per delivery, or else the ``profile_lines``
+They read the files below ``files_dir``, a folder per delivery, or else the ``profile_lines``
 table of the data folder.
 """
 
@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.operators import curves, mapping, model_input, profiles
-from windtally.operators.tidy import only_scenarios, without_nulls
+from windtally.operators.tidy import only_scenarios, status_counts, union_all, without_nulls
 from windtally.plans.study_data import StudyData
 from windtally.runtime.scratch import one_task_if_small, staged
 from windtally.sinks.exports import write_model_input
 from windtally.sinks.output import Output
-from windtally.sinks.tables import write_table
+from windtally.sinks.tables import Spread, write_table
 from windtally.sources import profile_files
-from windtally.sources.folders import profile_lines, profile_paths
+from windtally.sources.folders import delivered_files, setup_files
+from windtally.sources.model_input import read_written_input
 from windtally.sources.profile_files import PREAMBLE_LINES, WS_SCHEME, YEAR_SCHEME, NamingScheme
 from windtally.sources.tables import check_table, partition_labels, read_partitions
 from windtally.sources.text_files import SUMMARY_COLUMNS, read_text_files
@@ -28,7 +29,8 @@ def profile_file_catalog(
     spark: SparkSession, data_dir: str, *, files_dir: str | None = None
 ) -> DataFrame:
     """List the delivered files with what their names say, and mark those that the study uses."""
-    catalog = profile_files.file_catalog(profile_paths(spark, data_dir, files_dir))
+    paths = delivered_files(spark, data_dir, files_dir).select("file_path").distinct()
+    catalog = profile_files.file_catalog(paths)
     return profile_files.select_inputs(catalog, _required(StudyData(spark, data_dir)))
 
 
@@ -47,7 +49,8 @@ def profile_file_cells(
 
     The report ``unusable_files`` lists those without a header or without data lines.
     """
-    texts = read_text_files(profile_lines(spark, data_dir, files_dir), PREAMBLE_LINES)
+    is_profile = profile_files.is_profile_file(F.col("file_path"))
+    texts = read_text_files(delivered_files(spark, data_dir, files_dir), PREAMBLE_LINES, is_profile)
     catalog = staged(profile_files.file_catalog(texts.summaries()))
     recognised = without_nulls(catalog, "scheme").select("file_path", "delivery", *SUMMARY_COLUMNS)
     with Output(spark, out_dir) as out:
@@ -56,6 +59,42 @@ def profile_file_cells(
         return out.table("profile_cells", cells, _DELIVERY, covering=catalog).drop("delivery")
 
 
+def profile_file_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_dir: str | None = None,
+    setups_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Before a run, check every delivered zone profile and every stored region profile.
+
+    ``files_dir`` holds the deliveries and ``setups_dir`` the setups. With neither, both come from
+    the tables of the data folder. Every CSV file gets a verdict, also an empty one and one that
+    the study does not need; see ``judge_files``. The report ``unusable_files`` lists those that
+    are not ``ok``, and ``file_verdicts`` counts the files with each verdict.
+    """
+    path, from_tables, judged = F.col("file_path"), not (files_dir or setups_dir), []
+    is_csv = F.lower(path).endswith(".csv")
+    if files_dir or from_tables:
+        zones = delivered_files(spark, data_dir, files_dir).where(is_csv)
+        well_named = profile_files.is_profile_file(path)
+        zones = profile_files.judge_files(zones, PREAMBLE_LINES, well_named)
+        judged.append(zones.select(F.lit("zone").alias("kind"), "*"))
+    if setups_dir or from_tables:
+        is_stored = path.rlike(rf"^[^/]+/{profile_files.REGION_PROFILE_FOLDERS}/[^/]+\z")
+        regions = setup_files(spark, data_dir, setups_dir).where(is_csv & is_stored)
+        regions = profile_files.judge_files(regions, preamble=0, well_named=F.lit(True))
+        judged.append(regions.select(F.lit("region").alias("kind"), "*"))
+    verdicts = staged(union_all(*judged))
+    with Output(spark, out_dir) as out:
+        unusable = verdicts.where(F.col("verdict") != profile_files.USABLE)
+        out.report("unusable_files", unusable, ["kind", "file_path"])
+        counts = status_counts(verdicts, "kind", "verdict", name="n_files")
+        out.report("file_verdicts", counts, ["kind", "verdict"])
+    return verdicts
+
+
 def model_input_from_year_files(
     spark: SparkSession,
     data_dir: str,
@@ -111,7 +150,7 @@ def build_model_input(
 
     Zone, region and shape B profiles are stored on the way. Missing and unusable files are skipped,
     and reports tell what that leaves out. Every step replaces its output, so after a stop the job
-    is simply run again.
+    is simply run again. Returns the rows as the model's files hold them.
     """
     spark, data_dir = study.spark, study.data_dir
     if not study.scenarios:
@@ -120,8 +159,9 @@ def build_model_input(
     plant_map, knots, required = study.table("plant_map"), study.knots(), _required(study)
 
     # The lines are read once. One staged summary per file serves the catalog and its reports.
-    lines = profile_lines(spark, data_dir, files_dir)
-    texts = read_text_files(lines.where(scheme.names(F.col("file_path"))), PREAMBLE_LINES)
+    path = F.col("file_path")
+    found = delivered_files(spark, data_dir, files_dir).where(scheme.names(path))
+    texts = read_text_files(found, PREAMBLE_LINES, wanted=path.contains(f"_{target_year:04d}"))
     edition = profile_files.file_catalog(texts.summaries()).where(F.col("scheme") == scheme.name)
     catalog = profile_files.select_inputs(edition, required, {scheme.name: target_year})
     catalog = one_task_if_small(staged(catalog))
@@ -130,8 +170,8 @@ def build_model_input(
     out.report("unusable_files", profile_files.unusable_files(selected))
     deliveries = partition_labels(catalog, _DELIVERY)
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        write_table(rows, out.path(name), _DELIVERY, covering=deliveries)
+    def store(name: str, rows: DataFrame, spread: Spread = Spread.BY_SIZE) -> DataFrame:
+        write_table(rows, out.path(name), _DELIVERY, covering=deliveries, spread=spread)
         return read_partitions(out.path(name), rows.schema, deliveries)
 
     cells, weights = profile_files.profile_cells(texts, selected), study.zone_weights()
@@ -142,17 +182,18 @@ def build_model_input(
     out.report("incomplete_regions", profiles.incomplete_regions(status))
     regions = profiles.region_profiles(zones, weights, _DELIVERY, available)
     regions = store("delivered_region_profiles", regions)
-    shaped = store("delivered_shape_b_profiles", curves.shape_b(regions, plant_map, knots))
+    shaped = curves.shape_b(regions, plant_map, knots)
+    shaped = store("delivered_shape_b_profiles", shaped, Spread.AS_READ)
 
     offered = model_input.stored_shapes(regions, shaped)
     expected = deliveries.withColumn("scenario", F.explode(F.lit(sorted(set(study.scenarios)))))
     out.report("coverage_gaps", model_input.coverage_gaps(plant_map, offered, expected, _DELIVERY))
     attached = model_input.attach_profiles(plant_map, only_scenarios(offered, study.scenarios))
-    rows = staged(model_input.model_input(attached, variant_id, _DELIVERY))
-    out.report("scenario_files", model_input.file_status(rows, expected))
+    rows = model_input.model_input(attached, variant_id, _DELIVERY)
     root = out.path("delivered_model_input")
-    write_model_input(rows, root, ["delivery", "scenario"], covering=deliveries)
-    return rows
+    written = write_model_input(rows, root, ["delivery", "scenario"], covering=deliveries)
+    out.report("scenario_files", model_input.file_status(written, expected))
+    return read_written_input(root, written)
 
 
 def _required(study: StudyData) -> DataFrame:

@@ -15,15 +15,16 @@ from windtally.operators.tidy import status_counts, union_all, union_distinct, w
 from windtally.plans.model_output.steps import expected_scenarios
 from windtally.runtime.scratch import staged, summary_lookup
 from windtally.sinks.output import Output
-from windtally.sinks.tables import Covering, requested, write_table
+from windtally.sinks.tables import requested, write_table
 from windtally.sources import profile_files, sheets
 from windtally.sources.archives import ARCHIVE_PREFIX, read_archives
-from windtally.sources.folders import profile_lines, profile_paths, read_folder, study_files
+from windtally.sources.folders import study_files
+from windtally.sources.listing import list_files
 from windtally.sources.lookup_files import read_list, read_zone_mapping
 from windtally.sources.model_input import read_model_input
 from windtally.sources.result_files import PLANT_RESULTS, REGION_RESULTS
 from windtally.sources.schemas import TABLES
-from windtally.sources.tables import load_table
+from windtally.sources.tables import Covering, load_table
 from windtally.sources.workbooks import FIRST_SHEET, read_workbooks
 from windtally.study import MEASURED_SHEETS, WIND_TECHS, Scenarios
 
@@ -49,7 +50,7 @@ def import_plants(spark: SparkSession, data_dir: str, *, file: str) -> DataFrame
 
 def import_plant_map(spark: SparkSession, data_dir: str, *, file: str) -> DataFrame:
     """Import the workbook that says which profile each plant gets."""
-    found = read_folder(spark, file)
+    found = list_files(spark, file)
     table = sheets.read_sheet_table(found, sheets.PLANT_MAP_SHEET, sheets.PLANT_MAP_EXTRAS)
     _refuse(table.rejected)
     return _store(table.rows, data_dir, "plant_map")
@@ -57,7 +58,7 @@ def import_plant_map(spark: SparkSession, data_dir: str, *, file: str) -> DataFr
 
 def import_low_cut_factors(spark: SparkSession, data_dir: str, *, file: str) -> DataFrame:
     """Import the workbook of hourly price multipliers."""
-    table = sheets.read_sheet_table(read_folder(spark, file), sheets.LOW_CUT_SHEET)
+    table = sheets.read_sheet_table(list_files(spark, file), sheets.LOW_CUT_SHEET)
     _refuse(table.rejected)
     return _store(table.rows, data_dir, "low_cut_factors")
 
@@ -66,18 +67,19 @@ def import_transfer_curve(spark: SparkSession, data_dir: str, *, file: str, tech
     """Import the workbook with the curve from shape A to shape B of one wind technology."""
     if tech not in WIND_TECHS:
         raise ValueError(f"unknown technology {tech!r}; choose from {', '.join(WIND_TECHS)}")
-    workbooks = read_workbooks(read_folder(spark, file), FIRST_SHEET)
+    workbooks = read_workbooks(list_files(spark, file), FIRST_SHEET)
     _refuse(workbooks.unreadable)
     curve = sheets.transfer_curve_rows(workbooks.cells, F.lit(tech))
-    return _store(curve, data_dir, "transfer_curves", ["tech"], covering=F.col("tech") == tech)
+    return _store(curve, data_dir, "transfer_curves", ["tech"], covering={"tech": [tech]})
 
 
 def import_capacity_factors(spark: SparkSession, data_dir: str, *, files_dir: str) -> DataFrame:
     """Import all recognised profile files of one delivery."""
-    catalog = profile_files.file_catalog(profile_paths(spark, data_dir, files_dir))
+    found = list_files(spark, files_dir)
+    catalog = profile_files.file_catalog(found)
     editions = without_nulls(catalog, "scheme").groupBy(*ZONE_SERIES)
     latest = staged(editions.agg(F.max("file_path").alias("file_path")))
-    cells = profile_files.read_profiles(profile_lines(spark, data_dir, files_dir), latest)
+    cells = profile_files.read_profiles(found, latest)
     return _store(cells, data_dir, "capacity_factors", ["target_year"], covering=latest)
 
 
@@ -109,7 +111,7 @@ def import_results(
 
 def import_actuals(spark: SparkSession, data_dir: str, *, file: str, scenario: str) -> DataFrame:
     """Import the workbook with the measurements of one weather year."""
-    workbooks = read_workbooks(read_folder(spark, file), list(MEASURED_SHEETS))
+    workbooks = read_workbooks(list_files(spark, file), list(MEASURED_SHEETS))
     _refuse(workbooks.unreadable)
     vectors = sheets.sheet_series(workbooks.cells).withColumns(
         {
@@ -127,7 +129,7 @@ def import_model_input(
     """Import model input files, in a subfolder per scenario, as one version without repeats."""
     rows = union_distinct(*(read_model_input(spark, folder) for folder in folders))
     versioned = rows.withColumn("vintage", F.lit(vintage))
-    covered = F.col("vintage") == vintage
+    covered = {"vintage": [vintage]}
     return _store(versioned, data_dir, "model_inputs", ["vintage", "scenario"], covering=covered)
 
 

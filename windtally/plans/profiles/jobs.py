@@ -9,7 +9,9 @@ from windtally.plans.study_data import StudyData
 from windtally.runtime.scratch import staged
 from windtally.sinks.exports import write_lines, write_model_input
 from windtally.sinks.output import Output
-from windtally.sinks.tables import Covering, requested
+from windtally.sinks.tables import requested
+from windtally.sources.model_input import read_written_input
+from windtally.sources.tables import Covering
 from windtally.study import MODEL_TARGET_YEAR, MODEL_VARIANT, Scenarios
 
 
@@ -106,12 +108,16 @@ def plant_model_input(
     target_year: int = MODEL_TARGET_YEAR,
     variant_id: int = MODEL_VARIANT,
 ) -> DataFrame:
-    """Give every plant its hourly unavailability and write the model's CSV file per scenario."""
+    """Give every plant its hourly unavailability and write the model's CSV file per scenario.
+
+    Returns the rows as the files hold them.
+    """
     plant_profiles = StudyData(spark, data_dir, scenarios).plant_profiles(target_year)
-    rows = staged(model_input.model_input(plant_profiles, variant_id))
+    rows = model_input.model_input(plant_profiles, variant_id)
     with Output(spark, out_dir) as out:
-        write_model_input(rows, out.path("model_input"), covering=requested(scenarios))
-    return rows
+        root = out.path("model_input")
+        written = write_model_input(rows, root, covering=requested(scenarios))
+    return read_written_input(root, written)
 
 
 def profile_coverage_gaps(

@@ -10,12 +10,8 @@ from windtally.plans.study_data import StudyData
 from windtally.runtime import files
 from windtally.runtime.scratch import staged
 from windtally.sinks.output import Output
-from windtally.sources.tables import (
-    absent_scenarios,
-    read_scenarios,
-    scenario_table,
-    stored_scenarios,
-)
+from windtally.sinks.tables import Spread
+from windtally.sources.tables import absent_scenarios, read_scenarios, stored_scenarios
 from windtally.study import Scenarios
 
 
@@ -44,7 +40,9 @@ def plant_profitability(
     profits = study.described(study.plant_profits())
     with Output(spark, out_dir) as out:
         order, modelled = ["model_year", "plant_id"], study.requested("plant_results")
-        return out.table("plant_profits", profits, ["scenario"], order, covering=modelled)
+        return out.table(
+            "plant_profits", profits, ["scenario"], order, covering=modelled, spread=Spread.ONE_FILE
+        )
 
 
 def fleet_profitability(
@@ -65,8 +63,8 @@ def fleet_profitability(
         fleets, order = profit.fleet_profits(plants), ["model_year", "fleet"]
         if scenarios is None:
             scenarios = stored_scenarios(spark, f"{profits_dir or out.root}/{PLANT_PROFITS.name}")
-        covered = scenario_table(spark, scenarios)
-        return out.table("fleet_profits", fleets, ["scenario"], order, covering=covered)
+        options = {"covering": {"scenario": scenarios}, "spread": Spread.ONE_FILE}
+        return out.table("fleet_profits", fleets, ["scenario"], order, **options)
 
 
 def profit_rollup(spark: SparkSession, data_dir: str, *, scenarios: Scenarios = None) -> DataFrame:

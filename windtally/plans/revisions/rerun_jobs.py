@@ -12,7 +12,7 @@ from windtally.runtime import files
 from windtally.runtime.scratch import staged
 from windtally.sinks.merge import MergedTable
 from windtally.sinks.output import Output
-from windtally.sinks.tables import requested
+from windtally.sinks.tables import requested, write_table
 from windtally.sources.tables import only_partitions, partition_labels, read_table
 from windtally.study import Scenarios
 
@@ -77,14 +77,15 @@ def _refresh(study: StudyData, dispatch: DataFrame, prices: DataFrame, out: Outp
     """
     low_cut, plants = study.table("low_cut_factors"), study.table("plants")
     versions = staged(revisions.input_versions(dispatch, prices, [low_cut, plants]))
-    recorded = read_table(study.spark, out.path(_PROFITS), versions.schema, SCENARIO_YEAR)
+    path = out.path(_PROFITS)
+    recorded = read_table(study.spark, path, versions.schema, SCENARIO_YEAR)
     stale = partition_labels(versions.join(recorded, versions.columns, "anti"), SCENARIO_YEAR)
     affected = [only_partitions(table, stale) for table in (dispatch, prices)]
     profits = revisions.current_profits(*affected, low_cut, plants)
     stamped, order = profits.join(versions, list(SCENARIO_YEAR)), ["variant_id", "plant_id"]
     departed = recorded.join(versions, list(SCENARIO_YEAR), "anti").select(*SCENARIO_YEAR)
-    stored = out.table(_PROFITS, stamped, SCENARIO_YEAR, order, covering=stale.union(departed))
-    return stored.select(*profits.columns)
+    write_table(stamped, path, SCENARIO_YEAR, order, covering=stale.union(departed))
+    return read_table(study.spark, path, profits.schema, SCENARIO_YEAR)
 
 
 def _spans_of_writing(results: DataFrame, n_spans: int) -> list[DataFrame]:

@@ -2,10 +2,12 @@
 
 ``profits_dir`` is the ``out_dir`` of a job that stored the profits. Giving it saves computing them
 from the hourly results again. ``plants`` or ``fleets`` limit a job to some targets, each of which
-gets the same draws as in a run for all.
+gets the same draws as in a run for all. Results are stored per start year and target, so such a run
+leaves those of the other targets alone.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +15,22 @@ from pyspark.sql import functions as F
 from windtally.functions.labels import fleet_key
 from windtally.operators import convolution, distributions, lifetime, profit
 from windtally.operators.lifetime import Sampling
-from windtally.operators.tidy import status_counts, union_all, without_nulls
+from windtally.operators.tidy import only_scenarios, without_nulls
 from windtally.plans.profit.jobs import FLEET_PROFITS, PLANT_PROFITS
+from windtally.plans.risk.targets import TARGET, TARGET_KEYS, LifetimeStore, TargetPools
 from windtally.plans.study_data import StudyData
-from windtally.runtime.scratch import broadcast_if_small, staged
+from windtally.runtime.scratch import staged
 from windtally.sinks.output import Output
+from windtally.sinks.tables import Spread
 from windtally.sources.tables import text_table
-from windtally.study import DISCOUNT_RATE, LIFE_TIME, N_PATHS, START_YEARS, Scenarios
+from windtally.study import (
+    DISCOUNT_RATE,
+    LIFE_TIME,
+    N_PATHS,
+    OBSERVED_SCENARIOS,
+    START_YEARS,
+    Scenarios,
+)
 
 Plants = Sequence[int] | None
 Fleets = Sequence[str] | None
@@ -50,9 +61,9 @@ def discounted_profits(
         "discounted_profit",
     )
     with Output(spark, out_dir) as out:
-        order = ["scenario", "model_year", "plant_id"]
-        covered = F.col("start_year").isin(list(map(str, start_years)))
-        return out.table("discounted_profits", combined, ["start_year"], order, covering=covered)
+        covered = {"start_year": start_years, "plant_id": plants}
+        order = ["scenario", "model_year"]
+        return out.table("discounted_profits", combined, list(covered), order, covering=covered)
 
 
 def plant_lifetime_distribution(
@@ -76,8 +87,8 @@ def plant_lifetime_distribution(
     sampling = Sampling(start_year, life_time, n_paths, seed)
     with Output(spark, out_dir) as out:
         pool = PLANT_PROFITS.obtain(StudyData(spark, data_dir, scenarios), profits_dir, out)
-        relabelled = profit.shape_by_year(_only(pool, "plant_id", plants), "technology")
-        return _store_distribution(relabelled, "plant", "plant_id", sampling, rate, out)
+        relabelled = profit.shape_by_year(pool, "technology")
+        return _store_distribution(relabelled, "plant", plants, sampling, rate, out)
 
 
 def fleet_lifetime_distribution(
@@ -101,8 +112,8 @@ def fleet_lifetime_distribution(
     sampling = Sampling(start_year, life_time, n_paths, seed)
     with Output(spark, out_dir) as out:
         pool = FLEET_PROFITS.obtain(StudyData(spark, data_dir, scenarios), profits_dir, out)
-        relabelled = profit.shape_by_year(_only(pool, "fleet", fleets), "tech")
-        return _store_distribution(relabelled, "fleet", "fleet", sampling, rate, out)
+        relabelled = profit.shape_by_year(pool, "tech")
+        return _store_distribution(relabelled, "fleet", fleets, sampling, rate, out)
 
 
 def target_lifetime_report(
@@ -125,30 +136,63 @@ def target_lifetime_report(
     its plants, chosen or not. The distribution of each target is stored, and targets without any
     profit have the status ``no_data`` and are listed in the report ``targets_without_data``.
     """
-    study, keys = StudyData(spark, data_dir, scenarios), ["kind", "target"]
-    sampling = Sampling(start_year, life_time, n_paths, seed)
+    study = StudyData(spark, data_dir, scenarios)
     targets = _targets(study, plants, fleets)
-    profits = staged(_plant_profits(study, profits_dir, plants=None))
-    sizes, curves = [], []
-    for kind, key, pool in (
-        ("plant", "plant_id", profits),
-        ("fleet", "fleet", staged(profit.fleet_profits(profits))),
-    ):
-        names = {"kind": F.lit(kind), "target": F.col(key).cast("string")}
-        pool = pool.withColumns(names).join(broadcast_if_small(targets), keys, "semi")
-        sizes.append(status_counts(pool, *keys, name="pool_size"))
-        curve = lifetime.ecdf(_totals(pool, key, sampling), key, n_paths)
-        curves.append(curve.withColumns(names | {"start_year": F.lit(start_year)}).drop(key))
-
-    sized = targets.join(union_all(*sizes), keys, "left").fillna(0)
-    has_data, is_own = F.col("pool_size") > 0, F.col("start_year") == start_year
+    pools = TargetPools.of(staged(_plant_profits(study, profits_dir, plants=None)), targets)
+    curves = pools.distributions(Sampling(start_year, life_time, n_paths, seed))
+
+    sized = targets.join(pools.sizes(), TARGET, "left").fillna(0)
+    has_data = F.col("pool_size") > 0
     with Output(spark, out_dir) as out:
-        out.report("targets_without_data", sized.where(~has_data).select(*keys))
-        name, order = "target_lifetime_distribution", [*keys, "position"]
-        stored = out.table(name, union_all(*curves), ["start_year"], order, covering=is_own)
+        out.report("targets_without_data", sized.where(~has_data).select(*TARGET))
+        name, covered = "target_lifetime_distribution", {"start_year": [start_year]}
+        stored = out.table(name, curves, list(covered), [*TARGET, "position"], covering=covered)
     status = F.when(has_data, "ok").otherwise("no_data").alias("status")
-    points = lifetime.risk_points(stored.where(is_own), keys, "total")
-    return sized.select(*keys, status, "pool_size").join(points, keys, "left")
+    points = lifetime.risk_points(stored, TARGET, "total")
+    return sized.select(*TARGET, status, "pool_size").join(points, TARGET, "left")
+
+
+def lifetime_results_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profits_dir: str | None = None,
+    out_dir: str | None = None,
+    scenarios: Scenarios = OBSERVED_SCENARIOS,
+    plants: Plants = None,
+    fleets: Fleets = None,
+    start_year: int = START_YEARS[-1],
+    life_time: int = LIFE_TIME,
+    n_paths: int = N_PATHS,
+    seed: int = 0,
+    run_no: int = 2,
+) -> DataFrame:
+    """Redraw the stored lifetime distributions of some targets, and keep all others as they are.
+
+    A new store is first filled by run 1, with every plant and fleet, all scenarios and both of the
+    study's start years. The run ``run_no`` then replaces the distributions of its targets for its
+    start year. Without either list, they are the plants of the plant map. A target without profits
+    in the run's scenarios keeps what it has, and is listed in the report ``targets_without_data``.
+
+    Returns, for each stored distribution, the run that wrote it and its low, median and high total.
+    """
+    study = StudyData(spark, data_dir)
+    sampling = Sampling(start_year, life_time, n_paths, seed)
+    targets = _targets(study, plants, fleets)
+    if plants is None and fleets is None:
+        targets = targets.where(F.col("kind") == "plant")
+    with Output(spark, out_dir) as out:
+        store = LifetimeStore(spark, out.path("lifetime_results"))
+        if store.is_filled():
+            profits = _plant_profits(replace(study, scenarios=scenarios), profits_dir, plants=None)
+        else:
+            profits = staged(_plant_profits(study, profits_dir, plants=None))
+            first_run = [replace(sampling, start_year=year) for year in START_YEARS]
+            store.fill(TargetPools.of(profits), first_run)
+        pools = TargetPools.of(staged(only_scenarios(profits, scenarios)), targets)
+        out.report("targets_without_data", targets.join(pools.sizes(), TARGET, "anti"))
+        store.replace(pools, [sampling], run_no)
+    return store.summary()
 
 
 def bootstrap_paths(
@@ -282,21 +326,24 @@ def scenario_npv(
 
 
 def _store_distribution(
-    pool: DataFrame, subject: str, key: str, sampling: Sampling, rate: float, out: Output
+    profits: DataFrame,
+    kind: str,
+    targets: Plants | Fleets,
+    sampling: Sampling,
+    rate: float,
+    out: Output,
 ) -> DataFrame:
-    """Store the discounted pool and the distribution under the start year; return the latter."""
-    start_year = sampling.start_year
-    yearly, covered = profit.discount(pool, [start_year], rate), F.col("start_year") == start_year
-    out.side_table(f"discounted_{subject}_profits", yearly, ["start_year"], covering=covered)
+    """Store the targets' discounted pools and their distributions; return the latter."""
+    key, start_year = TARGET_KEYS[kind], sampling.start_year
+    pool, covered = _only(profits, key, targets), {"start_year": [start_year], key: targets}
+    per_target = {"partition_by": list(covered), "covering": covered}
+    yearly = profit.discount(pool, [start_year], rate)
+    out.side_table(f"discounted_{kind}_profits", yearly, **per_target)
     curves = lifetime.ecdf(_totals(pool, key, sampling), key, sampling.n_paths)
-    stored = out.table(
-        f"{subject}_lifetime_distribution",
-        curves.withColumn("start_year", F.lit(start_year)),
-        ["start_year"],
-        [key, "position"],
-        covering=covered,
-    )
-    return stored.where(F.col("start_year") == start_year).drop("start_year")
+    dated = curves.withColumn("start_year", F.lit(start_year))
+    name = f"{kind}_lifetime_distribution"
+    stored = out.table(name, dated, order_by=["position"], spread=Spread.ONE_FILE, **per_target)
+    return stored.drop("start_year")
 
 
 def _only(profits: DataFrame, key: str, targets: Plants | Fleets) -> DataFrame:

@@ -70,7 +70,7 @@ def typical_day_clusters(
     with Output(spark, out_dir) as out:
         clusters = typical.clusters.withColumn("target_year", F.lit(target_year))
         order = ["zone_name", "technology", "cluster_no"]
-        covered = F.col("target_year") == target_year
+        covered = {"target_year": [target_year]}
         out.side_table("typical_days", clusters, ["target_year"], covering=covered, order_by=order)
     return typical.days
 

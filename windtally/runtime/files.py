@@ -9,7 +9,6 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _PARALLEL_CALLS = 16
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -70,17 +69,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def empty_files(spark: SparkSession, root: str, pattern: str) -> list[tuple[str, int]]:
-    """The full name and the time, in milliseconds, of each empty file that fits a glob pattern."""
-    literal_root = _GLOB_CHARACTERS.sub(r"\\\g<0>", root)
-    file_system, location = _resolve(spark, f"{literal_root}/{pattern}")
-    return [
-        (status.getPath().toString(), status.getModificationTime())
-        for status in file_system.globStatus(location) or ()
-        if status.getLen() == 0 and status.isFile()
-    ]
-
-
 def unpacked_bytes(spark: SparkSession, uri: str) -> int:
     """A Parquet file's size as rows, by its footer: its uncompressed pages and 8 bytes a value."""
     location = _hadoop_path(spark, getattr(spark._jvm, "java.net.URI")(uri))

@@ -78,14 +78,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     A larger table, or one of unknown size, is returned as it is and joins by shuffle. One that is
     small only because it compresses well would mislead Spark too, so it is marked for a shuffle.
     """
-    if _source_bytes(df) > BROADCAST_LIMIT_BYTES:
+    if source_bytes(df) > BROADCAST_LIMIT_BYTES:
         return df
     return F.broadcast(df) if _unpacked_bytes(df) <= UNPACKED_LIMIT_BYTES else df.hint("merge")
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether ``df`` is read from so little data that spreading it would only cost time."""
+    return _within_limits(df, share=0.1)
+
+
 def one_task_if_small(df: DataFrame) -> DataFrame:
     """Keep a list in one partition if it is very small, so that grouping it needs no shuffle."""
-    return df.coalesce(1) if _within_limits(df, share=0.1) else df
+    return df.coalesce(1) if fits_one_task(df) else df
 
 
 def summary_lookup(summary: DataFrame) -> DataFrame:
@@ -99,18 +104,18 @@ def summary_lookup(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(staged(summary))
 
 
+def source_bytes(df: DataFrame) -> int:
+    """The stored size of everything that ``df`` reads; huge where Spark does not know it."""
+    return sum(int(source.computeStats().sizeInBytes()) for source in _sources(df))
+
+
 def _within_limits(df: DataFrame, share: float = 1) -> bool:
     return (
-        _source_bytes(df) <= share * BROADCAST_LIMIT_BYTES
+        source_bytes(df) <= share * BROADCAST_LIMIT_BYTES
         and _unpacked_bytes(df) <= share * UNPACKED_LIMIT_BYTES
     )
 
 
-def _source_bytes(df: DataFrame) -> int:
-    """The stored size of everything that ``df`` reads; huge where Spark does not know it."""
-    return sum(int(source.computeStats().sizeInBytes()) for source in _sources(df))
-
-
 def _unpacked_bytes(df: DataFrame) -> int:
     """The size as rows of the Parquet files that ``df`` reads. No Spark job is needed for it."""
     tables = [it.relation() for it in _sources(df) if it.nodeName() == "LogicalRelation"]

@@ -1,26 +1,48 @@
 """Ordered, properly named CSV files for the market model and for people.
 
-However large a file is, many tasks sort and format it, each a range of its lines. An executor then
-only copies the bytes of those pieces, in order, into the one named file.
+A file is made of ranges that follow from a row's own values, such as some hours of one plant, so
+the rows are neither sampled nor stored to find them. They are shuffled once, by range. Each task
+sorts its ranges, appends them to one pack in the scratch folder and notes where each lies. Only
+those notes are shuffled again, to a task per file that copies the bytes of its ranges in order.
 """
 
-import shutil
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windtally.functions.text import csv_field, plain_number
 from windtally.runtime import files
-from windtally.runtime.scratch import fresh_path
-from windtally.sinks.tables import Covering, data_file_name, in_file_order, replacing, writer_for
+from windtally.runtime.scratch import fits_one_task, fresh_path
+from windtally.sinks.tables import data_file_name, replacing, writer_for
 from windtally.sources.model_input import FILE_COLUMNS
-from windtally.sources.tables import partition_folders, partition_path, text_table
+from windtally.sources.tables import Covering, partition_path
 
-_COPY_BYTES = 8 << 20
+HOURS_PER_RANGE = 1024
+LINES_PER_RANGE = 1024
+
+# So many ranges are fetched at once, since an object store answers each request slowly.
+_PARALLEL_READS = 16
+
+
+@dataclass(frozen=True)
+class FileLayout:
+    """One file for each value of the columns ``folders``, in folders named like partitions.
+
+    ``file_name`` is a format string over those columns, and ``header`` opens every file.
+    """
+
+    root: str
+    folders: Sequence[str]
+    file_name: str
+    header: str = ""
 
 
 def write_report(df: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:
@@ -28,81 +50,132 @@ def write_report(df: DataFrame, folder: str, order_by: Sequence[str] = ()) -> No
 
     A short list is one file. A long one is several, whose names follow the order.
     """
-    arranged = df.orderBy(*map(F.asc_nulls_last, order_by)) if order_by else df.hint("rebalance")
+    if order_by:
+        arranged = df.orderBy(*map(F.asc_nulls_last, order_by))
+    else:
+        arranged = df.coalesce(1) if fits_one_task(df) else df.hint("rebalance")
     writer_for(arranged, "csv").save(folder)
 
 
 def write_model_input(
     model_input: DataFrame, root: str, folders: Sequence[str] = ("scenario",), *, covering: Covering
-) -> None:
+) -> DataFrame:
     """Write ``WeatherYear_<scenario>.csv`` for each scenario with rows, by plant and hour.
 
     Numbers are written without an exponent, and missing values as empty fields. A covered scenario
-    without rows is left without a file.
+    without rows is left without a file. Returns what ``write_files`` does.
     """
     fields = {name: F.col(name).cast("string") for name in FILE_COLUMNS.values()} | {
         "unavailability": plain_number(F.col("unavailability")),
         "rid": csv_field(F.col("rid")),
     }
     line = F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields.values()))
-    lines = in_file_order(model_input, folders, ["plant_id", "hour_no"]).select(*folders, line)
-    header = ",".join(FILE_COLUMNS) + "\n"
-    _write_files(lines, root, folders, "WeatherYear_{scenario}", header, covering)
+    layout = FileLayout(root, folders, "WeatherYear_{scenario}.csv", ",".join(FILE_COLUMNS) + "\n")
+    ranges = {"plant_id": F.col("plant_id"), "hours": F.floor(F.col("hour_no") / HOURS_PER_RANGE)}
+    return write_files(model_input, line, ranges, "hour_no", layout, covering)
 
 
 def write_lines(
     lines: DataFrame, root: str, folders: Sequence[str], file_name: str, *, covering: Covering
-) -> None:
+) -> DataFrame:
     """Write ``line_text`` in ``line_no`` order, as one CSV file for each value of ``folders``.
 
     ``file_name`` is a format string over the folder columns, without the extension.
     """
-    ordered = in_file_order(lines, folders, ["line_no"]).select(*folders, "line_text")
-    _write_files(ordered, root, folders, file_name, "", covering)
+    layout = FileLayout(root, folders, f"{file_name}.csv")
+    ranges = {"lines": F.floor(F.col("line_no") / LINES_PER_RANGE)}
+    return write_files(lines, F.col("line_text"), ranges, "line_no", layout, covering)
 
 
-def _write_files(
-    lines: DataFrame,
-    root: str,
-    folders: Sequence[str],
-    file_name: str,
-    header: str,
+def write_files(
+    rows: DataFrame,
+    line: Column,
+    ranges: Mapping[str, Column],
+    order_by: str,
+    layout: FileLayout,
     covering: Covering,
-) -> None:
-    """Write lines that are ``in_file_order`` as one file for each value of ``folders``."""
-    spark, file_name = lines.sparkSession, f"{file_name}.csv"
-    root = files.qualified(spark, root)
-    scratch = files.OwnFolder(spark, fresh_path(spark, "pieces"))
-    pieces = files.qualified(spark, scratch.path)
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for labels in batch.to_pylist():
-                source, target = (partition_path(path, labels) for path in (pieces, root))
-                _join_pieces(source, target, data_file_name(file_name, labels), header)
-                yield pa.record_batch({"folder": [target]})
+) -> DataFrame:
+    """Write each row's ``line``, by its ``ranges`` and then ``order_by``, with nulls last.
 
+    ``rows`` is computed exactly once. Returns the labels and ``n_rows`` of every file written.
+    """
+    spark, keys = rows.sparkSession, [*layout.folders, *ranges]
+    lines = rows.select(
+        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in layout.folders),
+        *(column.alias(name) for name, column in ranges.items()),
+        order_by,
+        F.concat_ws("", line, F.lit("\n")).alias("line"),
+    )
+    figures = [F.lit(0).cast("long").alias(name) for name in ("pack", "end", "size", "n_rows")]
+    extent, listed = lines.select(*keys, *figures), lines.select(*layout.folders, figures[-1])
+
+    root = files.qualified(spark, layout.root)
+    scratch = files.OwnFolder(spark, fresh_path(spark, "packs"))
+    packs = files.qualified(spark, scratch.path)
+    # A few notes stand for many bytes, so Spark must not merge their tasks by their own size.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assembled = (
+        lines.repartition(n_tasks, *keys)
+        .sortWithinPartitions(*keys, F.asc_nulls_last(order_by))
+        .drop(order_by)
+        .mapInArrow(partial(_pack, packs, keys), extent.schema)
+        .repartition(n_tasks, *layout.folders)
+        .sortWithinPartitions(*map(F.asc_nulls_last, keys), "end")
+        .mapInArrow(partial(_assemble, packs, root, layout), listed.schema)
+    )
     try:
-        with replacing(spark, root, folders, covering, file_name) as written:
-            lines.write.mode("append").partitionBy(*folders).text(pieces)
-            targets = text_table(spark, folders, partition_folders(spark, pieces, folders))
-            joined = targets.mapInArrow(join, "folder string")
-            written.update(joined.toArrow()["folder"].to_pylist())
+        with replacing(spark, root, layout.folders, covering, layout.file_name) as written:
+            counts = assembled.toArrow()
+            labels = counts.select(layout.folders).to_pylist()
+            written.update(partition_path(root, of_file) for of_file in labels)
     finally:
         scratch.remove()
+    return spark.createDataFrame(counts)
+
 
+def _pack(
+    packs: str, keys: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Append sorted lines to a pack, and tell the extent of each range in it.
 
-def _join_pieces(source: str, target: str, name: str, header: str) -> None:
-    """The file gets its name only when it is complete, so a lost task leaves none half-written."""
-    (reading, source), (writing, target) = map(files.in_task, (source, target))
-    found = reading.get_file_info(FileSelector(source))
-    parts = [info for info in found if info.base_name.startswith("part-")]
-    parts.sort(key=lambda info: (int(info.base_name.split("-")[1]), info.base_name))
-    writing.create_dir(target)
-    unfinished = f"{target}/_writing_{TaskContext.get().taskAttemptId()}"
-    with writing.open_output_stream(unfinished) as whole:
-        whole.write(header.encode())
-        for part in parts:
-            with reading.open_input_stream(part.path) as piece:
-                shutil.copyfileobj(piece, whole, _COPY_BYTES)
-    writing.move(unfinished, f"{target}/{name}")
+    Every attempt of a task has its own pack, so a lost or repeated task disturbs no other.
+    """
+    file_system, folder = files.in_task(packs)
+    attempt = TaskContext.get().taskAttemptId()
+    with file_system.open_output_stream(f"{folder}/{attempt}") as pack:
+        for batch in batches:
+            sizes = pc.binary_length(batch["line"]).cast(pa.int64())
+            places = {"end": pc.cumulative_sum(sizes, start=pack.tell()), "size": sizes}
+            all_lines = pa.ListArray.from_arrays([0, len(batch)], batch["line"])
+            pack.write(pc.binary_join(all_lines, "")[0].as_buffer())
+            lines = pa.table({name: batch[name] for name in keys} | places)
+            extents = lines.group_by(keys, use_threads=False).aggregate(
+                [("end", "max"), ("size", "sum"), ("size", "count")]
+            )
+            extents = extents.add_column(len(keys), "pack", pa.repeat(attempt, len(extents)))
+            yield from extents.rename_columns([*keys, "pack", *places, "n_rows"]).to_batches()
+
+
+def _assemble(
+    packs: str, root: str, layout: FileLayout, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Copy ordered extents into their files. A file gets its name only when it is complete."""
+    (reading, packs), (writing, root) = map(files.in_task, (packs, root))
+
+    def fetch(extent: dict) -> bytes:
+        with reading.open_input_file(f"{packs}/{extent['pack']}") as pack:
+            return pack.read_at(extent["size"], extent["end"] - extent["size"])
+
+    extents = (extent for batch in batches for extent in batch.to_pylist())
+    with ThreadPoolExecutor(_PARALLEL_READS) as readers:
+        for labels, own in groupby(extents, lambda it: {name: it[name] for name in layout.folders}):
+            folder, n_rows = partition_path(root, labels), 0
+            writing.create_dir(folder)
+            unfinished = f"{folder}/_writing_{TaskContext.get().taskAttemptId()}"
+            with writing.open_output_stream(unfinished) as whole:
+                whole.write(layout.header.encode())
+                while some := list(islice(own, _PARALLEL_READS)):
+                    whole.writelines(readers.map(fetch, some))
+                    n_rows += sum(extent["n_rows"] for extent in some)
+            writing.move(unfinished, f"{folder}/{data_file_name(layout.file_name, labels)}")
+            yield pa.RecordBatch.from_pylist([labels | {"n_rows": n_rows}])

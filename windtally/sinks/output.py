@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from windtally.runtime import files
 from windtally.runtime.scratch import fresh_path
 from windtally.sinks.exports import write_report
-from windtally.sinks.tables import Covering, write_table
-from windtally.sources.tables import read_table
+from windtally.sinks.tables import Spread, write_table
+from windtally.sources.tables import Covering, partition_labels, read_covered
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +55,16 @@ class Output:
         order_by: Sequence[str] = (),
         *,
         covering: Covering,
+        spread: Spread = Spread.BY_SIZE,
     ) -> DataFrame:
-        """Store a Parquet table and return all of it, with the partitions of earlier runs."""
-        write_table(df, self.path(name), partition_by, order_by, covering=covering)
-        return read_table(self.spark, self.path(name), df.schema, partition_by)
+        """Store a Parquet table and return its covered partitions; see ``write_table``."""
+        path = self.path(name)
+        if not files.exists(self.spark, path):
+            covering = True
+        elif isinstance(covering, DataFrame):
+            covering = partition_labels(covering, sorted({*partition_by} & {*covering.columns}))
+        write_table(df, path, partition_by, order_by, covering=covering, spread=spread)
+        return read_covered(self.spark, path, df.schema, partition_by, covering)
 
     def new_version(self, name: str) -> str:
         """The path for the next numbered version of a report or model; earlier ones are kept."""

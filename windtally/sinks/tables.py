@@ -3,28 +3,36 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from windtally.operators.ordering import sort_in_ranges
 from windtally.runtime import files
-from windtally.sources.tables import CSV_OPTIONS, partition_folders, text_table
+from windtally.sources.tables import CSV_OPTIONS, Covering, covered_folders
 from windtally.study import Scenarios
 
-Covering = DataFrame | Column | bool
-"""The partitions that a run answers for, derived from its request and never from its results.
-
-It is a table with some of the partition columns, a condition on those columns as text, or whether
-the run answers for all partitions (``True``) or only for those in which it has rows (``False``).
-"""
-
 # How the names of the marks and working folders begin that lie beside a table's data.
 _BOOKKEEPING = ("_", "spark-staging-")
 
 
+class Spread(Enum):
+    """How the rows of a table get to the tasks that write them."""
+
+    BY_SIZE = auto()
+    """Small partitions share a task, and a hot one yields more files rather than a slow task."""
+
+    ONE_FILE = auto()
+    """For partitions that are small by design. Ordering them needs no sample of the rows."""
+
+    AS_READ = auto()
+    """For unordered rows from a table with the same partitions. Nothing is shuffled."""
+
+
 def requested(scenarios: Scenarios, otherwise: Covering = True) -> Covering:
     """Cover the scenarios that a run was asked for, even those that have left its input."""
-    return otherwise if scenarios is None else F.col("scenario").isin(list(scenarios))
+    return otherwise if scenarios is None else {"scenario": scenarios}
 
 
 def writer_for(df: DataFrame, fmt: str) -> DataFrameWriter:
@@ -33,17 +41,6 @@ def writer_for(df: DataFrame, fmt: str) -> DataFrameWriter:
     return df.write.format(fmt).options(**options)
 
 
-def in_file_order(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Spread rows so that the files of a partition, in the order of their names, are sorted.
-
-    Nulls come last. Even rows that tie are spread, by the task that they came from.
-    """
-    order = [*partition_by, *map(F.asc_nulls_last, order_by)]
-    spread = df.withColumn("input_split", F.spark_partition_id())
-    ranges = spread.repartitionByRange(*order, "input_split")
-    return ranges.drop("input_split").sortWithinPartitions(*order)
-
-
 def write_table(
     df: DataFrame,
     path: str,
@@ -52,19 +49,22 @@ def write_table(
     fmt: str = "parquet",
     *,
     covering: Covering,
+    spread: Spread = Spread.BY_SIZE,
 ) -> None:
     """Store ``df`` with a folder per partition, leaving partitions outside ``covering`` alone.
 
-    Small partitions share a task and oversized ones are split over several, so a hot partition
-    yields more files rather than a slow task. See ``in_file_order`` for ``order_by``. A stored
-    partition that is covered but has no rows in ``df`` is set aside; see ``replacing``.
+    With ``order_by``, a partition's files in the order of their names are sorted, nulls last. A
+    stored partition that is covered but has no rows in ``df`` is set aside; see ``replacing``.
     """
     if not partition_by:
         raise ValueError("a table needs at least one partition column")
-    if order_by:
-        arranged = in_file_order(df, partition_by, order_by)
+    order = [*partition_by, *map(F.asc_nulls_last, order_by)]
+    if spread is Spread.ONE_FILE:
+        arranged = df.repartition(*partition_by).sortWithinPartitions(*order)
+    elif order_by:
+        arranged = sort_in_ranges(df, order)
     else:
-        arranged = df.hint("rebalance", *partition_by)
+        arranged = df if spread is Spread.AS_READ else df.hint("rebalance", *partition_by)
     writer = writer_for(arranged, fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     with replacing(df.sparkSession, path, partition_by, covering):
         writer.partitionBy(*partition_by).save(path)
@@ -89,10 +89,14 @@ def replacing(
     Their rows no longer hold, but nothing is deleted: they are kept under ``_superseded``, which
     readers pass over. A folder counts as written if its file names changed, or if the block adds it
     to the yielded set. ``file_name`` is how the names of data files begin, as a format string over
-    the partition columns. Folders that hold anything else are refused.
+    the partition columns. Folders that hold anything else are refused. The first write marks the
+    table as checked, so later ones look only at the folders that they cover.
     """
-    _refuse_foreign_content(path, files.children(spark, path), f"{partition_by[0]}=")
-    covered = _covered_folders(spark, path, partition_by, covering)
+    mark = f"{path}/_TABLE_BY_{partition_by[0]}"
+    if not (is_marked := files.exists(spark, mark)):
+        _refuse_foreign_content(path, files.children(spark, path), f"{partition_by[0]}=")
+    folders = covered_folders(spark, path, partition_by, covering)
+    covered = {folder: dict(zip(partition_by, labels)) for labels, folder in folders.items()}
 
     def data_files(folder: str) -> list[str]:
         names = files.children(spark, folder)
@@ -103,6 +107,8 @@ def replacing(
     written: set[str] = set()
     yield written
 
+    if not is_marked:
+        files.touch(spark, mark)
     superseded = f"{path}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
 
     def set_aside_if_stale(folder: str) -> None:
@@ -122,21 +128,3 @@ def _refuse_foreign_content(folder: str, names: Sequence[str], data_prefix: str)
     for name in names:
         if not name.removeprefix(".").startswith((data_prefix, *_BOOKKEEPING)):
             raise FileExistsError(f"{folder} holds {name}, which is not output of this kind")
-
-
-def _covered_folders(
-    spark: SparkSession, path: str, partition_by: Sequence[str], covering: Covering
-) -> dict[str, dict[str, str]]:
-    """The stored folders that are covered, with their labels. A first run evaluates nothing."""
-    if covering is False or not (folders := partition_folders(spark, path, partition_by)):
-        return {}
-    if covering is not True:
-        stored = text_table(spark, partition_by, folders)
-        if isinstance(covering, DataFrame):
-            shared = [name for name in partition_by if name in covering.columns]
-            wanted = covering.select(*(F.col(name).cast("string") for name in shared)).distinct()
-            stored = stored.join(wanted, shared, "semi").select(*partition_by)
-        else:
-            stored = stored.where(covering)
-        folders = {tuple(labels): folders[tuple(labels)] for labels in stored.collect()}
-    return {folder: dict(zip(partition_by, labels)) for labels, folder in folders.items()}

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from windtally.functions.text import to_number
 from windtally.runtime.scratch import staged
+from windtally.sources.listing import with_content
 
 _PLANT_IDS = ("kwid", "kwid_shape_a", "kwid_shape_b")
 _ZONE_TERMS = ("capacity", "weight")
@@ -44,8 +45,7 @@ def read_configs(found: DataFrame) -> DataFrame:
         numbers = (to_number(zone[name]).alias(name) for name in _ZONE_TERMS)
         return F.struct(zone["zone"].alias("zone"), *numbers)
 
-    tasks = found.sparkSession.sparkContext.defaultParallelism
-    spread = found.select("file_path", "file_bytes").repartition(tasks, "file_path")
+    spread = with_content(found).select("file_path", "file_bytes")
     entries = F.transform(
         "entries", lambda it: it.withField("zones", F.transform(it["zones"], typed_zone))
     )

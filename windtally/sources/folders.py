@@ -1,48 +1,35 @@
-"""Raw files as tables: from a folder tree, or from the study's own copy of one."""
+"""Raw files as tables: the listing of a folder tree, or the study's own copy of one."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from windtally.functions.text import uri_to_path
 from windtally.operators.tidy import only_scenarios
 from windtally.runtime import files
-from windtally.sources.tables import file_stream, load_table, text_table
+from windtally.sources.listing import list_files
+from windtally.sources.tables import file_stream, load_table
 from windtally.study import Scenarios
 
-# A larger archive is not loaded into a row; the task that unpacks it streams it from storage.
-MAX_LOADED_ARCHIVE_BYTES = 256 << 20
-
-_CSV_NAMES = "*.[cC][sS][vV]"
-
-
-def read_folder(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """One row per file below ``root``, in the layout of the ``study_files`` table.
-
-    ``file_path`` is relative to the root. Very large ZIP archives come with null ``file_bytes``
-    and are opened through ``file_uri`` instead. Spark passes over empty files; see
-    ``empty_file_rows``.
-    """
-    return _file_rows(spark, spark.read, root, name_pattern)
-
-
-def empty_file_rows(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """Rows like those of ``read_folder`` for the empty files whose paths fit a glob pattern."""
-    start = len(files.folder_of(spark, root).rstrip("/")) + 1
-    found = [(path[start:], str(time)) for path, time in files.empty_files(spark, root, pattern)]
-    return text_table(spark, ["file_path", "time"], found).select(
-        "file_path",
-        F.timestamp_millis(F.col("time").cast("bigint")).alias("modified_at"),
-        F.lit(None).cast("string").alias("file_uri"),
-        F.lit(b"").alias("file_bytes"),
-    )
-
 
 def stream_folder(
     spark: SparkSession, root: str, name_pattern: str, files_per_batch: int
 ) -> DataFrame:
-    """``read_folder`` as a stream of the files that arrive. They must appear complete."""
-    return _file_rows(spark, file_stream(spark, files_per_batch), root, name_pattern)
+    """``list_files`` as a stream of the files that arrive, but for empty ones.
+
+    Files must appear complete.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    arrivals = file_stream(spark, files_per_batch).load(
+        root, "binaryFile", schema, recursiveFileLookup=True, pathGlobFilter=name_pattern
+    )
+    location = uri_to_path(F.col("_metadata.file_path"))
+    folder_length = len(files.folder_of(spark, root).rstrip("/"))
+    return arrivals.select(
+        F.substr(location, F.lit(folder_length + 2)).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("file_size"),
+        location.alias("location"),
+    )
 
 
 def study_files(
@@ -50,11 +37,10 @@ def study_files(
 ) -> DataFrame:
     """The files below ``files_dir``, or else in the ``study_files`` table, with their scenario.
 
-    The scenario is a file's top folder.
+    The scenario is a file's top folder. The folders of other scenarios are not listed.
     """
     if files_dir:
-        empty = empty_file_rows(spark, files_dir, "*/*.{zip,xlsx}")
-        found = read_folder(spark, files_dir).unionByName(empty)
+        found = list_files(spark, files_dir, scenarios)
     else:
         found = load_table(spark, data_dir, "study_files")
     return only_scenarios(with_scenario(found), scenarios)
@@ -62,10 +48,14 @@ def study_files(
 
 def setup_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """The files below ``files_dir``, a folder per setup, or else the ``setup_files`` table."""
-    if not files_dir:
-        return load_table(spark, data_dir, "setup_files")
-    empty = empty_file_rows(spark, files_dir, "*/{*.yaml,*/*.xlsx,*/*.csv,*/*/*.csv}")
-    return read_folder(spark, files_dir).unionByName(empty)
+    return list_files(spark, files_dir) if files_dir else load_table(spark, data_dir, "setup_files")
+
+
+def delivered_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """The files below ``files_dir``, or else ``profile_lines``, which has a row for each line."""
+    if files_dir:
+        return list_files(spark, files_dir)
+    return load_table(spark, data_dir, "profile_lines")
 
 
 def with_setup(found: DataFrame) -> DataFrame:
@@ -76,50 +66,3 @@ def with_setup(found: DataFrame) -> DataFrame:
 def with_scenario(found: DataFrame) -> DataFrame:
     """Add the scenario that the top folder of ``file_path`` names."""
     return found.withColumn("scenario", F.substring_index("file_path", "/", 1))
-
-
-def profile_paths(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
-    """The ``file_path`` of each file in ``profile_lines``, without reading any content."""
-    if files_dir:
-        return read_folder(spark, files_dir, _CSV_NAMES).select("file_path")
-    return load_table(spark, data_dir, "profile_lines").select("file_path").distinct()
-
-
-def profile_lines(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
-    """The lines of the CSV files below ``files_dir``, or else the ``profile_lines`` table."""
-    if not files_dir:
-        return load_table(spark, data_dir, "profile_lines")
-    return file_lines(read_folder(spark, files_dir, _CSV_NAMES))
-
-
-def file_lines(found: DataFrame) -> DataFrame:
-    """Text files as ``file_path``, ``line_no`` and ``line_text``. An empty one has one line."""
-    lines = found.select("file_path", F.posexplode(text_lines(F.col("file_bytes"))))
-    return lines.select(
-        "file_path", (F.col("pos") + 1).alias("line_no"), F.col("col").alias("line_text")
-    )
-
-
-def text_lines(content: Column) -> Column:
-    """UTF-8 content cut at its line feeds."""
-    return F.split(content.cast("string"), "\n")
-
-
-def _file_rows(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, name_pattern: str
-) -> DataFrame:
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    listing = reader.load(
-        root, "binaryFile", schema, recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
-    uri = F.col("_metadata.file_path")
-    folder_length = len(files.folder_of(spark, root).rstrip("/"))
-    identity = [
-        F.substr(uri_to_path(uri), F.lit(folder_length + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        uri.alias("file_uri"),
-    ]
-    is_streamed = uri.endswith(".zip") & (F.col("_metadata.file_size") > MAX_LOADED_ARCHIVE_BYTES)
-    loaded = listing.where(~is_streamed).select(*identity, F.col("content").alias("file_bytes"))
-    streamed = listing.where(is_streamed).select(*identity)
-    return loaded.unionByName(streamed, allowMissingColumns=True)

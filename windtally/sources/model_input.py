@@ -10,10 +10,10 @@ from windtally.functions.text import to_number, to_whole, trim, uri_to_path
 from windtally.operators.tidy import only_scenarios
 from windtally.runtime import files
 from windtally.runtime.scratch import staged
-from windtally.sources.folders import file_lines
+from windtally.sources.listing import with_content
 from windtally.sources.schemas import TABLES, ddl
 from windtally.sources.sheets import SheetTable
-from windtally.sources.tables import CSV_READ_OPTIONS, read_table
+from windtally.sources.tables import CSV_READ_OPTIONS, read_covered, read_partitions
 from windtally.sources.text_files import read_text_files
 from windtally.study import Scenarios
 
@@ -25,6 +25,7 @@ FILE_COLUMNS = {
     "REVNV": "unavailability",
     "RID": "rid",
 }
+_FIELD_TYPES = {header: TABLES["model_inputs"][name] for header, name in FILE_COLUMNS.items()}
 
 
 def read_model_input(
@@ -39,31 +40,36 @@ def read_model_input(
     (``1982``). Labels are always text. A requested scenario without a folder adds no rows, but a
     file with another header is an error.
     """
-    fields = {header: TABLES["model_inputs"][name] for header, name in FILE_COLUMNS.items()}
     names = [name for name in files.children(spark, root) if not name.startswith(("_", "."))]
     if all(name.startswith(f"{folders[0]}=") for name in names):
-        schema = ddl({**dict.fromkeys(folders, "string"), **fields})
-        rows = read_table(spark, root, schema, folders, "csv")
+        rows = read_covered(spark, root, _schema(folders), folders, {"scenario": scenarios}, "csv")
     else:
-        reader = spark.read.schema(ddl(fields)).options(**CSV_READ_OPTIONS)
+        reader = spark.read.schema(ddl(_FIELD_TYPES)).options(**CSV_READ_OPTIONS)
         found = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").csv(root)
         path = uri_to_path(F.col("_metadata.file_path"))
         labels = [
             F.split_part(path, F.lit("/"), F.lit(level - len(folders) - 1)).alias(name)
             for level, name in enumerate(folders)
         ]
-        rows = found.select(*labels, *fields)
+        rows = found.select(*labels, *_FIELD_TYPES)
     named = only_scenarios(rows, scenarios).withColumnsRenamed(FILE_COLUMNS)
     return named.withColumn("unavailability", nan_to_null(F.col("unavailability")))
 
 
+def read_written_input(root: str, written: DataFrame) -> DataFrame:
+    """The rows in the files that ``write_model_input`` returned, with empty text for no ``rid``."""
+    labels = written.drop("n_rows")
+    rows = read_partitions(root, _schema(labels.columns), labels, "csv")
+    return rows.withColumnsRenamed(FILE_COLUMNS).fillna("", ["rid"])
+
+
 def parse_model_input(found: DataFrame) -> SheetTable:
     """Type the rows of hand-edited files, whose columns may stand in any order.
 
     A field that is absent or no number is null. A file that lacks a column is rejected as a whole.
     """
     content = F.regexp_replace(F.col("file_bytes").cast("string"), "^\ufeff", "")
-    texts = read_text_files(file_lines(found.withColumn("file_bytes", content)))
+    texts = read_text_files(with_content(found).select("file_path", content.alias("file_bytes")))
     names = F.transform(F.split(F.coalesce("header", F.lit("")), ","), lambda name: trim(name))
     wanted = F.lit(list(FILE_COLUMNS))
     places = F.transform(wanted, lambda header: F.array_position(names, header).cast("int") - 1)
@@ -87,3 +93,7 @@ def parse_model_input(found: DataFrame) -> SheetTable:
     return SheetTable(
         lines.select("file_path", *columns), summaries.where(~is_whole).select("file_path", problem)
     )
+
+
+def _schema(folders: Sequence[str]) -> str:
+    return ddl(dict.fromkeys(folders, "string") | _FIELD_TYPES)

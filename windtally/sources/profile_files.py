@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from windtally.functions.labels import scenario_label
 from windtally.functions.text import trim
 from windtally.operators.tidy import coerce_numeric
-from windtally.runtime.scratch import broadcast_if_small
+from windtally.runtime.scratch import broadcast_if_small, staged
 from windtally.sources.text_files import SUMMARY_COLUMNS, TextFiles, read_text_files
 
 PREAMBLE_LINES = 10
+USABLE = "ok"
+
+# The folders in which a setup keeps its region profiles, which have no preamble, as a pattern.
+REGION_PROFILE_FOLDERS = "(shape_b_files|unavailability_files_plus_special)"
 
 
 @dataclass(frozen=True)
@@ -66,6 +70,11 @@ WS_SCHEME = NamingScheme(
 SCHEMES = (YEAR_SCHEME, WS_SCHEME)
 
 
+def is_profile_file(file_path: Column) -> Column:
+    """Whether a path ends in a name of any scheme."""
+    return F.greatest(*(scheme.names(file_path) for scheme in SCHEMES))
+
+
 def file_catalog(paths: DataFrame) -> DataFrame:
     """Add each file's delivery and identity; the identity of a foreign file is null."""
     name = F.substring_index("file_path", "/", -1)
@@ -98,10 +107,10 @@ def select_inputs(
 
 
 def read_profiles(
-    lines: DataFrame, catalog: DataFrame, preamble: int = PREAMBLE_LINES
+    found: DataFrame, catalog: DataFrame, preamble: int = PREAMBLE_LINES
 ) -> DataFrame:
     """The ``profile_cells`` of the files in ``catalog``. Stored profiles have ``preamble=0``."""
-    wanted = lines.join(broadcast_if_small(catalog.select("file_path")), "file_path", "semi")
+    wanted = found.join(broadcast_if_small(catalog.select("file_path")), "file_path", "semi")
     texts = read_text_files(wanted, preamble)
     return profile_cells(texts, catalog.join(texts.summaries(), "file_path"))
 
@@ -131,6 +140,37 @@ def unusable_files(summaries: DataFrame) -> DataFrame:
     return summaries.where(F.col("n_data_lines") == 0).select("file_path", problem.alias("problem"))
 
 
+def judge_files(found: DataFrame, preamble: int, well_named: Column) -> DataFrame:
+    """Each file's ``verdict``, with ``n_scenarios``, ``n_hours`` and ``n_bad_cells``.
+
+    The verdict is the first that applies of ``bad_name``, ``empty``, ``no_header``,
+    ``no_scenarios``, ``no_data`` and ``no_values``, or else ``ok``. A file that is not
+    ``well_named`` is not read. Cells are only counted, in the tasks that hold their lines.
+    """
+    texts = read_text_files(found, preamble, well_named)
+    summaries = staged(texts.summaries())
+    numbers = profile_cells(texts, summaries).groupBy("file_path")
+    numbers = numbers.agg(F.count("capacity_factor").alias("n_values"))
+    n_scenarios = F.coalesce(F.array_size("scenarios"), F.lit(0)).cast("bigint")
+    n_hours, n_values = F.col("n_data_lines"), F.coalesce("n_values", F.lit(0))
+    verdict = (
+        F.when(~well_named, "bad_name")
+        .when(F.col("n_lines") == 0, "empty")
+        .when(F.isnull("header"), "no_header")
+        .when(n_scenarios == 0, "no_scenarios")
+        .when(n_hours == 0, "no_data")
+        .when(n_values == 0, "no_values")
+        .otherwise(USABLE)
+    )
+    return with_scenario_fields(summaries).join(numbers, "file_path", "left").select(
+        "file_path",
+        verdict.alias("verdict"),
+        n_scenarios.alias("n_scenarios"),
+        n_hours.alias("n_hours"),
+        (n_scenarios * n_hours - n_values).alias("n_bad_cells"),
+    )
+
+
 def files_with_cells(summaries: DataFrame) -> DataFrame:
     """The files that have both a scenario and a data line."""
     has_cells = (F.size("scenarios") > 0) & (F.col("n_data_lines") > 0)

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windtally.functions.text import is_blank, to_number, to_whole
-from windtally.sources.folders import text_lines
+from windtally.functions.text import filled_lines, to_number, to_whole
+from windtally.sources.listing import with_content
 from windtally.sources.schemas import PLANT_MEASURES, TABLES
 from windtally.study import STUDY_YEARS, YearRange
 
@@ -102,9 +102,8 @@ def read_region_results(
     Files are cut into blocks of lines that are spread over the cluster before they are parsed, so
     one large file does not hold up the job.
     """
-    filled = F.filter(text_lines(F.col("file_bytes")), lambda line: ~is_blank(line))
-    contents = loose_region_files(found, years).select(
-        "file_path", "scenario", filled.alias("lines")
+    contents = with_content(loose_region_files(found, years)).select(
+        "file_path", "scenario", filled_lines(F.col("file_bytes")).alias("lines")
     )
     n_rows = F.greatest(F.size("lines") - PREAMBLE_LINES, F.lit(1))
     cut = F.transform(

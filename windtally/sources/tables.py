@@ -1,12 +1,13 @@
 """Reading the input tables of a study and the tables that jobs have stored."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
+from itertools import compress
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -17,6 +18,17 @@ from windtally.runtime.scratch import broadcast_if_small
 from windtally.sources.schemas import TABLES, ddl
 from windtally.study import Scenarios
 
+Labels = Mapping[str, Collection[object] | None]
+"""The labels that are wanted of some partition columns; ``None`` means all."""
+
+Covering = Labels | DataFrame | Column | bool
+"""The partitions that a run answers for, derived from its request and never from its results.
+
+It is their ``Labels``, a table with some of the partition columns, a condition on those columns as
+text, or whether the run answers for all partitions (``True``) or only for those in which it has
+rows (``False``). With labels or a table, the folders of other partitions are not listed.
+"""
+
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -29,6 +41,9 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "enforceSchema": False}
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# For more labels than this, one listing of their parent folder is cheaper than asking for each.
+_MAX_PROBED_LABELS = 64
+
 
 def load_table(
     spark: SparkSession, data_dir: str, name: str, scenarios: Scenarios = None
@@ -69,13 +84,24 @@ def read_table(
 
     Partition labels keep their declared type, so the scenario ``007`` stays text.
     """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    if not files.exists(spark, path):
-        return _no_rows(spark, schema)
-    options = CSV_READ_OPTIONS if fmt == "csv" else {}
-    table = spark.read.load(path, fmt, schema, **options).select(*schema.names)
-    return table.fillna("", list(partition_by)) if partition_by else table
+    folders = [path] if files.exists(spark, path) else []
+    return _read_folders(spark, path, folders, schema, partition_by, fmt)
+
+
+def read_covered(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    partition_by: Sequence[str],
+    covering: Covering,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """``read_table`` for some of its partitions. Absent ones add no rows."""
+    is_open = isinstance(covering, Mapping) and all(it is None for it in covering.values())
+    if covering is True or is_open:
+        return read_table(spark, path, schema, partition_by, fmt)
+    folders = covered_folders(spark, path, partition_by, covering)
+    return _read_folders(spark, path, list(folders.values()), schema, partition_by, fmt)
 
 
 def read_scenarios(
@@ -86,23 +112,23 @@ def read_scenarios(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Read some scenarios of a table that is stored per scenario. Absent ones add no rows."""
-    return only_scenarios(read_table(spark, root, schema, ["scenario"], fmt), scenarios)
+    return read_covered(spark, root, schema, ["scenario"], {"scenario": scenarios}, fmt)
 
 
 def absent_scenarios(
     spark: SparkSession, root: str, scenarios: Scenarios, folders: Sequence[str] = ("scenario",)
 ) -> DataFrame:
     """The requested scenarios that have no folder in a stored table."""
-    stored = stored_scenarios(spark, root, folders)
-    return scenario_table(spark, [name for name in scenarios or () if name not in stored])
+    stored = stored_scenarios(spark, root, folders, scenarios or ())
+    return scenario_table(spark, set(scenarios or ()) - stored)
 
 
 def stored_scenarios(
-    spark: SparkSession, root: str, folders: Sequence[str] = ("scenario",)
+    spark: SparkSession, root: str, folders: Sequence[str] = ("scenario",), among: Scenarios = None
 ) -> set[str]:
     """The scenarios that have a folder in a stored table, even if a rerun left it without rows."""
     level = folders.index("scenario")
-    return {labels[level] for labels in partition_folders(spark, root, folders)}
+    return {it[level] for it in partition_folders(spark, root, folders, {"scenario": among})}
 
 
 def text_table(
@@ -120,22 +146,44 @@ def scenario_table(spark: SparkSession, scenarios: Iterable[str]) -> DataFrame:
 
 
 def partition_folders(
-    spark: SparkSession, path: str, partition_by: Sequence[str]
+    spark: SparkSession, path: str, partition_by: Sequence[str], only: Labels | None = None
 ) -> dict[tuple[str, ...], str]:
-    """The folders of a stored table's partitions, by their labels."""
+    """The folders of a stored table's partitions, by their labels.
+
+    The search goes down level by level, and with ``only`` it never enters an unwanted folder.
+    """
     folders = {(): path}
     for column in partition_by:
-        prefix = f"{column}="
-        listings = files.in_parallel(partial(files.children, spark), folders.values())
+        find = partial(_labels_in, spark, column, (only or {}).get(column))
+        found = files.in_parallel(find, folders.values())
         folders = {
-            (*labels, unquote(name.removeprefix(prefix)).replace(_NO_LABEL, "")): f"{folder}/{name}"
-            for (labels, folder), names in zip(folders.items(), listings)
-            for name in names
-            if name.startswith(prefix)
+            (*outer, label): partition_folder(folder, column, label)
+            for (outer, folder), labels in zip(folders.items(), found)
+            for label in labels
         }
     return folders
 
 
+def covered_folders(
+    spark: SparkSession, path: str, partition_by: Sequence[str], covering: Covering
+) -> dict[tuple[str, ...], str]:
+    """The ``partition_folders`` that a run answers for. For a new table nothing is evaluated."""
+    if covering is False or not files.exists(spark, path):
+        return {}
+    if covering is True or isinstance(covering, Mapping):
+        return partition_folders(spark, path, partition_by, None if covering is True else covering)
+    if isinstance(covering, Column):
+        folders = partition_folders(spark, path, partition_by)
+        chosen = text_table(spark, partition_by, folders).where(covering).collect()
+        return {labels: folders[labels] for labels in map(tuple, chosen)}
+    is_given = [name in covering.columns for name in partition_by]
+    given = list(compress(partition_by, is_given))
+    rows = {tuple(map(_as_label, row)) for row in covering.select(*given).distinct().collect()}
+    only = {name: {row[place] for row in rows} for place, name in enumerate(given)}
+    folders = partition_folders(spark, path, partition_by, only)
+    return {it: folder for it, folder in folders.items() if tuple(compress(it, is_given)) in rows}
+
+
 def partition_folder(path: str, column: str, label: str) -> str:
     """The folder in which Spark stores one partition of a table."""
     escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", label)
@@ -145,20 +193,18 @@ def partition_folder(path: str, column: str, label: str) -> str:
 def partition_path(path: str, labels: Mapping[str, object]) -> str:
     """``partition_folder`` for a table with several partition columns."""
     for column, label in labels.items():
-        path = partition_folder(path, column, "" if label is None else str(label))
+        path = partition_folder(path, column, _as_label(label))
     return path
 
 
-def read_partitions(path: str, schema: StructType, labels: DataFrame) -> DataFrame:
+def read_partitions(
+    path: str, schema: StructType | str, labels: DataFrame, fmt: str = "parquet"
+) -> DataFrame:
     """The stored rows in some ``partition_labels``. No other folder is even listed."""
     spark = labels.sparkSession
     folders = [partition_path(path, row.asDict()) for row in labels.collect()]
-    present = files.in_parallel(partial(files.exists, spark), folders)
-    if not any(present):
-        return _no_rows(spark, schema)
-    reader = spark.read.schema(schema).option("basePath", path)
-    table = reader.parquet(*(folder for folder, found in zip(folders, present) if found))
-    return table.select(*schema.names).fillna("", labels.columns)
+    present = compress(folders, files.in_parallel(partial(files.exists, spark), folders))
+    return _read_folders(spark, path, list(present), schema, labels.columns, fmt)
 
 
 def partition_labels(
@@ -182,8 +228,38 @@ def only_partitions(table: DataFrame, labels: DataFrame) -> DataFrame:
     return table.join(broadcast_if_small(labels), labels.columns, "semi").select(*table.columns)
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+def _as_label(value: object) -> str:
+    return "" if value is None else str(value)
+
+
+def _labels_in(
+    spark: SparkSession, column: str, wanted: Collection[object] | None, folder: str
+) -> list[str]:
+    """The wanted labels of ``column`` that have a partition directly in ``folder``."""
+    labels = None if wanted is None else set(map(_as_label, wanted))
+    if labels is not None and len(labels) <= _MAX_PROBED_LABELS:
+        paths = [partition_folder(folder, column, label) for label in labels]
+        return sorted(compress(labels, files.in_parallel(partial(files.exists, spark), paths)))
+    names = [name for name in files.children(spark, folder) if name.startswith(f"{column}=")]
+    stored = [unquote(name.removeprefix(f"{column}=")).replace(_NO_LABEL, "") for name in names]
+    return [label for label in stored if labels is None or label in labels]
+
+
+def _read_folders(
+    spark: SparkSession,
+    path: str,
+    folders: list[str],
+    schema: StructType | str,
+    partition_by: Sequence[str],
+    fmt: str,
+) -> DataFrame:
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if not folders:
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    options = CSV_READ_OPTIONS if fmt == "csv" else {}
+    table = spark.read.load(folders, fmt, schema, basePath=path, **options).select(*schema.names)
+    return table.fillna("", list(partition_by)) if partition_by else table
 
 
 def _without_nan(table: DataFrame, name: str) -> DataFrame:

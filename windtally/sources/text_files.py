@@ -1,14 +1,15 @@
-"""Delimited text files with a header, from a table of their lines in any order."""
+"""Delimited text files with a header, from whole files or from a table of their lines."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windtally.functions.text import is_blank
-from windtally.runtime.scratch import staged, summary_lookup
+from windtally.functions.text import filled_lines, is_blank
+from windtally.runtime.scratch import one_task_if_small, staged, summary_lookup
+from windtally.sources.listing import is_listing, with_content
 
-SUMMARY_COLUMNS = ("header", "n_data_lines", "block_starts")
+SUMMARY_COLUMNS = ("header", "n_lines", "n_data_lines", "block_starts")
 
 _LINES_PER_BLOCK = 2048
 
@@ -24,14 +25,16 @@ class TextFiles:
     preamble: int
 
     def summaries(self) -> DataFrame:
-        """One row per ``file_path``, with its ``header``, if any, and ``n_data_lines``.
+        """Per ``file_path``: its ``header``, if any, ``n_lines`` and ``n_data_lines``.
 
         It reads only the sizes and first lines of the blocks.
         """
         so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("block"))
-        placed = self.blocks.withColumn("start", so_far - F.col("n_lines") - self.preamble)
+        start = so_far - F.col("n_lines") - self.preamble
+        placed = one_task_if_small(self.blocks).withColumn("start", start)
         return placed.groupBy("file_path").agg(
             F.max(F.get("first_lines", (-F.col("start")).cast("int"))).alias("header"),
+            F.sum("n_lines").alias("n_lines"),
             F.greatest(F.sum("n_lines") - self.preamble - 1, F.lit(0)).alias("n_data_lines"),
             F.map_from_entries(F.collect_list(F.struct("block", "start"))).alias("block_starts"),
         )
@@ -41,7 +44,8 @@ class TextFiles:
 
         Their other columns are carried along.
         """
-        lines = self.blocks.join(summary_lookup(chosen), "file_path").select(
+        blocks = self.blocks.select("file_path", "block", "lines")
+        lines = blocks.join(summary_lookup(chosen), "file_path").select(
             *chosen.drop(*SUMMARY_COLUMNS).columns,
             F.element_at("block_starts", F.col("block")).alias("start"),
             F.posexplode("lines").alias("position", "line_text"),
@@ -50,11 +54,33 @@ class TextFiles:
         return lines.withColumn("position", position).where(F.col("position") > 0).drop("start")
 
 
-def read_text_files(lines: DataFrame, preamble: int = 0) -> TextFiles:
-    """Read a table of ``file_path``, ``line_no`` and ``line_text`` in a single pass."""
-    filled = F.when(~is_blank(F.col("line_text")), F.struct("line_no", "line_text"))
-    in_order = F.sort_array(F.collect_list(filled))["line_text"]
-    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")
-    blocks = lines.groupBy("file_path", block).agg(in_order.alias("lines"))
+def read_text_files(found: DataFrame, preamble: int = 0, wanted: Column | None = None) -> TextFiles:
+    """Read files in a single pass: a listing, rows with ``file_bytes``, or a table of lines.
+
+    Whole files are cut into blocks by the tasks that read them, without any shuffle of text. Lines,
+    as ``file_path``, ``line_no`` and ``line_text`` in any order, are shuffled into blocks once. A
+    file whose path is not ``wanted`` is not read and counts as empty.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    blocks = _gathered(found, wanted) if "line_text" in found.columns else _cut(found, wanted)
     heads = {"n_lines": F.size("lines"), "first_lines": F.slice("lines", 1, preamble + 1)}
     return TextFiles(staged(blocks.withColumns(heads)), preamble)
+
+
+def _gathered(lines: DataFrame, wanted: Column) -> DataFrame:
+    filled = F.when(wanted & ~is_blank(F.col("line_text")), F.struct("line_no", "line_text"))
+    in_order = F.sort_array(F.collect_list(filled))["line_text"]
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")
+    return lines.groupBy("file_path", block).agg(in_order.alias("lines"))
+
+
+def _cut(found: DataFrame, wanted: Column) -> DataFrame:
+    """Every file has a block, even if it has no line."""
+    if is_listing(found):
+        size = F.when(wanted, F.col("file_size")).otherwise(0)
+        found = with_content(found.withColumn("file_size", size))
+    content = F.when(wanted, F.col("file_bytes").cast("string")).otherwise("")
+    whole = found.select("file_path", filled_lines(content).alias("lines"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(_LINES_PER_BLOCK))
+    blocks = F.transform(firsts, lambda first: F.slice("lines", first, _LINES_PER_BLOCK))
+    return whole.select("file_path", F.posexplode(blocks).alias("block", "lines"))

@@ -8,6 +8,8 @@ state would then pile up in the executors for ever. It is kept in tables instead
 touches only the scenarios and years in which it has rows.
 """
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,15 @@ from windtally.runtime.scratch import staged
 from windtally.sinks.merge import MergedTable
 from windtally.sinks.output import Output
 from windtally.sinks.tables import write_batch, write_table
-from windtally.sources.archives import ARCHIVE_PREFIX, read_archives
-from windtally.sources.folders import empty_file_rows, stream_folder
+from windtally.sources.archives import ARCHIVE_PREFIX, read_archives, result_archives
+from windtally.sources.folders import stream_folder, study_files
 from windtally.sources.result_files import PLANT_RESULTS, REGION_RESULTS
 from windtally.sources.tables import read_table, stream_table
 from windtally.streaming.runner import run_stream
 from windtally.study import STUDY_YEARS
 
 _FILES_PER_BATCH = 10_000
+_SECONDS_BETWEEN_SWEEPS = 3600
 
 
 def stream_archive_ingest(
@@ -42,10 +45,11 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Land arriving result archives as typed plant and region tables, each exactly once.
 
-    Archives that cannot be used are listed in ``quarantined_archives``. Returns control totals of
-    the landed rows per scenario, kind and year.
+    Archives that cannot be used are listed in ``quarantined_archives``. Spark's stream passes over
+    empty files, so the folder is swept for those at the end, and hourly while batches keep coming.
+    Returns control totals of the landed rows per scenario, kind and year.
     """
-    out = Output(spark, out_dir)
+    out, last_sweep = Output(spark, out_dir), time.monotonic()
     control_measures = [(PLANT_RESULTS, "dispatch_mw"), (REGION_RESULTS, "price")]
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -55,20 +59,25 @@ def stream_archive_ingest(
             for layout, _ in control_measures:
                 path = out.path(f"landed_{layout.table}")
                 out.start(write_batch, archives.results(layout), path, batch_id, ["scenario"])
-        if files_dir:
+        if files_dir and time.monotonic() - last_sweep > _SECONDS_BETWEEN_SWEEPS:
             quarantine_empty_archives()
 
     def quarantine_empty_archives() -> None:
-        """An empty file is in no batch's rows, so those of the folder get their own batch."""
-        empty = read_archives(empty_file_rows(spark, files_dir, "*/*.zip"), prefix=archive_prefix)
-        rows, is_own = empty.unusable().withColumn("batch", F.lit(-1)), F.col("batch") == "-1"
-        write_table(rows, out.path("quarantined_archives"), ["batch"], covering=is_own)
+        """They are in no batch of the stream, so they get one of their own."""
+        nonlocal last_sweep
+        found = result_archives(study_files(spark, data_dir, files_dir), archive_prefix)
+        empty = found.where(F.col("file_size") == 0).select("scenario", "file_path")
+        rows = empty.withColumns({"status": F.lit("unreadable"), "batch": F.lit(-1)})
+        write_table(rows, out.path("quarantined_archives"), ["batch"], covering={"batch": [-1]})
+        last_sweep = time.monotonic()
 
     if files_dir:
         arrivals = stream_folder(spark, files_dir, "*.zip", files_per_batch)
     else:
         arrivals = stream_table(spark, data_dir, "study_files", files_per_batch)
     run_stream(arrivals, out.path("checkpoints/archive_ingest"), land, poll_seconds)
+    if files_dir:
+        quarantine_empty_archives()
 
     totals = []
     for layout, measure in control_measures:

@@ -29,6 +29,9 @@ LIFE_TIME = 20
 DISCOUNT_RATE = 0.08
 N_PATHS = 10_000
 
+# The observed weather years on which appraisals are revised.
+OBSERVED_SCENARIOS = tuple(str(year) for year in range(1987, 2019))
+
 # Technology names as they appear in delivered profiles, and their short codes.
 TECH_CODES = {
     "LFSolarPV": "pv",
