@@ -73,7 +73,7 @@ def test_the_stored_conversations_read_back_after_one_shuffle_of_their_texts(spa
     windows = format_conversations(corpus_table(spark, sample, "conversations"), OTHER_TEMPLATE)
     digests = conversation_digests(windows, OTHER_TEMPLATE)
     assert_stays_in_the_jvm(digests)
-    assert plan_of(windows).count("Exchange") == 1
+    assert plan_of(digests).count("Exchange") == 1
     rows = stored_rows(sample, "conversations", ("conv_id", "turn", "role", "text"))
     assert_round_trip(digests, rows)
 

@@ -159,7 +159,7 @@ def _in_sections(rows: DataFrame, section_turns: int, history_turns: int) -> Dat
     single = {"section": 0, "n_sections": 1, "carried": False, "opens": True}
     single = {name: F.lit(value) for name, value in single.items()}
     if lengthy.isEmpty():
-        return rows.withColumns(single)
+        return rows.repartition("conv_id").withColumns(single)
 
     def section_of(position: Column) -> Column:
         return F.floor((position - 1) / section_turns).cast("int")
