@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from tests.llm.support import ODD_ROWS, documents, prose, stored_rows
+from tests.llm.support import ODD_ROWS, documents, plan_of, prose, stored_rows
 from windtally.llm.decontamination import drop_contaminated, find_leaks
 from windtally.llm.jobs import benchmark_leaks
 from windtally.llm.qgram_filter import PassageIndex, Tolerance
@@ -88,7 +88,17 @@ def test_disguised_and_partial_leaks_are_found_in_any_block(spark):
     assert [row[:2] for row in leaks] == [(0, 0), (1, 1), (2, 2), (3, 3)]
     assert rows[0][1][leaks[0].start : leaks[0].end] == text[0]
     assert leaks[0].item_share == 1 and leaks[3].item_share < 0.5
-    assert sorted(find_leaks(docs, benchmark(spark, items), block_chars=300).collect()) == leaks
+    in_blocks = find_leaks(docs, benchmark(spark, items), block_chars=300)
+    assert plan_of(in_blocks).count("MapInArrow") == 1 and sorted(in_blocks.collect()) == leaks
+
+
+def test_short_items_are_found_verbatim_and_as_whole_words():
+    items = ["What is 17 times 3?", "十七乘以三等于多少", "red planet", "x", "Red  planet!", "?!"]
+    texts = ["So, what is 17 times 3? 51.", "请问十七乘以三等于多少呢", "A red planet", "X"]
+    misses = ["what is 17 times 30", "bored planets", "red", "planet", "xx", "?!"]
+    found = PassageIndex(items, Tolerance()).search(texts + misses)
+    places = sorted(zip(*(found[name] for name in ("row", "item", "start", "end"))))
+    assert places == [(0, 0, 4, 22), (1, 1, 2, 11), (2, 2, 2, 12), (2, 4, 2, 12), (3, 3, 0, 1)]
 
 
 def test_odd_rows_on_both_sides(spark):
@@ -98,11 +108,13 @@ def test_odd_rows_on_both_sides(spark):
         spark, [(1, None), (2, ""), (3, "one"), (4, ending), (4, ending), (None, unnamed)]
     )
     assert Counter(row[:2] for row in find_leaks(docs, items).collect()) == {
+        (4, 3): 1,
+        (2**63 - 1, 3): 1,
         (2**63 - 1, 4): 1,
         (None, None): 1,
     }
     clean = drop_contaminated(docs, items)
-    assert clean.columns == docs.columns and clean.count() == len(ODD_ROWS) - 2
+    assert clean.columns == docs.columns and clean.count() == len(ODD_ROWS) - 3
     assert find_leaks(docs, benchmark(spark, [])).count() == 0
     assert drop_contaminated(documents(spark, []), items).count() == 0
 

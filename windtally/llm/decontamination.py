@@ -1,25 +1,30 @@
 """Finding benchmark passages in a corpus, also where they were slightly edited.
 
-The benchmark is broadcast in blocks of bounded size and all documents stream past each block, so
-the search shuffles nothing. ``qgram_filter`` describes the method.
+The benchmark is written to the shared folder in blocks of bounded size. The corpus is scanned once:
+a task holds a portion of its documents and lets one block after the other pass over it. So the
+search shuffles and broadcasts nothing. ``qgram_filter`` describes the method.
 """
 
+import math
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial
+from itertools import islice
 
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windtally.llm.arrays import bounded_slices
 from windtally.llm.columns import row_key, whole_text
 from windtally.llm.qgram_filter import PassageIndex, Tolerance
-from windtally.runtime.scratch import broadcast_if_small, staged
+from windtally.runtime import files
+from windtally.runtime.scratch import broadcast_if_small, scratch_folder, staged
 
 BLOCK_CHARS = 4 << 20
 
-_TEXT_BYTES = 1 << 20
+# Indexing a block takes a tenth of the time of searching a portion of this many slices with it.
+_TEXT_BYTES, _SLICES_PER_PORTION = 1 << 20, 64
 _LEAKS = (
     "key struct<doc_id:long,text_hash:long>, item_id long, n_passages long, item_share double,"
     " min_edits long, start long, end long"
@@ -36,8 +41,9 @@ def find_leaks(
 
     Case, punctuation and spacing are ignored. ``n_passages`` counts the item's passages that were
     found, ``item_share`` is their share of all its passages, and ``min_edits`` the distance of the
-    closest. Code points ``start`` to ``end - 1`` of the text enclose them all. A block of
-    ``block_chars`` characters plus one item is broadcast at a time, with no effect on the result.
+    closest. Code points ``start`` to ``end - 1`` of the text enclose them all. Items of any length
+    are sought, so a trivial one such as "yes" is found wherever it stands. A block has about
+    ``block_chars`` characters, with no effect on the result.
 
     Null and empty texts match nothing, on either side, and long texts are searched whole. Rows with
     null or repeated ids are reported like any other. Either table may be empty, and other columns
@@ -63,42 +69,49 @@ def _leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int
 ) -> DataFrame:
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, block_chars))
-    passes = (texts.mapInArrow(partial(_search, block, tolerance), _LEAKS) for block in blocks)
-    return reduce(DataFrame.union, passes)
+    return texts.mapInArrow(partial(_search, _blocks(benchmark, block_chars), tolerance), _LEAKS)
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The distinct items in blocks. An empty item is added, so that there is always a block."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    block, size = [(None, "")], 0
-    for item_id, text in items.toLocalIterator(prefetchPartitions=True):
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + 1
-    yield block
+def _blocks(benchmark: DataFrame, block_chars: int) -> list[str]:
+    """Store the distinct items as one Parquet file per block, and return the files' names."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    n_chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
+    folder = files.qualified(spark, scratch_folder(spark, "benchmark"))
+    items.repartition(math.ceil(n_chars / block_chars)).write.mode("append").parquet(folder)
+    names = files.children(spark, folder)
+    return [f"{folder}/{name}" for name in names if name.startswith("part-")]
 
 
 def _search(
-    block: Broadcast, tolerance: Tolerance, batches: Iterable[pa.RecordBatch]
+    blocks: list[str], tolerance: Tolerance, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    item_ids, items = zip(*block.value)
-    item_ids, index = pa.array(item_ids, pa.int64()), PassageIndex(items, tolerance)
+    @lru_cache(1)
+    def indexed(block: str) -> tuple[pa.Array, PassageIndex]:
+        file_system, path = files.in_task(block)
+        items = pq.ParquetFile(path, filesystem=file_system).read()
+        texts = items["text"].to_pylist() or [""]
+        return items["item_id"].combine_chunks(), PassageIndex(texts, tolerance)
+
+    slices = bounded_slices(batches, _TEXT_BYTES)
+    while portion := list(islice(slices, _SLICES_PER_PORTION)):
+        for item_ids, index in map(indexed, blocks):
+            yield from (_leaks_in(batch, item_ids, index) for batch in portion)
+
+
+def _leaks_in(batch: pa.RecordBatch, item_ids: pa.Array, index: PassageIndex) -> pa.RecordBatch:
     summaries = [("passage", "count_distinct"), ("edits", "min"), ("start", "min"), ("end", "max")]
-    for batch in bounded_slices(batches, _TEXT_BYTES):
-        occurrences = pa.table(index.search(batch["text"].to_pylist()))
-        leaks = occurrences.group_by(["row", "item"], use_threads=False).aggregate(summaries)
-        found, leaked = leaks["passage_count_distinct"].to_numpy(), leaks["item"].to_numpy()
-        yield pa.record_batch(
-            {
-                "key": batch["key"].take(leaks["row"].to_numpy()),
-                "item_id": item_ids.take(leaked),
-                "n_passages": found,
-                "item_share": found / index.n_passages[leaked],
-                "min_edits": leaks["edits_min"].to_numpy(),
-                "start": leaks["start_min"].to_numpy(),
-                "end": leaks["end_max"].to_numpy(),
-            }
-        )
+    occurrences = pa.table(index.search(batch["text"].to_pylist()))
+    leaks = occurrences.group_by(["row", "item"], use_threads=False).aggregate(summaries)
+    found, leaked = leaks["passage_count_distinct"].to_numpy(), leaks["item"].to_numpy()
+    return pa.record_batch(
+        {
+            "key": batch["key"].take(leaks["row"].to_numpy()),
+            "item_id": item_ids.take(leaked),
+            "n_passages": found,
+            "item_share": found / index.n_passages[leaked],
+            "min_edits": leaks["edits_min"].to_numpy(),
+            "start": leaks["start_min"].to_numpy(),
+            "end": leaks["end_max"].to_numpy(),
+        }
+    )

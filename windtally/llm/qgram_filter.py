@@ -10,6 +10,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 
 from windtally.llm.arrays import offsets_of, spans
@@ -21,6 +22,9 @@ _MIN_SHARED = 12
 _SPACE, _FENCE = ord(" "), "\uffff"
 _CHARS_PER_STEP, _HITS_PER_STEP, _REGIONS_PER_STEP = 1 << 16, 1 << 20, 1 << 14
 
+# The scripts before Thai in Unicode put spaces between their words.
+_FIRST_UNSPACED = 0x0E00
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -28,8 +32,8 @@ class Tolerance:
 
     Items are cut into passages of ``passage_chars`` characters, one every ``stride``; a shorter
     item is a single passage. A passage may differ from the text by ``error_rate`` edits per
-    character. Short passages are allowed fewer, so that the lemma still leaves 12 shared q-grams;
-    an item of under 19 characters is no evidence and is ignored.
+    character. Short passages are allowed fewer, so that the lemma still leaves 12 shared q-grams.
+    An item of under 19 characters has fewer than that, and is sought without edits, as whole words.
     """
 
     passage_chars: int = 80
@@ -37,7 +41,7 @@ class Tolerance:
     error_rate: float = 0.09
 
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
-        """The edits allowed in passages of these lengths; negative where none can be sought."""
+        """The edits allowed in passages of these lengths; negative where the lemma has no hold."""
         wanted = np.floor(lengths * self.error_rate).astype(np.int64)
         return np.minimum(wanted, (lengths + 1 - _MIN_SHARED) // Q - 1)
 
@@ -54,7 +58,8 @@ class PassageIndex:
 
         lengths = np.minimum(sizes, tolerance.passage_chars)
         counts = -((lengths - sizes) // tolerance.stride) + 1
-        self.n_passages = counts = np.where(tolerance.edit_budget(lengths) < 0, 0, counts)
+        is_short = tolerance.edit_budget(lengths) < 0
+        self.n_passages, counts = np.where(is_short, 1, counts), np.where(is_short, 0, counts)
         self._items = np.repeat(np.arange(len(items)), counts)
         shifts = spans(np.zeros_like(counts), counts) * tolerance.stride
         shifts = np.minimum(shifts, (sizes - lengths)[self._items])
@@ -73,13 +78,22 @@ class PassageIndex:
         self._sizes = np.bincount(slots, minlength=1 << self._bits).astype(np.int32)
         self._firsts = offsets_of(self._sizes).astype(np.int32)
 
+        short_items = np.flatnonzero(is_short & (sizes > 0))
+        self._verbatim = ahocorasick.Automaton()
+        for passage, item in enumerate(short_items, start=len(self._items)):
+            wording = _as_text(texts[item])
+            known = self._verbatim.get(wording, [])
+            self._verbatim.add_word(wording, [*known, (passage, len(wording))])
+        self._verbatim.make_automaton()
+        self._items = np.append(self._items, short_items)
+
     def search(self, texts: Sequence[str]) -> dict[str, np.ndarray]:
         """All occurrences: ``row``, ``item``, ``passage``, ``edits``, ``start`` and ``end``."""
         # Crossing the fence between two texts would cost more edits than any budget allows.
         fence = _FENCE * self._step
         chars, origins = self._normalise(fence.join(["", *texts, ""]))
-        found = [np.empty((4, 0), np.int64)]
-        regions = np.concatenate([found[0][:2], *self._regions(chars, 0, len(chars))], axis=1)
+        found = [self._short_matches(chars)]
+        regions = np.concatenate(list(self._regions(chars, 0, len(chars))), axis=1)
         for first in range(0, regions.shape[1], _REGIONS_PER_STEP):
             found.append(self._align(chars, *regions[:, first : first + _REGIONS_PER_STEP]))
         passages, edits, starts, ends = np.concatenate(found, axis=1)
@@ -111,6 +125,15 @@ class PassageIndex:
         places = np.flatnonzero(kept)
         return chars.take(places), places
 
+    def _short_matches(self, chars: np.ndarray) -> np.ndarray:
+        """Passage, edits, start and end of each short item that does not cut through a word."""
+        hits = self._verbatim.iter(_as_text(chars)) if len(self._verbatim) else ()
+        rows = [(it, 0, last + 1 - size, last + 1) for last, same in hits for it, size in same]
+        matches = np.array(rows, np.int64).reshape(-1, 4).T
+        around_edges = chars[[matches[2:] - 1, matches[2:]]]
+        in_word = (around_edges != _SPACE) & (around_edges < _FIRST_UNSPACED)
+        return matches[:, ~in_word.all(axis=0).any(axis=0)]
+
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         """A hash of every q-gram. Collisions only add hits, which the alignment then rejects."""
         narrow = (chars ^ (chars >> 8)).astype(np.uint8)
@@ -173,5 +196,9 @@ class PassageIndex:
         return results[:, edits <= self._budgets[passages]]
 
 
+def _as_text(chars: np.ndarray) -> str:
+    return chars.astype("<u4").tobytes().decode("utf-32-le")
+
+
 def _strip(chars: np.ndarray) -> np.ndarray:
     return chars[:-1] if len(chars) and chars[-1] == _SPACE else chars
