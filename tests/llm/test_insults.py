@@ -42,6 +42,12 @@ def test_near_copies_of_one_toxic_text_do_not_condemn_its_vocabulary(spark):
     assert len(set(learned(spark, RUDE + POLITE + copies, labels)) - {"zörgl"}) <= 3
 
 
+def test_a_weak_stem_is_learned_beside_thousands_of_stronger_candidates(spark):
+    copies = [(n, f"{prose(0, 1500)} {n}") for n in range(20)]
+    labels = LABELS + [(doc_id, 1) for doc_id, _ in copies]
+    assert "zörgl" in learned(spark, RUDE + POLITE + copies, labels)
+
+
 def test_nothing_is_learned_without_enough_examples_of_both_kinds(spark):
     assert learned(spark, RUDE, LABELS) == learned(spark, [], []) == []
     assert learned(spark, RUDE + POLITE, LABELS, max_examples=5) == []
@@ -50,6 +56,7 @@ def test_nothing_is_learned_without_enough_examples_of_both_kinds(spark):
 def test_stems_need_more_hits_than_listed_insults(spark):
     texts = {
         "stupid idiot": True,
+        "Put the trash in the trash can on Trash Day": False,
         "zörglx ZÖRGLY": False,
         "zörglx ZÖRGLY blup": True,
         "zörglx blups idiot": True,

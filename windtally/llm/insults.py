@@ -20,7 +20,6 @@ INSULTS = (
 )
 
 _STEM_LENGTHS = range(4, 10)
-_MAX_CANDIDATES = 2000
 
 # A stem gains 1 for each toxic example that has it. For each clean one it loses this weight, times
 # how far one hit takes that example towards rejection.
@@ -34,13 +33,18 @@ _STEMS_PER_EXAMPLE = 3
 def is_abusive(text: Column, insults: Sequence[str] = INSULTS, stems: Sequence[str] = ()) -> Column:
     """Whether a text has words that are ``insults`` or begin with one of the ``stems``.
 
-    An insult may be innocent, so it takes two of them and at least one in 500 words. A stem can
-    also begin a harmless word, so with stems it takes three and at least one in 100.
+    A listed word may be the innocent subject of a text, however often it occurs. So it takes two
+    different ones, and at least one in 500 words. A stem can also begin a harmless word, so with
+    stems it takes three hits and at least one in 100 words.
     """
 
     def enough(hits: Column, words: Column) -> Column:
-        plainly = _hits(text, insults) >= F.greatest(F.lit(2), F.size(words) / 500)
-        return (hits >= _stems_needed(words)) | plainly
+        def plainly(listed: Column) -> Column:
+            return (F.size(F.array_distinct(listed)) > 1) & (500 * F.size(listed) >= F.size(words))
+
+        listed = F.filter(words, lambda word: word.isin([insult.lower() for insult in insults]))
+        by_stems = (hits >= _stems_needed(words)) & (_hits(text, (), stems) > 0)
+        return by_stems | let(listed, plainly)
 
     # Most texts have no hit, and those are never split into words.
     def judged(hits: Column) -> Column:
@@ -74,11 +78,10 @@ def learn_insult_stems(docs: DataFrame, labels: DataFrame, max_examples: int = 5
         gains = found.groupBy("stem").agg(
             harm.alias("harm"), (F.count_if("toxic") - harm).alias("gain")
         )
-        best = gains.where(F.col("gain") >= _MIN_GAIN).orderBy(F.desc("gain"), "stem")
-        harms = dict(best.select("stem", "harm").take(_MAX_CANDIDATES))
-        vouching = found.where(F.col("toxic") & F.col("stem").isin(list(harms)))
-        holders = vouching.groupBy("stem").agg(F.collect_list("example")).collect()
-    return _cover(dict(holders), harms)
+        qualified = gains.where(F.col("gain") >= _MIN_GAIN)
+        vouching = found.where("toxic").join(qualified, "stem").groupBy("stem", "harm")
+        stems = vouching.agg(F.collect_list("example").alias("holders")).collect()
+    return _cover({it.stem: it.holders for it in stems}, {it.stem: it.harm for it in stems})
 
 
 def _hits(text: Column, words: Sequence[str], stems: Sequence[str] = ()) -> Column:
