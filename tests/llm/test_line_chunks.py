@@ -10,8 +10,9 @@ from windtally.llm.jobs import corpus_table, deduplicated_lines
 from windtally.llm.line_chunks import chunk_ranges, drop_repeated_chunks, remove_repeated_chunks
 
 
-def cleaned(spark, rows) -> dict:
-    return dict(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text").collect())
+def cleaned(spark, rows, **options) -> dict:
+    result = remove_repeated_chunks(documents(spark, rows), **options)
+    return dict(result.select("doc_id", "text").collect())
 
 
 def signed(value: int) -> int:
@@ -25,8 +26,7 @@ def chunks_by_hand(lines, hashes):
         at + 1 for at in range(1, len(lines) - 2) if rolled[at - 1] > rolled[at] < rolled[at + 1]
     ]
     ranges = [range(first, end) for first, end in zip([0, *minima], [*minima, len(lines)])]
-    long_lines = [range(at, at + 1) for at, line in enumerate(lines) if line.count(" ") >= 50]
-    return [chunk for chunk in ranges if len(chunk) > 1] + long_lines
+    return [chunk for chunk in ranges if len(chunk) > 1]
 
 
 def test_the_job_equals_a_single_pass_with_a_set(spark, sample):
@@ -39,7 +39,7 @@ def test_the_job_equals_a_single_pass_with_a_set(spark, sample):
         removed = set()
         for chunk in chunks_by_hand(rows, hashes):
             content = "\n".join(rows[at] for at in chunk)
-            if content in seen and len(content) >= 40:
+            if content in seen:
                 removed.update(chunk)
             seen.add(content)
         text = "\n".join(line for at, line in enumerate(rows) if at not in removed)
@@ -77,16 +77,19 @@ def test_a_passage_is_removed_from_later_documents_whatever_surrounds_it(spark):
         assert len(set(text.split("\n")) & set(passage.split("\n"))) <= 10
 
 
-def test_single_lines_go_only_if_they_are_whole_passages(spark):
+def test_single_lines_go_only_on_request_and_if_they_are_whole_passages(spark):
     short, long = prose(1, 50), prose(2, 51)
-    texts = cleaned(spark, [(1, short), (2, short), (3, long), (4, f"before\n{long}\nafter")])
+    rows = [(1, short), (2, short), (3, long), (4, f"before\n{long}\nafter")]
+    assert cleaned(spark, rows) == dict(rows)
+    texts = cleaned(spark, rows, passage_words=50)
     assert texts == {1: short, 2: short, 3: long, 4: "before\nafter"}
 
 
-def test_chunks_must_be_equal_to_the_byte_and_not_tiny(spark):
+def test_chunks_must_be_equal_to_the_byte_and_tiny_ones_can_be_spared(spark):
     chunk = prose(1, 20, 10)
     rows = [(1, chunk), (2, chunk.upper()), (3, f"{chunk} "), (4, "Yes.\nNo."), (5, "Yes.\nNo.")]
-    assert cleaned(spark, [*rows, (6, chunk)]) == dict(rows) | {6: ""}
+    assert cleaned(spark, [*rows, (6, chunk)]) == dict(rows) | {5: "", 6: ""}
+    assert cleaned(spark, [*rows, (6, chunk)], min_chars=40) == dict(rows) | {6: ""}
 
 
 def test_repeats_within_a_document_keep_their_first_place(spark):
@@ -109,6 +112,6 @@ def test_the_filter_drops_emptied_copies_and_updates_lengths(spark):
     text, passage = prose(1, 60, 6), prose(2, 60)
     rows = [(n, text) for n in range(3000)] + [(-2, passage), (-1, f"mine\n{passage}")]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(-7).cast("long"))
-    kept = drop_repeated_chunks(docs)
+    kept = drop_repeated_chunks(docs, passage_words=50)
     assert kept.dtypes == docs.dtypes
     assert sorted(map(tuple, kept.collect())) == [(-2, passage, -7), (-1, "mine", 4), (0, text, -7)]

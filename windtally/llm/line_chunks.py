@@ -16,15 +16,16 @@ from windtally.runtime.scratch import staged
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, *, window: int = 2, min_chars: int = 40, passage_words: int = 50
+    docs: DataFrame, *, window: int = 2, min_chars: int = 0, passage_words: int | None = None
 ) -> DataFrame:
     """Remove every occurrence but the first of each repeated chunk from ``text``.
 
-    The rolling hash covers ``window`` lines. Chunks shorter than ``min_chars`` repeat by chance
-    and stay. A line of more than ``passage_words`` words, counted by its spaces, is a passage that
-    merely was not wrapped, so it also counts as a chunk of its own. Hashes only nominate chunks;
-    they are removed if their bytes are equal. The first occurrence is the earliest in the
-    document with the smallest ``doc_id``, null first; a hash of the text breaks ties.
+    The rolling hash covers ``window`` lines. Hashes only nominate chunks; they are removed if their
+    bytes are equal. The first occurrence is the earliest in the document with the smallest
+    ``doc_id``, null first; a hash of the text breaks ties.
+
+    Two options go beyond that. Chunks shorter than ``min_chars`` stay. A line of more than
+    ``passage_words`` words, counted by its spaces, also counts as a chunk of its own.
 
     Every row is returned, with ``n_lines`` and ``n_removed_lines``. These replace columns of the
     same names, and all other columns are kept. A null text stays null and has no lines, an empty
@@ -67,21 +68,23 @@ def remove_repeated_chunks(
     return keyed.join(removals, key, "left").withColumns(results).drop(key, cuts)
 
 
-def drop_repeated_chunks(docs: DataFrame, **options: int) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, min_own_share: float = 0, **options: int) -> DataFrame:
     """``remove_repeated_chunks`` as a filter that returns exactly the columns of ``docs``.
 
-    A document goes if it lost lines and has no word left. ``n_chars``, if there is such a column,
-    is brought up to date where the text changed.
+    A document goes if it lost lines and has no word left, or less than ``min_own_share`` of its
+    bytes. ``n_chars``, if there is such a column, is brought up to date where the text changed.
     """
-    cleaned = remove_repeated_chunks(
-        docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")), **options
-    )
+    others, size = F.struct("*").dropFields("text"), F.octet_length("text")
+    rows = docs.select("doc_id", "text", others.alias("row"), size.alias("whole_size"))
+    cleaned = remove_repeated_chunks(rows, **options)
     changed = F.col("n_removed_lines") > 0
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
-    kept = cleaned.where(~changed | F.col("text").rlike(WORD))
+    least = min_own_share * F.col("whole_size")
+    is_enough = let(F.col("text"), lambda text: text.rlike(WORD) & (F.octet_length(text) >= least))
+    kept = cleaned.where(~changed | is_enough)
     return kept.select(*(column.alias(name) for name, column in columns.items()))
 
 
@@ -116,7 +119,7 @@ def chunk_ranges(lines: Column, window: int = 2) -> Column:
     return let(let(let(line_hashes, rolling), starts), ranges)
 
 
-def _chunks(lines: Column, window: int, min_chars: int, passage_words: int) -> Column:
+def _chunks(lines: Column, window: int, min_chars: int, passage_words: int | None) -> Column:
     """The ranges that may be removed, each with the ``fingerprint`` of its bytes."""
 
     def passage(line: Column, at: Column) -> Column:
@@ -127,8 +130,9 @@ def _chunks(lines: Column, window: int, min_chars: int, passage_words: int) -> C
         marked = chunk.withField("fingerprint", F.xxhash64(chunk["content"]))
         return F.when(F.length(chunk["content"]) >= min_chars, marked.dropFields("content"))
 
-    several_lines = F.filter(chunk_ranges(lines, window), lambda chunk: chunk["count"] > 1)
-    ranges = F.concat(several_lines, F.array_compact(F.transform(lines, passage)))
+    ranges = F.filter(chunk_ranges(lines, window), lambda chunk: chunk["count"] > 1)
+    if passage_words is not None:
+        ranges = F.concat(ranges, F.array_compact(F.transform(lines, passage)))
     contents = F.transform(ranges, lambda chunk: _with_content(lines, chunk))
     return F.array_compact(F.transform(contents, fingerprinted))
 
