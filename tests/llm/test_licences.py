@@ -1,12 +1,17 @@
 """The licence classifier, on wording that it was not trained on."""
 
+import re
+import textwrap
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from tests.llm.support import ODD_ROWS, assert_stays_in_the_jvm, documents, prose, stored_rows
 from windtally.llm.jobs import licence_notices
-from windtally.llm.licences import scan_licences, train_licence_classifier
+from windtally.llm.licence_texts import NAMES, NOTICES
+from windtally.llm.licences import CLASSES, FAMILIES, scan_licences, train_licence_classifier
 
 # Made up for the test; none of these sentences is among the training examples.
 UNSEEN = [
@@ -51,7 +56,7 @@ def test_a_prediction_without_a_matching_template_is_unknown(spark, classifier):
 
 
 def test_every_notice_is_found_wherever_it_stands(spark, classifier):
-    text = f"All rights reserved.\n{prose(3, 50_000, 10)}\nLicense: GPL-3.0"
+    text = f"All rights reserved\n{prose(3, 50_000, 10)}\nLicense: GPL-3.0".replace("\n", ".\n")
     found = scan_licences(documents(spark, [(1, text)]), classifier).collect()
     assert [(row.paragraph, row.licence) for row in found] == [(0, "proprietary"), (5001, "gpl")]
 
@@ -60,10 +65,50 @@ def test_wrapped_notices_are_read_as_one_paragraph(spark, classifier):
     docs = documents(
         spark, [(1, "Intro\n\nLicensed under the GNU Lesser\nGeneral Public License.")]
     )
-    (row,) = scan_licences(docs, classifier, paragraph_break=r"\n\s*\n").collect()
+    (row,) = scan_licences(docs, classifier).collect()
     assert (row.paragraph, row.licence) == (1, "lgpl")
 
 
+def test_the_headers_of_source_files_are_confirmed_at_any_width(spark, classifier):
+    families = ("mit", "bsd", "apache", "gpl", "lgpl", "agpl")
+    layouts = ((40, "# "), (60, " * "), (72, ""))
+    headers = [
+        (family, textwrap.indent(textwrap.fill(f"{NOTICES[family][0]}.", width), prefix))
+        for family in families
+        for width, prefix in layouts
+    ]
+    docs = documents(spark, [(n, f"Example\n\n{text}") for n, (_, text) in enumerate(headers)])
+    found = scan_licences(docs, classifier).orderBy("doc_id").collect()
+    assert [row.licence for row in found] == [family for family, _ in headers]
+
+
+def test_a_dual_licence_gives_both_families(spark, classifier):
+    texts = [
+        "Licensed under the Apache License, Version 2.0 or the MIT License, at your option.",
+        "Released under the Mozilla Public License and the GNU Lesser General Public License.",
+    ]
+    found = scan_licences(documents(spark, list(enumerate(texts))), classifier).collect()
+    assert sorted(row[:2] for row in found) == [(0, "apache"), (0, "mit"), (1, "lgpl"), (1, "mpl")]
+
+
+def test_probabilities_and_template_shares_equal_a_plain_computation(spark, classifier):
+    def ngrams(text: str) -> set[str]:
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {*words, *map(" ".join, pairwise(words))}
+
+    weights = {ngram: row for bucket in classifier.weights for ngram, row in bucket.items()}
+    notices = [text for licence, text in UNSEEN if licence != "none"]
+    for row in scan_licences(documents(spark, list(enumerate(notices))), classifier).collect():
+        own = ngrams(notices[row.doc_id])
+        scores = np.sum([classifier.intercepts, *map(weights.get, own & set(weights))], axis=0)
+        powers = dict(zip(CLASSES, np.exp(scores / classifier.temperature)))
+        family = max(FAMILIES, key=powers.get)
+        templates = list(map(ngrams, (*NAMES.get(family, ()), *NOTICES.get(family, ()))))
+        assert row.predicted == family
+        assert row.probability == pytest.approx(powers[family] / sum(powers.values()))
+        assert row.similarity == max(len(wanted & own) / len(wanted) for wanted in templates)
+
+
 def test_odd_rows_have_no_notice(spark, classifier):
     found = scan_licences(documents(spark, ODD_ROWS, clashing=True), classifier).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in ODD_ROWS)

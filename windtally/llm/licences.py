@@ -8,6 +8,7 @@ become a constant in a Spark SQL expression, so a scan needs no shuffle and no P
 
 from collections import defaultdict
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -22,6 +23,10 @@ NONE, UNKNOWN = "none", "unknown"
 FAMILIES = tuple(sorted(NAMES.keys() | NOTICES.keys()))
 CLASSES = (NONE, UNKNOWN, *FAMILIES)
 
+# A line feed ends a paragraph after a sentence or before a line without words. Any other only wraps
+# it, as in the header of a source file.
+PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}]*\n|(?<=[.!?]\r?\n))"
+
 # An n-gram of nothing but these words and numbers says nothing about licences.
 _EMPTY_WORD = (
     r"(?:\d+|a|an|and|any|are|as|at|be|by|for|if|in|is|it|no|of|on|one|or"
@@ -49,10 +54,8 @@ class LicenceClassifier:
 
     def scores(self, ngrams: Column) -> Column:
         """The score of each of the ``CLASSES`` for an array of distinct n-grams."""
-        table = constant(self.weights, "array<map<string,array<double>>>")
-        rows = F.transform(ngrams, lambda ngram: F.try_element_at(table[_bucket(ngram)], ngram))
         return F.aggregate(
-            F.array_compact(rows),
+            F.array_compact(F.transform(ngrams, self._weights_of)),
             constant(self.intercepts, "array<double>"),
             lambda total, row: F.zip_with(total, row, lambda left, right: left + right),
         )
@@ -61,6 +64,16 @@ class LicenceClassifier:
         """The calibrated probability of each of the ``CLASSES``."""
         return _softmax(self.scores(ngrams), F.lit(self.temperature))
 
+    def favoured_by(self, ngram: Column) -> Column:
+        """The class for which an n-gram speaks most; ``none`` if it has no weights."""
+        best = let(self._weights_of(ngram), lambda row: F.array_position(row, F.array_max(row)))
+        name = F.get(constant(CLASSES, "array<string>"), best.cast("int") - 1)
+        return F.coalesce(name, F.lit(NONE))
+
+    def _weights_of(self, ngram: Column) -> Column:
+        table = constant(self.weights, "array<map<string,array<double>>>")
+        return F.try_element_at(table[_bucket(ngram)], ngram)
+
 
 def train_licence_classifier(
     docs: DataFrame,
@@ -68,7 +81,7 @@ def train_licence_classifier(
     sample_rows: int = 500,
     max_paragraphs: int = 4000,
     false_accept_rate: float = 0.01,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
 ) -> LicenceClassifier:
     """Fit and calibrate the classifier on the bundled wording and on prose from ``docs``.
 
@@ -76,6 +89,9 @@ def train_licence_classifier(
     ``docs`` may be empty. A quarter of the examples is held out, including whole licences of the
     unknown class. The temperature minimises their log loss. The threshold lets at most the share
     ``false_accept_rate`` of the unknown ones pass as a family, and is at least one half.
+
+    A null text is one empty paragraph, a very long one offers all its paragraphs, and repeated
+    ones count as often as they are drawn.
     """
     paragraphs = F.explode(F.split(whole_text(), paragraph_break)).alias("text")
     prose = (
@@ -102,7 +118,7 @@ def scan_licences(
     classifier: LicenceClassifier,
     *,
     min_similarity: float = 0.8,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """One row per paragraph that is a licence notice, and one for each document that has none.
 
@@ -112,36 +128,55 @@ def scan_licences(
     becomes the ``licence``. Otherwise that is ``unknown``. ``paragraph`` counts from 0 and
     ``notice`` is its text. A document without a notice has the licence ``none`` and nulls.
 
+    A notice that holds whole templates of several families gets a row for each. It is then
+    classified without the n-grams that speak for other families.
+
     Null and empty texts have no notice, and long texts are read whole. Every row is scanned alone,
     whether its id is null or repeated. Of equally likely families the first by name is taken. An
     empty table gives no rows, and other columns are ignored.
     """
     known_words = [ngram for bucket in classifier.weights for ngram in bucket if " " not in ngram]
     templates = constant(_templates(docs.sparkSession), "map<string,array<array<string>>>")
+    names = constant(FAMILIES, "array<string>")
+
+    def similarity(family: Column, ngrams: Column) -> Column:
+        def share(wanted: Column) -> Column:
+            return F.size(F.array_intersect(wanted, ngrams)) / F.size(wanted)
+
+        return F.array_max(F.transform(templates[family], share))
+
+    def readings(ngrams: Column, chances: Column) -> Column:
+        """The probabilities of the whole notice, or those for each family that it spells out."""
+
+        def alone(rivals: Column) -> Column:
+            own = F.filter(ngrams, lambda it: ~F.array_contains(rivals, classifier.favoured_by(it)))
+            return classifier.probabilities(own)
+
+        def per_family(spelled: Column) -> Column:
+            apart = F.transform(spelled, lambda family: let(F.array_remove(names, family), alone))
+            return F.when(F.size(spelled) > 1, apart).otherwise(F.array(chances))
+
+        return let(F.filter(names, lambda family: similarity(family, ngrams) == 1), per_family)
 
     def verdict(text: Column, number: Column, ngrams: Column, chances: Column) -> Column:
         of_families = F.slice(chances, 3, len(FAMILIES))
         best = F.array_max(of_families)
-        names = constant(FAMILIES, "array<string>")
         family = F.element_at(names, F.array_position(of_families, best).cast("int"))
-        shares = F.transform(
-            templates[family], lambda wanted: F.size(
-                F.array_intersect(wanted, ngrams)
-            ) / F.size(wanted)
-        )
-        finding = F.struct(
+        return F.struct(
             number.alias("paragraph"),
             family.alias("predicted"),
             best.alias("probability"),
-            F.array_max(shares).alias("similarity"),
+            similarity(family, ngrams).alias("similarity"),
             text.alias("notice"),
         )
-        return F.when(chances[CLASSES.index(NONE)] < 0.5, finding)
 
     def classify(text: Column, number: Column) -> Column:
+        def by_chances(ngrams: Column, chances: Column) -> Column:
+            found = F.transform(readings(ngrams, chances), partial(verdict, text, number, ngrams))
+            return F.when(chances[CLASSES.index(NONE)] < 0.5, found)
+
         def by_ngrams(ngrams: Column) -> Column:
-            chances = classifier.probabilities(ngrams)
-            return let(chances, lambda bound: verdict(text, number, ngrams, bound))
+            return let(classifier.probabilities(ngrams), partial(by_chances, ngrams))
 
         # Every weighted bigram holds a known word, so other paragraphs have no feature at all.
         def by_words(words: Column) -> Column:
@@ -154,7 +189,7 @@ def scan_licences(
     likely = F.col("probability") >= classifier.threshold
     confirmed = likely & (F.col("similarity") >= min_similarity)
     licence = F.when(confirmed, F.col("predicted")).when(~confirmed, UNKNOWN).otherwise(NONE)
-    found = docs.select("doc_id", F.inline_outer(findings))
+    found = docs.select("doc_id", F.inline_outer(F.flatten(findings)))
     return found.select(
         "doc_id", licence.alias("licence"), confirmed.alias("confirmed"), *found.columns[1:]
     )
