@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import prose, stored_rows
@@ -57,6 +58,28 @@ def test_markup_removes_what_differs_on_every_page(spark):
     assert row.text == f"The headline First linked part. a b {prose(1, 40)}"
 
 
+def test_in_the_job_entropy_overrules_markup_and_finds_repeated_paragraphs(spark, tmp_path):
+    notice = "<p>Subscribe today and never miss a story.</p>"
+    layouts = [
+        '<article class="post tag-social"><h2>{title}</h2><p>{story}</p></article>',
+        "<form><h2>{title}</h2><p>{story}</p><div id=comments><h3>Replies</h3>{talk}</div></form>",
+        '<div class="post"><header class="entry-header"><h1>{title}</h1></header>{story}</div>',
+        "<header><h2>{title}</h2></header><div>{story}</div>",
+        '<div class="has-sidebar"><p>{title}<p>{story}</div>',
+        "<article><h1>{title}</h1>" + notice + "<p>{story}</p></article>",
+        '<div><h1>{title}</h1><p>{story}</p></div><div class="discussion"><p>{talk}</div>',
+    ]
+    around = "<header><h1>The site</h1></header><nav>Home</nav>{}<div>" + prose(0, 300) + "</div>"
+    pages, expected = [], []
+    for n in range(30 * len(layouts)):
+        parts = {"title": prose(n + 0.1, 5), "story": prose(n + 0.2, 60), "talk": prose(-n, 150)}
+        page = around.format(layouts[n // 30].format(**parts))
+        pages.append({"page_id": n, "url": f"http://site{n // 30}.example/{n}", "html": page})
+        expected.append("{title} {story}".format(**parts))
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    assert [row.text for row in sorted(page_texts(spark, str(tmp_path)).collect())] == expected
+
+
 def test_a_site_of_identical_pages_keeps_its_article(spark):
     page = "<nav>Menu</nav><div class=ad>{}</div><article><p>The one story</p></article>"
     rows = [(n, "http://a.example/", page.format(prose(n, 9))) for n in range(200)]

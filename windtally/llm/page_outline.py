@@ -5,6 +5,9 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+# What the markup says of an element.
+UNMARKED, HEADER, FURNITURE, HIDDEN = range(4)
+
 # HTML elements by the part that they play in a page.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp"
@@ -12,17 +15,20 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset("html head body".split())
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre caption figcaption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("p li dt dd blockquote pre caption figcaption".split())
 _CLOSED_BY_TWIN = frozenset("p li dt dd td th tr option".split())
 _FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
 
 # Words in a class, id or role with which pages mark what is not their main text.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies footer header masthead menu modal"
-    " nav navbar navigation newsletter notice pagination popup promo related replies reply share"
-    " sidebar social sponsor sponsored subscribe widget".split()
+    " comments complementary consent contentinfo cookie cookies discussion footer header masthead"
+    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
+    " reply responses share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words with which pages name the parts of their main text.
+_STORY_WORDS = frozenset("article entry post story".split())
 
 # Comments, elements whose content is never shown as text, declarations, and other tags.
 _MARKUP = re.compile(
@@ -44,7 +50,8 @@ class Element:
     label: str
     parent: int
     in_article: bool = False
-    is_furniture: bool = False
+    mark: int = UNMARKED
+    has_heading: bool = False
     has_headline: bool = False
     n_chars: int = 0
     n_link_chars: int = 0
@@ -61,6 +68,7 @@ class Outline:
     def __init__(self, html: str):
         self.elements = [Element("", -1)]
         self.blocks: list[tuple[int, str]] = []
+        self.headings: set[str] = set()
         self._open = [("", 0)]
         self._open_counts, self._unnamed = Counter(), Counter()
         self._pending: list[str] = []
@@ -85,8 +93,10 @@ class Outline:
 
     def _flush(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
-            owner = self._open[-1][1]
+            tag, owner = self._open[-1]
             self.blocks.append((owner, text))
+            if tag in _HEADINGS:
+                self.headings.add(text)
             self.elements[owner].n_chars += len(text)
         self._pending.clear()
 
@@ -101,6 +111,7 @@ class Outline:
         if innermost == "p" or innermost == tag and tag in _CLOSED_BY_TWIN:
             self._end(innermost)
         owner = self._element_for(tag, attributes)
+        self.elements[owner].has_heading |= tag in _HEADINGS
         self.elements[owner].has_headline |= tag in ("h1", "main")
         self._open.append((tag, owner))
         self._open_counts[tag] += 1
@@ -122,8 +133,10 @@ class Outline:
         words, hidden = _naming(attributes) if attributes else ((), False)
         marks = {tag} & _FURNITURE | _FURNITURE_WORDS.intersection(words)
         # Inside an article, a header holds the headline and is not the site's.
-        is_furniture = hidden or bool(marks - {"header"} if parent.in_article else marks)
-        if not is_furniture and not words and (tag in _PROSE or parent.in_article):
+        if parent.in_article or _STORY_WORDS.intersection(words):
+            marks -= {"header"}
+        mark = FURNITURE if marks - {"header"} else HEADER if marks else UNMARKED
+        if not (hidden or marks or words) and (tag in _PROSE or parent.in_article):
             return number
         if words or hidden:
             label = " ".join((tag, *words, *["hidden"] * hidden))
@@ -133,7 +146,7 @@ class Outline:
         if label not in parent.children:
             parent.children[label] = len(self.elements)
             in_article = parent.in_article or tag == "article"
-            self.elements.append(Element(label, number, in_article, is_furniture))
+            self.elements.append(Element(label, number, in_article, HIDDEN if hidden else mark))
         return parent.children[label]
 
 

@@ -7,14 +7,15 @@ over the node's ``m`` pages, to base ``m``, measure this:
 - presentation: the entropy of its styles, which are the sequences of its children;
 - content: one minus the mean entropy of its blocks of text, each spread over the pages with it.
 
+Blocks of text are the leaves, each with its own entropy, so a notice that every page repeats goes
+even from within an article. Entropy cannot expose what differs on every page, such as comments and
+rotating adverts. There the markup lowers importance, unless the entropies contradict it.
+
 The tree is never held in one place. It is a table of nodes that Spark aggregates, so a host may
 have any number of pages.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from windtally.llm.arrays import bounded_slices
 from windtally.llm.columns import whole_text
-from windtally.llm.page_outline import Element, Outline
+from windtally.llm.page_outline import HEADER, HIDDEN, Outline
 from windtally.runtime.scratch import broadcast_if_small, staged
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -38,11 +39,20 @@ _BASE_IMPORTANCE = 0.3
 # How far the markup scales importance: for furniture and link lists, beside an article, and in it.
 _FURNITURE_PRIOR, _BESIDE_ARTICLE_PRIOR, _ARTICLE_PRIOR = 0.1, 0.75, 1.6
 
+# A block with this entropy is on nearly all pages of its node. It takes some pages to trust that.
+_TEMPLATE_ENTROPY, _MIN_PAGES = 0.95, 5
+# Varying text of more characters per page than this is no advert or teaser.
+_STORY_CHARS = 300
+
 _FEATURES = (
-    "layout long, nodes array<struct<node:long,parent:int,prior:double,has_text:boolean>>,"
+    "layout long, nodes array<struct<node:long,parent:int,mark:int,in_article:boolean,"
+    "has_heading:boolean,has_headline:boolean,is_menu:boolean,has_text:boolean>>,"
     " features array<struct<node:long,is_style:boolean,feature:long,n_chars:long>>"
 )
-_RUNS = "page_id long, url string, layout long, runs array<struct<element:int,text:string>>"
+_BLOCKS = (
+    "page_id long, url string, layout long,"
+    " blocks array<struct<element:int,feature:long,is_heading:boolean,text:string>>"
+)
 
 
 def extract_main_text(
@@ -51,11 +61,12 @@ def extract_main_text(
     """Per row of ``pages`` (``page_id``, ``url``, ``html``): its ids, ``text`` and ``n_chars``.
 
     A branch is removed if nothing in it reaches ``min_importance`` times the importance of the
-    page's best text. What remains is joined by single spaces, in page order.
+    page's best text. So is a paragraph that nearly all of five or more pages have in the same
+    place, unless the page has no other. What remains is joined by single spaces, in page order.
 
-    Entropy cannot expose what differs on every page, such as reader comments and rotating adverts,
-    nor anything on a host with a single page. ``markup_priors`` therefore scales importance down
-    where the markup declares navigation, adverts, comments and the like, and up inside an article.
+    ``markup_priors`` scales importance down where the markup declares navigation, adverts, comments
+    and the like, and up inside an article. It also decides on a host with a single page. Such a
+    declaration does not count for a branch that the entropies show to hold the story or its title.
 
     Null, empty and textless pages give an empty text, and long or deeply nested ones are read
     whole. Pages without a host form one site. Every row is returned and counts in the tree, also if
@@ -69,30 +80,28 @@ def extract_main_text(
         whole_text("html").alias("html"),
     )
     # Pages are parsed twice, which is cheaper than storing their text in between.
-    described = staged(_map_rows(pages, partial(_describe, markup_priors), _FEATURES, "html"))
-    verdicts = staged(_judge_layouts(described, min_importance))
-    parsed = _map_rows(pages, partial(_text_runs, markup_priors), _RUNS, "html")
-    kept = F.filter("runs", lambda run: F.col("kept")[run["element"]])
+    described = staged(_map_rows(pages, _describe, _FEATURES, "html"))
+    verdicts = staged(_judge_layouts(described, min_importance, markup_priors))
+    parsed = _map_rows(pages, _text_blocks, _BLOCKS, "html")
+    important = F.filter("blocks", lambda block: F.col("kept")[block["element"]])
+    varying = F.filter(
+        important, lambda it: it["is_heading"] | ~F.array_contains("template", it["feature"])
+    )
+    chosen = F.when(F.array_contains(varying["is_heading"], False), varying).otherwise(important)
     texts = parsed.join(broadcast_if_small(verdicts), "layout").select(
-        "page_id", "url", F.array_join(kept["text"], " ").alias("text")
+        "page_id", "url", F.array_join(chosen["text"], " ").alias("text")
     )
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _site_nodes(described: DataFrame) -> DataFrame:
-    """The style trees: ``presentation``, ``content`` and ``n_chars`` of every host's nodes."""
+def _site_nodes(spread: DataFrame) -> DataFrame:
+    """The style trees: ``pages``, ``presentation``, ``content`` and ``n_chars`` of every node."""
     pages, n_chars, is_style = F.col("pages"), F.col("n_chars"), F.col("is_style")
-    totals = (
-        described.select(F.inline("features"))
-        .groupBy("node", "is_style", "feature")
-        .agg(F.count("*").alias("pages"), F.sum(n_chars).alias("n_chars"))
-        .groupBy("node")
-        .agg(
-            F.sum(F.when(is_style, pages)).alias("pages"),
-            F.sum(F.when(is_style, pages * F.log(pages))).alias("style_sameness"),
-            F.sum(n_chars * F.log(pages)).alias("text_sameness"),
-            F.sum(n_chars).alias("n_chars"),
-        )
+    totals = spread.groupBy("node").agg(
+        F.sum(F.when(is_style, pages)).alias("pages"),
+        F.sum(F.when(is_style, pages * F.log(pages))).alias("style_sameness"),
+        F.sum(n_chars * F.log(pages)).alias("text_sameness"),
+        F.sum(n_chars).alias("n_chars"),
     )
 
     def variety(sameness: str, weight):
@@ -101,33 +110,49 @@ def _site_nodes(described: DataFrame) -> DataFrame:
 
     return totals.select(
         "node",
+        "pages",
         variety("style_sameness", pages).alias("presentation"),
         variety("text_sameness", n_chars).alias("content"),
         "n_chars",
     )
 
 
-def _judge_layouts(described: DataFrame, min_importance: float) -> DataFrame:
-    """Which elements are ``kept``, once for all pages of a host that have the same ``layout``."""
+def _template_blocks(spread: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node, the blocks that nearly all its pages have: about as many as one page holds."""
+    repeated = spread.where(~F.col("is_style") & (F.col("pages") >= _MIN_PAGES))
+    placed = repeated.join(nodes.select("node", F.col("pages").alias("node_pages")), "node")
+    template = placed.where(F.log("pages") >= _TEMPLATE_ENTROPY * F.log("node_pages"))
+    return template.groupBy("node").agg(F.collect_list("feature").alias("template"))
+
+
+def _judge_layouts(described: DataFrame, min_importance: float, markup_priors: bool) -> DataFrame:
+    """The ``kept`` elements and ``template`` blocks, once for a host's pages of one ``layout``."""
+    features = described.select(F.inline("features")).groupBy("node", "is_style", "feature")
+    spread = staged(features.agg(F.count("*").alias("pages"), F.sum("n_chars").alias("n_chars")))
+    site = staged(_site_nodes(spread))
+    site = site.join(_template_blocks(spread, site), "node", "left")
+
     layouts = described.select("layout", "nodes").dropDuplicates(["layout"])
     elements = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
-    measured = elements.join(_site_nodes(described), "node")
-    fields = ("pos", "parent", "prior", "has_text", "presentation", "content", "n_chars")
+    measured = elements.join(site, "node")
+    fields = measured.drop("node", "layout").columns
     trees = measured.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct(*fields))))
 
     def judge(layout: int, nodes: list[dict]) -> tuple:
-        return layout, _prune(nodes, min_importance)
+        priors = _priors(nodes) if markup_priors else [1.0] * len(nodes)
+        template = [block for node in nodes for block in node["template"] or ()]
+        return layout, _prune(nodes, priors, min_importance), template
 
-    return _map_rows(trees, judge, "layout long, kept array<boolean>")
+    return _map_rows(trees, judge, "layout long, kept array<boolean>, template array<long>")
 
 
-def _prune(nodes: Sequence[dict], min_importance: float) -> list[bool]:
+def _prune(nodes: Sequence[dict], priors: Sequence[float], min_importance: float) -> list[bool]:
     """Whether each element's own text stays. Parents come before their children."""
 
-    def weighed(node: dict, variety: float) -> float:
-        return min(node["prior"] * (_BASE_IMPORTANCE + (1 - _BASE_IMPORTANCE) * variety), 1)
+    def weighed(number: int, variety: float) -> float:
+        return min(priors[number] * (_BASE_IMPORTANCE + (1 - _BASE_IMPORTANCE) * variety), 1)
 
-    own = [weighed(node, node["content"]) * node["has_text"] for node in nodes]
+    own = [weighed(number, it["content"]) * it["has_text"] for number, it in enumerate(nodes)]
     cut = min_importance * max(*own, _BASE_IMPORTANCE)
     chars = [node["n_chars"] * node["has_text"] for node in nodes]
     mass = [size * node["content"] for size, node in zip(chars, nodes)]
@@ -137,7 +162,7 @@ def _prune(nodes: Sequence[dict], min_importance: float) -> list[bool]:
         composite = mass[number] / chars[number] if chars[number] else 0.0
         if number in parents:
             composite = _ATTENUATION * composite + (1 - _ATTENUATION) * node["presentation"]
-        peaks[number] = max(peaks[number], weighed(node, composite), own[number])
+        peaks[number] = max(peaks[number], weighed(number, composite), own[number])
         if (parent := node["parent"]) >= 0:
             chars[parent] += chars[number]
             mass[parent] += chars[number] * composite
@@ -164,61 +189,90 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-def _priors(elements: Sequence[Element]) -> list[float]:
+def _branch_sums(nodes: Sequence[dict], values: Iterable[float]) -> list[float]:
+    """For each element, its value and those of all elements below it."""
+    sums = list(values)
+    for number in range(len(nodes) - 1, 0, -1):
+        sums[nodes[number]["parent"]] += sums[number]
+    return sums
+
+
+def _furniture(nodes: Sequence[dict]) -> list[bool]:
+    """Which elements lie in a marked branch whose mark the entropies do not overrule."""
+    chars, headings, headlines = (
+        _branch_sums(nodes, (node[name] for node in nodes))
+        for name in ("n_chars", "has_heading", "has_headline")
+    )
+    # Text that never varies counts a little, which decides on a site of identical pages.
+    varying = _branch_sums(
+        nodes, (it["n_chars"] * max(it["content"], 0.01) * (not it["is_menu"]) for it in nodes)
+    )
+    offers_story = [
+        it["n_chars"] > 0 and (it["in_article"] or it["has_heading"] and it["content"] > 0.5)
+        for it in nodes
+    ]
+    for number in range(len(nodes) - 1, 0, -1):
+        offers_story[nodes[number]["parent"]] |= offers_story[number] and not nodes[number]["mark"]
+
+    furniture, has_rival = [False], [False]
+    for number, node in enumerate(nodes[1:], start=1):
+        parent, share = node["parent"], varying[number] / (varying[0] or 1)
+        has_rival.append(has_rival[parent] or offers_story[parent])
+        is_long = node["pages"] >= _MIN_PAGES and varying[number] > _STORY_CHARS * node["pages"]
+        stands_out = headings[number] or is_long and share > 0.8
+        holds_story = share > 0.5 and (headlines[number] or stands_out and not has_rival[number])
+        varies = node["pages"] > 1 and 2 * varying[number] > chars[number]
+        holds_title = node["mark"] == HEADER and headings[number] and varies
+        is_out = node["mark"] == HIDDEN or bool(node["mark"]) and not (holds_story or holds_title)
+        furniture.append(furniture[parent] or is_out)
+    return furniture
+
+
+def _priors(nodes: Sequence[dict]) -> list[float]:
     """How far the markup of a page suggests that each element holds its main text."""
-    chars = [element.n_chars for element in elements]
-    headlines = [element.has_headline for element in elements]
-    for number in range(len(elements) - 1, 0, -1):
-        chars[elements[number].parent] += chars[number]
-        headlines[elements[number].parent] |= headlines[number]
-
-    furniture = [False]
-    for element, size, has_headline in list(zip(elements, chars, headlines))[1:]:
-        # Whatever its name, an element with the headline and most of the text wraps the page.
-        wraps_page = has_headline and 2 * size > chars[0]
-        furniture.append(furniture[element.parent] or element.is_furniture and not wraps_page)
-    unmarked = [element for element, is_out in zip(elements, furniture) if not is_out]
+    furniture = _furniture(nodes)
+    unmarked = [node for node, is_out in zip(nodes, furniture) if node["has_text"] and not is_out]
     # Teasers are marked as articles too, so it takes a good part of the text to count as one.
-    article_chars = sum(element.n_chars for element in unmarked if element.in_article)
-    has_article = 4 * article_chars > sum(element.n_chars for element in unmarked)
+    article_chars = sum(node["n_chars"] for node in unmarked if node["in_article"])
+    has_article = 4 * article_chars > sum(node["n_chars"] for node in unmarked)
 
-    def prior(element: Element, is_furniture: bool) -> float:
-        is_menu = element.n_link_chars > 0.7 * element.n_chars and not element.has_headline
-        if is_furniture or is_menu:
+    def prior(node: dict, is_furniture: bool) -> float:
+        if is_furniture or node["is_menu"]:
             return _FURNITURE_PRIOR
-        if element.in_article:
+        if node["in_article"]:
             return _ARTICLE_PRIOR
         return _BESIDE_ARTICLE_PRIOR if has_article else 1.0
 
-    return list(map(prior, elements, furniture))
+    return list(map(prior, nodes, furniture))
 
 
-def _layout(host: str, outline: Outline, markup_priors: bool) -> tuple[int, list[tuple]]:
+def _layout(host: str, outline: Outline) -> tuple[int, list[tuple]]:
     """A page's elements as nodes of its host's tree, and a key for that list."""
-    elements = outline.elements
-    priors = _priors(elements) if markup_priors else [1.0] * len(elements)
     nodes = []
-    for element, prior in zip(elements, priors):
-        path = _hash(element.label, nodes[element.parent][0]) if nodes else _hash(host)
-        nodes.append((path, element.parent, prior, element.n_chars > 0))
+    for it in outline.elements:
+        path = _hash(it.label, nodes[it.parent][0]) if nodes else _hash(host)
+        is_menu = it.n_link_chars > 0.7 * it.n_chars and not it.has_headline
+        markup = (it.mark, it.in_article, it.has_heading, it.has_headline, is_menu)
+        nodes.append((path, it.parent, *markup, it.n_chars > 0))
     return _hash(repr(nodes)), nodes
 
 
-def _describe(markup_priors: bool, _page_id: int, _url: str, host: str, html: str) -> tuple:
+def _describe(_page_id: int, _url: str, host: str, html: str) -> tuple:
     outline = Outline(html)
-    layout, nodes = _layout(host, outline, markup_priors)
+    layout, nodes = _layout(host, outline)
     styles = [
         (node[0], True, _hash(",".join(element.children)), 0)
         for node, element in zip(nodes, outline.elements)
     ]
-    texts = [(nodes[at][0], False, _hash(text), len(text)) for at, text in set(outline.blocks)]
-    return layout, nodes, styles + texts
+    placed = {(nodes[at][0], text) for at, text in outline.blocks}
+    return layout, nodes, styles + [(at, False, _hash(text, at), len(text)) for at, text in placed]
 
 
-def _text_runs(markup_priors: bool, page_id: int, url: str, host: str, html: str) -> tuple:
+def _text_blocks(page_id: int, url: str, host: str, html: str) -> tuple:
     outline = Outline(html)
-    runs = [
-        (element, " ".join(text for _, text in blocks))
-        for element, blocks in groupby(outline.blocks, itemgetter(0))
+    layout, nodes = _layout(host, outline)
+    blocks = [
+        (at, _hash(text, nodes[at][0]), text in outline.headings, text)
+        for at, text in outline.blocks
     ]
-    return page_id, url, _layout(host, outline, markup_priors)[0], runs
+    return page_id, url, layout, blocks
