@@ -25,8 +25,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated chunks of lines and drop what that empties. Null and empty texts pass."""
-    return drop_repeated_chunks(docs)
+    """Cut out repeated chunks of lines and repeated long passages. Null and empty texts pass.
+
+    A document that loses over half of its text goes altogether. What is left of such a copy would
+    no longer resemble its original, and so would slip through the next stage.
+    """
+    return drop_repeated_chunks(docs, min_own_share=0.5, passage_words=50)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
