@@ -53,6 +53,17 @@ def test_an_item_goes_to_the_fullest_bin_with_room(spark):
     assert pack(spark, [7, 5, 4, 1], 10) == [7, 10]
 
 
+def test_one_group_equals_plain_best_fit_and_a_tree_of_groups_comes_close(spark):
+    lengths, bins = random.Random(2).choices(range(1, 700), k=3000), []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in bins if fill + length <= 1000), default=0)
+        if fullest:
+            bins.remove(fullest)
+        bins.append(fullest + length)
+    assert pack(spark, lengths, 1000) == sorted(bins)
+    assert len(pack(spark, lengths, 1000, group_size=200)) <= 1.02 * len(bins)
+
+
 def test_merging_underfull_bins_recovers_what_small_groups_waste(spark):
     lengths = random.Random(1).choices(range(1, 12), k=600)
     apart = pack(spark, lengths, 400, group_size=20, nearly_full=0)

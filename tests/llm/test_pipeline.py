@@ -64,3 +64,10 @@ def test_labels_teach_the_quality_stage_to_drop_unlabelled_abuse(spark, tmp_path
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(documents(spark, []), tmp_path))
     assert packed.count() == 0 and {"doc_id", "sequence_id", "offset", "ids"} <= set(packed.columns)
+
+
+def test_near_copies_of_many_lines_do_not_survive_as_fragments(spark):
+    originals = [(n, prose(n, 400, 10)) for n in range(20)]
+    copies = [(100 + n, text.replace(text.split()[200], "edited", 1)) for n, text in originals]
+    docs = corpus_pipeline.deduplicate_lines(spark, documents(spark, originals + copies), "")
+    assert sorted(map(tuple, docs.collect())) == originals

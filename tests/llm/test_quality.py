@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.support import (
@@ -15,6 +16,7 @@ from tests.llm.support import (
 )
 from windtally.llm import quality
 from windtally.llm.columns import whole_text
+from windtally.llm.insults import INSULTS
 from windtally.llm.jobs import quality_verdicts
 
 GOOD = prose(1, 120, 10)
@@ -62,6 +64,32 @@ def test_verdicts_agree_with_the_labels(verdicts, sample):
             assert verdicts[doc_id].kept == bool(good)
 
 
+def is_kept_by_hand(text: str) -> bool:
+    n_words, word_chars, n_symbols, _, n_repeats = counted_by_hand(text)
+    if n_words < 50 or 2 * n_repeats > n_words:
+        return False
+    lines = text.split("\n")
+    runs = regex.split(r"\P{L}+", text.lower())
+    insults = [run for run in runs if run in INSULTS]
+    return not (
+        n_symbols > 0.04 * len(text)
+        or sum(map(str.isupper, text)) > 0.4 * len(text)
+        or sum(not char.isalpha() and not char.isspace() for char in text) > 0.4 * len(text)
+        or sum(map(len, set(lines))) < 0.7 * sum(map(len, lines))
+        or not 2 <= word_chars / n_words <= 15
+        or "lorem ipsum" in text.lower()
+        or (len(set(insults)) > 1 and 500 * len(insults) >= len(runs))
+    )
+
+
+def test_without_labels_the_job_keeps_what_plain_rules_keep(spark, sample, tmp_path):
+    for name, rows in (("odd", ODD_ROWS + stored_rows(sample)), ("empty", [])):
+        documents(spark, rows, clashing=True).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        judged = quality_verdicts(spark, f"{tmp_path}/{name}").select("doc_id", "kept")
+        expected = Counter((doc_id, is_kept_by_hand(text or "")) for doc_id, text in rows)
+        assert Counter(map(tuple, judged.collect())) == expected
+
+
 def test_statistics_of_odd_texts(spark):
     texts = [
         "a a a",

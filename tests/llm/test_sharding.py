@@ -1,10 +1,13 @@
 """Shards follow their weights, and a change moves only what it must."""
 
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_stays_in_the_jvm, documents, stored_rows
@@ -60,6 +63,32 @@ def test_shares_are_the_products_of_weights_and_weight_zero_drains(spark):
     assert shares == pytest.approx({0: 0.3, 1: 0.1, 2: 0.4, 7: 0.2}, abs=0.01)
 
 
+def test_the_descent_equals_a_plain_one(spark):
+    def straw(key: int, depth: int, child: Branch | Shard) -> float:
+        state = 42
+        for part in (struct.pack("<q", key), struct.pack("<i", depth), child.name.encode()):
+            state = xxhash.xxh64_intdigest(part, state)
+        return math.log(((state >> 11) + 1) / 2**53) / child.weight
+
+    def descend(key: int, children, depth: int = 0) -> int:
+        winner = max(children, key=lambda child: straw(key, depth, child))
+        return winner.number if depth == 2 else descend(key, winner.children, depth + 1)
+
+    light, heavy = even_tree(14)
+    tree = [light, replace(heavy, weight=2.5)]
+    placed = spark.range(-1000, 1000).select("id", shard_of(F.col("id"), tree))
+    assert dict(placed.collect()) == {key: descend(key, tree) for key in range(-1000, 1000)}
+
+
+def test_the_job_takes_odd_rows_and_an_empty_table(spark, tmp_path):
+    for name, rows in (("odd", ODD_ROWS), ("empty", [])):
+        documents(spark, rows, clashing=True).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        placed = shard_placement(spark, f"{tmp_path}/{name}").collect()
+        sizes = Counter((doc_id, len((text or "").encode()) + 16) for doc_id, text in rows)
+        assert Counter(row[:2] for row in placed) == sizes
+        assert_gapless(placed)
+
+
 def test_a_heavier_rack_draws_only_from_its_own_region(spark):
     first, second = before = even_tree(8)
     rack, other = first.children

@@ -56,7 +56,11 @@ def insult_stems(docs: DataFrame, data_dir: str) -> list[str]:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word, symbol and repeat counts, and whether the quality cascade keeps it."""
+    """Each document's word, symbol and repeat counts, and whether the quality cascade keeps it.
+
+    A null text is empty and is not kept. Every row is judged alone, also a repeated one or one
+    without an id. An empty table gives no rows, and other columns are ignored.
+    """
     docs = id_and_text(corpus_table(spark, data_dir))
     counted = docs.withColumn("counts", quality.text_statistics(F.col("text")))
     measured = counted.select("*", "counts.*")
@@ -118,6 +122,8 @@ def shard_placement(spark: SparkSession, data_dir: str, *, n_shards: int = 40) -
     """Each document's shard and slot, and its shard once one more is added.
 
     ``size`` is the text's bytes plus 16 for a record header. ``law`` says what decides: the key.
+    A null text is empty. Repeated rows share a shard and get slots of their own. An empty table
+    gives no rows, and other columns are ignored.
     """
     records = id_and_text(corpus_table(spark, data_dir)).select(
         "doc_id",

@@ -40,7 +40,8 @@ def plan_cascade(docs: DataFrame, rules: Rules, sample_rows: int = 1000) -> list
     """Measure every rule on a sample and order the rules by rejection per cost, best first.
 
     ``rules`` maps names to conditions on ``docs`` that are true for a document to reject. For
-    independent rules, this order has the least expected cost. It never changes a verdict.
+    independent rules, this order has the least expected cost. It never changes a verdict. Rules
+    that tie keep the order in which they were given.
     """
     with staging_step():
         sample = staged(bounded_sample(docs, sample_rows))
