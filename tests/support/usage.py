@@ -30,7 +30,9 @@ def measured(spark: SparkSession) -> Iterator[Usage]:
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     usage.n_jobs = len(jobs)
-    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, stages):
+    # Spark soon forgets the stages that it skipped, which did no work.
+    known = filter(tracker.getStageInfo, stages)
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, known):
         usage.shuffled_bytes += stage.shuffleWriteBytes()
         usage.stored_rows += stage.outputRecords()
         usage.scanned_rows += stage.inputRecords()

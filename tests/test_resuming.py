@@ -164,7 +164,7 @@ def test_a_price_rerun_replaces_only_its_scenarios_and_years(spark, awkward, out
     hourly_prices(spark, awkward, out_dir=out_dir)
     before = data_files(out_dir)
     redone = hourly_prices(spark, awkward, out_dir=out_dir, scenarios=["007"], years=(2024, 2030))
-    stored = read_table(spark, f"{out_dir}/hourly_prices", redone.schema)
+    stored = read_table(spark, f"{out_dir}/hourly_prices", redone.schema, ["scenario"])
     assert_same_table(stored, sql_result("hourly_prices", awkward))
     assert_same_table(redone, stored.where("scenario = '007' AND model_year = 2024").toArrow())
     assert {path.parts[-3:-1] for path in before ^ data_files(out_dir)} == {
