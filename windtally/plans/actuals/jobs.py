@@ -168,7 +168,7 @@ def _write_summary(out: Output, name: str, rows: DataFrame, tech: str | None) ->
 def _write_sheets(cells: DataFrame, out_dir: str | None, name: str, tech: str | None) -> DataFrame:
     cells = staged(cells)
     with Output(cells.sparkSession, out_dir) as out:
-        lines, covered = staged(actuals.matrix_lines(cells)), {"tech": _chosen(tech)}
+        lines, covered = actuals.matrix_lines(cells), {"tech": _chosen(tech)}
         write_lines(lines, out.path(name), ["scenario", "tech"], "summary_{tech}", covering=covered)
     return cells
 
