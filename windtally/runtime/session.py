@@ -17,6 +17,11 @@ DEFAULT_SETTINGS = {
 }
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from windtally.functions.text import csv_field, plain_number
 from windtally.runtime import files
 from windtally.runtime.scratch import fits_one_task, fresh_path
+from windtally.runtime.session import shuffle_tasks
 from windtally.sinks.tables import data_file_name, replacing, writer_for
 from windtally.sources.model_input import FILE_COLUMNS
 from windtally.sources.tables import Covering, partition_path
@@ -113,7 +114,7 @@ def write_files(
     scratch = files.OwnFolder(spark, fresh_path(spark, "packs"))
     packs = files.qualified(spark, scratch.path)
     # A few notes stand for many bytes, so Spark must not merge their tasks by their own size.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_tasks(spark)
     assembled = (
         lines.repartition(n_tasks, *keys)
         .sortWithinPartitions(*keys, F.asc_nulls_last(order_by))

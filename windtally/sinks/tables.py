@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from windtally.operators.ordering import sort_in_ranges
 from windtally.runtime import files
+from windtally.runtime.session import shuffle_tasks
 from windtally.sources.tables import CSV_OPTIONS, Covering, covered_folders
 from windtally.study import Scenarios
 
@@ -60,7 +61,9 @@ def write_table(
         raise ValueError("a table needs at least one partition column")
     order = [*partition_by, *map(F.asc_nulls_last, order_by)]
     if spread is Spread.ONE_FILE:
-        arranged = df.repartition(*partition_by).sortWithinPartitions(*order)
+        # Small files take their time in being created, which Spark cannot tell from their size.
+        arranged = df.repartition(shuffle_tasks(df.sparkSession), *partition_by)
+        arranged = arranged.sortWithinPartitions(*order)
     elif order_by:
         arranged = sort_in_ranges(df, order)
     else:
