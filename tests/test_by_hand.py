@@ -164,6 +164,17 @@ CASES = {
         [("DE01", 1.5, 0.6, 0.5, 0.03)],
     ),
     "full_load_hours": ("true", "model_hours actual_hours hours_diff", [(8758.6, 8759.1, -0.5)]),
+    "stream_daily_prices": (
+        "price_date = DATE '2030-01-01'",
+        "scenario n_prices mean_price min_price max_price",
+        [("a", 3, 80 / 3, 20, 30), ("b", 3, 50 / 3, -10, 40)],
+    ),
+    "ensemble_mean_profiles": (
+        "zone_name = 'DE01'",
+        "hour_no n_scenarios mean_unavailability",
+        [(1, 2, 0.6), (2, 2, 0.6), (3, 1, 0.3)],
+    ),
+    "model_input_key_sets": ("true", "plant_id in_old in_new", [(1, True, True), (2, True, False)]),
 }
 
 
@@ -251,3 +262,22 @@ def test_job_gives_what_was_worked_out_by_hand(results, name):
 def test_the_preview_is_in_hour_order_with_ties_by_scenario(spark, tiny_study):
     rows = all_jobs()["hourly_price_preview"](spark, tiny_study).collect()
     assert [f"{row.hour_no}{row.scenario}" for row in rows] == "1a 1b 1b 2a 2a 2b 3a".split()
+
+
+def test_each_kind_of_coverage_gap_is_named(spark, tmp_path):
+    cells = [(WIND, "full", "0.5"), (WIND, "unreadable", "bad"), (SOLAR, "sun only", "0.5")]
+    north = {"region_name": "North", "shapetype": "shape_a"}
+    data_dir = write_study(
+        tmp_path,
+        capacity_factors=[("DE00", kind, 2033, scenario, 1, it) for kind, scenario, it in cells],
+        market_regions=[(1, "North", [entry(WIND, ["DE00"])])],
+        plant_map=[
+            north | {"row_no": number, "plant_id": number, "tech": tech}
+            for number, tech in enumerate(["wind_on", "wind_off"], start=1)
+        ],
+        transfer_curves=[],
+    )
+    gaps = all_jobs()["profile_coverage_gaps"](spark, data_dir)
+    expected = [(1, "unreadable", "no_values"), (1, "sun only", "no_scenario")]
+    expected += [(2, scenario, "no_series") for _, scenario, _ in cells]
+    assert_same_rows(gaps.select("plant_id", "scenario", "gap"), expected)
