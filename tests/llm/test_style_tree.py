@@ -1,6 +1,7 @@
 """Main text is told from template by entropy and markup. All pages here are made up."""
 
 import html
+import math
 import re
 from collections import Counter
 
@@ -45,6 +46,21 @@ def test_entropy_alone_removes_a_template_that_no_markup_gives_away(spark, marku
     assert alone.text.startswith(slogan) and alone.text.endswith(legal)
 
 
+def test_boxes_stay_exactly_where_their_entropy_by_hand_is_low_enough(spark):
+    n_pages = 60
+    boxes = [[f"box {k} text {'x' * (n % k)}." for n in range(n_pages)] for k in range(1, 61)]
+
+    def importance(texts: list[str]) -> float:
+        entropies = sum(len(text) * math.log(texts.count(text), n_pages) for text in texts)
+        return 0.3 + 0.7 * (1 - entropies / sum(map(len, texts)))
+
+    kept = [texts for texts in boxes if importance(texts) >= 0.8]
+    pages = ["".join(f"<div>{text}</div>" for text in texts) for texts in zip(*boxes)]
+    found = extracted(spark, [(n, "http://a.example/", page) for n, page in enumerate(pages)])
+    assert 10 < len(kept) < 50
+    assert [row.text for row in found] == list(map(" ".join, zip(*kept)))
+
+
 def test_markup_removes_what_differs_on_every_page(spark):
     page = """<html><head><title>Tab</title></head><body class="has-sidebar">
         <header><h1>Site</h1></header><div id="cookieNotice">We use cookies</div>
