@@ -26,7 +26,18 @@ def chunks_by_hand(lines, hashes):
         at + 1 for at in range(1, len(lines) - 2) if rolled[at - 1] > rolled[at] < rolled[at + 1]
     ]
     ranges = [range(first, end) for first, end in zip([0, *minima], [*minima, len(lines)])]
-    return [chunk for chunk in ranges if len(chunk) > 1]
+    return {chunk for chunk in ranges if len(chunk) > 1} | {range(end - 2, end) for end in minima}
+
+
+def grown_by_hand(chunks, n_lines, reach=4):
+    covered = {at for chunk in chunks for at in chunk}
+    pairs = [
+        range(at, at + 2)
+        for at in range(n_lines - 1)
+        if not {at, at + 1} <= covered
+        and any(it.start - reach <= at and at + 2 <= it.stop + reach for it in chunks)
+    ]
+    return sorted([*chunks, *pairs], key=lambda chunk: chunk.start)
 
 
 def test_the_job_equals_a_single_pass_with_a_set(spark, sample):
@@ -34,10 +45,15 @@ def test_the_job_equals_a_single_pass_with_a_set(spark, sample):
     hashed = corpus_table(spark, sample).select(
         "doc_id", lines, F.transform(lines, lambda it: F.xxhash64(it))
     )
+    cut = [
+        (doc_id, rows, {it: tuple(rows[it.start : it.stop]) for it in chunks_by_hand(rows, hashes)})
+        for doc_id, rows, hashes in sorted(hashed.collect())
+    ]
+    counts = Counter(content for _, _, chunks in cut for content in chunks.values())
     seen, expected = set(), []
-    for doc_id, rows, hashes in sorted(hashed.collect()):
+    for doc_id, rows, chunks in cut:
         removed = set()
-        for chunk in chunks_by_hand(rows, hashes):
+        for chunk in grown_by_hand([it for it in chunks if counts[chunks[it]] > 1], len(rows)):
             content = "\n".join(rows[at] for at in chunk)
             if content in seen:
                 removed.update(chunk)
@@ -77,6 +93,27 @@ def test_a_passage_is_removed_from_later_documents_whatever_surrounds_it(spark):
         assert len(set(text.split("\n")) & set(passage.split("\n"))) <= 10
 
 
+def test_planted_blocks_are_removed_up_to_their_edges_and_no_further(spark):
+    blocks = {
+        (length, kind): [f"block {length} {kind} line {at}" for at in range(length)]
+        for length in (2, 3, 4, 5, 6, 12, 24)
+        for kind in range(40)
+    }
+    planted = list(enumerate(name for name in blocks for _ in range(20)))
+    own = {n: [f"document {n} line {at}" for at in range(12)] for n, _ in planted}
+    rows = [(n, "\n".join(own[n][:6] + blocks[name] + own[n][6:])) for n, name in planted]
+    texts, repeated, left = cleaned(spark, rows), Counter(), Counter()
+    for n, (length, _) in planted:
+        assert [line for line in texts[n].split("\n") if line.startswith("document")] == own[n]
+        if n % 20 == 0:
+            assert texts[n] == rows[n][1]
+        else:
+            repeated[length] += length
+            left[length] += texts[n].count("block")
+    recall = {length: 1 - left[length] / total for length, total in repeated.items()}
+    assert all(share >= 0.9 for length, share in recall.items() if length >= 5), recall
+
+
 def test_single_lines_go_only_on_request_and_if_they_are_whole_passages(spark):
     short, long = prose(1, 50), prose(2, 51)
     rows = [(1, short), (2, short), (3, long), (4, f"before\n{long}\nafter")]

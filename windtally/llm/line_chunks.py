@@ -3,7 +3,11 @@
 A rolling hash runs over the hashes of a document's lines, and a chunk ends wherever it has a local
 minimum. Boundaries thus depend only on the few lines around them: text that was shifted, or copied
 into another document, is cut at the same places. Chunks have at least two lines and three on
-average. Everything here is a Spark SQL expression.
+average. The lines whose hash chose a boundary are a finer chunk of their own, which finds blocks
+too short to hold two boundaries.
+
+A copied block seldom begins or ends at a boundary. Repeated chunks therefore grow outwards: the
+pairs of lines around them are compared as well. Everything here is a Spark SQL expression.
 """
 
 from functools import reduce
@@ -16,16 +20,23 @@ from windtally.runtime.scratch import staged
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, *, window: int = 2, min_chars: int = 0, passage_words: int | None = None
+    docs: DataFrame,
+    *,
+    window: int = 2,
+    reach: int = 4,
+    min_chars: int = 0,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every occurrence but the first of each repeated chunk from ``text``.
 
     The rolling hash covers ``window`` lines. Hashes only nominate chunks; they are removed if their
     bytes are equal. The first occurrence is the earliest in the document with the smallest
-    ``doc_id``, null first; a hash of the text breaks ties.
+    ``doc_id``, null first; a hash of the text breaks ties. Up to ``reach`` lines from a repeated
+    chunk, a pair of lines goes too if an earlier pair around such a chunk has the same bytes. The
+    first occurrence of every line thus stays.
 
-    Two options go beyond that. Chunks shorter than ``min_chars`` stay. A line of more than
-    ``passage_words`` words, counted by its spaces, also counts as a chunk of its own.
+    Two options go beyond that. Chunks shorter than ``min_chars`` are not nominated. A line of more
+    than ``passage_words`` words, counted by its spaces, also counts as a chunk of its own.
 
     Every row is returned, with ``n_lines`` and ``n_removed_lines``. These replace columns of the
     same names, and all other columns are kept. A null text stays null and has no lines, an empty
@@ -41,7 +52,10 @@ def remove_repeated_chunks(
     chunks = texts.select("document", F.inline(found))
     # Against a staged table, Spark can split the join of a chunk that very many documents have.
     repeated = staged(chunks.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    nominated = _per_document(chunks.join(repeated, "fingerprint", "semi"), "ranges")
+    seeds = chunks.join(repeated, "fingerprint", "semi")
+    seeds = _per_document(seeds, "ranges", F.max("n_lines").alias("n_lines"))
+    grown = F.concat("ranges", _surrounding_pairs(F.col("ranges"), F.col("n_lines"), reach))
+    nominated = staged(seeds.select("document", grown.alias("ranges")))
 
     # Only nominated chunks are compared, and each task sends equal bytes on only once. With the
     # id, this join has the columns of the last one, so a narrow table is shuffled once for both.
@@ -128,15 +142,38 @@ def _chunks(lines: Column, window: int, min_chars: int, passage_words: int | Non
 
     def fingerprinted(chunk: Column) -> Column:
         marked = chunk.withField("fingerprint", F.xxhash64(chunk["content"]))
+        marked = marked.withField("n_lines", F.size(lines))
         return F.when(F.length(chunk["content"]) >= min_chars, marked.dropFields("content"))
 
-    ranges = F.filter(chunk_ranges(lines, window), lambda chunk: chunk["count"] > 1)
+    def both_scales(chunks: Column) -> Column:
+        later = F.filter(chunks, lambda chunk: chunk["first"] >= window)
+        closing = F.transform(later, lambda chunk: _range(chunk["first"] - window, F.lit(window)))
+        # A chunk as long as the window is its own closing window, unless it ends the text.
+        others = F.filter(chunks, lambda it: (it["count"] != window) | (_end(it) == F.size(lines)))
+        return F.concat(others, closing)
+
+    ranges = F.filter(let(chunk_ranges(lines, window), both_scales), lambda it: it["count"] > 1)
     if passage_words is not None:
         ranges = F.concat(ranges, F.array_compact(F.transform(lines, passage)))
     contents = F.transform(ranges, lambda chunk: _with_content(lines, chunk))
     return F.array_compact(F.transform(contents, fingerprinted))
 
 
+def _surrounding_pairs(chunks: Column, n_lines: Column, reach: int) -> Column:
+    """The ranges of two lines within ``reach`` lines of the chunks, unless those cover both."""
+
+    def nearby(chunk: Column) -> Column:
+        return F.sequence(chunk["first"] - reach, _end(chunk) + reach - 2)
+
+    def covered_pairs(covered: Column) -> Column:
+        return F.array_intersect(covered, F.transform(covered, lambda line: line - 1))
+
+    covered = let(F.flatten(F.transform(chunks, _line_numbers)), covered_pairs)
+    firsts = F.array_except(F.flatten(F.transform(chunks, nearby)), covered)
+    within = F.filter(firsts, lambda first: first.between(0, n_lines - 2) & F.lit(reach > 0))
+    return F.transform(within, lambda first: _range(first, F.lit(2)))
+
+
 def _rotated(value: Column, bits: int) -> Column:
     turned = F.shiftleft(value, bits % 64).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
     return F.coalesce(turned, F.lit(0))
@@ -146,8 +183,12 @@ def _range(first: Column, count: Column) -> Column:
     return F.struct(first.alias("first"), count.alias("count"))
 
 
+def _end(chunk: Column) -> Column:
+    return chunk["first"] + chunk["count"]
+
+
 def _line_numbers(chunk: Column) -> Column:
-    return F.sequence(chunk["first"], chunk["first"] + chunk["count"] - 1)
+    return F.sequence(chunk["first"], _end(chunk) - 1)
 
 
 def _join_lines(lines: Column, numbers: Column) -> Column:
@@ -162,6 +203,6 @@ def _without(lines: Column, removed: Column) -> Column:
     return _join_lines(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed))
 
 
-def _per_document(chunks: DataFrame, name: str) -> DataFrame:
+def _per_document(chunks: DataFrame, name: str, *others: Column) -> DataFrame:
     ranges = F.collect_set(_range(F.col("first"), F.col("count")))
-    return chunks.groupBy("document").agg(ranges.alias(name))
+    return chunks.groupBy("document").agg(ranges.alias(name), *others)
