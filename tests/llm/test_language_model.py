@@ -96,6 +96,18 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark):
     assert sent.total() == len(rows)
 
 
+def test_repacking_on_the_way_changes_neither_model_nor_scores(spark):
+    docs = documents(spark, [(n, prose(n % 7, 30 + n)) for n in range(60)]).repartition(7)
+    direct, relayed = (
+        train_language_model(docs, text_bytes_per_slice=1000, fan_out=ways) for ways in (1024, 3)
+    )
+    assert relayed.description.layout.n_slices > 9
+    assert sorted(direct.slices.collect()) == sorted(relayed.slices.collect())
+    spread = score_texts(docs, relayed, max_broadcast_bytes=0)
+    assert sorted(spread.collect()) == sorted(score_texts(docs, direct).collect())
+    assert score_texts(documents(spark, []), relayed, max_broadcast_bytes=0).count() == 0
+
+
 def test_odd_rows_are_counted_and_scored(spark):
     docs = documents(spark, ODD_ROWS, clashing=True)
     found = score_texts(docs, train_language_model(docs)).collect()

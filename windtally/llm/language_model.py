@@ -9,10 +9,10 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and t
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windtally.llm.arrays import bounded_slices, mix, offsets_of, run_starts, word_hashes
-from windtally.llm.columns import id_and_text
+from windtally.llm.columns import constant, id_and_text
 from windtally.llm.log_bloom import LogBloom
+from windtally.llm.packets import PACKETS, Route, arrivals
 from windtally.runtime.scratch import staged
 
 MAX_BROADCAST_BYTES = 256 << 20
@@ -30,7 +31,8 @@ MAX_BROADCAST_BYTES = 256 << 20
 # The key of a single token is even, and that of a longer n-gram odd.
 _END = np.uint64(0)
 _PSEUDO_COUNT = 0.1
-_COUNTED_TEXT_BYTES, _SCORED_TEXT_BYTES = 6 << 20, 1 << 20
+_BLOCK_TEXT_BYTES, _SCORED_TEXT_BYTES = 3 << 20, 1 << 20
+_SLICES = "slice int, n_tokens long, n_words long, n_cells long, content binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 _Store = dict[str, np.ndarray]
@@ -50,13 +52,35 @@ class Smoothing:
     context_count: float = 30.0
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How n-grams are keyed and spread over slices, to which a task sends ``fan_out`` ways."""
+
+    order: int
+    n_slices: int
+    fan_out: int
+
+    @property
+    def key_mask(self) -> np.uint64:
+        """Longer n-grams keep 32 bits within their slice, and collide far less than the filter."""
+        return np.uint64(2**64 - 2 ** (32 - self.n_slices.bit_length()))
+
+    def slice_of(self, keys: np.ndarray) -> np.ndarray:
+        """The slice of each key. Ascending keys have ascending slices."""
+        return ((keys >> 32) * np.uint64(self.n_slices) >> 32).view(np.int64)
+
+    def route(self, combine: Callable[[np.ndarray], np.ndarray] | None = None) -> Route:
+        """The way to the slices, for records whose first column is a key."""
+        return Route(self.n_slices, lambda rows: self.slice_of(rows[0]), self.fan_out, combine)
+
+
 @dataclass(frozen=True)
 class Description:
     """All that workers need to know about a model, apart from its slices."""
 
     smoothing: Smoothing
     bloom: LogBloom
-    n_slices: int
+    layout: Layout
     n_tokens: int
     n_words: int
 
@@ -75,36 +99,29 @@ def train_language_model(
     smoothing: Smoothing = Smoothing(),
     bloom: LogBloom = LogBloom(),
     text_bytes_per_slice: int = 8 << 20,
+    fan_out: int = 1024,
 ) -> LanguageModel:
     """Count the n-grams of all whole texts and store them in the shared scratch folder.
 
-    Tasks sum their counts before the shuffle, so a frequent n-gram is no hot key. A null or empty
-    text is the end token alone. Every row counts, also repeated ones and those without an id. An
-    empty table gives a model that knows nothing. Other columns are ignored.
+    Counts are summed before every shuffle and as they arrive, so a frequent n-gram is no hot key
+    and a task holds little more than one slice. Counts take one more shuffle for each factor of
+    ``fan_out`` in the number of slices, which does not affect the model.
+
+    A null or empty text is the end token alone. Every row counts, also repeated ones and those
+    without an id. An empty table gives a model that knows nothing. Other columns are ignored.
     """
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     texts = id_and_text(docs).select("text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
     n_slices = max(math.ceil((text_bytes or 0) / text_bytes_per_slice), 1)
-    count = partial(_count, smoothing.order, n_slices)
-
-    def build(parts: pa.Table) -> pa.Table:
-        return _build_slice(bloom, parts)
-
-    slices = staged(
-        texts.mapInArrow(count, "slice long, keys binary, counts binary")
-        .groupBy("slice")
-        .applyInArrow(
-            build,
-            "slice long, n_tokens long, n_words long, filter_bytes long,"
-            " filter binary, words binary, counts binary",
-        )
-    )
-    totals = slices.agg(*map(F.sum, ("n_tokens", "n_words", "filter_bytes"))).first()
-    n_tokens, n_words, filter_bytes = (total or 0 for total in totals)
-    n_bytes = filter_bytes + n_words * (8 + np.min_scalar_type(n_tokens).itemsize)
-    return LanguageModel(
-        slices, n_bytes, Description(smoothing, bloom, n_slices, n_tokens, n_words)
-    )
+    layout = Layout(smoothing.order, n_slices, fan_out)
+    counts = layout.route(_summed).deliver(texts.mapInArrow(partial(_count, layout), PACKETS))
+    slices = staged(counts.mapInArrow(partial(_build_slices, bloom), _SLICES))
+    totals = slices.agg(*map(F.sum, ("n_tokens", "n_words", "n_cells"))).first()
+    n_tokens, n_words, n_cells = (total or 0 for total in totals)
+    n_bytes = 8 * n_cells + n_words * (8 + np.min_scalar_type(n_tokens).itemsize)
+    return LanguageModel(slices, n_bytes, Description(smoothing, bloom, layout, n_tokens, n_words))
 
 
 def score_texts(
@@ -130,14 +147,14 @@ def score_texts(
 class _NGrams:
     """The keys of the n-grams that end at each token of some texts, with one row per order."""
 
-    def __init__(self, texts: pa.Array, order: int):
+    def __init__(self, texts: pa.Array, layout: Layout):
         words, offsets = word_hashes(texts)
         tokens = np.insert(words & ~np.uint64(1), offsets[1:], _END)
         self.offsets = offsets + np.arange(len(offsets))
-        self.keys = np.tile(tokens, (order, 1))
-        for n in range(1, order):
+        self.keys = np.tile(tokens, (layout.order, 1))
+        for n in range(1, layout.order):
             contexts = self.preceding(self.keys[n - 1], _END)
-            self.keys[n] = mix(mix(contexts + np.uint64(n)) + tokens) | np.uint64(1)
+            self.keys[n] = mix(mix(contexts + np.uint64(n)) + tokens) & layout.key_mask | 1
 
     def preceding(self, values: np.ndarray, at_start) -> np.ndarray:
         """The value of each token's predecessor. A text begins as if after an end token."""
@@ -145,85 +162,73 @@ class _NGrams:
         shifted[self.offsets[:-1]] = at_start
         return shifted
 
+    def counted(self) -> np.ndarray:
+        """Two columns: the sorted distinct keys, and how often each occurs."""
+        keys = np.sort(self.keys.ravel())
+        firsts = run_starts(keys)
+        return np.stack([keys[firsts], np.diff(firsts, append=len(keys)).astype(np.uint64)])
+
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct keys, and the place of every key among them."""
         keys, places = np.unique(self.keys.ravel(), return_inverse=True)
         return keys, places.reshape(self.keys.shape)
 
 
-def _slice_of(keys: np.ndarray, n_slices: int) -> np.ndarray:
-    return ((keys >> 32) * np.uint64(n_slices) >> 32).view(np.int64)
-
-
-def _by_slice(keys: np.ndarray, n_slices: int, **others: np.ndarray) -> dict[str, list]:
-    """Sorted keys, and arrays that go with them, as columns with one row per slice."""
-    slices = _slice_of(keys, n_slices)
-    firsts = run_starts(slices)
-    bounds = list(pairwise([*firsts, len(keys)]))
-    return {"slice": slices[firsts].tolist()} | {
-        name: [_to_planes(values[first:end]) for first, end in bounds]
-        for name, values in {"keys": keys, **others}.items()
-    }
-
-
-def _to_planes(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which compress far better in a shuffle."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _count(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_slices(batches, _BLOCK_TEXT_BYTES):
+        yield layout.route().send(_NGrams(batch["text"], layout).counted())
 
 
-def _from_planes(*parts: bytes) -> np.ndarray:
-    planes = np.hstack([np.frombuffer(part, np.uint8).reshape(8, -1) for part in parts])
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
-def _count(
-    order: int, n_slices: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_slices(batches, _COUNTED_TEXT_BYTES):
-        keys = _NGrams(batch["text"], order).keys.ravel()
-        keys.sort()
-        firsts = run_starts(keys)
-        counts = np.diff(firsts, append=len(keys))
-        yield pa.record_batch(_by_slice(keys[firsts], n_slices, counts=counts))
+def _summed(records: np.ndarray) -> np.ndarray:
+    """Columns of keys and counts, with one entry for each key and in ascending order."""
+    keys, counts = records.take(np.argsort(records[0], kind="stable"), axis=1)
+    firsts = run_starts(keys)
+    return np.stack([keys[firsts], np.add.reduceat(counts, firsts)])
+
+
+def _build_slices(bloom: LogBloom, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, _, parts in arrivals(batches):
+        totals = np.empty((2, 0), np.uint64)
+        for part in parts:
+            totals = _summed(np.hstack([totals, part]))
+        cells = bloom.build(*totals)
+        words, counts = totals[:, totals[0] & 1 == 0]
+        content = np.concatenate([np.uint64([len(words)]), words, counts, cells])
+        yield pa.record_batch(
+            {
+                "slice": np.int32([number]),
+                "n_tokens": [int(counts.sum())],
+                "n_words": [len(words)],
+                "n_cells": [len(cells)],
+                "content": [content.astype("<u8").tobytes()],
+            }
+        )
 
 
-def _build_slice(bloom: LogBloom, parts: pa.Table) -> pa.Table:
-    keys, counts = (_from_planes(*parts[name].to_pylist()) for name in ("keys", "counts"))
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = run_starts(keys)
-    keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts)
-    is_word = keys & 1 == 0
-    bits = bloom.build(keys, counts)
-    row = {
-        "slice": parts["slice"][0].as_py(),
-        "n_tokens": int(counts[is_word].sum()),
-        "n_words": int(is_word.sum()),
-        "filter_bytes": len(bits),
-        "filter": bits.tobytes(),
-        "words": _to_planes(keys[is_word]),
-        "counts": _to_planes(counts[is_word]),
-    }
-    return pa.Table.from_pylist([row])
+def _load_slice(content: bytes | None) -> _Store:
+    """A stored slice. One into which no n-gram fell has no content."""
+    values = np.frombuffer(content or bytes(8), "<u8")
+    words, counts, cells = np.split(values[1:], [int(values[0]), 2 * int(values[0])])
+    return {"words": words, "counts": counts, "filters": cells, "bounds": np.array([0, len(cells)])}
 
 
 def _fetch(model: LanguageModel) -> _Store:
     """All slices side by side, fetched one partition at a time."""
-    sizes = np.zeros((2, model.description.n_slices), np.int64)
-    for number, *both in model.slices.select("slice", "filter_bytes", "n_words").collect():
+    sizes = np.zeros((2, model.description.layout.n_slices), np.int64)
+    for number, *both in model.slices.select("slice", "n_cells", "n_words").collect():
         sizes[:, number] = both
     bounds, word_bounds = map(offsets_of, sizes)
     store = {
         "bounds": bounds,
-        "filters": np.empty(bounds[-1], np.uint8),
+        "filters": np.empty(bounds[-1], np.uint64),
         "words": np.empty(word_bounds[-1], np.uint64),
         "counts": np.empty(word_bounds[-1], np.min_scalar_type(model.description.n_tokens)),
     }
-    for row in model.slices.toLocalIterator():
-        at = row["slice"]
-        store["filters"][bounds[at] : bounds[at + 1]] = np.frombuffer(row["filter"], np.uint8)
+    for at, content in model.slices.select("slice", "content").toLocalIterator():
+        loaded = _load_slice(content)
+        store["filters"][bounds[at] : bounds[at + 1]] = loaded["filters"]
         for name in ("words", "counts"):
-            store[name][word_bounds[at] : word_bounds[at + 1]] = _from_planes(row[name])
+            store[name][word_bounds[at] : word_bounds[at + 1]] = loaded[name]
     return store
 
 
@@ -272,72 +277,72 @@ def _score_locally(
     model: Description, store: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in bounded_slices(batches, _SCORED_TEXT_BYTES):
-        ngrams = _NGrams(batch["text"], model.smoothing.order)
+        ngrams = _NGrams(batch["text"], model.layout)
         keys, places = ngrams.distinct()
-        levels, exact = _look_up(model.bloom, store.value, keys, _slice_of(keys, model.n_slices))
+        levels, exact = _look_up(model.bloom, store.value, keys, model.layout.slice_of(keys))
         yield _scores(model, batch["doc_id"], ngrams, levels[places], exact[places[0]])
 
 
 def _score_at_slices(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Blocks of texts send their distinct keys to the slices and are scored from the answers."""
     about = model.description
-    blocks = texts.mapInArrow(_blocks, "doc_ids array<long>, texts array<string>")
-    blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
-    questions = blocks.mapInArrow(partial(_ask, about), "slice long, keys binary, block long")
-    answers = (
-        model.slices.select("slice", "filter", "words", "counts")
-        .unionByName(questions, allowMissingColumns=True)
-        .repartition("slice")
-        .sortWithinPartitions("slice", F.asc_nulls_first("block"))
-        .mapInArrow(partial(_answer, about), "block long, slice long, levels binary, exact binary")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("slice", "levels", "exact"))).alias("answers"))
-    )
-    return blocks.join(answers, "block").mapInArrow(partial(_score_answered, about), _SCORES)
+    blocks, n_blocks = _numbered_blocks(texts)
+    way_back = Route(n_blocks, lambda answers: answers[0], about.layout.fan_out)
+    slices = model.slices.select("slice", "content").toDF("address", "payload")
+    questions = blocks.mapInArrow(partial(_ask, about.layout), PACKETS)
+    asked = about.layout.route().deliver(questions, slices)
+    answers = asked.mapInArrow(partial(_answer, about.bloom, way_back), PACKETS)
+    return way_back.deliver(answers, blocks).mapInArrow(partial(_score_answered, about), _SCORES)
 
 
-def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    return chain.from_iterable(batch.to_struct_array() for batch in batches)
+def _numbered_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows as staged, compressed blocks with an ``address`` from 0, and how many there are."""
+    blocks = texts.mapInArrow(_compress_blocks, "place int, payload binary")
+    blocks = staged(blocks.withColumn("task", F.spark_partition_id()))
+    sizes = dict(blocks.groupBy("task").count().collect())
+    firsts = offsets_of([sizes.get(task, 0) for task in range(max(sizes, default=0) + 1)]).tolist()
+    address = constant(firsts, "array<int>")[F.col("task")] + F.col("place")
+    return blocks.select(address.alias("address"), "payload"), firsts[-1]
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_slices(batches, 4 * _SCORED_TEXT_BYTES):
-        lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
-        yield pa.record_batch(lists, names=["doc_ids", "texts"])
+def _compress_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for place, block in enumerate(bounded_slices(batches, _BLOCK_TEXT_BYTES)):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema, options=options) as stream:
+            stream.write_batch(block)
+        yield pa.record_batch({"place": np.int32([place]), "payload": [bytes(sink.getvalue())]})
 
 
-def _ask(model: Description, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in _single_rows(batches):
-        keys = np.sort(_NGrams(row["texts"].values, model.smoothing.order).keys.ravel())
-        columns = _by_slice(keys[run_starts(keys)], model.n_slices)
-        yield pa.record_batch(columns | {"block": [row["block"].as_py()] * len(columns["slice"])})
+def _load_block(payload: bytes) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(payload, options=options).read_next_batch()
 
 
-def _answer(model: Description, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each slice arrives just before its questions, unless no n-gram fell into it."""
-    loaded = store = None
+def _ask(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        answers = []
-        for row in batch.to_pylist():
-            if row["slice"] != loaded:
-                loaded, bits = row["slice"], np.frombuffer(row["filter"] or b"", np.uint8)
-                store = {name: _from_planes(row[name] or b"") for name in ("words", "counts")}
-                store |= {"filters": bits, "bounds": np.array([0, len(bits)])}
-            if row["block"] is not None:
-                keys = _from_planes(row["keys"])
-                found = _look_up(model.bloom, store, keys, np.zeros(len(keys), np.int64))
-                answers.append((row["block"], loaded, *map(_to_planes, found)))
-        if answers:
-            columns = list(map(pa.array, zip(*answers)))
-            yield pa.record_batch(columns, names=["block", "slice", "levels", "exact"])
+        for address, payload in zip(batch["address"].to_pylist(), batch["payload"]):
+            keys, _ = _NGrams(_load_block(payload.as_py())["text"], layout).counted()
+            yield layout.route().send(np.stack([keys, np.full_like(keys, address)]))
+
+
+def _answer(
+    bloom: LogBloom, way_back: Route, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for number, content, questions in arrivals(batches):
+        store = _load_slice(content)
+        for keys, blocks in questions:
+            found = _look_up(bloom, store, keys, np.zeros(len(keys), np.int64))
+            yield way_back.send(np.stack([blocks, np.full_like(keys, number), *found]))
 
 
 def _score_answered(
     model: Description, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for row in _single_rows(batches):
-        answers = row["answers"].values
-        levels, exact = (_from_planes(*answers.field(it).to_pylist()) for it in ("levels", "exact"))
-        ngrams = _NGrams(row["texts"].values, model.smoothing.order)
-        _, places = ngrams.distinct()
-        yield _scores(model, row["doc_ids"].values, ngrams, levels[places], exact[places[0]])
+    for _, payload, answers in arrivals(batches):
+        slices, levels, exact = np.hstack([part[1:] for part in answers])
+        block = _load_block(payload)
+        ngrams = _NGrams(block["text"], model.layout)
+        # Each slice answers in the order of the keys, so ordering the slices restores it for all.
+        places = np.argsort(slices, kind="stable")[ngrams.distinct()[1]]
+        yield _scores(model, block["doc_id"], ngrams, levels[places], exact[places[0]])

@@ -3,6 +3,8 @@
 A count is rounded to a level on a logarithmic scale, and the key is inserted once for every level
 up to its own. Its count is read by probing level after level until a probe fails. A false positive
 can only raise the level, and each further level is as unlikely again.
+
+All bits of an insertion lie in one 64-bit cell (Putze et al., 2007), so a probe reads memory once.
 """
 
 import math
@@ -13,6 +15,8 @@ import numpy as np
 
 from windtally.llm.arrays import mix
 
+_N_PATTERNS = 1 << 14
+
 
 @dataclass(frozen=True)
 class LogBloom:
@@ -22,7 +26,7 @@ class LogBloom:
     """
 
     base: float = 1.5
-    bits_per_insertion: int = 10
+    bits_per_insertion: int = 12
     n_probes: int = 5
 
     @cached_property
@@ -30,6 +34,12 @@ class LogBloom:
         """The smallest count of each level, from level 1 up to what 64 bits can count."""
         return np.unique(np.ceil(self.base ** np.arange(math.log(2**64, self.base))))
 
+    @cached_property
+    def _patterns(self) -> np.ndarray:
+        """The choices of bits within a cell."""
+        draws = mix(np.arange(1, self.n_probes * _N_PATTERNS + 1, dtype=np.uint64)) >> 58
+        return np.bitwise_or.reduce(np.uint64(1) << draws.reshape(self.n_probes, -1))
+
     def levels_of(self, counts: np.ndarray) -> np.ndarray:
         """The level of each count; 0 for a count of 0."""
         return np.searchsorted(self._least_counts, counts, "right")
@@ -40,31 +50,32 @@ class LogBloom:
         return np.concatenate([[0], (least[:-1] + least[1:] - 1) / 2, least[-1:]])[levels]
 
     def build(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The bytes of a filter that is sized for these keys and holds their counts."""
+        """The cells of a filter that is sized for these keys and holds their counts."""
         levels = self.levels_of(counts)
-        bits = np.zeros((int(levels.sum()) * self.bits_per_insertion // 8 + 64) * 8, bool)
+        cells = np.zeros(int(levels.sum()) * self.bits_per_insertion // 64 + 8, np.uint64)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for probe in range(self.n_probes):
-                bits[self._bit(keys, level, probe, np.uint64(len(bits)))] = True
-        return np.packbits(bits, bitorder="little")
+            np.bitwise_or.at(cells, *self._bits(keys, level, np.uint64(len(cells))))
+        return cells
 
     def probe(
         self, filters: np.ndarray, keys: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
     ) -> np.ndarray:
-        """Each key's level in its own filter: ``sizes`` bytes from ``firsts`` in ``filters``."""
+        """Each key's level in its own filter: ``sizes`` cells from ``firsts`` in ``filters``."""
         levels = np.zeros(len(keys), np.uint16)
-        n_bits = (8 * sizes).astype(np.uint64)
-        rows = np.flatnonzero(sizes)
+        rows, sizes = np.flatnonzero(sizes), sizes.astype(np.uint64)
         for level in range(1, len(self._least_counts) + 1):
-            for probe in range(self.n_probes):
-                bits = self._bit(keys[rows], level, probe, n_bits[rows])
-                rows = rows[(filters[firsts[rows] + (bits >> 3)] >> (bits & 7)) & 1 == 1]
+            cells, patterns = self._bits(keys[rows], level, sizes[rows])
+            rows = rows[filters[firsts[rows] + cells] & patterns == patterns]
             if not len(rows):
                 break
             levels[rows] = level
         return levels
 
-    def _bit(self, keys: np.ndarray, level: int, probe: int, n_bits: np.ndarray) -> np.ndarray:
-        salt = (level * self.n_probes + probe) * 0x9E3779B97F4A7C15 % 2**64
-        return ((mix(keys + np.uint64(salt)) >> 32) * n_bits >> 32).view(np.int64)
+    def _bits(
+        self, keys: np.ndarray, level: int, n_cells: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each key at a level, and its bits there."""
+        drawn = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+        cells = ((drawn >> 32) * n_cells >> 32).view(np.int64)
+        return cells, self._patterns[(drawn & (_N_PATTERNS - 1)).view(np.int64)]
