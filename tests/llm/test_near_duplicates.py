@@ -1,7 +1,7 @@
 """The groups equal those from comparing all pairs, however the work is cut."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,12 @@ from tests.llm.support import ODD_ROWS, documents, prose, shingles, similar_grou
 from windtally.llm.components import connected_components
 from windtally.llm.jobs import near_duplicates
 from windtally.llm.minhash import Entry, PostingLists, Similarity
-from windtally.llm.near_duplicates import _linkable, drop_near_duplicates, near_duplicate_groups
+from windtally.llm.near_duplicates import (
+    _linkable,
+    _tiled,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 
 
 def assert_matches_all_pairs(result, rows, percent):
@@ -44,6 +49,19 @@ def test_no_link_is_lost_when_groups_span_many_cells(spark, cell_size):
     assert_matches_all_pairs(result, rows, 85)
 
 
+@pytest.mark.parametrize("n_visitors", [3000, 6000])
+def test_a_crowded_cell_is_split_and_every_visitor_still_meets_every_resident(spark, n_visitors):
+    visitors = spark.range(n_visitors).selectExpr("id AS node", "1L AS cell", "1 / 128 AS weight")
+    residents = spark.range(-20, 0).selectExpr("id AS node", "pmod(id, 2) AS cell")
+    tiles = defaultdict(lambda: ([], []))
+    for row in _tiled(visitors, residents).collect():
+        tiles[row.cell][row.visits].append(row.node)
+    hosts, guests = zip(*tiles.values())
+    assert all(sorted(nodes) == list(range(-19, 0, 2)) for nodes in hosts)
+    assert sorted(node for nodes in guests for node in nodes) == list(range(n_visitors))
+    assert max(map(len, guests)) < 1.5 * 128
+
+
 def test_variants_of_a_template_that_cannot_be_linked_are_told_apart(spark):
     template = prose(1, 104)
     rows = [(n, f"{template} {prose(10 + n, n)}") for n in (1, 8, 9, 17, 18)]

@@ -9,7 +9,8 @@
    An anchor's nodes are spread over cells of bounded size. A task merges the posting lists of a
    cell, counts collisions, and confirms pairs on their full sets.
 4. A node then visits the other cells in which a pair of its prefix is posted, unless it already
-   reaches everything there. Every colliding pair has met after this step.
+   reaches everything there. A cell with many visitors is copied, and each copy takes a bounded
+   share of them. Every colliding pair has met after this step.
 
 Where an anchor fills many cells, the shingles that occur in one node only are counted first. They
 bound the similarity exactly, so variants of a template that cannot be linked pay no visits.
@@ -218,13 +219,28 @@ def _visited_cells(probes: DataFrame, at_home: DataFrame) -> DataFrame:
         members.join(due, "node")
         .withColumn("host", F.explode("hosts"))
         .withColumn("number", F.explode(F.sequence(first_cell, F.col("host.n_cells") - 1)))
-        .select(*carried, F.xxhash64("host.camp", "number").alias("cell"))
+        .select(*carried, "weight", F.xxhash64("host.camp", "number").alias("cell"))
     )
     residents = members.select(*carried, F.xxhash64("camp", _own_cell("n_cells")).alias("cell"))
-    residents = residents.join(visitors.select("cell").distinct(), "cell", "semi")
-    return visitors.withColumn("visits", F.lit(True)).unionByName(
-        residents.withColumn("visits", F.lit(False))
-    )
+    return _tiled(visitors, residents)
+
+
+def _tiled(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """Split each visited cell into tiles, with all its residents and one cell's worth of visitors.
+
+    Residents are copied once per cell's worth of visitors, so this at most doubles what is sent.
+    """
+    crowds = visitors.groupBy("cell").agg(F.ceil(F.sum("weight")).alias("n_tiles"))
+    crowds = broadcast_if_small(staged(crowds))
+    one_tile = F.pmod(F.xxhash64("cell", "node"), F.col("n_tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+
+    def placed(rows: DataFrame, tile: Column, visits: bool) -> DataFrame:
+        tiles = rows.join(crowds, "cell").withColumn("tile", tile)
+        named = {"cell": F.xxhash64("cell", "tile"), "visits": F.lit(visits)}
+        return tiles.withColumns(named).drop("tile", "n_tiles", "weight")
+
+    return placed(visitors, one_tile, True).unionByName(placed(residents, every_tile, False))
 
 
 def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
