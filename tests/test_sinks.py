@@ -1,9 +1,12 @@
 """What reruns, stops and hot partitions do to stored tables."""
 
 from pathlib import Path
+from unittest.mock import Mock, patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, data_files, frame, read_csv
@@ -11,7 +14,7 @@ from tests.support.files import write_files
 from tests.support.usage import measured
 from windtally.operators.tidy import greatest_rows
 from windtally.runtime import files
-from windtally.sinks import merge
+from windtally.sinks import exports, merge
 from windtally.sinks.exports import write_model_input
 from windtally.sinks.output import Output
 from windtally.sinks.tables import write_table
@@ -156,6 +159,26 @@ def test_model_input_is_computed_once_and_never_stored_to_sort_it(small_tasks, o
     assert sorted(float(line[3]) for line in lines) == [n for n in range(60_000) if n % 10]
 
 
+@pytest.mark.parametrize(
+    "damage", [lambda it: it[:-1], lambda it: it.replace(b"3", b"8")], ids=["cut", "changed"]
+)
+def test_a_damaged_pack_never_replaces_a_file(tmp_path, damage):
+    batches = [
+        pa.record_batch({"scenario": ["s", "s"], "hours": hours, "line": lines})
+        for hours, lines in [([0, 1], ["ä\n", "1\n"]), ([1, 2], ["2\n", "3\n"])]
+    ]
+    layout = exports.FileLayout(f"{tmp_path}/out", ["scenario"], "{scenario}.csv", "header\n")
+    packs, root = tmp_path.as_uri(), Path(layout.root).as_uri()
+    with patch.object(TaskContext, "get", return_value=Mock(taskAttemptId=lambda: 7)):
+        extents = list(exports._pack(packs, ["scenario", "hours"], batches))
+        list(exports._assemble(packs, root, layout, extents))
+        # Made up for the test: the storage returns other bytes than it was given.
+        (tmp_path / "7").write_bytes(damage((tmp_path / "7").read_bytes()))
+        with pytest.raises(OSError, match="is damaged"):
+            list(exports._assemble(packs, root, layout, extents))
+    assert Path(layout.root, "scenario=s/s.csv").read_bytes() == "header\nä\n1\n2\n3\n".encode()
+
+
 def test_a_scenario_folder_with_other_files_is_refused(spark, out_dir):
     rows = frame(spark, ddl(TABLES["model_inputs"]), [("new", "s", None, 1, 1, None, 'a,"b"')])
     write_model_input(rows, out_dir, covering=True)

@@ -4,8 +4,10 @@ A file is made of ranges that follow from a row's own values, such as some hours
 the rows are neither sampled nor stored to find them. They are shuffled once, by range. Each task
 sorts its ranges, appends them to one pack in the scratch folder and notes where each lies. Only
 those notes are shuffled again, to a task per file that copies the bytes of its ranges in order.
+Packs lie outside Spark's own checksums, so each note carries one for its bytes.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -32,6 +34,8 @@ LINES_PER_RANGE = 1024
 # So many ranges are fetched at once, since an object store answers each request slowly.
 _PARALLEL_READS = 16
 
+_EXTENT_FIGURES = ("pack", "end", "size", "n_rows", "crc32")
+
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -98,7 +102,8 @@ def write_files(
 ) -> DataFrame:
     """Write each row's ``line``, by its ``ranges`` and then ``order_by``, with nulls last.
 
-    ``rows`` is computed exactly once. Returns the labels and ``n_rows`` of every file written.
+    ``rows`` is computed exactly once. Returns the labels and ``n_rows`` of every file written. If
+    the scratch folder loses or damages any bytes of a file, the job fails and the old file stays.
     """
     spark, keys = rows.sparkSession, [*layout.folders, *ranges]
     lines = rows.select(
@@ -107,8 +112,8 @@ def write_files(
         order_by,
         F.concat_ws("", line, F.lit("\n")).alias("line"),
     )
-    figures = [F.lit(0).cast("long").alias(name) for name in ("pack", "end", "size", "n_rows")]
-    extent, listed = lines.select(*keys, *figures), lines.select(*layout.folders, figures[-1])
+    extent = lines.select(*keys, *(F.lit(0).cast("long").alias(name) for name in _EXTENT_FIGURES))
+    listed = extent.select(*layout.folders, "n_rows")
 
     root = files.qualified(spark, layout.root)
     scratch = files.OwnFolder(spark, fresh_path(spark, "packs"))
@@ -145,16 +150,20 @@ def _pack(
     attempt = TaskContext.get().taskAttemptId()
     with file_system.open_output_stream(f"{folder}/{attempt}") as pack:
         for batch in batches:
-            sizes = pc.binary_length(batch["line"]).cast(pa.int64())
-            places = {"end": pc.cumulative_sum(sizes, start=pack.tell()), "size": sizes}
+            start, sizes = pack.tell(), pc.binary_length(batch["line"]).cast(pa.int64())
+            places = {"end": pc.cumulative_sum(sizes, start=start), "size": sizes}
             all_lines = pa.ListArray.from_arrays([0, len(batch)], batch["line"])
-            pack.write(pc.binary_join(all_lines, "")[0].as_buffer())
+            text = pc.binary_join(all_lines, "")[0].as_buffer()
+            pack.write(text)
             lines = pa.table({name: batch[name] for name in keys} | places)
             extents = lines.group_by(keys, use_threads=False).aggregate(
                 [("end", "max"), ("size", "sum"), ("size", "count")]
             )
             extents = extents.add_column(len(keys), "pack", pa.repeat(attempt, len(extents)))
-            yield from extents.rename_columns([*keys, "pack", *places, "n_rows"]).to_batches()
+            spans = zip(extents["end_max"].to_pylist(), extents["size_sum"].to_pylist())
+            checksums = [zlib.crc32(text.slice(end - size - start, size)) for end, size in spans]
+            extents = extents.append_column("crc32", pa.array(checksums, pa.int64()))
+            yield from extents.rename_columns([*keys, *_EXTENT_FIGURES]).to_batches()
 
 
 def _assemble(
@@ -164,8 +173,12 @@ def _assemble(
     (reading, packs), (writing, root) = map(files.in_task, (packs, root))
 
     def fetch(extent: dict) -> bytes:
-        with reading.open_input_file(f"{packs}/{extent['pack']}") as pack:
-            return pack.read_at(extent["size"], extent["end"] - extent["size"])
+        path = f"{packs}/{extent['pack']}"
+        with reading.open_input_file(path) as pack:
+            text = pack.read_at(extent["size"], extent["end"] - extent["size"])
+        if len(text) != extent["size"] or zlib.crc32(text) != extent["crc32"]:
+            raise OSError(f"{path} is damaged before byte {extent['end']}")
+        return text
 
     extents = (extent for batch in batches for extent in batch.to_pylist())
     with ThreadPoolExecutor(_PARALLEL_READS) as readers:
