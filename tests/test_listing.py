@@ -62,7 +62,7 @@ def test_whole_files_are_cut_into_blocks_without_shuffling_their_text(spark, tmp
     summaries = texts.summaries()
     short = [("empty.csv", None, 0, 0), ("short.csv", None, 2, 0), ("gone.csv", None, 0, 0)]
     expected = [("long.csv", header, len(data) + 3, len(data)), *short]
-    assert_same_rows(summaries.drop("block_starts"), expected)
+    assert_same_rows(summaries.drop("part_starts"), expected)
     numbered = [("long.csv", *line) for line in enumerate(data, start=1)]
     assert_same_rows(texts.data_lines(summaries), numbered)
 

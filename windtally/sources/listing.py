@@ -1,12 +1,13 @@
 """Folder trees as tables of files. Executors list and read them, so their number is not limited.
 
 Unlike Spark's file sources, a listing also has the empty files, and it never passes through the
-application. It holds no content: filter it by path first, and then ask for ``with_content``.
+application. It holds no content: filter it by path first, and then ask for ``with_content``, or for
+``text_parts`` if the files are lines of text.
 """
 
 import math
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from windtally.runtime.scratch import source_bytes, staged
 from windtally.sources.tables import text_table
 
 BYTES_PER_TASK = 64 << 20
+PART_BYTES = 16 << 20
 
 # A task starts from this many folders. It goes down into theirs until it has listed four times as
 # many, and hands the rest back to be spread again.
@@ -29,6 +31,7 @@ _FOLDERS_PER_TASK, _LISTINGS_PER_FOLDER = 64, 4
 # Opening a file takes about as long as reading this much of it.
 _OPENING_BYTES = 1 << 18
 _BATCH_BYTES = 16 << 20
+_LINE_END_BYTES = 1 << 16
 
 _ENTRY_SCHEMA = pa.schema(
     {
@@ -93,12 +96,48 @@ def with_content(found: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> Data
     the bytes is used as it is split, unless it is so small that cores would stay idle.
     """
     if is_listing(found):
-        schema = found.withColumn("file_bytes", F.lit(b"")).schema
-        return spread_by_size(found, "file_size", bytes_per_task).mapInArrow(_load, schema)
+        spread = spread_by_size(found, "file_size", bytes_per_task)
+        return _loaded(spread, _read_whole, "location", "file_size")
     cores = found.sparkSession.sparkContext.defaultParallelism
     return found.repartition(cores) if source_bytes(found) < cores * bytes_per_task else found
 
 
+def text_parts(listed: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Listed text files of any size in pieces, as a ``part`` from 0 and its ``file_bytes``.
+
+    A part holds the whole lines that begin within its ``part_bytes`` of the file, so many tasks
+    share a large file and no line or character is cut. Every file has a part, which may be empty.
+    Lines that were appended after the listing are left out, and a file that shrank is an error.
+    """
+    last = F.floor(F.greatest(F.col("file_size") - 1, F.lit(0)) / part_bytes)
+    parts = listed.withColumn("part", F.explode(F.sequence(F.lit(0), last)))
+    start = F.col("part") * part_bytes
+    size = F.least(F.col("file_size") - start, F.lit(part_bytes))
+    span = {"part_start": start, "part_size": size}
+    spread = spread_by_size(parts.withColumns(span), "part_size")
+    return _loaded(spread, read_lines, "location", *span).drop(*span)
+
+
+def read_lines(location: str, start: int, size: int) -> bytes:
+    """The lines of a file that begin in the ``size`` bytes from ``start``, each to its end."""
+    if not size:
+        return b""
+    file_system, path = files.in_task(location)
+    with file_system.open_input_file(path) as source:
+        if source.size() < start + size:
+            raise OSError(f"{location} has shrunk since it was listed")
+        if start:
+            # The byte before tells whether a line begins right at the start.
+            pieces = [source.read_at(size + 1, start - 1).partition(b"\n")[2]]
+        else:
+            pieces = [source.read_at(size, 0)]
+        source.seek(start + size)
+        while pieces[-1] and not pieces[-1].endswith(b"\n"):
+            rest, line_end, _ = source.read(_LINE_END_BYTES).partition(b"\n")
+            pieces.append(rest + line_end)
+    return b"".join(pieces)
+
+
 def _walk(
     base: str, max_listings: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -131,18 +170,28 @@ def _walk(
     yield entries(folders)
 
 
-def _load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _loaded(work: DataFrame, read: Callable[..., bytes], *arguments: str) -> DataFrame:
+    """Add as ``file_bytes`` what ``read`` returns for the named columns of each row."""
+    schema = work.withColumn("file_bytes", F.lit(b"")).schema
+    return work.mapInArrow(partial(_load, read, arguments), schema)
+
+
+def _load(
+    read: Callable[..., bytes], arguments: Iterable[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first, contents, n_bytes = 0, [], 0
-        for end, row in enumerate(batch.select(["location", "file_size"]).to_pylist(), start=1):
-            contents.append(_read(row["location"]) if row["file_size"] else b"")
+        for end, row in enumerate(zip(*(batch[name].to_pylist() for name in arguments)), start=1):
+            contents.append(read(*row))
             n_bytes += len(contents[-1])
             if n_bytes >= _BATCH_BYTES or end == len(batch):
                 yield batch[first:end].append_column("file_bytes", pa.array(contents, pa.binary()))
                 first, contents, n_bytes = end, [], 0
 
 
-def _read(location: str) -> bytes:
+def _read_whole(location: str, size: int) -> bytes:
+    if not size:
+        return b""
     file_system, path = files.in_task(location)
     with file_system.open_input_file(path) as source:
         return source.read()

@@ -10,7 +10,7 @@ from windtally.functions.text import to_number, to_whole, trim, uri_to_path
 from windtally.operators.tidy import only_scenarios
 from windtally.runtime import files
 from windtally.runtime.scratch import staged
-from windtally.sources.listing import with_content
+from windtally.sources.listing import is_listing, with_content
 from windtally.sources.schemas import TABLES, ddl
 from windtally.sources.sheets import SheetTable
 from windtally.sources.tables import CSV_READ_OPTIONS, read_covered, read_partitions
@@ -68,8 +68,7 @@ def parse_model_input(found: DataFrame) -> SheetTable:
 
     A field that is absent or no number is null. A file that lacks a column is rejected as a whole.
     """
-    content = F.regexp_replace(F.col("file_bytes").cast("string"), "^\ufeff", "")
-    texts = read_text_files(with_content(found).select("file_path", content.alias("file_bytes")))
+    texts = read_text_files(found if is_listing(found) else with_content(found), skip_bom=True)
     names = F.transform(F.split(F.coalesce("header", F.lit("")), ","), lambda name: trim(name))
     wanted = F.lit(list(FILE_COLUMNS))
     places = F.transform(wanted, lambda header: F.array_position(names, header).cast("int") - 1)

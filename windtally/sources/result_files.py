@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windtally.functions.text import filled_lines, to_number, to_whole
-from windtally.sources.listing import with_content
+from windtally.sources.folders import with_scenario
+from windtally.sources.listing import PART_BYTES, is_listing, with_content
 from windtally.sources.schemas import PLANT_MEASURES, TABLES
+from windtally.sources.text_files import read_text_files
 from windtally.study import STUDY_YEARS, YearRange
 
 PREAMBLE_LINES = 10
@@ -95,14 +97,30 @@ def loose_region_files(found: DataFrame, years: YearRange = STUDY_YEARS) -> Data
 
 
 def read_region_results(
-    found: DataFrame, years: YearRange = STUDY_YEARS, fields: Sequence[str] | None = None
+    found: DataFrame,
+    years: YearRange = STUDY_YEARS,
+    fields: Sequence[str] | None = None,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Parse the loose region result files among ``found``; ``row_no`` counts within a file.
 
     Files are cut into blocks of lines that are spread over the cluster before they are parsed, so
-    one large file does not hold up the job.
+    one large file does not hold up the job. Listed files are read in parts of ``part_bytes``, and
+    their text is not shuffled.
     """
-    contents = with_content(loose_region_files(found, years)).select(
+    loose = loose_region_files(found, years)
+    blocks = _listed_blocks(loose, part_bytes) if is_listing(loose) else _held_blocks(loose)
+    return parse_blocks(blocks, REGION_RESULTS, fields)
+
+
+def _listed_blocks(listed: DataFrame, part_bytes: int) -> DataFrame:
+    # These files have no header, so the last line of the preamble stands in for one.
+    texts = read_text_files(listed, PREAMBLE_LINES - 1, part_bytes=part_bytes)
+    return with_scenario(texts.data_blocks(texts.summaries()))
+
+
+def _held_blocks(held: DataFrame) -> DataFrame:
+    contents = with_content(held).select(
         "file_path", "scenario", filled_lines(F.col("file_bytes")).alias("lines")
     )
     n_rows = F.greatest(F.size("lines") - PREAMBLE_LINES, F.lit(1))
@@ -114,4 +132,4 @@ def read_region_results(
         ),
     )
     blocks = contents.select("file_path", "scenario", F.inline(cut))
-    return parse_blocks(blocks.repartition("file_path", "first_row"), REGION_RESULTS, fields)
+    return blocks.repartition("file_path", "first_row")

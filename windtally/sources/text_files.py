@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from windtally.functions.text import filled_lines, is_blank
 from windtally.runtime.scratch import one_task_if_small, staged, summary_lookup
-from windtally.sources.listing import is_listing, with_content
+from windtally.sources.listing import PART_BYTES, is_listing, text_parts
 
-SUMMARY_COLUMNS = ("header", "n_lines", "n_data_lines", "block_starts")
+SUMMARY_COLUMNS = ("header", "n_lines", "n_data_lines", "part_starts")
 
 _LINES_PER_BLOCK = 2048
 
@@ -18,7 +18,8 @@ _LINES_PER_BLOCK = 2048
 class TextFiles:
     """The non-blank lines of files, staged in blocks so that many tasks share a long file.
 
-    The first ``preamble`` such lines of a file are skipped, and the next one is its header.
+    The first ``preamble`` such lines of a file are skipped, and the next one is its header. A block
+    knows only its ``part`` of the file and its ``offset`` there. A summary tells where parts start.
     """
 
     blocks: DataFrame
@@ -29,14 +30,15 @@ class TextFiles:
 
         It reads only the sizes and first lines of the blocks.
         """
-        so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("block"))
+        so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("part", "offset"))
         start = so_far - F.col("n_lines") - self.preamble
         placed = one_task_if_small(self.blocks).withColumn("start", start)
+        part_start = F.when(F.col("offset") == 0, F.struct("part", "start"))
         return placed.groupBy("file_path").agg(
             F.max(F.get("first_lines", (-F.col("start")).cast("int"))).alias("header"),
             F.sum("n_lines").alias("n_lines"),
             F.greatest(F.sum("n_lines") - self.preamble - 1, F.lit(0)).alias("n_data_lines"),
-            F.map_from_entries(F.collect_list(F.struct("block", "start"))).alias("block_starts"),
+            F.map_from_entries(F.collect_list(part_start)).alias("part_starts"),
         )
 
     def data_lines(self, chosen: DataFrame) -> DataFrame:
@@ -44,25 +46,48 @@ class TextFiles:
 
         Their other columns are carried along.
         """
-        blocks = self.blocks.select("file_path", "block", "lines")
-        lines = blocks.join(summary_lookup(chosen), "file_path").select(
-            *chosen.drop(*SUMMARY_COLUMNS).columns,
-            F.element_at("block_starts", F.col("block")).alias("start"),
-            F.posexplode("lines").alias("position", "line_text"),
-        )
+        numbered = F.posexplode("lines").alias("position", "line_text")
+        lines = self._placed(chosen).select("*", numbered).drop("lines")
         position = (F.col("start") + F.col("position")).cast("int")
         return lines.withColumn("position", position).where(F.col("position") > 0).drop("start")
 
+    def data_blocks(self, chosen: DataFrame) -> DataFrame:
+        """``data_lines`` as blocks of ``lines``, each with the position of its ``first_row``."""
+        first_row = F.greatest(F.col("start"), F.lit(1))
+        data = F.slice("lines", (first_row - F.col("start") + 1).cast("int"), F.size("lines"))
+        blocks = self._placed(chosen).withColumns({"first_row": first_row, "lines": data})
+        return blocks.drop("start")
+
+    def _placed(self, chosen: DataFrame) -> DataFrame:
+        """The blocks of the chosen files, with the position at which their ``lines`` start."""
+        blocks = self.blocks.select("file_path", "part", "offset", "lines")
+        return blocks.join(summary_lookup(chosen), "file_path").select(
+            *chosen.drop(*SUMMARY_COLUMNS).columns,
+            (F.element_at("part_starts", F.col("part")) + F.col("offset")).alias("start"),
+            "lines",
+        )
+
 
-def read_text_files(found: DataFrame, preamble: int = 0, wanted: Column | None = None) -> TextFiles:
+def read_text_files(
+    found: DataFrame,
+    preamble: int = 0,
+    wanted: Column | None = None,
+    *,
+    skip_bom: bool = False,
+    part_bytes: int = PART_BYTES,
+) -> TextFiles:
     """Read files in a single pass: a listing, rows with ``file_bytes``, or a table of lines.
 
-    Whole files are cut into blocks by the tasks that read them, without any shuffle of text. Lines,
-    as ``file_path``, ``line_no`` and ``line_text`` in any order, are shuffled into blocks once. A
-    file whose path is not ``wanted`` is not read and counts as empty.
+    Whole files are cut into blocks by the tasks that read them, without any shuffle of text, and
+    ``skip_bom`` drops a byte-order mark at their start. Listed ones are read in ``text_parts``, so
+    they may have any size. Lines, as ``file_path``, ``line_no`` and ``line_text`` in any order, are
+    shuffled into blocks once. A file whose path is not ``wanted`` is not read and counts as empty.
     """
     wanted = F.lit(True) if wanted is None else wanted
-    blocks = _gathered(found, wanted) if "line_text" in found.columns else _cut(found, wanted)
+    if "line_text" in found.columns:
+        blocks = _gathered(found, wanted)
+    else:
+        blocks = _cut(_parts(found, wanted, part_bytes), skip_bom)
     heads = {"n_lines": F.size("lines"), "first_lines": F.slice("lines", 1, preamble + 1)}
     return TextFiles(staged(blocks.withColumns(heads)), preamble)
 
@@ -70,17 +95,28 @@ def read_text_files(found: DataFrame, preamble: int = 0, wanted: Column | None =
 def _gathered(lines: DataFrame, wanted: Column) -> DataFrame:
     filled = F.when(wanted & ~is_blank(F.col("line_text")), F.struct("line_no", "line_text"))
     in_order = F.sort_array(F.collect_list(filled))["line_text"]
-    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")
-    return lines.groupBy("file_path", block).agg(in_order.alias("lines"))
+    part = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("part")
+    return lines.groupBy("file_path", part).agg(in_order.alias("lines"), F.lit(0).alias("offset"))
 
 
-def _cut(found: DataFrame, wanted: Column) -> DataFrame:
-    """Every file has a block, even if it has no line."""
+def _parts(found: DataFrame, wanted: Column, part_bytes: int) -> DataFrame:
     if is_listing(found):
         size = F.when(wanted, F.col("file_size")).otherwise(0)
-        found = with_content(found.withColumn("file_size", size))
+        return text_parts(found.withColumn("file_size", size), part_bytes)
     content = F.when(wanted, F.col("file_bytes").cast("string")).otherwise("")
-    whole = found.select("file_path", filled_lines(content).alias("lines"))
+    return found.withColumns({"part": F.lit(0), "file_bytes": content})
+
+
+def _cut(parts: DataFrame, skip_bom: bool) -> DataFrame:
+    """Every part has a block, even if it has no line."""
+    text = F.col("file_bytes").cast("string")
+    if skip_bom:
+        text = F.when(F.col("part") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
+    whole = parts.select("file_path", "part", filled_lines(text).alias("lines"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(_LINES_PER_BLOCK))
-    blocks = F.transform(firsts, lambda first: F.slice("lines", first, _LINES_PER_BLOCK))
-    return whole.select("file_path", F.posexplode(blocks).alias("block", "lines"))
+
+    def block(first: Column) -> Column:
+        lines = F.slice("lines", first, _LINES_PER_BLOCK)
+        return F.struct((first - 1).alias("offset"), lines.alias("lines"))
+
+    return whole.select("file_path", "part", F.inline(F.transform(firsts, block)))
