@@ -16,7 +16,7 @@ from windtally.plans.study_data import StudyData
 from windtally.runtime import files
 from windtally.runtime.scratch import staging_step
 from windtally.sinks.output import Output
-from windtally.sinks.tables import write_table
+from windtally.sinks.tables import Spread, write_table
 from windtally.sources.archives import (
     ARCHIVE_PREFIX,
     UnpackedArchives,
@@ -172,7 +172,9 @@ class _Evaluation:
         spark = self.study.spark
         order = [name for name in prices.PRICE_ORDER if name in rows.columns]
         path, covered = self.out.path(_TABLES[stage]), scenario_table(spark, scenarios)
-        write_table(only_scenarios(rows, scenarios), path, ["scenario"], order, covering=covered)
+        spread = Spread.BY_SIZE if stage == PRICES else Spread.TOTALS
+        rows = only_scenarios(rows, scenarios)
+        write_table(rows, path, ["scenario"], order, covering=covered, spread=spread)
         marks = [self._mark(stage, scenario) for scenario in scenarios]
         files.in_parallel(partial(files.touch, spark), marks)
 

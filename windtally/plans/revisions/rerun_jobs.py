@@ -12,7 +12,7 @@ from windtally.runtime import files
 from windtally.runtime.scratch import staged
 from windtally.sinks.merge import MergedTable
 from windtally.sinks.output import Output
-from windtally.sinks.tables import requested, write_table
+from windtally.sinks.tables import Spread, requested, write_table
 from windtally.sources.tables import only_partitions, partition_labels, read_table
 from windtally.study import Scenarios
 
@@ -84,7 +84,8 @@ def _refresh(study: StudyData, dispatch: DataFrame, prices: DataFrame, out: Outp
     profits = revisions.current_profits(*affected, low_cut, plants)
     stamped, order = profits.join(versions, list(SCENARIO_YEAR)), ["variant_id", "plant_id"]
     departed = recorded.join(versions, list(SCENARIO_YEAR), "anti").select(*SCENARIO_YEAR)
-    write_table(stamped, path, SCENARIO_YEAR, order, covering=stale.union(departed))
+    covered = stale.union(departed)
+    write_table(stamped, path, SCENARIO_YEAR, order, covering=covered, spread=Spread.TOTALS)
     return read_table(study.spark, path, profits.schema, SCENARIO_YEAR)
 
 

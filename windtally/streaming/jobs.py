@@ -21,7 +21,7 @@ from windtally.plans.study_data import StudyData
 from windtally.runtime.scratch import staged
 from windtally.sinks.merge import MergedTable
 from windtally.sinks.output import Output
-from windtally.sinks.tables import write_batch, write_table
+from windtally.sinks.tables import Spread, write_batch, write_table
 from windtally.sources.archives import ARCHIVE_PREFIX, read_archives, result_archives
 from windtally.sources.folders import stream_folder, study_files
 from windtally.sources.result_files import PLANT_RESULTS, REGION_RESULTS
@@ -190,8 +190,8 @@ def stream_plant_profit(
             sums.where(is_dispatch).drop(*margins.PRICE_TERMS),
             sums.where(~is_dispatch).select(*margins.MARKET_HOUR, *margins.PRICE_TERMS),
         )
-        profits = profit.with_profit_per_kw(yearly)
-        write_table(profits, path, SCENARIO_YEAR, ["plant_id"], covering=False)
+        profits, order = profit.with_profit_per_kw(yearly), ["plant_id"]
+        write_table(profits, path, SCENARIO_YEAR, order, covering=False, spread=Spread.TOTALS)
 
     run_stream(arrivals, out.path("checkpoints/plant_profit"), refresh, poll_seconds)
     return read_table(spark, path, profit.YEARLY_PROFIT_SCHEMA, SCENARIO_YEAR)
