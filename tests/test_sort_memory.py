@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, data_files, sql_result
 from tests.support.studies import entry, write_study
 from tests.support.usage import measured
 from windtally.catalog import all_jobs
-from windtally.operators import ordering
+from windtally.operators import ordering, profiles
+from windtally.plans.study_data import StudyData
 from windtally.sinks.tables import write_table
 
 ROWS_PER_RANGE = 500
@@ -34,11 +36,14 @@ def wind_study(folder: Path, n_scenarios: int) -> str:
     return write_study(
         folder,
         capacity_factors=cells,
-        market_regions=[(1, "North", [entry("Wind_Onshore", ["Z0"])])],
+        market_regions=[
+            (1, "North", [entry("Wind_Onshore", ["Z0"])]),
+            (2, "South", [entry("Wind_Onshore", ["Z0", "Z1"], {"Z0": 0.3, "Z1": 0.7})]),
+        ],
     )
 
 
-@pytest.mark.parametrize("job", ["zone_unavailability"])
+@pytest.mark.parametrize("job", ["zone_unavailability", "region_unavailability"])
 def test_profiles_are_stored_whole_and_in_order_by_small_tasks(large_study, tmp_path, out_dir, job):
     data_dir = wind_study(tmp_path, n_scenarios=8)
     stored = all_jobs()[job](large_study, data_dir, out_dir=out_dir)
@@ -52,6 +57,14 @@ def test_profiles_are_stored_whole_and_in_order_by_small_tasks(large_study, tmp_
         assert max(map(len, parts)) < 1.5 * ROWS_PER_RANGE
 
 
+def test_zones_are_blended_by_small_tasks(large_study, tmp_path):
+    study = StudyData(large_study, wind_study(tmp_path, n_scenarios=8))
+    blended = profiles.blend_zones(study.zone_profiles(), study.zone_weights())
+    tasks = blended.groupBy(F.spark_partition_id()).agg(F.count("unavailability")).collect()
+    n_terms = [2 * n_hours for _, n_hours in tasks]
+    assert sum(n_terms) == 8000 and max(n_terms) < 1.5 * ROWS_PER_RANGE
+
+
 def test_the_number_of_shuffle_partitions_does_not_limit_the_ranges(spark, out_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 2)

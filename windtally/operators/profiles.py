@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from windtally.functions.labels import delivered_shape, series_name, tech_code
 from windtally.functions.numbers import round_even
-from windtally.operators.ordering import number_rows
+from windtally.operators.ordering import number_rows, spread_groups
 from windtally.operators.tidy import checklist
 from windtally.runtime.scratch import broadcast_if_small, staged, summary_lookup
 
@@ -76,17 +76,25 @@ def blend_zones(
     terms = zones.join(summary_lookup(feeds), [*within, *ZONE_SERIES]).withColumn(
         "term", F.col("unavailability") * F.col("weight")
     )
+    region_hour = ["hour_no", "scenario", *region]
     hour = (
-        Window.partitionBy("hour_no", "scenario", *region)
+        Window.partitionBy(*region_hour)
         .orderBy("zone_order")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     is_complete = F.count("term").over(hour) == F.col("n_zones")
     total = F.when(is_complete, round_even(F.sum("term").over(hour), DECIMALS))
-    blended = terms.select(*region, *POINT, total.alias("unavailability"), "leads")
+    blended = spread_groups(terms, region_hour).select(
+        *region, *POINT, total.alias("unavailability"), "leads"
+    )
     return blended.where("leads").drop("leads")
 
 
+def feeding_rows(zones: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each zone row once per use in the mapping. ``region_profiles`` never has more rows."""
+    return zones.join(broadcast_if_small(weights), ["zone_name", "technology"])
+
+
 def build_status(zones: DataFrame, weights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Whether each region profile is ``blended``, ``aliased`` or ``failed``, and what it lacks."""
     available = zones.select(*within, *ZONE_SERIES).distinct().withColumn("found", F.lit(True))

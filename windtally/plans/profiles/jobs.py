@@ -62,11 +62,12 @@ def region_unavailability(
     The report ``incomplete_regions`` names the zones that were skipped and the regions that failed.
     """
     study = StudyData(spark, data_dir)
-    status = profiles.build_status(study.zone_profiles(target_year), study.zone_weights())
+    zones, weights = study.zone_profiles(target_year), study.zone_weights()
+    status, feeding = profiles.build_status(zones, weights), profiles.feeding_rows(zones, weights)
     with Output(spark, out_dir) as out:
         out.report("incomplete_regions", profiles.incomplete_regions(status))
         regions = study.region_profiles(target_year)
-        return _store_series(out, "region_profiles", regions, target_year)
+        return _store_series(out, "region_profiles", regions, target_year, sized_by=feeding)
 
 
 def region_build_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +170,15 @@ def wide_profile_export(
     return lines
 
 
-def _store_series(out: Output, name: str, rows: DataFrame, target_year: int | None) -> DataFrame:
-    return out.table(name, rows, ["series_name"], profiles.POINT, covering=_series_of(target_year))
+def _store_series(
+    out: Output,
+    name: str,
+    rows: DataFrame,
+    target_year: int | None,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    options = {"covering": _series_of(target_year), "sized_by": sized_by}
+    return out.table(name, rows, ["series_name"], profiles.POINT, **options)
 
 
 def _series_of(target_year: int | None) -> Covering:
