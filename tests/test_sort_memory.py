@@ -11,7 +11,9 @@ from tests.support.studies import entry, write_study
 from tests.support.usage import measured
 from windtally.catalog import all_jobs
 from windtally.operators import ordering, profiles
+from windtally.operators.ordering import ranges_for
 from windtally.plans.study_data import StudyData
+from windtally.sinks import tables
 from windtally.sinks.tables import write_table
 
 ROWS_PER_RANGE = 500
@@ -40,10 +42,17 @@ def wind_study(folder: Path, n_scenarios: int) -> str:
             (1, "North", [entry("Wind_Onshore", ["Z0"])]),
             (2, "South", [entry("Wind_Onshore", ["Z0", "Z1"], {"Z0": 0.3, "Z1": 0.7})]),
         ],
+        plant_map=[
+            {"row_no": row_no, "region_name": region, "tech": "wind_on", "shapetype": "a"}
+            for row_no, region in enumerate(["North", "South"], start=1)
+        ],
+        transfer_curves=[("wind_on", 1, "0.9", "1"), ("wind_on", 2, "0.1", "0.2")],
     )
 
 
-@pytest.mark.parametrize("job", ["zone_unavailability", "region_unavailability"])
+@pytest.mark.parametrize(
+    "job", ["zone_unavailability", "region_unavailability", "shape_b_profiles"]
+)
 def test_profiles_are_stored_whole_and_in_order_by_small_tasks(large_study, tmp_path, out_dir, job):
     data_dir = wind_study(tmp_path, n_scenarios=8)
     stored = all_jobs()[job](large_study, data_dir, out_dir=out_dir)
@@ -65,6 +74,18 @@ def test_zones_are_blended_by_small_tasks(large_study, tmp_path):
     assert sum(n_terms) == 8000 and max(n_terms) < 1.5 * ROWS_PER_RANGE
 
 
+def test_shape_b_is_not_blended_again_to_size_its_sort(large_study, tmp_path, monkeypatch):
+    sized = []
+    monkeypatch.setattr(tables, "ranges_for", lambda df: sized.append(df) or ranges_for(df))
+    shaped = all_jobs()["shape_b_profiles"](large_study, wind_study(tmp_path, n_scenarios=2))
+    (counted,) = (df for df in sized if df.sparkSession is large_study)
+    with measured(large_study) as usage:
+        n_rows = counted.count()
+    n_cells, n_regions = 2000, 2
+    assert usage.scanned_rows == n_cells + n_regions
+    assert n_rows >= shaped.count() == 2000
+
+
 def test_the_number_of_shuffle_partitions_does_not_limit_the_ranges(spark, out_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 2)

@@ -92,11 +92,12 @@ def shape_b_profiles(
     """
     study = StudyData(spark, data_dir)
     plant_map, knots = study.table("plant_map"), StudyData(spark, curves_dir or data_dir).knots()
-    status = profiles.build_status(study.zone_profiles(target_year), study.zone_weights())
+    zones, weights = study.zone_profiles(target_year), study.zone_weights()
+    status, feeding = profiles.build_status(zones, weights), profiles.feeding_rows(zones, weights)
     with Output(spark, out_dir) as out:
         out.report("missing_shape_a", curves.missing_shape_a(plant_map, status))
         shaped = curves.shape_b(study.region_profiles(target_year), plant_map, knots)
-        stored = _store_series(out, "shape_b_profiles", shaped, target_year)
+        stored = _store_series(out, "shape_b_profiles", shaped, target_year, sized_by=feeding)
     return stored.drop("series_name")
 
 
