@@ -1,7 +1,7 @@
 """Report and audit operators on a few rows with nulls, repeats and ties, worked out by hand."""
 
 from tests.support.compare import assert_same_rows
-from windtally.operators import actuals, audit, calibration, mapping, reconcile
+from windtally.operators import actuals, audit, calibration, mapping, margins, reconcile
 from windtally.sources.profile_files import file_catalog, select_inputs
 
 WIND = "Wind_Onshore"
@@ -93,3 +93,32 @@ def test_dispatch_is_held_against_the_least_unavailability_of_its_hour(spark):
     )
     excess = audit.dispatch_excess(results, audit.hourly_limits(prepared))
     assert_same_rows(excess.toArrow(), [("s", 1, 2030, 3, 20, 24, 4)])
+
+
+def test_curtailment_counts_repeats_and_keeps_rows_that_find_no_price(spark):
+    hour = "scenario string, model_year int, hour_no int"
+    counted = [(1, 1, 10.0, 4.0), (1, 1, 10.0, 4.0), (1, 1, 10.0, 12.0), (2, 1, 10.0, 9.0)]
+    counted += [(3, 1, 10.0, 8.0), (1, 2, 5.0, 1.0), (1, 3, 5.0, 1.0), (1, 4, 0.0, 0.0)]
+    skipped = [(0, 1, 9.0, 1.0), (None, 1, 9.0, 1.0), (1, 1, None, 1.0), (1, 1, 9.0, None)]
+    skipped += [(1, None, 9.0, 1.0), (1, 99, 9.0, 1.0)]
+    unlabelled = [(None, 2030, 1, 1, 8.0, 6.0), ("s", None, 1, 1, 8.0, 6.0)]
+    results = spark.createDataFrame(
+        [("s", 2030, *row) for row in counted + skipped] + unlabelled,
+        f"{hour}, plant_id long, available_mw double, dispatch_mw double",
+    )
+    quotes = [(1, 7, 0.0), (1, 7, -5.0), (1, 7, 9.0), (2, 7, 9.0), (3, 7, None), (1, None, -1.0)]
+    prices = spark.createDataFrame(
+        [("s", 2030, *row) for row in quotes] + [(None, 2030, 1, 7, -1.0)],
+        f"{hour}, region_id long, price double",
+    )
+    plants = spark.createDataFrame(
+        [(1, 7), (2, None), (3, 7), (3, 8), (4, 7)], "plant_id long, region_id long"
+    )
+    totals = [(1, 50, 15, 12, 0.3), (2, 5, 4, 0, 0.8), (3, 10, 8, 4, 0.8), (4, 0, 0, 0, None)]
+    assert_same_rows(
+        margins.curtailment(results, prices, plants).toArrow(),
+        [("s", 2030, *row) for row in totals] + [(None, 2030, 1, 8, 2, 0, 0.25)],
+    )
+    unpriced = margins.curtailment(results, prices.limit(0), plants)
+    assert [row["unused_surplus_mwh"] for row in unpriced.collect()] == [0] * 5
+    assert margins.curtailment(results.limit(0), prices, plants).isEmpty()

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.usage import measured
 from windtally.catalog import all_jobs
-from windtally.operators import curves, margins, profit
+from windtally.operators import curves, margins, ordering, profit
 from windtally.operators.ordering import in_bands
 from windtally.plans.model_output.steps import archive_dispatch, archive_prices
 from windtally.plans.study_data import StudyData
@@ -81,6 +81,57 @@ def test_a_hot_hour_of_dispatch_is_split(large_cluster, plan_of):
     assert "skew=true" in plan_of(profits, "simple")
 
 
+def curtailment_of(session, hour: str, is_curtailed: str):
+    """The curtailment of 60,000 rows of eight plants, at a price of 0 in the first 100 hours."""
+    keys = ["'s' AS scenario", "2030 + id % 1 AS model_year"]
+    results = session.range(60_000, numPartitions=4).selectExpr(
+        *keys,
+        "id DIV 8000 AS plant_id",
+        f"{hour} AS hour_no",
+        "sqrt(id) + 1 AS available_mw",
+        f"if({is_curtailed}, 0, sqrt(id) + 1) AS dispatch_mw",
+    )
+    prices = session.range(100).selectExpr(
+        *keys, "id % 1 AS region_id", "id + 1 AS hour_no", "0D AS price"
+    )
+    plants = session.range(8).selectExpr("id AS plant_id", "id % 1 AS region_id")
+    return margins.curtailment(results, prices, plants)
+
+
+def test_only_curtailed_hours_are_shuffled_to_meet_prices(large_cluster):
+    def shuffled_bytes(is_curtailed: str) -> int:
+        with measured(large_cluster) as usage:
+            assert len(curtailment_of(large_cluster, "id % 8000 + 1", is_curtailed).collect()) == 8
+        return usage.shuffled_bytes
+
+    assert shuffled_bytes("id % 100 = 0") < 0.6 * shuffled_bytes("true")
+
+
+def test_surplus_hours_are_never_broadcast(spark, sample, plan_of):
+    plan = plan_of(all_jobs()["curtailed_energy"](spark, sample), "simple")
+    joins = re.findall(r"(\w+Join) \[.*hour_no", plan)
+    assert joins == ["SortMergeJoin"]
+
+
+def test_a_hot_hour_of_curtailment_is_split(large_cluster, plan_of):
+    large_cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    large_cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    large_cluster.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    plants = curtailment_of(large_cluster, "if(id % 50 = 0, id % 8000 + 1, 1)", "true")
+    plants.collect()
+    assert "skew=true" in plan_of(plants, "simple")
+
+
+def test_very_many_repeats_of_a_curtailed_hour_are_added_up_first(large_cluster, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 5000)
+    with measured(large_cluster) as usage:
+        plants = curtailment_of(large_cluster, "id % 1 + 1", "true").collect()
+    n_ordinary_rows = 60_000 % 8000
+    assert len(plants) == 8 and usage.shuffled_rows < 1.1 * n_ordinary_rows
+    for plant in plants:
+        assert plant["unused_surplus_mwh"] == pytest.approx(plant["available_mwh"])
+
+
 def test_the_curve_lookup_is_a_broadcast_hash_join(large_cluster, sample, plan_of):
     study = StudyData(large_cluster, sample)
     plan = plan_of(curves.nearest_lookup(study.zone_profiles(2033), study.knots()))

Join only curtailed rows to prices in curtailed_energy

Symptom: curtailed_energy shuffled every plant hour twice, once to add it up and once more to learn whether its price was 0 or less.
Evidence: On 5.3 million plant results (43 MB), the hourly sums shuffled 65 MB and the join to prices another 81 MB, although the price matters only in the few rows that have unused energy.
Fix: Only rows with unused energy are shuffled to meet the surplus hours, which are staged and never broadcast. In a plant's year with very many rows, repeats are added up first. Available energy is summed hour by hour as before, without the join.
Effect: at 1 GB of input CPU 582 -> 369 s, shuffle 2.02 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.67 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 2057 -> 1281 s, shuffle 12.80 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 4.09 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 504 -> 402 s, shuffle 2.02 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.67 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -12,8 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windtally.functions.numbers import per_positive
-from windtally.operators.ordering import COPIES_PER_CHUNK, count_values, rank_values, repeat_rows
-from windtally.operators.tidy import valid_hours, without_nulls
+from windtally.operators.ordering import (
+    COPIES_PER_CHUNK,
+    by_group_size,
+    count_values,
+    rank_values,
+    repeat_rows,
+)
+from windtally.operators.tidy import union_all, valid_hours, without_nulls
 from windtally.runtime.scratch import broadcast_if_small, staged
 
 MARKET_HOUR = ["scenario", "region_id", "model_year", "hour_no"]
@@ -145,24 +151,35 @@ def peak_share(dispatch: DataFrame, prices: DataFrame, percent: int = 1) -> Data
 def curtailment(
     plant_results: DataFrame, region_results: DataFrame, plants: DataFrame
 ) -> DataFrame:
-    """Available energy that the market did not take, and the part of it at a price of 0 or less."""
+    """Available energy that the market did not take, and the part of it at a price of 0 or less.
+
+    Prices matter only where energy is unused, so only those rows are shuffled to meet them. In a
+    plant's year with very many rows, the repeats of an hour are added up first.
+    """
     usable = without_nulls(valid_hours(plant_results), "model_year", "available_mw", "dispatch_mw")
-    unused = F.greatest(F.col("available_mw") - F.col("dispatch_mw"), F.lit(0.0))
-    hours = (
-        attach_region(usable, plants)
-        .groupBy(*MARKET_HOUR, "plant_id")
-        .agg(F.sum("available_mw").alias("available"), F.sum(unused).alias("unused"))
+    sited, unused = attach_region(usable, plants), F.col("available_mw") - F.col("dispatch_mw")
+    plant_hour = [*MARKET_HOUR, "plant_id"]
+    hours = sited.groupBy(*plant_hour).agg(F.sum("available_mw").alias("available"))
+    curtailed = by_group_size(
+        sited.select(*plant_hour, unused.alias("unused")).where(F.col("unused") > 0),
+        PLANT_YEAR,
+        ordinary=lambda rows: rows,
+        hot=lambda rows: rows.groupBy(*plant_hour).agg(F.sum("unused").alias("unused")),
+        sizes=plant_results.groupBy(*PLANT_YEAR).count(),
     )
-    surplus = region_results.where(F.col("price") <= 0).select(*MARKET_HOUR).distinct()
+    surplus = staged(region_results.where(F.col("price") <= 0).select(*MARKET_HOUR).distinct())
+    # Surplus hours grow with the scenarios but compress so well that Spark would broadcast them.
+    flags = surplus.withColumn("surplus", F.lit(True)).hint("merge")
+    unused_mwh = F.coalesce(F.sum("unused"), F.lit(0.0))
     in_surplus = F.when(F.col("surplus"), F.col("unused")).otherwise(0.0)
     return (
-        hours.join(surplus.withColumn("surplus", F.lit(True)), MARKET_HOUR, "left")
+        union_all(hours, curtailed.join(flags, MARKET_HOUR, "left"))
         .groupBy(*PLANT_YEAR)
         .agg(
             F.sum("available").alias("available_mwh"),
-            F.sum("unused").alias("unused_mwh"),
+            unused_mwh.alias("unused_mwh"),
             F.sum(in_surplus).alias("unused_surplus_mwh"),
-            per_positive(F.sum("unused"), F.sum("available")).alias("unused_share"),
+            per_positive(unused_mwh, F.sum("available")).alias("unused_share"),
         )
     )
 
