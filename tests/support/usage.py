@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Usage:
     n_jobs: int = 0
     shuffled_bytes: int = 0
+    shuffled_rows: int = 0
     stored_rows: int = 0
     scanned_rows: int = 0
 
@@ -34,5 +35,6 @@ def measured(spark: SparkSession) -> Iterator[Usage]:
     known = filter(tracker.getStageInfo, stages)
     for stage in map(context._jsc.sc().statusStore().lastStageAttempt, known):
         usage.shuffled_bytes += stage.shuffleWriteBytes()
+        usage.shuffled_rows += stage.shuffleWriteRecords()
         usage.stored_rows += stage.outputRecords()
         usage.scanned_rows += stage.inputRecords()

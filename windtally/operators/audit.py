@@ -13,9 +13,11 @@ from windtally.operators.tidy import (
     valid_hours,
     without_nulls,
 )
+from windtally.runtime.scratch import summary_lookup
 from windtally.study import HOURS_PER_YEAR, STUDY_YEARS, YearRange
 
 USABLE = "ok"
+PLANT_HOUR = ["hour_no", "plant_id", "scenario"]
 
 _HOURS_PER_MASK = 64
 
@@ -132,11 +134,21 @@ def utilisation_quantiles(results: DataFrame) -> DataFrame:
     )
 
 
+def occurring_in(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose keys ``other`` has too. Pass keys with few distinct values."""
+    return df.join(summary_lookup(other.select(*keys).distinct()), keys, "semi")
+
+
 def hourly_limits(model_input: DataFrame) -> DataFrame:
-    """The least unavailability that the input gives each plant and hour."""
-    valued = without_nulls(model_input, "unavailability")
-    hours = valued.groupBy("scenario", "plant_id", "hour_no")
-    return hours.agg(F.min("unavailability").alias("unavailability"))
+    """The least unavailability that the input gives each plant and hour.
+
+    Unlike an aggregate, the window leaves the rows sorted, so a join on its keys can follow in the
+    same task without a second copy of them in memory.
+    """
+    valued = without_nulls(model_input, "unavailability").select(*PLANT_HOUR, "unavailability")
+    rising = Window.partitionBy(*PLANT_HOUR).orderBy("unavailability")
+    is_least = F.lag("unavailability").over(rising).isNull()
+    return valued.withColumn("is_least", is_least).where("is_least").drop("is_least")
 
 
 def dispatch_excess(results: DataFrame, limits: DataFrame) -> DataFrame:
@@ -144,7 +156,7 @@ def dispatch_excess(results: DataFrame, limits: DataFrame) -> DataFrame:
     allowance = F.col("capacity_mw") * (1 - F.col("unavailability"))
     return (
         _with_load(without_nulls(results, "model_year"))
-        .join(limits, ["scenario", "plant_id", "hour_no"])
+        .join(limits, PLANT_HOUR)
         .groupBy("scenario", "plant_id", "model_year")
         .agg(
             F.count("*").alias("n_rows"),

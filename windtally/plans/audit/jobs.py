@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.operators import audit, margins, model_input
-from windtally.operators.tidy import status_counts
+from windtally.operators.ordering import by_group_size
+from windtally.operators.tidy import status_counts, without_nulls
 from windtally.plans.study_data import StudyData
-from windtally.runtime.scratch import staged
+from windtally.runtime.scratch import one_task_if_small, staged
 from windtally.sinks.output import Output
 from windtally.sources.tables import check_table
 from windtally.study import MODEL_TARGET_YEAR, STUDY_YEARS, Scenarios, YearRange
@@ -74,6 +75,16 @@ def dispatch_vs_model_input(
     """Check that the model kept each plant within the availability that was prepared for it."""
     study = StudyData(spark, data_dir, scenarios)
     prepared = model_input.model_input(study.plant_profiles(target_year))
-    # Spark splits a hot key of a join only if the other side does not come out of an aggregate.
-    limits = staged(audit.hourly_limits(prepared))
-    return audit.dispatch_excess(study.table("plant_results"), limits)
+    values = one_task_if_small(staged(prepared.select(*audit.PLANT_HOUR, "unavailability")))
+    valued, series = without_nulls(values, "unavailability"), ["scenario", "plant_id"]
+    results = audit.occurring_in(study.table("plant_results"), valued, ["plant_id"])
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return audit.dispatch_excess(rows, audit.hourly_limits(valued))
+
+    def hot(rows: DataFrame) -> DataFrame:
+        # Spark splits a hot key of a join only if the other side does not come out of a window.
+        limits = staged(audit.hourly_limits(audit.occurring_in(valued, rows, series)))
+        return audit.dispatch_excess(rows, limits)
+
+    return by_group_size(results, series, ordinary, hot)
